@@ -1,0 +1,147 @@
+"""Exact planning of routes that have too many stops for one task.
+
+Every step of a route depends on the one before, so this takes many passes. In each of them Spark does the searching,
+over all stops in parallel, and one task per route makes a bounded number of sequential decisions.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadrisk.functions.geodesy import on_sphere_km
+from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
+from roadrisk.operators.numbering import number_rows_within
+from roadrisk.operators.route_search import UNITS_PER_KM, tie_km
+from roadrisk.operators.route_tasks import leg_km, leg_price, leg_risk, planned_schema, rearrange_runs, walk_neighbourhood
+from roadrisk.operators.skew import Lookup
+from roadrisk.session import checkpoint
+
+_SPOT = ("lon", "lat", "risk")
+
+
+def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_stops: int) -> DataFrame:
+    """The greedy order of each route, walking through the ``task_stops`` nearest unvisited stops in each pass."""
+    ranked = number_rows_within(stops, "_route", ["_stop"], "_rank")
+    is_first = F.col("_rank") == F.pmod(F.lit(start), "_size")
+    no_leg = {"stop_order": F.lit(0), "leg_km": F.lit(0.0), "leg_risk": F.col("risk")}
+    walked = [checkpoint(ranked.where(is_first).drop("_rank").withColumns(no_leg))]
+    waiting = ranked.where(~is_first).drop("_rank")
+    while not waiting.isEmpty():
+        heads = walked[-1].groupBy("_route").agg(F.max_by(F.struct(*_SPOT, "stop_order"), "stop_order").alias("_head"))
+        measured = (
+            Lookup(heads)
+            .join(waiting, ["_route"])
+            .withColumn("_spot", F.struct(*_SPOT))
+            .withColumn("_km", leg_km("_head", "_spot"))
+        )
+        ranked = number_rows_within(measured, "_route", [F.greatest("_km", F.lit(tie_km(whole_units))), "_stop"], "_rank")
+        is_near = F.col("_rank") < task_stops
+        price = leg_price(F.col("_km"), leg_risk("_head", "_spot"), whole_units)
+        outlook = ranked.groupBy("_route").agg(
+            F.min(F.when(is_near, float("inf")).otherwise(F.col("_km"))).alias("_reach"),
+            F.min_by("_stop", F.struct(price, "_stop")).alias("_cheapest"),
+        )
+        nearby = Lookup(outlook).join(ranked, ["_route"]).where(is_near | (F.col("_stop") == F.col("_cheapest")))
+        steps = (
+            nearby.select(*stops.columns, "_head", "_reach")
+            .groupBy("_route")
+            .applyInArrow(lambda group: walk_neighbourhood(group, whole_units), planned_schema(stops))
+        )
+        walked.append(checkpoint(steps))
+        waiting = checkpoint(ranked.join(walked[-1], ["_route", "_stop"], "left_anti").select(*stops.columns))
+    return reduce(DataFrame.unionByName, walked)
+
+
+def improve_long_tours(seeds: DataFrame, task_stops: int) -> DataFrame:
+    """Reverse runs of each closed tour until no reversal lowers its price, up to ``task_stops`` of them per pass."""
+    place = ["_route", "stop_order"]
+    tours = checkpoint(seeds.select(*place, "_stop", "_size", "_weight", F.struct(*_SPOT).alias("_from")))
+    while True:
+        previous = F.pmod(F.col("stop_order") - 1, "_size").alias("stop_order")
+        following = tours.select("_route", previous, F.col("_from").alias("_to"), F.col("_stop").alias("_next_stop"))
+        legs = checkpoint(tours.join(following, place))
+        exchanges = number_rows_within(_gainful_exchanges(legs), "_route", [F.desc("gain"), "leg"], "_rank")
+        if exchanges.isEmpty():
+            break
+        route_type = legs.schema["_route"].dataType.simpleString()
+        runs = (
+            exchanges.where(F.col("_rank") < task_stops)
+            .groupBy("_route")
+            .applyInArrow(rearrange_runs, f"_route {route_type}, entered_at bigint, left_at bigint, offset bigint")
+        )
+        moved = tours.join(_new_places(runs, task_stops), place)
+        tours = checkpoint(moved.withColumn("stop_order", F.col("_new_order")).drop("_new_order"))
+
+    arrivals = legs.select(
+        "_route",
+        F.col("_next_stop").alias("_stop"),
+        ((F.col("stop_order") + 1) % F.col("_size")).cast("int").alias("stop_order"),
+        leg_km("_from", "_to").alias("leg_km"),
+        leg_risk("_from", "_to").alias("leg_risk"),
+    )
+    return seeds.drop("stop_order", "leg_km", "leg_risk").join(arrivals, ["_route", "_stop"])
+
+
+def _units(a: str, b: str) -> Column:
+    return leg_price(leg_km(a, b), leg_risk(a, b), whole_units=True)
+
+
+def _gainful_exchanges(legs: DataFrame) -> DataFrame:
+    """Each ``leg`` that gains from exchanging ends with another, with its best ``partner``.
+
+    An exchange gains only if a new leg is cheaper than the old leg at the same stop, so each end of a leg searches
+    only as far as that leg's price. Short and long legs search in grids of different sizes.
+    """
+    ends = F.array(*(F.struct(F.col(a).alias("near"), F.col(b).alias("far")) for a, b in (("_from", "_to"), ("_to", "_from"))))
+    leg_ends = legs.select(
+        "_route",
+        "_size",
+        "_weight",
+        F.col("stop_order").cast("bigint").alias("leg"),
+        _units("_from", "_to").alias("units"),
+        F.posexplode(ends).alias("direction", "end"),
+    )
+    position = on_sphere_km("end.near.lon", "end.near.lat")
+    reach = F.col("units") / UNITS_PER_KM / (1 + F.col("_weight") * F.col("end.near.risk") / 2) * (1 + 1e-6)
+    seekers = (
+        leg_ends.where(F.col("units") > 0)
+        .withColumns({**position.columns("_centre"), "_reach": reach})
+        .withColumn("level", F.ceil(F.log(float(CELL_TO_REACH), F.col("_reach") * 2)))
+    )
+    partners = (
+        leg_ends.withColumn("levels", seekers.agg(F.collect_set("level")).scalar())
+        .withColumns(position.columns("_at"))
+        .withColumn("level", F.explode("levels"))
+        .withColumnsRenamed({"leg": "partner", "units": "partner_units", "end": "partner_end"})
+        .drop("_size", "_weight", "levels")
+    )
+    pairs = within_reach(partners, seekers, F.pow(F.lit(CELL_TO_REACH), "level"), ["_route", "direction", "level"])
+    gain = F.col("units") + F.col("partner_units") - _units("end.near", "partner_end.near") - _units("end.far", "partner_end.far")
+    return (
+        pairs.where(F.col("leg") != F.col("partner"))
+        .withColumn("gain", gain)
+        .where(F.col("gain") > 0)
+        .groupBy("_route", "_size", "leg")
+        .agg(F.max(F.struct("gain", "partner")).alias("best"))
+        .select("_route", "_size", "leg", "best.*")
+    )
+
+
+def _new_places(runs: DataFrame, chunk: int) -> DataFrame:
+    """Expand runs to one row per stop: its present ``stop_order`` and its ``_new_order``."""
+    last_step = F.abs(F.col("left_at") - F.col("entered_at"))
+    chunks = runs.withColumn("first_step", F.explode(F.sequence(F.lit(0), last_step, F.lit(chunk))))
+    steps = F.sequence("first_step", F.least(F.col("first_step") + (chunk - 1), last_step))
+    direction = F.when(F.col("left_at") < F.col("entered_at"), -1).otherwise(1)
+    return (
+        chunks.repartition("_route", "offset", "first_step")
+        .withColumn("step", F.explode(steps))
+        .select(
+            "_route",
+            (F.col("entered_at") + direction * F.col("step")).alias("stop_order"),
+            (F.col("offset") + F.col("step")).alias("_new_order"),
+        )
+    )

@@ -1,0 +1,107 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Event data is lopsided by nature: one town, one district or one file can hold a third of a table. Adaptive execution
+splits a partition only once it is large in bytes, which misses keys that are costly because of what they match.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+import re
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from roadrisk.session import checkpoint
+
+ROWS_PER_SALT = 2_000
+
+# Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined without a salt.
+_SALTED_KEYS = 1_000
+_SALTS_PER_PARTITION = 8
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join on equal ``keys`` and an optional ``condition``, spreading the hot keys of ``left`` over many tasks.
+
+    ``how`` is inner, left, left_semi or left_anti. The keys of ``left`` are counted first, so checkpoint it if it is
+    costly. A hot key gets one salt per ``rows_per_salt`` rows and its ``right`` rows are copied once per salt; the
+    copies are thus a small fraction of the pairs to be compared. Salts are hashes of the row, never random, so a
+    retried task sends every row where it went before.
+    """
+    key = F.xxhash64(*keys)
+    has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in keys))
+    most_salts = _SALTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = left.where(has_key).groupBy(key).count().where(F.col("count") > rows_per_salt)
+    hot = {
+        hashed: min(math.ceil(count / rows_per_salt), most_salts)
+        for hashed, count in counts.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()
+    }
+    salts = F.lit(1)
+    if hot:
+        by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(salts)
+
+    # Rows without a key match nothing, so they can go to any task.
+    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.when(has_key, salts).otherwise(most_salts)))
+    renamed = {name: f"_right_{name}" for name in (*keys, "_salt")}
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).withColumnsRenamed(renamed)
+    matches = reduce(operator.and_, (F.col(name) == F.col(other) for name, other in renamed.items()))
+    # Spark's size estimates ignore how far an explode multiplies rows, so they must not be allowed to pick a broadcast.
+    joined = salted.join(copies.hint("merge"), matches if condition is None else matches & condition, how)
+    return joined.drop("_salt", *renamed.values())
+
+
+class Lookup:
+    """A table that larger ones are joined to. It is computed once and measured.
+
+    It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``, which spares the larger
+    side a shuffle. Beyond that size the join is a :func:`salted_join`.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpoint(rows)
+        row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
+        self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
+
+    def join(
+        self, left: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """``left`` joined to this table, with the same arguments and result as :func:`salted_join`."""
+        if not self.is_small:
+            return salted_join(left, self.rows, keys, how, condition)
+        renamed = {name: f"_right_{name}" for name in keys}
+        matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
+        right = F.broadcast(self.rows.withColumnsRenamed(renamed))
+        return left.join(right, matches if condition is None else [*matches, condition], how).drop(*renamed.values())
+
+
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """The room that a value takes in memory, which is a constant for types of fixed width."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    if isinstance(data_type, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in data_type), 16)
+    if isinstance(data_type, ArrayType):
+        empty = F.lit(24).cast("bigint")
+        total = F.aggregate(value, empty, lambda size, element: size + _bytes(element, data_type.elementType))
+        return F.coalesce(total, empty)
+    return 8
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
