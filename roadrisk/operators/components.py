@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.operators.skew import salted_join
-from roadrisk.session import checkpoint
+from roadrisk.session import materialise
 
 TASK_EDGES = 500_000
 
@@ -20,21 +20,21 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     whatever its shape, so a chain of a million links takes as few passes as a compact cluster does. Once no more than
     ``task_edges`` edges are left, one task finishes them.
     """
-    edges = checkpoint(_distinct_links(edges))
+    edges = materialise(_distinct_links(edges))
     passes = []
     while edges.count() > task_edges:
-        leaders = checkpoint(_leaders(edges, seed=len(passes)))
+        leaders = materialise(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         for end in ("src", "dst"):
             joined = salted_join(edges, leaders.withColumnRenamed("node", end), [end])
             relabelled = joined.withColumn(end, F.col("leader")).drop("leader")
-            edges = checkpoint(relabelled if end == "src" else _distinct_links(relabelled))
+            edges = materialise(relabelled if end == "src" else _distinct_links(relabelled))
 
     node_type = edges.schema["src"].dataType.simpleString()
     labels = edges.groupBy(F.lit(True)).applyInArrow(_label_nodes, f"node {node_type}, component {node_type}")
     for leaders in reversed(passes):
         joined = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = checkpoint(joined.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = materialise(joined.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 

@@ -20,7 +20,7 @@ from roadrisk.operators.components import connected_components
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.proximity import POSITION
 from roadrisk.operators.skew import Lookup
-from roadrisk.session import checkpoint
+from roadrisk.session import checkpoint, materialise
 
 # Down to this radius, a cube's three grid numbers fit in one bigint.
 _LEAST_RADIUS_KM = 0.02
@@ -100,14 +100,14 @@ def _links_between_crowded(crowded: DataFrame, side: float, reach: float) -> Dat
     between_bounds = Vector(*(_gap(axis) for axis in "xyz"))
     links = []
     while True:
-        pairs = checkpoint(pairs.where(between_bounds.length() <= reach))
+        pairs = materialise(pairs.where(between_bounds.length() <= reach))
         linked = pairs.where(between_samples.length() <= reach).select("src", "dst").distinct()
         links.append(linked)
         pairs = pairs.join(linked, ["src", "dst"], "left_anti")
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, links)
         undecided = Lookup(pairs.select(F.explode(F.array("src", "dst")).alias("cube")).distinct())
-        crowded = checkpoint(undecided.join(crowded, ["cube"], "left_semi"))
+        crowded = materialise(undecided.join(crowded, ["cube"], "left_semi"))
         side /= 2
         parent = F.transform("box.steps", lambda step: F.shiftright(step, 1)).alias("parent")
         halves = _boxes(crowded, side).select(parent, "box")

@@ -17,7 +17,7 @@ from roadrisk.operators.numbering import number_rows_within
 from roadrisk.operators.route_search import UNITS_PER_KM, tie_km
 from roadrisk.operators.route_tasks import leg_km, leg_price, leg_risk, planned_schema, rearrange_runs, walk_neighbourhood
 from roadrisk.operators.skew import Lookup
-from roadrisk.session import checkpoint
+from roadrisk.session import materialise
 
 _SPOT = ("lon", "lat", "risk")
 
@@ -27,7 +27,7 @@ def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_sto
     ranked = number_rows_within(stops, "_route", ["_stop"], "_rank")
     is_first = F.col("_rank") == F.pmod(F.lit(start), "_size")
     no_leg = {"stop_order": F.lit(0), "leg_km": F.lit(0.0), "leg_risk": F.col("risk")}
-    walked = [checkpoint(ranked.where(is_first).drop("_rank").withColumns(no_leg))]
+    walked = [materialise(ranked.where(is_first).drop("_rank").withColumns(no_leg))]
     waiting = ranked.where(~is_first).drop("_rank")
     while not waiting.isEmpty():
         heads = walked[-1].groupBy("_route").agg(F.max_by(F.struct(*_SPOT, "stop_order"), "stop_order").alias("_head"))
@@ -50,19 +50,19 @@ def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_sto
             .groupBy("_route")
             .applyInArrow(lambda group: walk_neighbourhood(group, whole_units), planned_schema(stops))
         )
-        walked.append(checkpoint(steps))
-        waiting = checkpoint(ranked.join(walked[-1], ["_route", "_stop"], "left_anti").select(*stops.columns))
+        walked.append(materialise(steps))
+        waiting = materialise(ranked.join(walked[-1], ["_route", "_stop"], "left_anti").select(*stops.columns))
     return reduce(DataFrame.unionByName, walked)
 
 
 def improve_long_tours(seeds: DataFrame, task_stops: int) -> DataFrame:
     """Reverse runs of each closed tour until no reversal lowers its price, up to ``task_stops`` of them per pass."""
     place = ["_route", "stop_order"]
-    tours = checkpoint(seeds.select(*place, "_stop", "_size", "_weight", F.struct(*_SPOT).alias("_from")))
+    tours = materialise(seeds.select(*place, "_stop", "_size", "_weight", F.struct(*_SPOT).alias("_from")))
     while True:
         previous = F.pmod(F.col("stop_order") - 1, "_size").alias("stop_order")
         following = tours.select("_route", previous, F.col("_from").alias("_to"), F.col("_stop").alias("_next_stop"))
-        legs = checkpoint(tours.join(following, place))
+        legs = materialise(tours.join(following, place))
         exchanges = number_rows_within(_gainful_exchanges(legs), "_route", [F.desc("gain"), "leg"], "_rank")
         if exchanges.isEmpty():
             break
@@ -73,7 +73,7 @@ def improve_long_tours(seeds: DataFrame, task_stops: int) -> DataFrame:
             .applyInArrow(rearrange_runs, f"_route {route_type}, entered_at bigint, left_at bigint, offset bigint")
         )
         moved = tours.join(_new_places(runs, task_stops), place)
-        tours = checkpoint(moved.withColumn("stop_order", F.col("_new_order")).drop("_new_order"))
+        tours = materialise(moved.withColumn("stop_order", F.col("_new_order")).drop("_new_order"))
 
     arrivals = legs.select(
         "_route",

@@ -57,6 +57,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size Spark then knows.
+
+    Loops need this. A checkpoint inherits the size estimate of the plan behind it, and since every join multiplies
+    estimates, they would grow from pass to pass until the numbers alone exhaust memory.
+    """
+    folder = new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process but come from only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
