@@ -21,6 +21,24 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for a ``select``, as a generator of one row.
+
+    Spark moves filters below ordinary projections, and evaluates a costly value again wherever a filter mentions it.
+    It cannot move them below a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def never_null(number: Column) -> Column:
+    """``number``, with NaN in place of null.
+
+    For a nullable column in a join condition, Spark adds a null check at the source, with the column's whole formula
+    written out in it. After a few steps of vector arithmetic those checks cost more than the join.
+    """
+    return F.coalesce(number, F.lit(float("nan")))
+
+
 def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
     """Return ``rows``, or raise with the sorted names of the required columns that it lacks."""
     missing = sorted(set(required) - set(rows.columns))

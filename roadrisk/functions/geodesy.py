@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadrisk.functions.columns import ColumnOrName, as_column, with_value
-from roadrisk.functions.planar import Edge, edges_of
+from roadrisk.functions.columns import ColumnOrName, as_column, never_null, with_value
+from roadrisk.functions.planar import Edge, edges_of, for_each_edge
 
 SPHERE_RADIUS_KM = 6371.0
 
@@ -36,7 +37,10 @@ class Vector:
 
     def columns(self, name: str) -> dict[str, Column]:
         """The components as ``<name>_x``, ``<name>_y`` and ``<name>_z``, for ``withColumns``."""
-        return {f"{name}_x": self.x, f"{name}_y": self.y, f"{name}_z": self.z}
+        return {f"{name}_{axis}": never_null(part) for axis, part in zip("xyz", self)}
+
+    def __iter__(self) -> Iterator[Column]:
+        return iter((self.x, self.y, self.z))
 
     def __add__(self, other: Vector) -> Vector:
         return Vector(self.x + other.x, self.y + other.y, self.z + other.z)
@@ -111,28 +115,32 @@ def line_length_m(line: ColumnOrName) -> Column:
     Each edge is measured by Lambert's formula for long lines (1942), with its flattening correction kept under the
     square root. That makes it exact for short edges, within a millimetre at 100 km and 0.1 m at 1,000 km.
     """
+    edges = with_value(F.transform(line, _half_angles), lambda vertices: for_each_edge(vertices, _haversines))
+    return F.aggregate(edges, F.lit(0.0), lambda total, edge: total + _edge_length_m(edge))
 
-    def on_auxiliary_sphere(vertex: Column) -> Column:
-        reduced_latitude = F.atan(F.tan(F.radians(vertex["y"])) * (1 - FLATTENING))
-        return F.struct(F.radians(vertex["x"]).alias("x"), reduced_latitude.alias("y"))
 
-    def haversines(element: Column) -> Column:
-        edge = Edge.of(element)
-        middle, rise, run = (
-            _square(F.sin(angle / 2)) for angle in (edge.y2 + edge.y1, edge.y2 - edge.y1, edge.x2 - edge.x1)
-        )
-        return F.struct(middle.alias("middle"), rise.alias("rise"), (rise + (1 - middle - rise) * run).alias("arc"))
+def _half_angles(vertex: Column) -> Column:
+    """Half of a vertex's longitude and half of its reduced latitude, in radians."""
+    reduced_latitude = F.atan(F.tan(F.radians(vertex["y"])) * (1 - FLATTENING))
+    return F.array(F.radians(vertex["x"]) / 2, reduced_latitude / 2)
+
 
-    def add_edge(total: Column, edge: Column) -> Column:
-        middle, rise, arc = edge["middle"], edge["rise"], F.least(edge["arc"], F.lit(1 - 1e-15))
-        angle = F.asin(F.sqrt(arc)) * 2
-        sine = F.sqrt(arc * (1 - arc)) * 2
+def _haversines(start: Column, end: Column) -> Column:
+    """The haversines of an edge's sum of latitudes, of their difference, and of the difference in longitude."""
+    return F.array(*(_square(F.sin(angle)) for angle in (end[1] + start[1], end[1] - start[1], end[0] - start[0])))
+
+
+def _edge_length_m(haversines: Column) -> Column:
+    middle, rise, run = (haversines[index] for index in range(3))
+
+    def length(arc: Column) -> Column:
+        angle, sine = F.asin(F.sqrt(arc)), F.sqrt(arc * (1 - arc))
         northing = (angle - sine) * middle * (1 - rise) / (1 - arc) + (angle + sine) * (1 - middle) * rise / arc
-        length = F.sqrt(angle * (angle - northing * (ECCENTRICITY_SQUARED / 2))) * EQUATOR_RADIUS_M
-        return F.when(edge["arc"] > 0, total + length).otherwise(total)
+        flattened = F.sqrt(angle * (angle - northing * (ECCENTRICITY_SQUARED / 2)))
+        return F.when(arc > 0, flattened * (2 * EQUATOR_RADIUS_M)).otherwise(0.0)
 
-    edges = with_value(F.transform(line, on_auxiliary_sphere), edges_of)
-    return F.aggregate(F.transform(edges, haversines), F.lit(0.0), add_edge)
+    # The haversine of the whole edge, kept just short of the antipode, where the formula has no value.
+    return with_value(F.least(rise + (1 - middle - rise) * run, F.lit(1 - 1e-15)), length)
 
 
 def chord_to_edge_m(point: Vector, start: Vector, end: Vector, normal: Vector) -> Column:
@@ -143,8 +151,9 @@ def chord_to_edge_m(point: Vector, start: Vector, end: Vector, normal: Vector) -
     from_start, from_end = point - start, point - end
     alongside = (start.cross(from_start).dot(normal) > 0) & (end.cross(from_end).dot(normal) < 0)
     off_course = F.abs(from_start.dot(normal)) / normal.length()
-    diameter = 2000 * SPHERE_RADIUS_KM
-    to_foot = F.sin(F.asin(F.least(off_course / (diameter / 2), F.lit(1.0))) / 2) * diameter
+    # That is the distance to the path's plane. The path itself lies a little farther, since the ground curves away.
+    height = F.sqrt(F.abs(1 - _square(off_course / EQUATOR_RADIUS_M)))
+    to_foot = off_course * F.sqrt(2 / (1 + height))
     return F.least(from_start.length(), from_end.length(), F.when(alongside, to_foot))
 
 
@@ -156,7 +165,7 @@ def point_line_distance_m(point: ColumnOrName, line: ColumnOrName) -> Column:
     def ends(element: Column) -> Column:
         edge = Edge.of(element)
         start, end = on_spheroid_m(edge.x1, edge.y1), on_spheroid_m(edge.x2, edge.y2)
-        return F.array(*(part for vector in (position, start, end) for part in (vector.x, vector.y, vector.z)))
+        return F.array(*position, *start, *end)
 
     def distance(parts: Column) -> Column:
         here, start, end = (Vector(parts[first], parts[first + 1], parts[first + 2]) for first in (0, 3, 6))

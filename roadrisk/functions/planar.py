@@ -6,6 +6,7 @@ first, and an area's shape is an array of polygons.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -28,10 +29,6 @@ class Edge(NamedTuple):
         start, end = edge["start"], edge["end"]
         return cls(start["x"], start["y"], end["x"], end["y"])
 
-    def length(self) -> Column:
-        across, up = self.x2 - self.x1, self.y2 - self.y1
-        return F.sqrt(across * across + up * up)
-
     def side(self, x: Column, y: Column) -> Column:
         """1 if the point lies to the left of the edge, -1 if to the right, 0 if in line with it."""
         return F.signum((self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1))
@@ -84,21 +81,31 @@ def edges_of(line: ColumnOrName) -> Column:
     return F.when(is_line(line), pairs)
 
 
+def for_each_edge(line: ColumnOrName, measure: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``measure(start, end)`` for the edges of a line; null under two vertices."""
+    count = F.array_size(line) - 1
+    return F.when(is_line(line), F.zip_with(F.slice(line, 1, count), F.slice(line, 2, count), measure))
+
+
 def line_midpoint(line: ColumnOrName) -> Column:
     """The point halfway along a line's planar length, which is not its centroid; null under two vertices."""
-    edges = edges_of(line)
-    length = F.aggregate(edges, F.lit(0.0), lambda total, edge: total + Edge.of(edge).length())
-
-    def advance(walk: Column, element: Column) -> Column:
-        edge, to_go = Edge.of(element), walk["to_go"]
-        step = edge.length()
-        share = F.try_divide(to_go, step)
-        x, y = edge.x1 + share * (edge.x2 - edge.x1), edge.y1 + share * (edge.y2 - edge.y1)
-        reached = F.when(to_go < step, F.struct(x.alias("x"), y.alias("y"))).otherwise(element["end"])
-        return F.when(to_go > 0, F.struct((to_go - step).alias("to_go"), reached.alias("point"))).otherwise(walk)
-
-    start = F.struct((length / 2).alias("to_go"), F.get(line, 0).alias("point"))
-    return F.aggregate(edges, start, advance)["point"]
+
+    def walk(progress: Column, step: Column) -> Column:
+        """Add the share of an edge that lies before the midpoint. The sum is a vertex number with a fraction."""
+        vertex, to_go = progress[0], progress[1]
+        share = F.when(to_go < step, to_go / step).otherwise(1.0)
+        return F.when(to_go > 0, F.array(vertex + share, to_go - step)).otherwise(progress)
+
+    def halfway(steps: Column) -> Column:
+        half = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / 2
+        return F.aggregate(steps, F.array(F.lit(0.0), half), walk)[0]
+
+    def point_at(vertex: Column) -> Column:
+        start, end = F.get(line, F.floor(vertex).cast("int")), F.get(line, F.ceil(vertex).cast("int"))
+        return make_point(*(start[axis] + vertex % 1 * (end[axis] - start[axis]) for axis in "xy"))
+
+    steps = for_each_edge(line, lambda start, end: F.hypot(end["x"] - start["x"], end["y"] - start["y"]))
+    return with_value(with_value(steps, halfway), point_at)
 
 
 def line_extent(line: ColumnOrName) -> dict[str, Column]:

@@ -20,7 +20,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def strip(text: ColumnOrName) -> Column:
     """``text`` without outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Most text begins and ends with a visible ASCII character, which is much cheaper to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def country_code(text: ColumnOrName) -> Column:

@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.dates import utc_date
 from roadrisk.jobs.loading import loading, log_refusals
-from roadrisk.operators.events import (
-    MONTHLY_ORDER,
-    REQUIRED_COLUMNS,
-    as_revisions,
-    events_to_monthly,
-    merge_revisions,
-    with_pull_counts,
-)
+from roadrisk.operators.events import MONTHLY_ORDER, REQUIRED_COLUMNS, as_revisions, events_to_monthly, merge_revisions
 from roadrisk.operators.places import faulty_requests
-from roadrisk.operators.screening import Screened, screen
+from roadrisk.operators.screening import screen, screen_files
 from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import EVENT_FIELDS
 from roadrisk.session import checkpoint
@@ -29,6 +22,7 @@ from roadrisk.sources.headers import Layout
 RAW_EVENTS = "events_raw"
 EVENT_SNAPSHOTS = "event_snapshots"
 CURRENT_EVENTS = "events_current"
+EVENT_SIGHTINGS = "events_current_sightings"
 MONTHLY_EVENTS = "events_monthly"
 COUNTRY_CACHE = "country_cache"
 
@@ -65,10 +59,7 @@ def monthly_events_from_snapshots(
 ) -> DataFrame:
     """:func:`refresh_monthly_events` from landed CSV snapshots. Files without ``iso`` or ``event_date`` are refused."""
     check_table_name(table)
-    # A snapshot is judged before its first record is read, so each output needs just one filter, and no join.
-    records = read_csv_files(files.select("file_id", "file_name", "content"), _SNAPSHOT_LAYOUT)
-    refused = records.where(F.col("problem").isNotNull()).select("file_id", "file_name", F.col("problem").alias("reason"))
-    screened = Screened(records.where(F.col("problem").isNull()), checkpoint(refused))
+    screened = screen_files(read_csv_files(files.select("file_id", "file_name", "content"), _SNAPSHOT_LAYOUT))
     totals = events_to_monthly(screened.accepted).orderBy(*MONTHLY_ORDER)
     if dry_run:
         log_refusals(table, screened.refused)
@@ -80,11 +71,23 @@ def monthly_events_from_snapshots(
 def upsert_event_revisions(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge a batch of raw rows into the table of each event's latest version, and return that table.
 
-    An older version never replaces a newer one, so batches may come in any order, or more than once.
+    An older version never replaces a newer one, and a second table remembers which pulls of each event were counted.
+    So batches may come in any order, or more than once.
     """
+    sighting = ["event_id", "pulled_at"]
     with warehouse.release() as release:
-        release.upsert(CURRENT_EVENTS, as_revisions(batch), ["event_id"], merge_revisions)
-        return with_pull_counts(release.read(CURRENT_EVENTS))
+        unseen = batch.dropDuplicates(sighting)
+        if release.exists(EVENT_SIGHTINGS):
+            unseen = unseen.join(stored_rows_about(release, EVENT_SIGHTINGS, batch), sighting, "left_anti")
+        unseen = checkpoint(unseen)
+        release.append(EVENT_SIGHTINGS, unseen.select(*sighting))
+        release.upsert(CURRENT_EVENTS, as_revisions(unseen), ["event_id"], merge_revisions)
+        return release.read(CURRENT_EVENTS)
+
+
+def stored_rows_about(release: Release, table: str, batch: DataFrame) -> DataFrame:
+    """The rows of a stored table about the events of a batch. For a small batch, the table is not shuffled."""
+    return Lookup(batch.select("event_id").distinct()).join(release.read(table), ["event_id"], "left_semi")
 
 
 def cache_countries(countries: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,10 +10,11 @@ from roadrisk.functions.simplify import MAP_TOLERANCE_DEGREES
 from roadrisk.jobs.loading import loading
 from roadrisk.operators.areas import AreaIndex, enrich_with_areas
 from roadrisk.operators.numbering import assign_ids, highest_id
-from roadrisk.operators.proximity import NEAR_M, POSITION, nearby_roads
+from roadrisk.operators.proximity import NEAR_M, events_near_roads
 from roadrisk.operators.roads import lines_of_class, measured_layer, simplify_roads, single_lines
-from roadrisk.operators.screening import Screened, screen
-from roadrisk.session import checkpoint, spread
+from roadrisk.operators.screening import Screened, screen_files
+from roadrisk.schemas import POSITION
+from roadrisk.session import spread
 from roadrisk.sinks.files import geo_layer
 from roadrisk.sinks.warehouse import Release, Warehouse
 from roadrisk.sources.shapefiles import read_boundary_layers, read_road_layers
@@ -36,7 +37,7 @@ def _layer_columns(layers: DataFrame) -> DataFrame:
 
 
 def _screen_layers(records: DataFrame) -> Screened:
-    accepted, refused = screen(checkpoint(records), "layer_id", about=["file_name"])
+    accepted, refused = screen_files(records, "layer_id")
     return Screened(accepted.drop("file_name"), refused)
 
 
@@ -113,8 +114,8 @@ def write_proximity_view(release: Release, events: DataFrame, roads: DataFrame,
     """
     lines = lines_of_class(roads)
     rows = events.select("event_id", "pulled_at", "event_date", *POSITION)
-    pairs = nearby_roads(rows, lines, radius_m).join(rows, POSITION)
-    release.replace(PROXIMITY, pairs.select("road_id", *rows.columns, "distance_m", make_point(*POSITION).alias("event_geom")))
+    pairs = events_near_roads(rows, lines, radius_m).select("road_id", *rows.columns, "distance_m")
+    release.replace(PROXIMITY, pairs.withColumn("event_geom", make_point(*POSITION)))
     release.replace(PROXIMITY_LINES, lines.select("road_id", F.col("geom").alias("road_geom")))
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.operators.areas import AreaIndex, indexed
-from roadrisk.operators.proximity import POSITION, road_event_counts
+from roadrisk.operators.proximity import road_event_counts
 from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, area_event_rates, event_rates, rate_rmse
 from roadrisk.operators.risk import predicted_road_risk, risk_from_counts
 from roadrisk.operators.roads import lines_of_class, roads_of_class
 from roadrisk.operators.routing import plan_routes
+from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.sinks.warehouse import Warehouse
 

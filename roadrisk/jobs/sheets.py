@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.text import folded, snake_case, whole_number
 from roadrisk.jobs.loading import loading, report_refusals
 from roadrisk.operators import resources, sheets
-from roadrisk.operators.screening import Screened, screen
+from roadrisk.operators.screening import screen_files
 from roadrisk.schemas import TABLES
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv
@@ -34,11 +34,7 @@ _COUNTRY_LAYOUT = Layout.named(*sheets.COUNTRY_COLUMNS, required=sheets.COUNTRY_
 _COUNTRY_TAB = 1
 
 
-def _screen_files(records: DataFrame) -> Screened:
-    return screen(checkpoint(records), "file_id", about=["file_name"])
-
-
-def _nulls_last(*columns: str) -> list:
+def _nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
@@ -48,7 +44,7 @@ def load_area_monthly_csv(files: DataFrame, warehouse: Warehouse, allow_empty: b
     A file is refused whole if it lacks a column or holds a bad month, year or count.
     """
     records = read_csv_files(files.where(F.col("file_name").ilike("%.csv")).select(*_FILE), _AREA_LAYOUT)
-    screened = _screen_files(sheets.tidy_area_monthly(records))
+    screened = screen_files(sheets.tidy_area_monthly(records))
     with loading(warehouse, AREA_MONTHLY, screened, allow_empty) as release:
         tidy = release.replace(AREA_MONTHLY, screened.accepted.drop("file_name").orderBy(_nulls_last(*sheets.AREA_ORDER)))
         totals = sheets.country_monthly(tidy, by=["file_id"])
@@ -59,7 +55,7 @@ def load_area_monthly_csv(files: DataFrame, warehouse: Warehouse, allow_empty: b
 def load_country_workbooks(files: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
     """Replace the country-month table and its tidy CSV copy, from the second tab of each workbook."""
     records = read_workbooks(files.select(*_FILE), _COUNTRY_LAYOUT, _COUNTRY_TAB).drop("tab_name")
-    screened = _screen_files(sheets.tidy_country_monthly(records))
+    screened = screen_files(sheets.tidy_country_monthly(records))
     with loading(warehouse, COUNTRY_MONTHLY, screened, allow_empty) as release:
         tidy = release.replace(COUNTRY_MONTHLY, screened.accepted.drop("file_name"))
         in_time_order = tidy.select(*sheets.COUNTRY_COLUMNS).orderBy(_nulls_last("year", "month", "country"))
@@ -69,7 +65,7 @@ def load_country_workbooks(files: DataFrame, warehouse: Warehouse, allow_empty:
 
 def load_area_workbook_cells(files: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
     """Replace the audit table of workbook cells: each workbook's first tab with a Month column, as unchecked text."""
-    screened = _screen_files(read_workbooks(files.select(*_FILE), Layout(sheets.RAW_COLUMNS)))
+    screened = screen_files(read_workbooks(files.select(*_FILE), Layout(sheets.RAW_COLUMNS)))
     with loading(warehouse, AREA_WORKBOOK_CELLS, screened, allow_empty) as release:
         return release.replace(AREA_WORKBOOK_CELLS, screened.accepted.drop("file_name"))
 
@@ -85,7 +81,7 @@ def load_monthly_files(files: DataFrame, warehouse: Warehouse, allow_empty: bool
     layout, is_csv = Layout(sheets.RAW_COLUMNS, required=sheets.RAW_COLUMNS), F.col("file_name").ilike("%.csv")
     workbook_records = read_workbooks(files.where(~is_csv), layout).drop("tab_name")
     records = read_csv_files(files.where(is_csv), layout).unionByName(workbook_records)
-    screened = _screen_files(sheets.tidy_monthly_raw(records, read_count=whole_number))
+    screened = screen_files(sheets.tidy_monthly_raw(records, read_count=whole_number))
     with loading(warehouse, RAW_MONTHLY, screened, allow_empty) as release:
         return release.replace(RAW_MONTHLY, screened.accepted)
 

@@ -24,6 +24,8 @@ from roadrisk.operators.events import current_events, latest_versions
 from roadrisk.operators.roads import with_measures
 from roadrisk.operators.sheets import summed_measures
 from roadrisk.operators.skew import Lookup
+from roadrisk.schemas import POSITION
+from roadrisk.session import spread
 
 # About 7 km, which suits districts of some tens of kilometres. Any size gives the same results.
 CELL_DEGREES = 1 / 16
@@ -44,16 +46,18 @@ class AreaIndex:
         self._cell_degrees = cell_degrees
         self._cells = Lookup(self._cut_along_grid(areas.select(*self._columns, "geom")))
 
-    def locate(self, points: DataFrame, how: str = "left", lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    def locate(
+        self, points: DataFrame, how: str = "left", position: Sequence[str] = POSITION, costly: bool = False
+    ) -> DataFrame:
         """Add the id and attributes of each area that strictly contains the row's point.
 
         A point on a border or in a hole is not contained, and overlapping areas repeat the row. In a left join a row
-        in no area stays, with nulls.
+        in no area stays, with nulls. For ``costly`` see :meth:`roadrisk.operators.skew.Lookup.join`.
         """
-        x, y = F.col(lon), F.col(lat)
-        on_border = F.exists("_edges", lambda edge: _unpack(edge).touches(x, y))
+        x, y = map(F.col, position)
+        contains = _is_inside(x, y) & ~F.exists("_edges", lambda edge: _unpack(edge).touches(x, y))
         keyed = points.withColumn("_cell", F.when(is_position(x, y), self._cell_of(x, y)))
-        return self._cells.join(keyed, ["_cell"], how, _is_inside(x, y) & ~on_border).drop("_cell", "_edges", "_flipped")
+        return self._cells.join(keyed, ["_cell"], how, contains, costly).drop("_cell", "_edges", "_flipped")
 
     def met_by(self, roads: DataFrame) -> DataFrame:
         """Each ``road_id`` once with every area that its line crosses, touches or lies in."""
@@ -78,7 +82,7 @@ class AreaIndex:
         )
         # Whole shapes are shuffled once, here. The grouping and the window below then stay within their partitions.
         edges = (
-            areas.repartition("area_id")
+            spread(areas, "area_id")
             .select(*self._columns, F.explode(F.flatten("geom")).alias("_ring"))
             .select(*self._columns, closed.alias("_ring"))
             .select(*self._columns, F.explode(edges_of(ring)).alias("_edge"))
@@ -164,7 +168,7 @@ def indexed(areas: DataFrame | AreaIndex) -> AreaIndex:
 def enrich_with_areas(rows: DataFrame, areas: DataFrame | AreaIndex) -> DataFrame:
     """Give each row a point ``geom``, unless it has one, and the id and names of every area containing it."""
     point = make_point("longitude", "latitude", "geom" if "geom" in rows.columns else None)
-    return indexed(areas).locate(rows.withColumn("geom", point), "left", "geom.x", "geom.y")
+    return indexed(areas).locate(rows.withColumn("geom", point), position=("geom.x", "geom.y"))
 
 
 def roads_by_area(roads: DataFrame, areas: DataFrame | AreaIndex) -> DataFrame:
@@ -186,7 +190,8 @@ def events_to_area_monthly(events: DataFrame, areas: DataFrame | AreaIndex) -> D
         .groupBy("longitude", "latitude", "month_start")
         .agg(F.count("*").alias("events"), F.sum(death_toll("fatalities")).alias("fatalities"))
     )
-    return indexed(areas).locate(per_place).groupBy("area_id", "month_start", *AREA_NAMES).agg(*summed_measures())
+    located = indexed(areas).locate(per_place, costly=True)
+    return located.groupBy("area_id", "month_start", *AREA_NAMES).agg(*summed_measures())
 
 
 def area_label_agreement(events: DataFrame, areas: DataFrame | AreaIndex) -> DataFrame:
@@ -208,5 +213,5 @@ def area_label_agreement(events: DataFrame, areas: DataFrame | AreaIndex) -> Dat
         .when(F.bool_or(folded("admin2_name") == F.col("label")), "agrees")
         .otherwise("differs")
     )
-    judged = indexed(areas).locate(reports).groupBy(*report, "events").agg(verdict.alias("verdict"))
+    judged = indexed(areas).locate(reports, costly=True).groupBy(*report, "events").agg(verdict.alias("verdict"))
     return judged.groupBy("iso", "verdict").agg(F.sum("events").alias("events"))

@@ -51,10 +51,11 @@ def events_to_monthly(events: DataFrame) -> DataFrame:
     return clean_events(events).groupBy(*MONTHLY_KEY).agg(*totals)
 
 
-def latest_versions(events: DataFrame, *columns: str) -> DataFrame:
-    """Each ``event_id`` once, with the given columns as its most recent pull delivered them."""
-    latest = events.groupBy("event_id").agg(F.max_by(F.struct(*columns), "pulled_at").alias("_latest"))
-    return latest.select("event_id", "_latest.*")
+def latest_versions(events: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
+    """Each ``event_id`` once, with ``columns`` as its last pull delivered them, and ``aggregates`` over all pulls."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    latest = events.groupBy("event_id").agg(F.max_by(F.struct(*columns), "pulled_at").alias("_latest"), *named)
+    return latest.select("event_id", "_latest.*", *aggregates)
 
 
 def current_events(events: DataFrame, *columns: str) -> DataFrame:
@@ -63,30 +64,16 @@ def current_events(events: DataFrame, *columns: str) -> DataFrame:
     return dated(latest).withColumn("month_start", F.trunc("event_date", "month"))
 
 
-def as_revisions(events: DataFrame) -> DataFrame:
-    """Prepare raw rows for :func:`merge_revisions`."""
-    return events.withColumn("pull_times", F.array("pulled_at"))
+def as_revisions(versions: DataFrame) -> DataFrame:
+    """Prepare rows, one per event and pull, for :func:`merge_revisions`."""
+    return versions.withColumns({"first_pulled_at": F.col("pulled_at"), "pulls": F.lit(1).cast("bigint")})
 
 
 def merge_revisions(revisions: DataFrame) -> DataFrame:
-    """Reduce rows to each event's latest version, with the sorted ``pull_times`` at which it was seen.
-
-    The result can be merged again with further rows. Keeping the times rather than their count is what makes the
-    outcome independent of batch order and of batches that arrive twice; there is at most one per pull of the feed.
-    """
-    fields = [name for name in revisions.columns if name not in ("event_id", "pull_times")]
-    sightings = revisions.withColumn("_seen_at", F.explode("pull_times"))
-    merged = sightings.groupBy("event_id").agg(
-        F.max_by(F.struct(*fields), "pulled_at").alias("_latest"),
-        F.sort_array(F.collect_set("_seen_at")).alias("pull_times"),
-    )
-    return merged.select("event_id", "_latest.*", "pull_times")
-
-
-def with_pull_counts(merged: DataFrame) -> DataFrame:
-    """Summarise ``pull_times`` as ``first_pulled_at`` and the number of ``pulls``."""
-    summary = {"first_pulled_at": F.array_min("pull_times"), "pulls": F.size("pull_times").cast("bigint")}
-    return merged.withColumns(summary).drop("pull_times")
+    """Each event's latest version, with its ``first_pulled_at`` and number of ``pulls``. It can be merged again."""
+    history = {"first_pulled_at": F.min("first_pulled_at"), "pulls": F.sum("pulls")}
+    fields = [name for name in revisions.columns if name != "event_id" and name not in history]
+    return latest_versions(revisions, *fields, **history)
 
 
 def event_map_frames(events: DataFrame, cell_degrees: float = MAP_CELL_DEGREES) -> DataFrame:

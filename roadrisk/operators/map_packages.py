@@ -42,7 +42,7 @@ def package_features(
         .where(F.col("event_date").between(as_of - timedelta(days=days_back), as_of))
         .withColumn("fatalities", death_toll("fatalities"))
     )
-    drawn_events = index.locate(recent, "inner").drop("area_id", "admin2_name").distinct()
+    drawn_events = index.locate(recent, "inner", costly=True).drop("area_id", "admin2_name").distinct()
     position = geojson.point(make_point("longitude", "latitude"))
     layers = (
         layer("roads", drawn_roads, geojson.line_string("geom"), "road_id", "highway", "road_name", "risk"),

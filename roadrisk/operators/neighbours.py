@@ -21,10 +21,10 @@ def within_reach(points: DataFrame, balls: DataFrame, cell_side: Column | float,
     reaches, so an equi-join on the cube, and on any further ``keys``, finds every pair exactly once.
     """
     at, centre, reach = Vector.named("_at"), Vector.named("_centre"), F.col("_reach")
-    steps = {"_step_x": centre.x, "_step_y": centre.y, "_step_z": centre.z}
+    steps = dict(zip(("_step_x", "_step_y", "_step_z"), centre))
     for name, middle in steps.items():
         span = F.sequence(F.floor((middle - reach) / cell_side), F.floor((middle + reach) / cell_side))
         balls = balls.withColumn(name, F.explode(span))
     balls = balls.withColumn("_cube", F.xxhash64(*steps)).drop(*steps)
-    points = points.withColumn("_cube", F.xxhash64(*(F.floor(axis / cell_side) for axis in (at.x, at.y, at.z))))
+    points = points.withColumn("_cube", F.xxhash64(*(F.floor(axis / cell_side) for axis in at)))
     return salted_join(points, balls, ["_cube", *keys], condition=(at - centre).length() <= reach).drop("_cube")

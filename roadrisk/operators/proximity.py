@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.functions.columns import never_null
 from roadrisk.functions.geodesy import EQUATOR_RADIUS_M, Vector, arc_m, chord_to_edge_m, on_spheroid_m, onto_spheroid_m
 from roadrisk.functions.planar import edges_of, is_position
 from roadrisk.functions.text import death_toll
@@ -16,13 +17,16 @@ from roadrisk.operators.events import current_events
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.sheets import summed_measures
 from roadrisk.operators.skew import Lookup
+from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 
 NEAR_M = 5_000.0
-POSITION = ("longitude", "latitude")
 
 # Long edges are searched in pieces as long as the radius, but no shorter than this.
 _SHORTEST_PIECE_M = 500.0
+# Only an edge between near antipodes, which has no single shortest path, passes closer to the Earth's centre.
+_LOWEST_CHORD_M = 20_000.0
+_REACH_SLACK = 1.005
 
 
 def place_road_distances(places: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
@@ -40,31 +44,31 @@ def place_road_distances(places: DataFrame, roads: DataFrame, radius_m: float =
 
 
 def _search_balls(roads: DataFrame, radius_m: float, piece_m: float) -> DataFrame:
-    """For each edge, balls along its path that together hold every point within ``radius_m`` of it."""
-    start, end, angle, pieces = Vector.named("_start"), Vector.named("_end"), F.col("_angle"), F.col("_pieces")
-    turned = angle * (F.col("_piece") - 0.5) / pieces
-    direction = start * (F.sin(angle - turned) / start.length()) + end * (F.sin(turned) / end.length())
-    half_piece_m = angle * EQUATOR_RADIUS_M / pieces / 2
+    """For each edge, balls along its path that together hold every point within ``radius_m`` of it.
+
+    The straight chord between the edge's ends is cut into equal pieces, whose middles are lifted to the ground.
+    """
+    start, end = Vector.named("_start"), Vector.named("_end")
+    # Lifting stretches a piece the more, the deeper the chord runs.
+    lowest_m = F.greatest((start + end).length() / 2, F.lit(_LOWEST_CHORD_M))
+    longest_m = never_null((end - start).length() * EQUATOR_RADIUS_M / lowest_m)
+    middle = start + (end - start) * ((F.col("_piece") - 0.5) / F.col("_pieces"))
+    ends = on_spheroid_m("start.x", "start.y").columns("_start") | on_spheroid_m("end.x", "end.y").columns("_end")
+    reach = never_null((F.col("_longest_m") / F.col("_pieces") / 2 + radius_m) * _REACH_SLACK)
     return (
         roads.select("road_id", F.inline(edges_of("geom")))
-        .withColumns(on_spheroid_m("start.x", "start.y").columns("_start") | on_spheroid_m("end.x", "end.y").columns("_end"))
-        .withColumn("_angle", F.greatest(F.atan2(start.cross(end).length(), start.dot(end)), F.lit(1e-12)))
-        .withColumn("_pieces", F.ceil(angle * (EQUATOR_RADIUS_M / piece_m)))
-        .withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumns(direction.columns("_centre"))
-        .withColumns(onto_spheroid_m(Vector.named("_centre")).columns("_centre"))
-        .withColumn("_reach", (radius_m + half_piece_m) * 1.001 + 1)
+        .withColumns(ends)
+        .withColumn("_longest_m", longest_m)
+        .withColumn("_pieces", F.floor(F.col("_longest_m") / piece_m) + 1)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(1), "_pieces")))
+        .withColumns(middle.columns("_middle"))
+        .withColumns({**onto_spheroid_m(Vector.named("_middle")).columns("_centre"), "_reach": reach})
     )
 
 
-def nearby_roads(rows: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> Lookup:
-    """The roads near each position in ``rows``, ready to be joined on :data:`POSITION`."""
-    return Lookup(place_road_distances(rows.select(*POSITION).distinct(), roads, radius_m))
-
-
 def events_near_roads(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
     """Each event row with every ``road_id`` at most ``radius_m`` away, and the ``distance_m``."""
-    return nearby_roads(events, roads, radius_m).join(events, POSITION)
+    return Lookup(place_road_distances(events.select(*POSITION).distinct(), roads, radius_m)).join(events, POSITION)
 
 
 def nearest_road(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:

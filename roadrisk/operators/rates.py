@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from roadrisk.functions.columns import ColumnOrName
 from roadrisk.functions.gamma import gamma_quantile
 from roadrisk.operators.areas import AreaIndex, indexed
-from roadrisk.operators.proximity import POSITION
 from roadrisk.operators.reports import trailing_months
+from roadrisk.schemas import POSITION
 
 TALLY = ("months", "total_events")
 
@@ -66,7 +66,7 @@ def event_rates(monthly: DataFrame, prior: Prior = DEFAULT_PRIOR, key: str = "ad
 
 def area_event_rates(monthly: DataFrame, areas: DataFrame | AreaIndex, prior: Prior = DEFAULT_PRIOR) -> DataFrame:
     """:func:`event_rates` by the name of each area that contains the row's point. Namesakes are pooled."""
-    located = indexed(areas).locate(tally(monthly, *POSITION), "inner")
+    located = indexed(areas).locate(tally(monthly, *POSITION), "inner", costly=True)
     return rates_from_tallies(located.withColumnRenamed("admin2_name", "admin2"), prior)
 
 

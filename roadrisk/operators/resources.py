@@ -57,9 +57,7 @@ def choose_sheets(catalogs: DataFrame, name_part: str = SHEET_NAME_PART) -> Data
     choice = F.coalesce(
         first(listed, F.transform(listed, by_name), "name"), first(listed, F.transform(listed, by_format), "format")
     )
-    # Through a generator, later filters cannot be pushed below this step, where each would parse the catalog again.
-    outcome = F.struct(F.col("catalog").isNotNull().alias("reachable"), choice.alias("choice"))
-    return catalogs.select("dataset", F.inline(F.array(outcome)))
+    return catalogs.select("dataset", F.col("catalog").isNotNull().alias("reachable"), choice.alias("choice"))
 
 
 def preferred_resources(choices: DataFrame) -> DataFrame:

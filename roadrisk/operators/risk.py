@@ -12,16 +12,17 @@ from roadrisk.operators.areas import AreaIndex, indexed, road_regions, roads_by_
 from roadrisk.operators.events import current_events
 from roadrisk.operators.numbering import number_rows
 from roadrisk.operators.profiles import QUANTILE_ACCURACY
-from roadrisk.operators.proximity import NEAR_M, POSITION, road_event_counts
+from roadrisk.operators.proximity import NEAR_M, road_event_counts
 from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, area_event_rates
 from roadrisk.operators.roads import per_metre, with_measures
 from roadrisk.operators.skew import Lookup
+from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 
 
 def attach_rates(rows: DataFrame, rates: DataFrame, key: str = "admin2") -> DataFrame:
     """Add the ``pred_rate`` of each row's ``key``, or null."""
-    return Lookup(rates.select(key, "pred_rate")).join(rows, [key], "left")
+    return Lookup(rates.select(key, "pred_rate")).join(rows, [key], "left", costly=True)
 
 
 def predicted_road_risk(roads: DataFrame, areas: DataFrame | AreaIndex, rates: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def predicted_road_risk(roads: DataFrame, areas: DataFrame | AreaIndex, rates: D
 
     A missing rate stays null but gives a ``risk`` of 0. A road without a line has no measures and no risk.
     """
-    rated = attach_rates(checkpoint(roads_by_area(roads, areas)), rates)
+    rated = attach_rates(roads_by_area(roads, areas), rates)
     return rated.withColumn("risk", per_metre(F.coalesce("pred_rate", F.lit(0.0))))
 
 
@@ -58,7 +59,7 @@ def event_based_road_risk(
     totals = areas.locate(places, "inner").groupBy("area_id").agg(F.sum("events").alias("total_events"))
     met = (
         Lookup(totals)
-        .join(areas.met_by(lines), ["area_id"], "left")
+        .join(areas.met_by(lines), ["area_id"], "left", costly=True)
         .groupBy("road_id")
         .agg(F.count("*").alias("areas"), F.max("total_events").alias("total_events"))
         .withColumn("pred_rate", prior.posterior_mean(months=months))

@@ -107,14 +107,20 @@ def certain_runs(stops: Stops, centre: int, nearby: np.ndarray, reach_km: float)
 def improve_tour(stops: Stops, tour: np.ndarray) -> np.ndarray:
     """Reverse runs of a closed tour until no reversal lowers its price (2-opt; Croes, 1958). The first stop stays."""
     lon, lat = np.radians(stops.lon), np.radians(stops.lat)
-    points = SPHERE_RADIUS_KM * np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    while len(exchanges := _gainful_exchanges(stops, points, tour)):
+    points = SPHERE_RADIUS_KM * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    every_leg = np.arange(len(tour))
+    legs = every_leg
+    # After a change, only the legs around it are searched again. The tour is final once a search of all finds nothing.
+    while len(exchanges := _gainful_exchanges(stops, points, tour, legs)) or len(legs) < len(tour):
+        changed = tour[np.concatenate([exchanges, exchanges + 1]) % len(tour)]
         tour = tour[exchange_legs(len(tour), exchanges)]
+        search_locally = len(exchanges) and len(tour) > _MATRIX_STOPS
+        legs = np.flatnonzero(np.isin(tour, changed)) if search_locally else every_leg
     return tour
 
 
-def _gainful_exchanges(stops: Stops, points: np.ndarray, tour: np.ndarray) -> np.ndarray:
-    """For each leg, the other leg with which exchanging ends gains the most, greatest gains first.
+def _gainful_exchanges(stops: Stops, points: np.ndarray, tour: np.ndarray, legs: np.ndarray) -> np.ndarray:
+    """For each of ``legs``, the other leg with which exchanging ends gains the most, greatest gains first.
 
     An exchange gains only if one of the new legs is cheaper than the old leg at the same stop. So each end of a leg
     needs to look no farther than that leg's own price.
@@ -124,13 +130,13 @@ def _gainful_exchanges(stops: Stops, points: np.ndarray, tour: np.ndarray) -> np
     gains, partners = np.zeros(len(tour)), np.zeros(len(tour), dtype=int)
     for near, far in ((tour, following), (following, tour)):
         reach = price / UNITS_PER_KM / (1 + stops.risk_weight * stops.risk[near] / 2) + _SLACK_KM
-        for leg, other in _pairs_within(points[near], reach, np.flatnonzero(price), np.arange(len(tour))):
+        for leg, other in _pairs_within(points[:, near], reach, legs[price[legs] > 0], np.arange(len(tour))):
             gain = price[leg] + price[other] - stops.price(near[leg], near[other]) - stops.price(far[leg], far[other])
             np.maximum.at(gains, leg, gain)
             best = gain == gains[leg]
             partners[leg[best]] = other[best]
-    legs = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains)]
-    return np.column_stack([legs, partners[legs]])
+    gainful = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains)]
+    return np.column_stack([gainful, partners[gainful]])
 
 
 def _pairs_within(
@@ -139,16 +145,20 @@ def _pairs_within(
     """Blocks of (seeker, other) pairs that lie within the seeker's reach, found by halving space."""
     if not len(seekers):
         return
-    centres, radii = points[seekers], reach[seekers, None]
-    inside = (points[others] >= (centres - radii).min(axis=0)) & (points[others] <= (centres + radii).max(axis=0))
-    others = others[inside.all(axis=1)]
+    centres, radii = points[:, seekers], reach[seekers]
+    for axis, middles in zip(points, centres):
+        values = axis[others]
+        others = others[(values >= (middles - radii).min()) & (values <= (middles + radii).max())]
     if len(seekers) > 1 and len(seekers) * len(others) > _PAIRS_PER_BLOCK:
-        along_widest_axis = np.argsort(centres[:, np.ptp(centres, axis=0).argmax()], kind="stable")
-        for half in np.array_split(seekers[along_widest_axis], 2):
+        # Reach counts as a fourth axis, so that a few long legs do not widen the search for many short ones.
+        axes = np.vstack([centres, 2 * radii])
+        widest = axes[np.ptp(axes, axis=1).argmax()]
+        lower = widest < (widest.min() + widest.max()) / 2
+        for half in (seekers[lower], seekers[~lower]) if lower.any() else np.array_split(seekers, 2):
             yield from _pairs_within(points, reach, half, others)
     else:
-        squared = sum((centres[:, None, axis] - points[others, axis]) ** 2 for axis in range(3))
-        rows, columns = np.nonzero((squared <= radii**2) & (seekers[:, None] != others))
+        squared = sum((middles[:, None] - axis[others]) ** 2 for axis, middles in zip(points, centres))
+        rows, columns = np.nonzero((squared <= radii[:, None] ** 2) & (seekers[:, None] != others))
         yield seekers[rows], others[columns]
 
 
@@ -159,11 +169,11 @@ def exchange_legs(size: int, exchanges: np.ndarray) -> np.ndarray:
     or turned just one of them about.
     """
     order, place = np.arange(size), np.arange(size)
-    for legs in exchanges:
-        starts, ends = place[legs], place[(legs + 1) % size]
-        for first, second in ((starts, ends), (ends, starts)):
-            if ((second - first) % size == 1).all():
-                run = slice(first.min() + 1, first.max() + 1)
+    for one, other in exchanges.tolist():
+        starts, ends = (place[one], place[other]), (place[(one + 1) % size], place[(other + 1) % size])
+        for firsts, seconds in ((starts, ends), (ends, starts)):
+            if all((second - first) % size == 1 for first, second in zip(firsts, seconds)):
+                run = slice(min(firsts) + 1, max(firsts) + 1)
                 order[run] = order[run][::-1]
                 place[order[run]] = np.arange(run.start, run.stop)
     return order

@@ -24,6 +24,7 @@ ROUTE = ("route_id",)
 # The most stops that one task takes on, some tens of megabytes. Longer routes are planned in passes.
 TASK_STOPS = 250_000
 
+_FEWEST_STOPS_PER_TASK = 300
 _MATRIX_ROWS_PER_TASK = 100
 
 
@@ -47,18 +48,20 @@ def plan_routes(
         raise ValueError(f"method must be one of {', '.join(METHODS)}")
     optimise = method == "optimised"
     usable = checkpoint(_usable_stops(stops, by, stop, risk_weight))
-    sizes = usable.groupBy("_route").agg(F.count("*").alias("_size")).where(F.col("_size") > task_stops)
+    sizes = usable.groupBy("_route").agg(F.count("*").alias("_size"))
+    total, longest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
 
     def plan_in_tasks(rows: DataFrame) -> DataFrame:
-        # Planning is costly for the few bytes involved, so adaptive execution must not merge these partitions.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        groups = rows.repartition(partitions, "_route").groupBy("_route")
+        # Planning is costly for the few bytes involved, so the number of tasks follows the stops, not their size.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(total // TASK_STOPS, min(total // _FEWEST_STOPS_PER_TASK, cores), 1)
+        groups = rows.repartition(tasks, "_route").groupBy("_route")
         return groups.applyInArrow(lambda route: plan_group(route, start, optimise), planned_schema(rows))
 
-    if sizes.isEmpty():
+    if longest <= task_stops:
         planned = plan_in_tasks(usable)
     else:
-        long_routes = Lookup(sizes)
+        long_routes = Lookup(sizes.where(F.col("_size") > task_stops))
         planned = greedy_long_routes(long_routes.join(usable, ["_route"]), start, optimise, task_stops)
         if optimise:
             planned = improve_long_tours(planned, task_stops)

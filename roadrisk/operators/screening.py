@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.operators.skew import Lookup
+from roadrisk.session import checkpoint
 
 _EXAMPLES = 5
 
@@ -26,11 +27,17 @@ def screen(rows: DataFrame, key: str, about: Sequence[str] = ()) -> Screened:
     The columns in ``about``, such as a file's name, are copied to the report. ``rows`` is read twice.
     """
     faulty = rows.where(F.col("problem").isNotNull())
-    refused = Lookup(faulty.groupBy(key).agg(*(F.min(name).alias(name) for name in about), F.min("problem").alias("reason")))
+    details = (F.min(name).alias(name) for name in about)
+    refused = Lookup(faulty.groupBy(key).agg(*details, F.min("problem").alias("reason")))
     sound = rows.drop("problem")
     return Screened(refused.join(sound, [key], "left_anti") if refused.count else sound, refused.rows)
 
 
+def screen_files(records: DataFrame, key: str = "file_id") -> Screened:
+    """:func:`screen` for the records of landed files, which are decoded only once."""
+    return screen(checkpoint(records), key, about=["file_name"])
+
+
 def refuse_any_problem(rows: DataFrame) -> DataFrame:
     """For a single sheet: return its rows, or raise ``ValueError`` with examples if any of them has a ``problem``."""
     problems = rows.select("problem").dropna().distinct().orderBy("problem").take(_EXAMPLES)

@@ -54,7 +54,8 @@ def salted_join(
         salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(salts)
 
     # Rows without a key match nothing, so they can go to any task.
-    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.when(has_key, salts).otherwise(most_salts)))
+    salt = F.pmod(F.hash("*"), F.when(has_key, salts).otherwise(most_salts))
+    salted = left.withColumn("_salt", F.coalesce(salt, F.lit(0)))
     renamed = {name: f"_right_{name}" for name in (*keys, "_salt")}
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).withColumnsRenamed(renamed)
     matches = reduce(operator.and_, (F.col(name) == F.col(other) for name, other in renamed.items()))
@@ -77,11 +78,19 @@ class Lookup:
         self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
 
     def join(
-        self, left: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+        self,
+        left: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        condition: Column | None = None,
+        costly: bool = False,
     ) -> DataFrame:
-        """``left`` joined to this table, with the same arguments and result as :func:`salted_join`."""
+        """``left`` joined to this table, as by :func:`salted_join`.
+
+        Salting reads ``left`` twice, so a ``costly`` one, such as the result of a shuffle, is checkpointed for it.
+        """
         if not self.is_small:
-            return salted_join(left, self.rows, keys, how, condition)
+            return salted_join(checkpoint(left) if costly else left, self.rows, keys, how, condition)
         renamed = {name: f"_right_{name}" for name in keys}
         matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
         right = F.broadcast(self.rows.withColumnsRenamed(renamed))
@@ -95,6 +104,8 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), 16)
     if isinstance(data_type, ArrayType):
+        if isinstance(width := _bytes(value[0], data_type.elementType), int):
+            return F.coalesce(F.array_size(value).cast("bigint"), F.lit(0)) * width + 24
         empty = F.lit(24).cast("bigint")
         total = F.aggregate(value, empty, lambda size, element: size + _bytes(element, data_type.elementType))
         return F.coalesce(total, empty)

@@ -9,6 +9,7 @@ from roadrisk.jobs import layers as jobs
 from roadrisk.operators import areas, proximity, roads
 from roadrisk.operators.events import latest_versions
 from roadrisk.plans import REPORT_DATE
+from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.sinks.warehouse import Warehouse
 from roadrisk.sources.tables import read_files_of_kind, read_table, read_tables
@@ -70,8 +71,8 @@ def enrich_monthly_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_events_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's latest position with each district that contains it."""
     events, boundaries = read_tables(spark, data_dir, "events_raw", "admin_areas")
-    located = areas.AreaIndex(boundaries).locate(latest_versions(events, *proximity.POSITION))
-    return located.select("event_id", "area_id", *proximity.POSITION, *areas.AREA_NAMES)
+    located = areas.AreaIndex(boundaries).locate(latest_versions(events, *POSITION), costly=True)
+    return located.select("event_id", "area_id", *POSITION, *areas.AREA_NAMES)
 
 
 def events_to_area_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def events_near_primary_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_primary_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's closest primary road within five kilometres, if it has one."""
     events, segments = read_tables(spark, data_dir, "events_raw", "road_segments")
-    latest = checkpoint(latest_versions(events, *proximity.POSITION))
+    latest = checkpoint(latest_versions(events, *POSITION))
     return proximity.nearest_road(latest, roads.lines_of_class(segments)).select("event_id", "road_id", "distance_m")
 
 

@@ -68,7 +68,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process but come from only a few files."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process but come from only a few files.
+
+    With ``keys``, the rows are partitioned by them in any case.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    if 0 < len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, *keys)
+    return rows.repartition(*keys) if keys else rows

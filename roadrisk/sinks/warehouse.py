@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from roadrisk.errors import MissingTableError
 from roadrisk.folders import Location
-from roadrisk.session import checkpoint, new_run_folder
+from roadrisk.session import materialise, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +142,7 @@ class Release:
         if not self.exists(table):
             self._write(table, merge(rows), kept=[])
             return
-        rows = checkpoint(rows)
+        rows = materialise(rows)
         affected = self._with_file_names(table).join(rows.select(*keys).distinct(), list(keys), "left_semi")
         touched, kept = self._split_files(table, affected)
         self._write(table, merge(self._read(table, touched).unionByName(rows, allowMissingColumns=True)), kept)

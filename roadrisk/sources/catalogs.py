@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from roadrisk.functions.columns import computed_once
 from roadrisk.functions.text import json_object
 
 RESOURCE = "id string, name string, format string, url string, last_modified string, revision_timestamp string"
@@ -15,4 +16,4 @@ def read_catalogs(responses: DataFrame) -> DataFrame:
     ``catalog`` is null if the body is missing, is not complete JSON, or reports an error instead of a result.
     """
     catalog = json_object("body", f"result struct<resources array<struct<{RESOURCE}>>>")["result"]
-    return responses.select("dataset", catalog.alias("catalog"))
+    return responses.select("dataset", computed_once(catalog).alias("catalog"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrisk.functions.columns import computed_once
 from roadrisk.functions.text import finite_number, json_object, strip, whole_number
 from roadrisk.schemas import EVENT_FIELDS, TABLES
 from roadrisk.sources.tables import read_csv
@@ -28,7 +29,7 @@ def read_feed_responses(pulls: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
         F.coalesce(F.array_size(response["data"]), F.lit(0)) == 0, "response without rows"
     )
     elements = (
-        pulls.select(*carried, json_object("body", f"data array<struct<{element}>>").alias("_response"))
+        pulls.select(*carried, computed_once(json_object("body", f"data array<struct<{element}>>")).alias("_response"))
         .withColumn("problem", problem)
         .select(*carried, "problem", F.posexplode_outer(response["data"]).alias("element_no", "_event"))
         .select(*carried, "element_no", "_event.*", "problem")

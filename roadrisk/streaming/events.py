@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.functions.text import country_code
-from roadrisk.jobs.events import MONTHLY_EVENTS
+from roadrisk.jobs.events import MONTHLY_EVENTS, stored_rows_about
 from roadrisk.jobs.loading import report_refusals
 from roadrisk.operators.events import MONTHLY_KEY, dated, events_to_monthly
 from roadrisk.operators.places import LOOK_BACK_DAYS
-from roadrisk.operators.proximity import NEAR_M, POSITION, events_near_roads
+from roadrisk.operators.proximity import NEAR_M, events_near_roads
 from roadrisk.operators.roads import lines_of_class
 from roadrisk.operators.screening import screen
+from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.sinks.warehouse import Release, Warehouse
 from roadrisk.sources.feed import read_feed_responses
@@ -71,8 +72,11 @@ def stream_road_event_counts(
 
     def apply(release: Release, batch: DataFrame) -> None:
         near = events_near_roads(batch, lines, radius_m).groupBy(*pair).agg(F.max("pulled_at").alias("last_pulled_at"))
-        known = _stored_for(release, ROAD_SIGHTINGS, batch, like=near.select(*pair)).withColumn("events", F.lit(0))
-        counted = checkpoint(near.join(known, pair, "left").fillna(1, "events"))
+        if release.exists(ROAD_SIGHTINGS):
+            known = stored_rows_about(release, ROAD_SIGHTINGS, batch).withColumn("events", F.lit(0))
+            counted = checkpoint(near.join(known, pair, "left").fillna(1, "events"))
+        else:
+            counted = checkpoint(near.withColumn("events", F.lit(1)))
         release.append(ROAD_SIGHTINGS, counted.where(F.col("events") == 1).select(*pair))
         release.upsert(ROAD_EVENT_COUNTS, per_road(counted), ["road_id"], per_road)
 
@@ -89,24 +93,20 @@ def stream_fortnight_counts(
         return counts.groupBy(*key).agg(F.sum("events").alias("events"))
 
     def apply(release: Release, batch: DataFrame) -> None:
-        known = _stored_for(release, COUNTRY_SIGHTINGS, batch, like=batch)
-        new = checkpoint(batch.subtract(known))
-        release.append(COUNTRY_SIGHTINGS, new)
-        before = _window_counts(known, days_back).withColumn("events", -F.col("events"))
-        gained = per_window(_window_counts(known.unionByName(new), days_back).unionByName(before))
+        if not release.exists(COUNTRY_SIGHTINGS):
+            gained = _window_counts(release.replace(COUNTRY_SIGHTINGS, batch.distinct()), days_back)
+        else:
+            known = checkpoint(stored_rows_about(release, COUNTRY_SIGHTINGS, batch))
+            new = checkpoint(batch.subtract(known))
+            release.append(COUNTRY_SIGHTINGS, new)
+            counted_before = _window_counts(known, days_back).withColumn("events", -F.col("events"))
+            gained = per_window(_window_counts(known.unionByName(new), days_back).unionByName(counted_before))
         release.upsert(FORTNIGHT_COUNTS, gained.where(F.col("events") > 0), key, per_window)
 
     sightings = dated(events.where(F.col("iso").isNotNull())).select("event_id", country_code("iso").alias("iso"), "event_date")
     return maintain(sightings, warehouse, FORTNIGHT_COUNTS, apply, every)
 
 
-def _stored_for(release: Release, table: str, batch: DataFrame, like: DataFrame) -> DataFrame:
-    """What ``table`` holds about the events of a batch; before it exists, no rows with the columns of ``like``."""
-    if not release.exists(table):
-        return like.limit(0)
-    return checkpoint(release.read(table).join(batch.select("event_id").distinct(), "event_id", "left_semi").select(*like.columns))
-
-
 def _window_counts(sightings: DataFrame, days_back: int) -> DataFrame:
     """Partial counts of the events in each window, from distinct rows of ``event_id``, ``iso`` and ``event_date``.
 
