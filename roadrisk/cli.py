@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.errors import MissingTableError
 from roadrisk.jobs import daily, events, exports, layers, risk, sheets, staging
 from roadrisk.operators import places, reports, routing
+from roadrisk.operators.events import LOOK_BACK_DAYS
 from roadrisk.operators.proximity import NEAR_M
 from roadrisk.operators.rates import Prior
 from roadrisk.operators.roads import PRIMARY
@@ -43,7 +44,7 @@ class Run:
         return Warehouse(self.spark, self.options.warehouse)
 
     def table(self, name: str) -> DataFrame:
-        """A table from the data folder, or else from the warehouse, where an earlier job may have published it."""
+        """A table from the data folder, or else as an earlier job published it, or else from Spark's catalog."""
         return find_table(self.spark, filter(None, (self.options.data, self.options.warehouse)), name)
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -93,11 +94,16 @@ COMMON = (
     option("--master", "Spark master, if spark-submit does not set one"),
     option("--show", "number of result rows to print", type=int, default=20),
 )
-AS_OF = option("--as-of", "the day to look back from (default: today)", type=date.fromisoformat, default=datetime.now(UTC).date())
+AS_OF = option(
+    "--as-of", "the day to look back from (default: today)", type=date.fromisoformat, default=datetime.now(UTC).date()
+)
 FILES = option("--files", "file, folder or glob to read instead of the table of landed files")
 UNZIPPED = option("--unzipped", "--files holds loose .shp and .dbf files, not archives", action="store_true")
 MONTHLY = option("--monthly-table", "table of monthly counts", type=check_table_name, default="area_months")
-PRIOR = (option("--alpha", "prior events", type=float, default=1.0), option("--beta", "prior months", type=float, default=1.0))
+PRIOR = (
+    option("--alpha", "prior events", type=float, default=1.0),
+    option("--beta", "prior months", type=float, default=1.0),
+)
 ROUTING = (
     option("--risk-weight", "how much risk counts beside distance", type=float, default=1.0),
     option("--method", "how to order the stops", choices=routing.METHODS, default="greedy"),
@@ -127,13 +133,13 @@ def pull_event_feed(run: Run) -> DataFrame:
 
 @command(
     option("places", "country names or region aliases", nargs="+"),
-    option("--days-back", "length of the period", type=int, default=places.LOOK_BACK_DAYS),
+    option("--days-back", "length of the period", type=int, default=LOOK_BACK_DAYS),
     AS_OF,
 )
 def recent_events(run: Run) -> DataFrame:
     """Show the stored events of the last days in some places."""
-    wanted = run.options
-    return places.recent_events(*run.tables("events_raw", "country_codes"), wanted.places, wanted.as_of, wanted.days_back)
+    inputs = run.tables("events_raw", "country_codes")
+    return places.recent_events(*inputs, run.options.places, run.options.as_of, run.options.days_back)
 
 
 _MONTHLY_TARGET = (
@@ -350,7 +356,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadrisk", description="Event risk on road networks, computed with PySpark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS:
-        subparser = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        subparser = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
         subparser.set_defaults(command=function)
         for name, settings in (*options, *COMMON):
             subparser.add_argument(name, **settings)

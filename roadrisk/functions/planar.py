@@ -91,18 +91,19 @@ def line_midpoint(line: ColumnOrName) -> Column:
     """The point halfway along a line's planar length, which is not its centroid; null under two vertices."""
 
     def walk(progress: Column, step: Column) -> Column:
-        """Add the share of an edge that lies before the midpoint. The sum is a vertex number with a fraction."""
+        """Pass an edge and count its end vertex, or stop on it and note at what share of its length."""
         vertex, to_go = progress[0], progress[1]
-        share = F.when(to_go < step, to_go / step).otherwise(1.0)
-        return F.when(to_go > 0, F.array(vertex + share, to_go - step)).otherwise(progress)
+        stopped, passed = F.array(vertex, F.lit(0.0), to_go / step), F.array(vertex + 1, to_go - step, F.lit(0.0))
+        return F.when(to_go <= 0, progress).when(to_go < step, stopped).otherwise(passed)
 
     def halfway(steps: Column) -> Column:
         half = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / 2
-        return F.aggregate(steps, F.array(F.lit(0.0), half), walk)[0]
+        return F.aggregate(steps, F.array(F.lit(0.0), half, F.lit(0.0)), walk)
 
-    def point_at(vertex: Column) -> Column:
-        start, end = F.get(line, F.floor(vertex).cast("int")), F.get(line, F.ceil(vertex).cast("int"))
-        return make_point(*(start[axis] + vertex % 1 * (end[axis] - start[axis]) for axis in "xy"))
+    def point_at(progress: Column) -> Column:
+        vertex, share = progress[0].cast("int"), progress[2]
+        start, end = F.get(line, vertex), F.get(line, vertex + 1)
+        return make_point(*(start[axis] + share * (end[axis] - start[axis]) for axis in "xy"))
 
     steps = for_each_edge(line, lambda start, end: F.hypot(end["x"] - start["x"], end["y"] - start["y"]))
     return with_value(with_value(steps, halfway), point_at)

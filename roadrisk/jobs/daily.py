@@ -87,7 +87,8 @@ class DailyRefresh:
         return AreaIndex(self.areas)
 
     def _identity(self) -> str:
-        files = sorted(file for table in (self.events, self.monthly, self.areas, self.roads) for file in table.inputFiles())
+        inputs = (self.events, self.monthly, self.areas, self.roads)
+        files = sorted(file for table in inputs for file in table.inputFiles())
         return f"{self.as_of} {hashlib.sha256(' '.join(files).encode()).hexdigest()}"
 
 
@@ -102,7 +103,9 @@ def summary(warehouse: Warehouse) -> DataFrame:
         "plan_route": (PLANNED_ROUTE, F.sum("events")),
     }
     rows = (
-        warehouse.read(table).agg(F.lit(job).alias("job"), F.count("*").alias("row_count"), total.cast("double").alias("total"))
+        warehouse.read(table).agg(
+            F.lit(job).alias("job"), F.count("*").alias("row_count"), total.cast("double").alias("total")
+        )
         for job, (table, total) in totals.items()
     )
     return reduce(DataFrame.unionByName, rows).fillna(0.0, "total")

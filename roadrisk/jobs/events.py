@@ -29,7 +29,9 @@ COUNTRY_CACHE = "country_cache"
 _SNAPSHOT_LAYOUT = Layout.named("iso", "country", "event_date", "fatalities", required=REQUIRED_COLUMNS)
 
 
-def pull_event_feed(pulls: DataFrame, countries: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
+def pull_event_feed(
+    pulls: DataFrame, countries: DataFrame, warehouse: Warehouse, allow_empty: bool = False
+) -> DataFrame:
     """Replace the raw events table with the events of all sound pulls, and export them as CSV by day of the pull.
 
     A pull is refused if it names no place or an unknown one, or if its response is unreadable or has no rows.
@@ -55,7 +57,11 @@ def refresh_monthly_events(
 
 
 def monthly_events_from_snapshots(
-    files: DataFrame, warehouse: Warehouse, table: str = MONTHLY_EVENTS, dry_run: bool = False, allow_empty: bool = False
+    files: DataFrame,
+    warehouse: Warehouse,
+    table: str = MONTHLY_EVENTS,
+    dry_run: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """:func:`refresh_monthly_events` from landed CSV snapshots. Files without ``iso`` or ``event_date`` are refused."""
     check_table_name(table)

@@ -74,7 +74,7 @@ def export_road_map(
 def export_route_layers(
     stops: DataFrame, folder: str, risk_weight: float = 1.0, method: str = "greedy", run_at: datetime | None = None
 ) -> DataFrame:
-    """Plan every route and write its GeoJSON layers, one route per line, to ``<folder>/routes_<UTC time of the run>``."""
+    """Plan every route and write its GeoJSON layers, one route per line, to ``<folder>/routes_<UTC time>``."""
     target = f"{folder}/routes_{(run_at or datetime.now(UTC)).astimezone(UTC):%Y%m%d_%H%M%S}"
     layers = checkpoint(route_layers(plan_routes(stops, risk_weight=risk_weight, method=method)))
     log.info("Writing route layers to %s", target)

@@ -33,7 +33,8 @@ _RECORD = ("layer_id", "record_no")
 
 
 def _layer_columns(layers: DataFrame) -> DataFrame:
-    return layers.select("layer_id", "file_name", *(name for name in ("content", "shp", "dbf") if name in layers.columns))
+    payload = ["content"] if "content" in layers.columns else ["shp", "dbf"]
+    return layers.select("layer_id", "file_name", *payload)
 
 
 def _screen_layers(records: DataFrame) -> Screened:
@@ -70,8 +71,8 @@ def bootstrap_road_layers(
         if release.exists(ROADS):
             known = release.read(ROADS).select(F.col("road_id").alias("id"), *_RECORD)
             records, last_id = known.join(records, list(_RECORD), "right"), highest_id(known)
-        numbered = assign_ids(records, _RECORD, last_id).select(F.col("id").alias("road_id"), *screened.accepted.columns)
-        roads = release.replace(ROADS, numbered)
+        numbered = assign_ids(records, _RECORD, last_id).withColumnRenamed("id", "road_id")
+        roads = release.replace(ROADS, numbered.select("road_id", *screened.accepted.columns))
         release.replace(SIMPLIFIED_ROADS, _simplified_layer(roads, MAP_TOLERANCE_DEGREES))
         write_proximity_view(release, events, roads)
     return roads

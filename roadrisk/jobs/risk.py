@@ -50,7 +50,11 @@ def validate_rates(monthly: DataFrame, areas: DataFrame, as_of: date, prior: Pri
 
 
 def plan_route(
-    roads: DataFrame, events: DataFrame, limit: int | None = ROUTE_STOPS, risk_weight: float = 1.0, method: str = "greedy"
+    roads: DataFrame,
+    events: DataFrame,
+    limit: int | None = ROUTE_STOPS,
+    risk_weight: float = 1.0,
+    method: str = "greedy",
 ) -> DataFrame:
     """One route through the midpoints of the ``limit`` primary roads of lowest id, weighted by their observed risk."""
     lines = checkpoint(lines_of_class(roads, limit=limit).select("road_id", "geom"))

@@ -46,7 +46,8 @@ def load_area_monthly_csv(files: DataFrame, warehouse: Warehouse, allow_empty: b
     records = read_csv_files(files.where(F.col("file_name").ilike("%.csv")).select(*_FILE), _AREA_LAYOUT)
     screened = screen_files(sheets.tidy_area_monthly(records))
     with loading(warehouse, AREA_MONTHLY, screened, allow_empty) as release:
-        tidy = release.replace(AREA_MONTHLY, screened.accepted.drop("file_name").orderBy(_nulls_last(*sheets.AREA_ORDER)))
+        by_place = screened.accepted.drop("file_name").orderBy(_nulls_last(*sheets.AREA_ORDER))
+        tidy = release.replace(AREA_MONTHLY, by_place)
         totals = sheets.country_monthly(tidy, by=["file_id"])
         release.replace(AREA_COUNTRY_TOTALS, totals.orderBy(_nulls_last(*sheets.COUNTRY_KEY)))
     return tidy

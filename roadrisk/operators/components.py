@@ -47,7 +47,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(ranked("src"), ranked("dst")).alias("best"))
+    offers = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"), F.least(ranked("src"), ranked("dst")).alias("best")
+    )
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 

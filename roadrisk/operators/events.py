@@ -5,12 +5,14 @@ Pulls of the feed overlap, so the raw table holds an event once per pull that re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from roadrisk.functions.columns import require_columns, with_optional_columns
-from roadrisk.functions.dates import iso_date
+from roadrisk.functions.dates import iso_date, utc_date
 from roadrisk.functions.planar import is_position
 from roadrisk.functions.text import country_code, death_toll, strip
 
@@ -19,6 +21,9 @@ MONTHLY_KEY = ("iso", "country", "year", "month")
 MONTHLY_ORDER = ("iso", "year", "month", "country")
 MAP_CELL_DEGREES = 0.125
 
+# How many days a pull of the feed reaches back.
+LOOK_BACK_DAYS = 14
+
 
 def dated(events: DataFrame) -> DataFrame:
     """The rows with a real ``event_date``, which becomes a date. Text must be written exactly yyyy-MM-dd."""
@@ -27,6 +32,14 @@ def dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", day).where(F.col("event_date").isNotNull())
 
 
+def in_look_back(as_of: date, days_back: int = LOOK_BACK_DAYS) -> Column:
+    """True for an ``event_date`` from ``days_back`` days before ``as_of`` up to that day, both included.
+
+    Real dates sort like their text, so this also works on raw rows, where it lets Parquet skip other row groups.
+    """
+    return F.col("event_date").between((as_of - timedelta(days=days_back)).isoformat(), as_of.isoformat())
+
+
 def clean_events(events: DataFrame) -> DataFrame:
     """Typed event rows with ``year`` and ``month``. Other columns pass through, and cleaning twice changes nothing.
 
@@ -76,6 +89,20 @@ def merge_revisions(revisions: DataFrame) -> DataFrame:
     return latest_versions(revisions, *fields, **history)
 
 
+def reporting_delays(events: DataFrame, days_back: int = LOOK_BACK_DAYS) -> DataFrame:
+    """Per country, its current events, how many first arrived over ``days_back`` days late, and the longest delay.
+
+    A pull that looks back only that far misses the late ones.
+    """
+    latest = dated(latest_versions(events, "iso", "event_date", first_pulled_at=F.min("pulled_at")))
+    delay = F.date_diff(utc_date("first_pulled_at"), "event_date")
+    return latest.groupBy(country_code("iso").alias("iso")).agg(
+        F.count("*").alias("events"),
+        F.count_if(delay > days_back).alias("late_events"),
+        F.max(delay).alias("longest_delay_days"),
+    )
+
+
 def event_map_frames(events: DataFrame, cell_degrees: float = MAP_CELL_DEGREES) -> DataFrame:
     """Current events binned by month, type and grid cell, with each bin's count and mean position."""
     located = current_events(events, "event_type").where(is_position())

@@ -5,34 +5,47 @@ Histories are reduced to one row per area and month before any window, so a wind
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadrisk.functions.dates import month_index
 from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, tally, usable_counts
 from roadrisk.session import checkpoint
 
-# The candidate weights of a month relative to the month after it: from a memory of weeks to one of most of a year.
+# For districts: the candidate weights of a month relative to the month after it, how many earlier months get such a
+# weight, and the weight of the all-history rate beside them.
 DISCOUNTS = (0.3, 0.45, 0.6, 0.75, 0.9)
 _RECENT_MONTHS = 12
 _BASELINE_WEIGHT = 0.1
 
+# For roads: the months behind a rate and their discount, the earlier months on which the forecast is tried out, how
+# finely rates are banded for that, and how many error-free trials each band is taken to start with.
 _HISTORY_MONTHS = 24
-_TRAINING_MONTHS = 9
 _EXPOSURE_DISCOUNT = 0.85
+_TRAINING_MONTHS = 9
 _BANDS_PER_DOUBLING = 2
-_CALIBRATION_PRIOR_ROADS = 50
+_PRIOR_TRIALS = 50
 
 
 def _dated_counts(monthly: DataFrame) -> DataFrame:
     return usable_counts(monthly).where(F.col("month_start").isNotNull())
 
 
+def _area_history() -> WindowSpec:
+    return Window.partitionBy("admin2").orderBy(F.unix_date("month_start"))
+
+
+def _discounted_sum(terms: Iterable[str], discount: float) -> Column:
+    """The sum of SQL terms, each weighing ``discount`` times as much as the one before it."""
+    return F.expr(" + ".join(f"{term} * {discount**age}D" for age, term in enumerate(terms)))
+
+
 def _rate_before(prior: Prior) -> Column:
     """The area's posterior mean from its tallies of strictly earlier months."""
-    earlier = Window.partitionBy("admin2").orderBy(F.unix_date("month_start")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = _area_history().rangeBetween(Window.unboundedPreceding, -1)
     return prior.posterior_mean(F.sum("total_events").over(earlier), F.sum("months").over(earlier))
 
 
@@ -59,28 +72,32 @@ def forecast_area_events(monthly: DataFrame, since: date, prior: Prior = DEFAULT
     fast to forget is learned: each month uses the discount that had the least absolute error, over all areas, in the
     months before it.
     """
-    history = Window.partitionBy("admin2").orderBy(F.unix_date("month_start"))
-    lags = range(1, _RECENT_MONTHS + 1)
-    recent = {f"{name}_{lag}": F.lag(name, lag, 0).over(history) for name in ("months", "total_events") for lag in lags}
+    cells = checkpoint(_candidate_forecasts(tally(_dated_counts(monthly), "admin2", "month_start"), prior))
+    # One row per calendar month is always small enough to broadcast.
+    chosen = cells.where(F.col("month_start") >= since).join(F.broadcast(_best_choice_so_far(cells)), "month_start")
+    return chosen.select("admin2", "month_start", F.get("candidates", "choice").alias("forecast"), "baseline")
 
-    def discounted(name: str, discount: float) -> Column:
-        return F.expr(" + ".join(f"{name}_{lag} * {discount ** (lag - 1)}D" for lag in lags))
 
+def _candidate_forecasts(cells: DataFrame, prior: Prior) -> DataFrame:
+    """Add to each area-month's tally its ``baseline`` and its ``candidates``, one forecast per discount."""
+    lags, history = range(1, _RECENT_MONTHS + 1), _area_history()
+    events = {f"events_{lag}": F.lag("total_events", lag, 0).over(history) for lag in lags}
+    months = {f"months_{lag}": F.lag("months", lag, 0).over(history) for lag in lags}
     candidates = [
-        (discounted("total_events", discount) + F.col("baseline") * _BASELINE_WEIGHT)
-        / (discounted("months", discount) + _BASELINE_WEIGHT)
+        (_discounted_sum(events, discount) + F.col("baseline") * _BASELINE_WEIGHT)
+        / (_discounted_sum(months, discount) + _BASELINE_WEIGHT)
         for discount in DISCOUNTS
     ]
-    cells = checkpoint(
-        tally(_dated_counts(monthly), "admin2", "month_start")
-        .withColumns({"baseline": _rate_before(prior), **recent})
-        .select("admin2", "month_start", "months", "total_events", "baseline", F.array(*candidates).alias("candidates"))
-    )
+    lagged = cells.withColumns({"baseline": _rate_before(prior), **events, **months})
+    return lagged.select(*cells.columns, "baseline", F.array(*candidates).alias("candidates"))
 
+
+def _best_choice_so_far(cells: DataFrame) -> DataFrame:
+    """Per month, the position of the candidate with the least error before it; in a tie, the longest memory."""
     # Errors are summed as whole thousandths, so that the choice cannot depend on the order of additions.
     error = F.floor(F.abs(F.col("total_events") - F.col("months") * F.col("rate")) * 1000)
     before = Window.partitionBy("choice").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-    choice_per_month = (
+    return (
         cells.select("*", F.posexplode("candidates").alias("choice", "rate"))
         .groupBy("month_start", "choice")
         .agg(F.sum(error).alias("error"))
@@ -88,9 +105,6 @@ def forecast_area_events(monthly: DataFrame, since: date, prior: Prior = DEFAULT
         .groupBy("month_start")
         .agg(F.min_by("choice", "record").alias("choice"))
     )
-    # One row per calendar month is always small enough to broadcast.
-    chosen = cells.where(F.col("month_start") >= since).join(F.broadcast(choice_per_month), "month_start")
-    return chosen.select("admin2", "month_start", F.get("candidates", "choice").alias("forecast"), "baseline")
 
 
 def forecast_road_exposure(lines: DataFrame, exposure: DataFrame, month: date) -> DataFrame:
@@ -100,30 +114,39 @@ def forecast_road_exposure(lines: DataFrame, exposure: DataFrame, month: date) -
     probability. That is then calibrated: the same forecast is made for each of the preceding months, and the error
     it showed there for roads of about the same rate is taken off.
     """
-    age = month_index(F.lit(month)) - month_index("month_start")
-    ages = range(_TRAINING_MONTHS + _HISTORY_MONTHS + 1)
-    histories = (
-        exposure.where(age.between(ages[0], ages[-1]))
-        .groupBy("road_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct(age, "events"))).alias("by_age"))
-    )
-    counts = F.transform(F.lit(list(ages)), lambda back: F.coalesce(F.try_element_at("by_age", back), F.lit(0)))
-    weights = [_EXPOSURE_DISCOUNT**back for back in range(_HISTORY_MONTHS)]
-    rate = F.expr(" + ".join(f"counts[age + {back + 1}] * {weight / sum(weights)}D" for back, weight in enumerate(weights)))
-    trials = (
-        checkpoint(lines.select("road_id").join(histories, "road_id", "left").select("road_id", counts.alias("counts")))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
-        .select("road_id", "age", rate.alias("rate"), (F.get("counts", "age") > 0).alias("had_event"))
-        .withColumns({"chance": -F.expm1(-F.col("rate")), "band": F.floor(F.log2(F.col("rate") + 0.01) * _BANDS_PER_DOUBLING)})
-    )
+    trials = _exposure_trials(checkpoint(_events_by_age(lines, exposure, month)))
     # Decimal sums are exact, so the result does not depend on the order of additions.
-    miss = (F.col("had_event").cast("int") - F.col("chance")).cast("decimal(8,6)")
-    corrections = (
-        trials.where(F.col("age") > 0)
-        .groupBy("band")
-        .agg((F.sum(miss).cast("double") / (F.count("*") + _CALIBRATION_PRIOR_ROADS)).alias("correction"))
-    )
+    misses = F.sum((F.col("had_event").cast("int") - F.col("chance")).cast("decimal(8,6)")).cast("double")
+    correction = (misses / (F.count("*") + _PRIOR_TRIALS)).alias("correction")
+    corrections = trials.where(F.col("age") > 0).groupBy("band").agg(correction)
     # There are two bands per doubling of a rate that fits a bigint, so at most some 140 rows are broadcast.
     coming = trials.where(F.col("age") == 0).join(F.broadcast(corrections), "band", "left").fillna(0.0, "correction")
     probability = F.greatest(F.least(F.col("chance") + F.col("correction"), F.lit(1.0)), F.lit(0.0))
     return coming.select("road_id", probability.alias("probability"), "had_event")
+
+
+def _events_by_age(lines: DataFrame, exposure: DataFrame, month: date) -> DataFrame:
+    """Every road with the array ``counts`` of its nearby events in ``month``, the month before, and so on."""
+    age, oldest = month_index(F.lit(month)) - month_index("month_start"), _TRAINING_MONTHS + _HISTORY_MONTHS
+    by_age = F.map_from_entries(F.collect_list(F.struct(age, "events")))
+    histories = exposure.where(age.between(0, oldest)).groupBy("road_id").agg(by_age.alias("by_age"))
+    ages = F.sequence(F.lit(0), F.lit(oldest))
+    counts = F.transform(ages, lambda back: F.coalesce(F.try_element_at("by_age", back), F.lit(0)))
+    return lines.select("road_id").join(histories, "road_id", "left").select("road_id", counts.alias("counts"))
+
+
+def _exposure_trials(histories: DataFrame) -> DataFrame:
+    """Per road and ``age`` of the month forecast: the Poisson ``chance``, its rate's ``band``, and the outcome."""
+    earlier = [f"counts[age + {back}]" for back in range(1, _HISTORY_MONTHS + 1)]
+    total_weight = sum(_EXPOSURE_DISCOUNT**back for back in range(_HISTORY_MONTHS))
+    return (
+        histories.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
+        .withColumn("rate", _discounted_sum(earlier, _EXPOSURE_DISCOUNT) / total_weight)
+        .select(
+            "road_id",
+            "age",
+            (-F.expm1(-F.col("rate"))).alias("chance"),
+            F.floor(F.log2(F.col("rate") + 0.01) * _BANDS_PER_DOUBLING).alias("band"),
+            (F.get("counts", "age") > 0).alias("had_event"),
+        )
+    )

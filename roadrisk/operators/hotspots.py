@@ -18,6 +18,7 @@ from roadrisk.functions.geodesy import SPHERE_RADIUS_KM, Vector, on_sphere_km
 from roadrisk.functions.planar import is_position
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
+from roadrisk.operators.proximity import NEAR_M, place_road_distances
 from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint, materialise
@@ -33,13 +34,34 @@ def event_hotspots(events: DataFrame, radius_km: float = 5.0, min_events: int =
     ``events`` holds each event once. An event is dense if at least ``min_events`` events, itself included, lie within
     ``radius_km`` of it. Events without a valid position are ignored, as are those at (0, 0), a geocoder's placeholder.
     """
-    return hotspot_places(events, radius_km, min_events).groupBy("hotspot").agg(
-        F.min("first_event_id").alias("hotspot_id"),
-        F.sum("events").alias("events"),
-        F.count("*").alias("points"),
-        (F.sum(F.col("longitude") * F.col("events")) / F.sum("events")).alias("lon"),
-        (F.sum(F.col("latitude") * F.col("events")) / F.sum("events")).alias("lat"),
-    ).drop("hotspot")
+    mean_lon, mean_lat = (F.sum(F.col(name) * F.col("events")) / F.sum("events") for name in POSITION)
+    return (
+        hotspot_places(events, radius_km, min_events)
+        .groupBy("hotspot")
+        .agg(
+            F.min("first_event_id").alias("hotspot_id"),
+            F.sum("events").alias("events"),
+            F.count("*").alias("points"),
+            mean_lon.alias("lon"),
+            mean_lat.alias("lat"),
+        )
+        .drop("hotspot")
+    )
+
+
+def roads_near_hotspots(places: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
+    """Each hot spot with every road within ``radius_m`` of it, given its :func:`hotspot_places`.
+
+    ``distance_m`` is to the hot spot's closest position, and ``events`` counts those of its events that are near.
+    """
+    places = checkpoint(places)
+    names = Lookup(places.groupBy("hotspot").agg(F.min("first_event_id").alias("hotspot_id")))
+    named = names.join(places, ["hotspot"]).select("hotspot_id", *POSITION, "events")
+    return (
+        place_road_distances(named, roads, radius_m)
+        .groupBy("hotspot_id", "road_id")
+        .agg(F.min("distance_m").alias("distance_m"), F.sum("events").alias("events"))
+    )
 
 
 def hotspot_places(events: DataFrame, radius_km: float = 5.0, min_events: int = 25) -> DataFrame:
@@ -89,12 +111,17 @@ def _links_between_crowded(crowded: DataFrame, side: float, reach: float) -> Dat
     Two boxes are linked if their sample positions are close, and apart if their bounds are distant. Only the pairs of
     which neither is true are halved and looked at again, until none is left.
     """
-    cubes = _boxes(crowded, side).select("cube", "box", "box.sample.*")
+    cubes = checkpoint(_boxes(crowded, side).select("cube", "box", "box.sample.*"))
     # A sample lies within reach of all of its cube, so the samples of linked cubes are at most three reaches apart.
     pairs = (
-        _pairs(checkpoint(cubes), cubes, 3 * reach)
+        _pairs(cubes, cubes, 3 * reach)
         .where(F.col("origin.cube") < F.col("cube"))
-        .select(F.col("origin.cube").alias("src"), F.col("cube").alias("dst"), F.col("origin.box").alias("a"), F.col("box").alias("b"))
+        .select(
+            F.col("origin.cube").alias("src"),
+            F.col("cube").alias("dst"),
+            F.col("origin.box").alias("a"),
+            F.col("box").alias("b"),
+        )
     )
     between_samples = Vector(*(F.col(f"a.sample._at_{axis}") - F.col(f"b.sample._at_{axis}") for axis in "xyz"))
     between_bounds = Vector(*(_gap(axis) for axis in "xyz"))
@@ -118,7 +145,11 @@ def _links_between_crowded(crowded: DataFrame, side: float, reach: float) -> Dat
 
 def _boxes(places: DataFrame, side: float) -> DataFrame:
     """Per occupied grid cell of ``side``, a ``box`` with its grid steps, one sample position and its tight bounds."""
-    bounds = [bound(f"_at_{axis}").alias(f"{name}_{axis}") for axis in "xyz" for name, bound in (("low", F.min), ("high", F.max))]
+    bounds = [
+        bound(f"_at_{axis}").alias(f"{name}_{axis}")
+        for axis in "xyz"
+        for name, bound in (("low", F.min), ("high", F.max))
+    ]
     sample = F.min(F.struct("_at_x", "_at_y", "_at_z")).alias("sample")
     stepped = places.withColumn("steps", F.array(*_grid_steps(side)))
     return stepped.groupBy("cube", "steps").agg(F.struct("steps", sample, *bounds).alias("box"))

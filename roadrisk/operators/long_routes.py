@@ -15,7 +15,14 @@ from roadrisk.functions.geodesy import on_sphere_km
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.numbering import number_rows_within
 from roadrisk.operators.route_search import UNITS_PER_KM, tie_km
-from roadrisk.operators.route_tasks import leg_km, leg_price, leg_risk, planned_schema, rearrange_runs, walk_neighbourhood
+from roadrisk.operators.route_tasks import (
+    leg_km,
+    leg_price,
+    leg_risk,
+    planned_schema,
+    rearrange_runs,
+    walk_neighbourhood,
+)
 from roadrisk.operators.skew import Lookup
 from roadrisk.session import materialise
 
@@ -37,7 +44,9 @@ def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_sto
             .withColumn("_spot", F.struct(*_SPOT))
             .withColumn("_km", leg_km("_head", "_spot"))
         )
-        ranked = number_rows_within(measured, "_route", [F.greatest("_km", F.lit(tie_km(whole_units))), "_stop"], "_rank")
+        ranked = number_rows_within(
+            measured, "_route", [F.greatest("_km", F.lit(tie_km(whole_units))), "_stop"], "_rank"
+        )
         is_near = F.col("_rank") < task_stops
         price = leg_price(F.col("_km"), leg_risk("_head", "_spot"), whole_units)
         outlook = ranked.groupBy("_route").agg(
@@ -72,8 +81,9 @@ def improve_long_tours(seeds: DataFrame, task_stops: int) -> DataFrame:
             .groupBy("_route")
             .applyInArrow(rearrange_runs, f"_route {route_type}, entered_at bigint, left_at bigint, offset bigint")
         )
-        moved = tours.join(_new_places(runs, task_stops), place)
-        tours = materialise(moved.withColumn("stop_order", F.col("_new_order")).drop("_new_order"))
+        # Tours without any exchange left have no runs, and stay as they are.
+        moved = tours.join(_new_places(runs, task_stops), place, "left")
+        tours = materialise(moved.withColumn("stop_order", F.coalesce("_new_order", "stop_order")).drop("_new_order"))
 
     arrivals = legs.select(
         "_route",
@@ -95,7 +105,9 @@ def _gainful_exchanges(legs: DataFrame) -> DataFrame:
     An exchange gains only if a new leg is cheaper than the old leg at the same stop, so each end of a leg searches
     only as far as that leg's price. Short and long legs search in grids of different sizes.
     """
-    ends = F.array(*(F.struct(F.col(a).alias("near"), F.col(b).alias("far")) for a, b in (("_from", "_to"), ("_to", "_from"))))
+    ends = F.array(
+        *(F.struct(F.col(a).alias("near"), F.col(b).alias("far")) for a, b in (("_from", "_to"), ("_to", "_from")))
+    )
     leg_ends = legs.select(
         "_route",
         "_size",
@@ -119,7 +131,12 @@ def _gainful_exchanges(legs: DataFrame) -> DataFrame:
         .drop("_size", "_weight", "levels")
     )
     pairs = within_reach(partners, seekers, F.pow(F.lit(CELL_TO_REACH), "level"), ["_route", "direction", "level"])
-    gain = F.col("units") + F.col("partner_units") - _units("end.near", "partner_end.near") - _units("end.far", "partner_end.far")
+    gain = (
+        F.col("units")
+        + F.col("partner_units")
+        - _units("end.near", "partner_end.near")
+        - _units("end.far", "partner_end.far")
+    )
     return (
         pairs.where(F.col("leg") != F.col("partner"))
         .withColumn("gain", gain)

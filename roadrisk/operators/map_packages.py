@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,7 @@ from roadrisk.functions import geojson
 from roadrisk.functions.planar import is_line, make_point
 from roadrisk.functions.text import death_toll
 from roadrisk.operators.areas import AreaIndex
-from roadrisk.operators.events import current_events
-from roadrisk.operators.places import LOOK_BACK_DAYS
+from roadrisk.operators.events import LOOK_BACK_DAYS, current_events, in_look_back
 from roadrisk.operators.risk import road_segment_risk
 from roadrisk.operators.roads import simplify_roads
 from roadrisk.session import spread
@@ -22,7 +21,12 @@ LAYERS = ("roads", "boundaries", "events")
 
 
 def package_features(
-    roads: DataFrame, areas: DataFrame, monthly: DataFrame, events: DataFrame, as_of: date, days_back: int = LOOK_BACK_DAYS
+    roads: DataFrame,
+    areas: DataFrame,
+    monthly: DataFrame,
+    events: DataFrame,
+    as_of: date,
+    days_back: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
     """One GeoJSON ``feature`` per row, with its ``layer``, its region and the folder-safe name of its ``package``.
 
@@ -37,16 +41,17 @@ def package_features(
 
     risks = road_segment_risk(lines, index, monthly).groupBy("road_id", "admin1_name").agg(F.max("risk").alias("risk"))
     drawn_roads = simplify_roads(lines.select("road_id", "highway", "road_name", "geom")).join(risks, "road_id")
+    drawn_areas = areas.where(F.array_size("geom") > 0)
     recent = (
         current_events(events, "event_type", "fatalities")
-        .where(F.col("event_date").between(as_of - timedelta(days=days_back), as_of))
+        .where(in_look_back(as_of, days_back))
         .withColumn("fatalities", death_toll("fatalities"))
     )
     drawn_events = index.locate(recent, "inner", costly=True).drop("area_id", "admin2_name").distinct()
     position = geojson.point(make_point("longitude", "latitude"))
     layers = (
         layer("roads", drawn_roads, geojson.line_string("geom"), "road_id", "highway", "road_name", "risk"),
-        layer("boundaries", areas.where(F.array_size("geom") > 0), geojson.multi_polygon("geom"), "area_id", "admin2_name"),
+        layer("boundaries", drawn_areas, geojson.multi_polygon("geom"), "area_id", "admin2_name"),
         layer("events", drawn_events, position, "event_id", "event_date", "event_type", "fatalities"),
     )
     return reduce(DataFrame.unionByName, layers).withColumn("package", _package_name("admin1_name"))

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.text import country_code
-from roadrisk.operators.events import dated
+from roadrisk.operators.events import LOOK_BACK_DAYS, dated, in_look_back
 from roadrisk.operators.numbering import number_rows
 
 log = logging.getLogger(__name__)
 
-LOOK_BACK_DAYS = 14
-
 # The feed's world regions and their codes.
 REGION_CODES = {
     "western_africa": 1,
@@ -80,6 +78,4 @@ def recent_events(
     if unknown := [place for place in places if place not in named and place not in REGION_CODES]:
         log.warning("These places are not known and match nothing: %s", unknown)
     in_places = country_code("iso").isin(list(named.values())) | F.col("region_code").isin(regions)
-    # Real dates sort like their text, and a range on the stored column lets Parquet skip the other row groups.
-    in_period = F.col("event_date").between((as_of - timedelta(days=days_back)).isoformat(), as_of.isoformat())
-    return dated(events.where(in_period & in_places))
+    return dated(events.where(in_look_back(as_of, days_back) & in_places))

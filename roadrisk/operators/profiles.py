@@ -33,7 +33,9 @@ def distinct_event_estimates(events: DataFrame) -> DataFrame:
 
 def fatality_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per event type, the row count and estimated toll quantiles such as ``p50``, within 0.01% in rank."""
-    quantiles = F.percentile_approx(death_toll("fatalities"), [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        death_toll("fatalities"), [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
     summary = events.groupBy("event_type").agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
     named = (F.col("quantiles")[index].alias(f"p{percent}") for index, percent in enumerate(percents))
     return summary.select("event_type", "row_count", *named)

@@ -55,7 +55,8 @@ def tally(monthly: DataFrame, *keys: str) -> DataFrame:
 
 def rates_from_tallies(tallies: DataFrame, prior: Prior = DEFAULT_PRIOR) -> DataFrame:
     """Add up the tallies of each named ``admin2``, and give it the posterior mean as ``pred_rate``."""
-    summed = tallies.where(F.col("admin2").isNotNull()).groupBy("admin2").agg(*(F.sum(name).alias(name) for name in TALLY))
+    named = tallies.where(F.col("admin2").isNotNull())
+    summed = named.groupBy("admin2").agg(*(F.sum(name).alias(name) for name in TALLY))
     return summed.withColumn("pred_rate", prior.posterior_mean())
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.columns import with_value
-
 # What the portal's name for a dataset's area-month sheet contains.
 SHEET_NAME_PART = "_PV - Data.csv"
 
@@ -38,28 +38,25 @@ def choose_sheets(catalogs: DataFrame, name_part: str = SHEET_NAME_PART) -> Data
     def by_format(resource: Column) -> Column:
         return F.lower(resource["format"]) == "csv"
 
-    def first(resources: Column, matches: Column, rule: str) -> Column:
-        def describe(number: Column) -> Column:
-            resource = F.get(resources, number)
-            modified = resource["last_modified"]
-            description = F.struct(
-                number.alias("resource_no"),
-                resource["id"].alias("resource_id"),
-                resource["url"].alias("url"),
-                F.lit(rule).alias("matched_by"),
-                F.when(modified != "", modified).otherwise(resource["revision_timestamp"]).alias("version"),
-            )
-            return F.when(number >= 0, description)
-
-        return with_value((F.array_position(matches, True) - 1).cast("int"), describe)
-
-    listed = F.col("catalog.resources")
-    choice = F.coalesce(
-        first(listed, F.transform(listed, by_name), "name"), first(listed, F.transform(listed, by_format), "format")
-    )
+    choice = F.coalesce(_first_resource(by_name, "name"), _first_resource(by_format, "format"))
     return catalogs.select("dataset", F.col("catalog").isNotNull().alias("reachable"), choice.alias("choice"))
 
 
+def _first_resource(matches: Callable[[Column], Column], rule: str) -> Column:
+    def describe(resource: Column, number: Column) -> Column:
+        modified = resource["last_modified"]
+        description = F.struct(
+            number.alias("resource_no"),
+            resource["id"].alias("resource_id"),
+            resource["url"].alias("url"),
+            F.lit(rule).alias("matched_by"),
+            F.when(modified != "", modified).otherwise(resource["revision_timestamp"]).alias("version"),
+        )
+        return F.when(matches(resource), description)
+
+    return F.get(F.array_compact(F.transform("catalog.resources", describe)), 0)
+
+
 def preferred_resources(choices: DataFrame) -> DataFrame:
     """The chosen resource of each dataset that has one."""
     return choices.where(F.col("choice").isNotNull()).select("dataset", "choice.*").drop("version")

@@ -65,7 +65,9 @@ def rearrange_runs(exchanges: pa.Table) -> pa.Table:
     entered_at, left_at = ends[exchange_legs(len(ends), 2 * np.searchsorted(lasts, legs) + 1)].reshape(-1, 2).T
     lengths = np.abs(left_at - entered_at) + 1
     route = exchanges["_route"].take(np.zeros(len(lengths), dtype=int))
-    return pa.table({"_route": route, "entered_at": entered_at, "left_at": left_at, "offset": lengths.cumsum() - lengths})
+    return pa.table(
+        {"_route": route, "entered_at": entered_at, "left_at": left_at, "offset": lengths.cumsum() - lengths}
+    )
 
 
 def _stops(table: pa.Table, whole_units: bool, extra: dict | None = None) -> Stops:

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import geojson
+from roadrisk.functions.planar import make_point
 from roadrisk.operators.long_routes import greedy_long_routes, improve_long_tours
+from roadrisk.operators.proximity import NEAR_M, place_road_distances
 from roadrisk.operators.route_tasks import leg_km, leg_price, leg_risk, plan_group, planned_schema
 from roadrisk.operators.skew import Lookup, salted_join
+from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 
 METHODS = ("greedy", "optimised")
@@ -119,8 +122,28 @@ def route_cost_matrix(
     origins = usable.select(*by, "_route", "_weight", F.col("_stop").alias("src"), spot.alias("_from"))
     targets = usable.select("_route", F.col("_stop").alias("dst"), spot.alias("_to"))
     legs = salted_join(origins, targets, ["_route"], rows_per_salt=_MATRIX_ROWS_PER_TASK)
-    cost = leg_price(F.col("distance_km"), leg_risk("_from", "_to"))
-    return legs.withColumn("distance_km", leg_km("_from", "_to")).select(*by, "src", "dst", "distance_km", cost.alias("cost"))
+    km = leg_km("_from", "_to")
+    cost = leg_price(km, leg_risk("_from", "_to"))
+    return legs.select(*by, "src", "dst", km.alias("distance_km"), cost.alias("cost"))
+
+
+def leg_alerts(routes: DataFrame, events: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
+    """The legs of planned routes that pass within ``radius_m`` of any event, with how many and how close.
+
+    The planner sees risk only at the stops; this checks the ground between them. ``stop_order`` is that of the stop at
+    which the leg arrives.
+    """
+    point = make_point("lon", "lat")
+    departures = routes.select("route_id", (F.col("stop_order") + 1).alias("stop_order"), point.alias("departure"))
+    legs = routes.join(departures, ["route_id", "stop_order"]).select(
+        F.struct("route_id", "stop_order", "stop_id").alias("road_id"), F.array("departure", point).alias("geom")
+    )
+    places = events.groupBy(*POSITION).agg(F.count("*").alias("events"))
+    return (
+        place_road_distances(places, legs, radius_m)
+        .groupBy("road_id.route_id", "road_id.stop_order", "road_id.stop_id")
+        .agg(F.sum("events").alias("events"), F.min("distance_m").alias("closest_m"))
+    )
 
 
 def route_layers(routes: DataFrame, by: Sequence[str] = ROUTE, stop: str = "stop_id") -> DataFrame:
@@ -134,10 +157,11 @@ def route_layers(routes: DataFrame, by: Sequence[str] = ROUTE, stop: str = "stop
         F.avg("lon").alias("centre_lon"),
         F.avg("lat").alias("centre_lat"),
     )
-    size = F.size("visits")
-    line = F.when(size > 1, geojson.feature(geojson.line_string("visits"), *by, size.alias("stops"), "centre_lon", "centre_lat"))
-    markers = F.transform(
-        "visits", lambda at: geojson.feature(geojson.point(at), *by, at["id"].alias(stop), at["stop_order"].alias("order"))
-    )
-    collection = geojson.feature_collection(F.concat(F.array(line), markers))
-    return gathered.select(*by, F.col("visits.id").alias("stop_ids"), "centre_lon", "centre_lat", collection.alias("geojson"))
+
+    def marker(at: Column) -> Column:
+        return geojson.feature(geojson.point(at), *by, at["id"].alias(stop), at["stop_order"].alias("order"))
+
+    centre = ("centre_lon", "centre_lat")
+    line = F.when(F.size("visits") > 1, geojson.feature(geojson.line_string("visits"), *by, *centre))
+    collection = geojson.feature_collection(F.concat(F.array(line), F.transform("visits", marker)))
+    return gathered.select(*by, F.col("visits.id").alias("stop_ids"), *centre, collection.alias("geojson"))

@@ -44,15 +44,14 @@ def tidy_area_monthly(cells: DataFrame) -> DataFrame:
     stripped = cells.withColumns({name: strip(F.col(name).cast("string")) for name in AREA_COLUMNS})
     typed = _typed(stripped, "month", "year", digits, month_required=True)
     tidy = typed.withColumns({"iso3": F.upper("iso3"), "month": F.col("_month")}).fillna(0, MEASURES)
-    return tidy.select(*(name for name in cells.columns if name not in (*AREA_COLUMNS, "problem")), *AREA_COLUMNS, "problem")
+    return _ending_with(tidy, *AREA_COLUMNS, "problem")
 
 
 def tidy_country_monthly(cells: DataFrame) -> DataFrame:
     """Country-month rows with a month from 1 to 12. Nothing is stripped, and missing months and counts stay null."""
     cells = normalise_columns(cells, required=COUNTRY_COLUMNS)
     typed = _typed(cells, "month", "year", whole_number).withColumn("month", F.col("_month"))
-    others = (name for name in cells.columns if name not in (*COUNTRY_COLUMNS, "problem"))
-    return typed.select(*others, *COUNTRY_COLUMNS, "problem")
+    return _ending_with(typed, *COUNTRY_COLUMNS, "problem")
 
 
 def tidy_monthly_raw(cells: DataFrame, read_count: Callable[[Column], Column] = digits) -> DataFrame:
@@ -79,6 +78,10 @@ def _typed(
     return cells.withColumns({"_month": values.pop(month), **values, "problem": F.coalesce(*earlier, *faults)})
 
 
+def _ending_with(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*rows.drop("_month", *columns).columns, *columns)
+
+
 def tidy_loads(sheets: DataFrame) -> DataFrame:
     """:func:`tidy_area_monthly` for the table of landed sheets, which holds many loads."""
     return tidy_area_monthly(sheets.withColumnsRenamed({"event_month": "month", "event_year": "year"}))
@@ -98,7 +101,8 @@ def current_area_monthly(sheets: DataFrame) -> Screened:
     )
     valid = F.col("reason").isNull()
     latest = loads.where(valid).groupBy("dataset").agg(F.max(F.struct("loaded_at", "load_id")).alias("load"))
-    current = Lookup(latest.select("load.load_id")).join(rows.select("load_id", *AREA_COLUMNS), ["load_id"], "left_semi")
+    latest_ids = Lookup(latest.select("load.load_id"))
+    current = latest_ids.join(rows.select("load_id", *AREA_COLUMNS), ["load_id"], "left_semi")
     return Screened(current, loads.where(~valid))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.functions.dates import first_of_month
 from roadrisk.jobs import events as jobs
 from roadrisk.operators import events, hotspots, places, profiles
+from roadrisk.operators.roads import lines_of_class
 from roadrisk.plans import REPORT_DATE
 from roadrisk.sinks.warehouse import Warehouse
 from roadrisk.sources.tables import read_files_of_kind, read_table, read_tables
@@ -70,10 +71,25 @@ def event_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_map_frames(read_table(spark, data_dir, "events_raw"))
 
 
+def event_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, how many events arrived too late for the feed's look-back of 14 days."""
+    return events.reporting_delays(read_table(spark, data_dir, "events_raw"))
+
+
+def _past_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = events.current_events(read_table(spark, data_dir, "events_raw"))
+    return current.where(current["event_date"] >= first_of_month(REPORT_DATE, months_back=11))
+
+
 def event_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past year's hot spots, as zones to avoid."""
-    current = events.current_events(read_table(spark, data_dir, "events_raw"))
-    return hotspots.event_hotspots(current.where(current["event_date"] >= first_of_month(REPORT_DATE, months_back=11)))
+    return hotspots.event_hotspots(_past_year(spark, data_dir))
+
+
+def roads_near_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary roads within five kilometres of each of the past year's hot spots."""
+    lines = lines_of_class(read_table(spark, data_dir, "road_segments"))
+    return hotspots.roads_near_hotspots(hotspots.hotspot_places(_past_year(spark, data_dir)), lines)
 
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,17 @@
 """What the queries over events compute, batch and streaming, in DuckDB SQL."""
 
 from roadrisk.operators.places import REGION_CODES
-from roadrisk.plans.shared_sql import CURRENT_EVENTS, IN_RANGE, ISO, LATEST_VERSIONS, REAL_DATE, TOLL, haversine_km, number, stripped
+from roadrisk.plans.shared_sql import (
+    CURRENT_EVENTS,
+    IN_RANGE,
+    ISO,
+    LATEST_VERSIONS,
+    REAL_DATE,
+    TOLL,
+    haversine_km,
+    number,
+    stripped,
+)
 
 _REGIONS = ", ".join(f"('{alias}', '{code}')" for alias, code in REGION_CODES.items())
 
@@ -60,6 +70,14 @@ JOIN (
     SELECT event_id, min(pulled_at) AS first_pulled_at, count(DISTINCT pulled_at) AS pulls FROM events_raw GROUP BY ALL
 ) USING (event_id)"""
 
+REPORTING_DELAYS = f"""
+SELECT iso, count(*) AS events, count(*) FILTER (delay > 14) AS late_events, max(delay)::INT AS longest_delay_days
+FROM (
+    SELECT {ISO} AS iso, floor(epoch(first_pulled_at) / 86400) - epoch(day) / 86400 AS delay
+    FROM ({CURRENT_EVENTS}) JOIN (SELECT event_id, first_pulled_at FROM ({EVENT_REVISIONS})) USING (event_id)
+)
+GROUP BY iso"""
+
 FORTNIGHT_COUNTS = f"""
 SELECT iso, event_date + days::INT AS window_end, count(DISTINCT event_id) AS events
 FROM (SELECT *, unnest(range(15)) AS days FROM ({CLEAN_EVENTS})) GROUP BY ALL"""
@@ -84,7 +102,8 @@ WITH RECURSIVE places AS (
     WHERE day >= DATE '2024-06-01' AND {IN_RANGE} AND NOT (longitude = 0 AND latitude = 0)
     GROUP BY ALL
 ), neighbours AS (
-    SELECT a.id, b.id AS other, b.n FROM places a JOIN places b ON b.latitude BETWEEN a.latitude - 0.05 AND a.latitude + 0.05
+    SELECT a.id, b.id AS other, b.n
+    FROM places a JOIN places b ON b.latitude BETWEEN a.latitude - 0.05 AND a.latitude + 0.05
     WHERE {haversine_km("a.longitude", "a.latitude", "b.longitude", "b.latitude")} <= 5
 ), dense AS (
     SELECT id FROM neighbours GROUP BY id HAVING sum(n) >= 25

@@ -29,7 +29,8 @@ def load_boundary_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_road_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported roads as numbered single lines, after the layers that depend on them are rebuilt."""
-    layers, events = read_files_of_kind(spark, data_dir, "layer_files", "roads"), read_table(spark, data_dir, "events_raw")
+    layers = read_files_of_kind(spark, data_dir, "layer_files", "roads")
+    events = read_table(spark, data_dir, "events_raw")
     numbered = jobs.bootstrap_road_layers(layers, events, Warehouse.scratch(spark), allow_empty=True)
     return numbered.select(numbered["road_id"].alias("id"), "layer_id", "record_no", "highway", "srid", "geom")
 

@@ -8,7 +8,8 @@ ROAD_COUNTS = "SELECT highway, count(*) AS cnt FROM road_segments GROUP BY ALL"
 
 MONTHLY_ROWS_WITH_AREAS = f"""
 SELECT row_id, area_id, month_start, events, fatalities,
-    CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL THEN struct_pack(x := longitude, y := latitude) END AS geom,
+    CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
+        THEN struct_pack(x := longitude, y := latitude) END AS geom,
     admin2_name, admin1_name
 FROM area_months LEFT JOIN ({containment("area_months")}) USING (longitude, latitude)"""
 

@@ -92,8 +92,8 @@ def approx_risk_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_vs_observed_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the district model ranks primary roads by the events seen near them."""
-    roads, areas, monthly, events = read_tables(spark, data_dir, "road_segments", "admin_areas", "area_months", "events_raw")
-    lines = lines_of_class(roads)
+    areas, monthly, events = read_tables(spark, data_dir, "admin_areas", "area_months", "events_raw")
+    lines = lines_of_class(read_table(spark, data_dir, "road_segments"))
     return risk.compare_risks(risk.road_segment_risk(lines, areas, monthly), risk.observed_road_risk(lines, events))
 
 

@@ -16,12 +16,14 @@ WHERE month_start >= DATE '2025-04-01'"""
 
 PRIOR_ERRORS = f"""
 WITH priors AS (
-    SELECT alpha, unnest([0.25, 0.5, 1, 2, 4])::DOUBLE AS beta FROM (SELECT unnest([0.25, 0.5, 1, 2, 4])::DOUBLE AS alpha)
+    SELECT alpha, unnest([0.25, 0.5, 1, 2, 4])::DOUBLE AS beta
+    FROM (SELECT unnest([0.25, 0.5, 1, 2, 4])::DOUBLE AS alpha)
 ), held_out AS (
     SELECT events, coalesce(total, 0) AS total, coalesce(n, 0) AS n
     FROM {_COUNTS}
     LEFT JOIN (
-        SELECT admin2, sum(events) AS total, count(*) AS n FROM {_COUNTS} WHERE month_start < DATE '2025-04-01' GROUP BY ALL
+        SELECT admin2, sum(events) AS total, count(*) AS n
+        FROM {_COUNTS} WHERE month_start < DATE '2025-04-01' GROUP BY ALL
     ) USING (admin2)
     WHERE month_start >= DATE '2025-04-01'
 )

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.jobs import exports
 from roadrisk.jobs import risk as risk_jobs
 from roadrisk.operators import routing
+from roadrisk.operators.events import current_events, in_look_back
 from roadrisk.operators.risk import regional_road_risk, road_segment_risk
 from roadrisk.operators.roads import lines_of_class
-from roadrisk.session import new_run_folder
+from roadrisk.plans import REPORT_DATE
+from roadrisk.session import checkpoint, new_run_folder
 from roadrisk.sources.tables import read_table, read_tables
 
 _ROAD_STOP = ("road_id", "lon", "lat", "risk")
@@ -54,6 +56,13 @@ def risk_weight_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.risk_weight_tradeoff(read_table(spark, data_dir, "route_stops"))
 
 
+def route_leg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs of the greedy routes that pass within five kilometres of an event of the last fortnight."""
+    stops, events = read_tables(spark, data_dir, "route_stops", "events_raw")
+    recent = current_events(events).where(in_look_back(REPORT_DATE))
+    return routing.leg_alerts(checkpoint(routing.plan_routes(stops)), recent)
+
+
 def route_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and cost between every two stops of each requested route."""
     return routing.route_cost_matrix(read_table(spark, data_dir, "route_stops"))

@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that several statements share. All of them favour plainness over speed."""
 
 _SPACE = r"[\s\v\x{85}\p{Z}]+"
+_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -40,11 +41,12 @@ def containment(points: str) -> str:
 
 ISO = f"upper({stripped('iso')})"
 TOLL = f"coalesce(TRY_CAST(trunc({number('fatalities')}) AS BIGINT), 0)"
-REAL_DATE = "CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(event_date AS DATE) END"
+REAL_DATE = f"CASE WHEN regexp_full_match(event_date, '{_ISO_DATE}') THEN TRY_CAST(event_date AS DATE) END"
 IN_RANGE = "(longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90)"
 SUMS = "sum(events)::BIGINT AS events, sum(fatalities)::BIGINT AS fatalities"
 
-LATEST_VERSIONS = "SELECT * FROM events_raw QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY pulled_at DESC) = 1"
+LATEST_VERSIONS = """
+    SELECT * FROM events_raw QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY pulled_at DESC) = 1"""
 
 CURRENT_EVENTS = f"""
     SELECT *, date_trunc('month', day)::DATE AS month_start

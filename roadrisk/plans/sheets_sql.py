@@ -3,7 +3,9 @@
 from roadrisk.plans.events_sql import MONTHLY_EVENTS
 from roadrisk.plans.shared_sql import SUMS, month_number, stripped
 
-_CATALOGS = "SELECT dataset, CASE WHEN json_valid(body) THEN json_extract(body, '$.result') END AS result FROM dataset_catalogs"
+_CATALOGS = """
+    SELECT dataset, CASE WHEN json_valid(body) THEN json_extract(body, '$.result') END AS result
+    FROM dataset_catalogs"""
 
 _RESOURCES = f"""
     SELECT dataset, resource_no, r ->> 'id' AS resource_id, r ->> 'name' AS resource_name, r ->> 'url' AS url,
@@ -108,7 +110,8 @@ _SOUND_LOADS = f"""
     FROM (
         SELECT * REPLACE (y AS event_year, e AS events, f AS fatalities), make_date(y, m, 1) AS month_start
         FROM ({_parsed(*_CELLS)})
-        QUALIFY bool_and((event_month IS NULL OR m IS NOT NULL) AND y IS NOT NULL AND counts_ok) OVER (PARTITION BY load_id)
+        QUALIFY bool_and((event_month IS NULL OR m IS NOT NULL) AND y IS NOT NULL AND counts_ok)
+            OVER (PARTITION BY load_id)
     )"""
 
 RETAINED_STAGING_ROWS = f"SELECT * FROM ({_SOUND_LOADS}) WHERE loaded_at >= TIMESTAMPTZ '2025-05-31 00:00:00+00'"
@@ -118,7 +121,11 @@ SELECT row_hash, {_FIGURES} FROM ({_SOUND_LOADS})
 QUALIFY row_number() OVER (PARTITION BY row_hash ORDER BY {_PRECEDENCE}) = 1"""
 
 CLEAN_WITH_STANDING_ROWS = f"""
-SELECT * FROM (SELECT row_hash, {_FIGURES} FROM ({_SOUND_LOADS}) UNION ALL SELECT {_FINGERPRINT}, {_FIGURES} FROM area_months)
+SELECT * FROM (
+    SELECT row_hash, {_FIGURES} FROM ({_SOUND_LOADS})
+    UNION ALL
+    SELECT {_FINGERPRINT}, {_FIGURES} FROM area_months
+)
 QUALIFY row_number() OVER (PARTITION BY row_hash ORDER BY {_PRECEDENCE}) = 1"""
 
 COMPACTED_MONTHLY = f"""

@@ -37,7 +37,10 @@ def read_files_of_kind(spark: SparkSession, data_dir: str, table: str, kind: str
 
 
 def find_table(spark: SparkSession, folders: Iterable[str], table: str) -> DataFrame:
-    """Any table, with all its columns, from the first of ``folders`` that has it published or as plain Parquet."""
+    """Any table, with all its columns.
+
+    It comes from the first of ``folders`` that has it, published or as plain Parquet, or else from Spark's catalog.
+    """
     folders = list(folders)
     for folder in folders:
         warehouse, plain = Warehouse(spark, folder), Location(spark, f"{folder}/{check_table_name(table)}.parquet")
@@ -45,7 +48,9 @@ def find_table(spark: SparkSession, folders: Iterable[str], table: str) -> DataF
             return warehouse.read(table)
         if plain.exists():
             return spark.read.parquet(str(plain))
-    raise MissingTableError(f"No table {table} in {' or '.join(folders)}")
+    if spark.catalog.tableExists(check_table_name(table)):
+        return spark.table(table)
+    raise MissingTableError(f"No table {table} in {' or '.join([*folders, 'the catalog'])}")
 
 
 def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadrisk.functions.text import country_code
 from roadrisk.jobs.events import MONTHLY_EVENTS, stored_rows_about
 from roadrisk.jobs.loading import report_refusals
-from roadrisk.operators.events import MONTHLY_KEY, dated, events_to_monthly
-from roadrisk.operators.places import LOOK_BACK_DAYS
+from roadrisk.operators.events import LOOK_BACK_DAYS, MONTHLY_KEY, dated, events_to_monthly
 from roadrisk.operators.proximity import NEAR_M, events_near_roads
 from roadrisk.operators.roads import lines_of_class
 from roadrisk.operators.screening import screen
@@ -68,7 +67,9 @@ def stream_road_event_counts(
     lines, pair = lines_of_class(roads), ["road_id", "event_id"]
 
     def per_road(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("road_id").agg(F.sum("events").alias("events"), F.max("last_pulled_at").alias("last_pulled_at"))
+        return counts.groupBy("road_id").agg(
+            F.sum("events").alias("events"), F.max("last_pulled_at").alias("last_pulled_at")
+        )
 
     def apply(release: Release, batch: DataFrame) -> None:
         near = events_near_roads(batch, lines, radius_m).groupBy(*pair).agg(F.max("pulled_at").alias("last_pulled_at"))
@@ -103,7 +104,8 @@ def stream_fortnight_counts(
             gained = per_window(_window_counts(known.unionByName(new), days_back).unionByName(counted_before))
         release.upsert(FORTNIGHT_COUNTS, gained.where(F.col("events") > 0), key, per_window)
 
-    sightings = dated(events.where(F.col("iso").isNotNull())).select("event_id", country_code("iso").alias("iso"), "event_date")
+    coded = events.select("event_id", country_code("iso").alias("iso"), "event_date")
+    sightings = dated(coded.where(F.col("iso").isNotNull()))
     return maintain(sightings, warehouse, FORTNIGHT_COUNTS, apply, every)
 
 

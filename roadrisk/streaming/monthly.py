@@ -37,6 +37,7 @@ def stream_area_event_rates(
     index = AreaIndex(areas, attributes=["admin2_name"])
 
     def apply(release: Release, batch: DataFrame) -> None:
-        release.upsert(AREA_RATES, area_event_rates(batch, index), ["admin2"], lambda rows: rates_from_tallies(rows, prior))
+        tallies = area_event_rates(batch, index)
+        release.upsert(AREA_RATES, tallies, ["admin2"], lambda rows: rates_from_tallies(rows, prior))
 
     return maintain(monthly.select("longitude", "latitude", "events"), warehouse, AREA_RATES, apply, every)

@@ -89,7 +89,8 @@ def side(p, q, r):
 
 def boxes_meet(these, those):
     return all(
-        min(p[axis] for p in these) <= max(p[axis] for p in those) and min(p[axis] for p in those) <= max(p[axis] for p in these)
+        min(p[axis] for p in these) <= max(p[axis] for p in those)
+        and min(p[axis] for p in those) <= max(p[axis] for p in these)
         for axis in (0, 1)
     )
 
@@ -108,7 +109,9 @@ def _border(shape):
 
 def contains(shape, point):
     edges = _border(shape)
-    crossings = sum((p[1] > point[1]) != (q[1] > point[1]) and (side(p, q, point) > 0) == (q[1] > p[1]) for p, q in edges)
+    crossings = sum(
+        (p[1] > point[1]) != (q[1] > point[1]) and (side(p, q, point) > 0) == (q[1] > p[1]) for p, q in edges
+    )
     return crossings % 2 == 1 and not any(edges_meet(p, q, point, point) for p, q in edges)
 
 
@@ -186,5 +189,7 @@ def tour_units(tour):
 def can_be_shortened(tour):
     legs = [(a, b, leg_units(a, b)) for a, b in pairwise([*tour, tour[0]])]
     return any(
-        leg_units(a, c) + leg_units(b, d) < one + other for i, (a, b, one) in enumerate(legs) for c, d, other in legs[:i]
+        leg_units(a, c) + leg_units(b, d) < one + other
+        for i, (a, b, one) in enumerate(legs)
+        for c, d, other in legs[:i]
     )

@@ -1,6 +1,7 @@
 """Building small DataFrames and comparing rows."""
 
 import math
+from collections import defaultdict
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -35,6 +36,15 @@ def stored(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def stop_lists(data_dir):
+    """The usable stops of each stored route, as ``(id, lon, lat, risk)``."""
+    lists = defaultdict(list)
+    for stop in stored(data_dir, "route_stops"):
+        if stop["lon"] is not None and stop["lat"] is not None:
+            lists[stop["route_id"]].append((stop["stop_id"], stop["lon"], stop["lat"], stop["risk"] or 0))
+    return lists
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -46,16 +56,20 @@ def pairs(geom):
     return None if geom is None else [pairs(part) for part in geom]
 
 
-def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Compare two lists of tuples in any order, allowing floats a relative ``tolerance``."""
+def assert_same_rows(actual, expected, tolerance=1e-9, margin=1e-12):
+    """Compare two lists of tuples in any order, allowing floats a relative ``tolerance`` or an absolute ``margin``."""
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
-        assert len(got) == len(wanted)
-        for a, b in zip(got, wanted):
+        for a, b in zip(got, wanted, strict=True):
             both_numbers = isinstance(a, float) and isinstance(b, (int, float))
-            assert math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12) if both_numbers else a == b, f"{got} != {wanted}"
+            same = math.isclose(a, b, rel_tol=tolerance, abs_tol=margin) if both_numbers else a == b
+            assert same, f"{got} != {wanted}"
 
 
 def _order(row):
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        str(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [value for value in row if isinstance(value, float)]

@@ -34,13 +34,27 @@ def test_tolls_are_cut_toward_zero_or_count_as_none(spark):
 
 
 def test_only_real_dates_in_iso_form_are_kept(spark):
-    texts = ["2024-02-29", "2023-02-29", "2024-2-3", " 2024-02-03", "2024-02-03\n", "2024-02-03T01:00", "0000-01-01", "3 May 2024", "", None]
+    texts = [
+        "2024-02-29",
+        "2023-02-29",
+        "2024-2-3",
+        " 2024-02-03",
+        "2024-02-03\n",
+        "2024-02-03T01:00",
+        "0000-01-01",
+        "3 May 2024",
+        "",
+        None,
+    ]
     cleaned = clean_events(frame(spark, RAW, [("a", "A", text, "1") for text in texts]))
     assert tuples(cleaned, "event_date", "year", "month") == [(date(2024, 2, 29), 2024, 2)]
 
 
 def test_codes_and_names_are_tidied_once_and_for_all(spark):
-    rows = [(iso, country, "2024-01-15", "1") for iso, country in [(" xno\t", "\xa0Norland "), ("xso", None), (" ", "B"), (None, "C")]]
+    rows = [
+        (iso, country, "2024-01-15", "1")
+        for iso, country in [(" xno\t", "\xa0Norland "), ("xso", None), (" ", "B"), (None, "C")]
+    ]
     cleaned = clean_events(frame(spark, RAW, rows))
     assert tuples(cleaned, "iso", "country") == [("XNO", "Norland"), ("XSO", "XSO"), ("", "B")]
     assert tuples(clean_events(cleaned)) == tuples(cleaned)
@@ -54,7 +68,11 @@ def test_only_code_and_date_are_required(spark):
 
 
 def test_monthly_table_is_sorted_and_a_dry_run_writes_nothing(spark, warehouse):
-    rows = [("xso", "Sud", "2024-02-01", "3"), ("xno", "Norland", "2024-10-15", "1"), ("xno", "Norland", "2024-09-20", None)]
+    rows = [
+        ("xso", "Sud", "2024-02-01", "3"),
+        ("xno", "Norland", "2024-10-15", "1"),
+        ("xno", "Norland", "2024-09-20", None),
+    ]
     expected = [("XNO", "Norland", 2024, 9, 1, 0), ("XNO", "Norland", 2024, 10, 1, 1), ("XSO", "Sud", 2024, 2, 1, 3)]
     assert tuples(jobs.refresh_monthly_events(frame(spark, RAW, rows), warehouse, dry_run=True)) == expected
     assert not Path(warehouse.root).exists()
@@ -75,9 +93,19 @@ def test_snapshots_are_read_by_their_own_headers(spark, warehouse, tmp_path):
 
 
 def test_snapshot_totals_match_the_standard_csv_reader(spark, data_dir):
-    files = [file["content"].decode("utf-8-sig") for file in stored(data_dir, "sheet_files") if file["kind"] == "event_snapshot"]
-    rows = [{name: cell or None for name, cell in row.items()} for text in files for row in csv.DictReader(io.StringIO(text, ""))]
-    assert_same_rows(tuples(plans.event_snapshots_to_monthly(spark, data_dir)), tuples(events_to_monthly(frame(spark, RAW, rows))))
+    files = [
+        file["content"].decode("utf-8-sig")
+        for file in stored(data_dir, "sheet_files")
+        if file["kind"] == "event_snapshot"
+    ]
+    rows = [
+        {name: cell or None for name, cell in row.items()}
+        for text in files
+        for row in csv.DictReader(io.StringIO(text, ""))
+    ]
+    assert_same_rows(
+        tuples(plans.event_snapshots_to_monthly(spark, data_dir)), tuples(events_to_monthly(frame(spark, RAW, rows)))
+    )
 
 
 def test_pulls_are_accepted_or_refused_with_a_reason(spark, warehouse, setting):
@@ -115,7 +143,9 @@ def test_pulls_are_accepted_or_refused_with_a_reason(spark, warehouse, setting):
 def test_country_list_reads_the_same_from_json_and_from_its_cache(spark, warehouse, tmp_path):
     response = {"data": [{"iso3": iso3, "iso": iso, "country": country} for country, iso, iso3 in COUNTRIES]}
     (tmp_path / "countries.json").write_text(json.dumps(response, indent=1))
-    assert sorted(tuples(jobs.cache_countries(read_country_codes(spark, tmp_path / "countries.json"), warehouse))) == COUNTRIES
+    assert sorted(
+        tuples(jobs.cache_countries(read_country_codes(spark, tmp_path / "countries.json"), warehouse))
+    ) == COUNTRIES
 
 
 def test_recent_events_match_country_or_region_with_both_ends_included(spark):
@@ -137,7 +167,11 @@ def test_recent_events_match_country_or_region_with_both_ends_included(spark):
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_revisions_merge_the_same_in_any_order(spark, tmp_path, order):
     may, june, july = utc("2025-05-01"), utc("2025-06-01"), utc("2025-07-01")
-    batches = [[(1, "3", may), (1, "3", may), (2, "0", may)], [(1, "4", june), (3, "1", june)], [(1, None, july), (2, "0", may)]]
+    batches = [
+        [(1, "3", may), (1, "3", may), (2, "0", may)],
+        [(1, "4", june), (3, "1", june)],
+        [(1, None, july), (2, "0", may)],
+    ]
     for number in order:
         batch = frame(spark, "event_id bigint, fatalities string, pulled_at timestamp", batches[number])
         current = jobs.upsert_event_revisions(batch, Warehouse(spark, tmp_path))
@@ -146,26 +180,44 @@ def test_revisions_merge_the_same_in_any_order(spark, tmp_path, order):
 
 def test_distinct_estimates_are_close_for_small_and_large_groups(spark):
     sizes = [1, 2, 30, 400, 3_000, 20_000, 150_000]
-    events = spark.range(1).select(F.explode(F.lit(sizes)).alias("size")).select("size", F.explode(F.expr("sequence(1, 2 * size)")))
+    events = spark.range(1).select(F.explode(F.lit(sizes)).alias("size")).select(
+        "size", F.explode(F.expr("sequence(1, 2 * size)"))
+    )
     events = events.selectExpr(
-        "string(size) AS iso", "'2024-01-31' AS event_date", "bigint(col % size) AS event_id", "col % size / 7 AS longitude", "IF(size > 1, 0D, NULL) AS latitude"
+        "string(size) AS iso",
+        "'2024-01-31' AS event_date",
+        "bigint(col % size) AS event_id",
+        "col % size / 7 AS longitude",
+        "IF(size > 1, 0D, NULL) AS latitude",
     )
     estimates = records(distinct_event_estimates(events))
     assert sorted(row["row_count"] for row in estimates) == [2 * size for size in sizes]
     for row in estimates:
         size = int(row["iso"])
-        assert [row["distinct_events"], row["distinct_points"]] == pytest.approx([size, size if size > 1 else 0], rel=0.03)
+        assert (
+            [row["distinct_events"], row["distinct_points"]] == pytest.approx([size, size if size > 1 else 0], rel=0.03)
+        )
 
 
 def test_toll_quantiles_are_values_of_about_the_right_rank(spark):
-    rows = [("large", str(n * n % 9973)) for n in range(60_000)] + [(None, "2.7"), (None, "x"), (None, "9"), ("one", "4")]
+    rows = [("large", str(n * n % 9973)) for n in range(60_000)] + [
+        (None, "2.7"),
+        (None, "x"),
+        (None, "9"),
+        ("one", "4"),
+    ]
     tolls = defaultdict(Counter)
     for kind, text in rows:
         tolls[kind][0 if text == "x" else int(float(text))] += 1
     found = records(fatality_quantiles(frame(spark, "event_type string, fatalities string", rows)))
-    assert {row["event_type"]: row["row_count"] for row in found} == {kind: counts.total() for kind, counts in tolls.items()}
+    assert {row["event_type"]: row["row_count"] for row in found} == {
+        kind: counts.total() for kind, counts in tolls.items()
+    }
     for row in found:
         for percent in (50, 90, 99):
             counts, value = tolls[row["event_type"]], row[f"p{percent}"]
             below = sum(count for toll, count in counts.items() if toll < value)
-            assert counts[value] and below / counts.total() - 0.001 <= percent / 100 <= (below + counts[value]) / counts.total() + 0.001
+            assert (
+                counts[value]
+                and below / counts.total() - 0.001 <= percent / 100 <= (below + counts[value]) / counts.total() + 0.001
+            )

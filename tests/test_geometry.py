@@ -46,8 +46,13 @@ def test_make_point_fills_only_missing_points(spark):
 
 def test_length_of_known_and_degenerate_lines(spark):
     lines = [[(0, 0), (0, 1)], [(0, 0), (0, 0), (0, 1)], [(3, 3), (3, 3)], [(3, 3)], [], None]
-    assert over_lines(spark, lines, line_length_m) == pytest.approx([110574.39, 110574.39, 0, None, None, None], abs=0.005)
-    assert over_lines(spark, [[(0, 0), (180, 0)], [(0, 90), (0, -90)]], line_length_m) == pytest.approx([2.002e7] * 2, rel=0.01)
+    assert over_lines(spark, lines, line_length_m) == pytest.approx(
+        [110574.39, 110574.39, 0, None, None, None], abs=0.005
+    )
+    assert (
+        over_lines(spark, [[(0, 0), (180, 0)], [(0, 90), (0, -90)]], line_length_m)
+        == pytest.approx([2.002e7] * 2, rel=0.01)
+    )
 
 
 @pytest.mark.parametrize("degrees, tolerance_m", [(0.0001, 1e-6), (0.02, 1e-6), (0.6, 1e-3), (6, 0.1), (50, 20)])
@@ -55,7 +60,9 @@ def test_length_agrees_with_vincenty(spark, degrees, tolerance_m):
     rng = random.Random(1)
     starts = [(rng.uniform(-120, 120), rng.uniform(-89 + degrees, 89 - degrees)) for _ in range(300)]
     lines = [[(x, y), (x + rng.uniform(-degrees, degrees), y + rng.uniform(-degrees, degrees))] for x, y in starts]
-    assert over_lines(spark, lines, line_length_m) == pytest.approx(list(map(brute_force.length_m, lines)), abs=tolerance_m)
+    assert over_lines(spark, lines, line_length_m) == pytest.approx(
+        list(map(brute_force.length_m, lines)), abs=tolerance_m
+    )
 
 
 def test_midpoint_is_halfway_along_the_line(spark):
@@ -104,7 +111,8 @@ def assert_valid_simplification(line, simple, tolerance):
             end
             for start in reached
             for end in range(start + 1, len(line))
-            if line[end] == q and all(brute_force.distance_to_edge(r, p, q) <= tolerance + 1e-12 for r in line[start:end])
+            if line[end] == q
+            and all(brute_force.distance_to_edge(r, p, q) <= tolerance + 1e-12 for r in line[start:end])
         }
     assert len(line) - 1 in reached
     for test in (brute_force.edges_meet, brute_force.edges_cross):
@@ -162,7 +170,11 @@ def test_measured_layer(spark, data_dir):
 
 
 def test_road_map_reads_back_as_the_stored_lines(spark, data_dir):
-    roads = [road for road in stored(data_dir, "road_segments") if road["highway"] == "primary" and len(road["geom"] or []) > 1]
+    roads = [
+        road
+        for road in stored(data_dir, "road_segments")
+        if road["highway"] == "primary" and len(road["geom"] or []) > 1
+    ]
     features = dict(tuples(layers.export_primary_road_map(spark, data_dir), "road_id", "feature"))
     assert len(features) == len(roads)
     for road in roads:

@@ -19,11 +19,15 @@ def layer_files(spark, contents):
 
 
 def reasons(warehouse, table):
-    return {key: reason.split(":")[0] for key, reason in tuples(warehouse.read(refusals_of(table)), "layer_id", "reason")}
+    return {
+        key: reason.split(":")[0] for key, reason in tuples(warehouse.read(refusals_of(table)), "layer_id", "reason")
+    }
 
 
 def test_road_archives_are_loaded_or_refused_whole(spark, warehouse):
-    good = shapefile(POLYLINE, ["HIGHWAY", "name", "way_id"], [("primary", "Шоссе é", "  12", [STREET, LANE]), (None, "", "", None)])
+    good = shapefile(
+        POLYLINE, ["HIGHWAY", "name", "way_id"], [("primary", "Шоссе é", "  12", [STREET, LANE]), (None, "", "", None)]
+    )
     shapes, attributes = shp(POLYLINE, [[STREET], [LANE]]), dbf(["name"], [("a",), ("b",)])
     contents = {
         1: good,
@@ -39,12 +43,18 @@ def test_road_archives_are_loaded_or_refused_whole(spark, warehouse):
         (1, 2, None, None, None, None, None),
     ]
     assert sorted(row[:7] for row in tuples(warehouse.read(jobs.ROAD_BACKUP))) == roads
-    assert reasons(warehouse, jobs.IMPORTED_ROADS) == {3: "no .dbf member", 4: "no .shp member"} | dict.fromkeys([2, 5, 6], "unreadable")
+    assert (
+        reasons(warehouse, jobs.IMPORTED_ROADS)
+        == {3: "no .dbf member", 4: "no .shp member"} | dict.fromkeys([2, 5, 6], "unreadable")
+    )
 
 
 def test_boundaries_become_multipolygons(spark, warehouse):
     districts = [("Coast", "Bay", [SHELL, ISLAND, HOLE]), ("Coast", None, [ISLAND]), (None, "Void", None)]
-    contents = {1: shapefile(POLYGON, ["admin1", "admin2"], districts), 2: shapefile(POLYLINE, ["admin2"], [("Road", [LANE])])}
+    contents = {
+        1: shapefile(POLYGON, ["admin1", "admin2"], districts),
+        2: shapefile(POLYLINE, ["admin2"], [("Road", [LANE])]),
+    }
     areas = records(jobs.load_boundary_layers(layer_files(spark, contents), warehouse).orderBy("record_no"))
     assert [(area["admin2_name"], area["admin1_name"], pairs(area["geom"])) for area in areas] == [
         ("Bay", "Coast", [[SHELL, HOLE], [ISLAND]]),
@@ -56,10 +66,17 @@ def test_boundaries_become_multipolygons(spark, warehouse):
 
 
 def test_unzipped_shapefiles_are_paired_by_name(spark, tmp_path):
-    for name, content in {"a.shp": shp(POLYGON, [[SHELL]]), "a.dbf": dbf(["admin2"], [("Bay",)]), "b.shp": shp(POLYGON, [])}.items():
+    for name, content in {
+        "a.shp": shp(POLYGON, [[SHELL]]),
+        "a.dbf": dbf(["admin2"], [("Bay",)]),
+        "b.shp": shp(POLYGON, []),
+    }.items():
         (tmp_path / name).write_bytes(content)
     read = read_boundary_layers(pair_loose_files(landed_files(spark, tmp_path)))
-    assert sorted(tuples(read, "file_name", "admin2_name", "problem")) == [("a.shp", "Bay", None), ("b.shp", None, "no .dbf member")]
+    assert sorted(tuples(read, "file_name", "admin2_name", "problem")) == [
+        ("a.shp", "Bay", None),
+        ("b.shp", None, "no .dbf member"),
+    ]
 
 
 def test_bootstrap_numbers_roads_once_and_rebuilds_what_depends_on_them(spark, warehouse):
@@ -67,14 +84,25 @@ def test_bootstrap_numbers_roads_once_and_rebuilds_what_depends_on_them(spark, w
         return shapefile(POLYLINE, ["highway"], [("primary", shape) for shape in shapes])
 
     contents = {7: roads([LANE]), 3: roads(None, [STREET]), 4: roads([LANE], [LANE, STREET]), 5: roads([LANE[:1]])}
-    events = frame(spark, "events_raw", [{"event_id": 9, "pulled_at": utc("2025-01-01"), "longitude": 30.11, "latitude": 15.1}])
-    columns, expected = ("road_id", "layer_id", "record_no", "srid"), [(1, 3, 1, None), (2, 3, 2, 4326), (3, 7, 1, 4326)]
-    assert sorted(tuples(jobs.bootstrap_road_layers(layer_files(spark, contents), events, warehouse), *columns)) == expected
+    events = frame(
+        spark, "events_raw", [{"event_id": 9, "pulled_at": utc("2025-01-01"), "longitude": 30.11, "latitude": 15.1}]
+    )
+    columns, expected = ("road_id", "layer_id", "record_no", "srid"), [
+        (1, 3, 1, None),
+        (2, 3, 2, 4326),
+        (3, 7, 1, 4326),
+    ]
+    assert sorted(
+        tuples(jobs.bootstrap_road_layers(layer_files(spark, contents), events, warehouse), *columns)
+    ) == expected
     assert reasons(warehouse, jobs.ROADS) == dict.fromkeys([4, 5], "holds shapes that are not single lines")
     simplified = {key: pairs(geom) for key, geom in tuples(warehouse.read(jobs.SIMPLIFIED_ROADS), "road_id", "geom")}
     assert simplified == {1: None, 2: STREET[::2], 3: LANE}
     (pair,) = records(jobs.read_proximity_view(warehouse))
-    assert (pair["road_id"], pair["event_id"], pairs(pair["event_geom"]), pairs(pair["road_geom"])) == (2, 9, (30.11, 15.1), STREET)
+    assert (
+        (pair["road_id"], pair["event_id"], pairs(pair["event_geom"]), pairs(pair["road_geom"]))
+        == (2, 9, (30.11, 15.1), STREET)
+    )
 
     rerun = jobs.bootstrap_road_layers(layer_files(spark, {1: roads([LANE]), **contents}), events, warehouse)
     assert sorted(tuples(rerun, *columns)) == [*expected, (4, 1, 1, 4326)]

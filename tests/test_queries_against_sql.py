@@ -30,6 +30,7 @@ STATEMENTS = {
     events.events_to_monthly: events_sql.MONTHLY_EVENTS,
     events.upsert_event_revisions: events_sql.EVENT_REVISIONS,
     events.event_map_frames: events_sql.MAP_FRAMES,
+    events.event_reporting_delays: events_sql.REPORTING_DELAYS,
     events.event_hotspot_clusters: events_sql.HOTSPOTS,
     events.approx_hotspot_places: events_sql.MOST_REPORTED_PLACES,
     sheets.match_resources: sheets_sql.MATCHING_RESOURCES,

@@ -40,7 +40,10 @@ def gamma_mass_below(x, shape):
 def assert_most_likely(areas, alpha, beta):
     def likelihood(a, b):
         return math.fsum(
-            math.lgamma(a + sum(counts)) - math.lgamma(a) + a * math.log(b) - (a + sum(counts)) * math.log(b + len(counts))
+            math.lgamma(a + sum(counts))
+            - math.lgamma(a)
+            + a * math.log(b)
+            - (a + sum(counts)) * math.log(b + len(counts))
             for counts in areas.values()
         )
 
@@ -99,7 +102,8 @@ def test_fitting_recovers_a_known_prior(spark, alpha, beta):
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [("a", 0), ("b", 0)], [("a", 3), ("a", 9)], [("a", 4), ("b", 5), ("c", 4), ("c", 6), (None, 99), ("d", None)]]
+    "rows",
+    [[], [("a", 0), ("b", 0)], [("a", 3), ("a", 9)], [("a", 4), ("b", 5), ("c", 4), ("c", 6), (None, 99), ("d", None)]],
 )
 def test_no_prior_is_fitted_when_areas_differ_only_by_chance(spark, rows):
     areas = histories(rows)
@@ -115,7 +119,9 @@ def test_area_forecast_beats_the_all_history_rate(spark, data_dir):
     for (name, month), (forecast, baseline) in found.items():
         earlier = [events for other, day, events in rows if other == name and day < month]
         assert 0 <= forecast < math.inf and baseline == pytest.approx((1 + sum(earlier)) / (1 + len(earlier)))
-    forecast_error, baseline_error = (statistics.fmean(abs(row[2] - found[row[:2]][kind]) for row in scored) for kind in (0, 1))
+    forecast_error, baseline_error = (
+        statistics.fmean(abs(row[2] - found[row[:2]][kind]) for row in scored) for kind in (0, 1)
+    )
     assert forecast_error < baseline_error
 
 

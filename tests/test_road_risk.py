@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,10 @@ import pytest
 from roadrisk.jobs.exports import MAP_PACKAGES, export_map_packages
 from roadrisk.operators.risk import compare_risks, risk_class_breaks
 from roadrisk.plans import layers, risk, routes, streams
+from roadrisk.plans.events import roads_near_hotspots
 from roadrisk.sources.tables import read_tables
 from tests import brute_force
-from tests.frames import assert_same_rows, frame, pairs, records, stored, tuples
+from tests.frames import assert_same_rows, frame, pairs, records, stop_lists, stored, tuples
 
 TOLERANCE = 1e-8
 
@@ -29,7 +31,9 @@ class World:
         self.lineless = [road["road_id"] for road in primary if road["road_id"] not in self.lines]
         self.length = {road: brute_force.length_m(line) for road, line in self.lines.items()}
         self.middle = {road: brute_force.midpoint(line) for road, line in self.lines.items()}
-        self.latest = list({row["event_id"]: row for row in sorted(self.events, key=lambda row: row["pulled_at"])}.values())
+        self.latest = list(
+            {row["event_id"]: row for row in sorted(self.events, key=lambda row: row["pulled_at"])}.values()
+        )
         self.current = [row | {"day": day} for row in self.latest if (day := real_date(row["event_date"]))]
 
     @cached_property
@@ -46,11 +50,16 @@ class World:
     @cached_property
     def containing(self):
         points = {position(row) for row in self.monthly + self.events} - {None}
-        return {None: []} | {at: [area for area in self.areas if brute_force.contains(area["geom"], at)] for at in points}
+        return {None: []} | {
+            at: [area for area in self.areas if brute_force.contains(area["geom"], at)] for at in points
+        }
 
     @cached_property
     def met(self):
-        return {road: [area for area in self.areas if brute_force.meets(area["geom"], line)] for road, line in self.lines.items()}
+        return {
+            road: [area for area in self.areas if brute_force.meets(area["geom"], line)]
+            for road, line in self.lines.items()
+        }
 
     @cached_property
     def rows_near(self):
@@ -153,7 +162,9 @@ def test_predicted_risk(spark, data_dir, world):
         for road, area, name, rate, score in world.predicted
     ]
     assert_same_rows(tuples(risk.road_segment_risk(spark, data_dir)), expected, TOLERANCE)
-    assert_same_rows(tuples(risk.update_road_risk_scores(spark, data_dir)), [(row[0], row[-1]) for row in expected], TOLERANCE)
+    assert_same_rows(
+        tuples(risk.update_road_risk_scores(spark, data_dir)), [(row[0], row[-1]) for row in expected], TOLERANCE
+    )
     by_area = [(road, area, name, lon, lat, length) for road, area, lon, lat, length, name, *_ in expected]
     assert_same_rows(tuples(layers.roads_by_area(spark, data_dir)), by_area, TOLERANCE)
 
@@ -196,7 +207,12 @@ def test_predicted_against_observed(spark, data_dir, world):
 
 @pytest.mark.parametrize(
     "predicted, observed, expected",
-    [([0, 0, 1, 2], [3, 0, 3, 5], (4, 1, 5 / 6)), ([1, 1], [1, 2], (2, 0, None)), ([0], [1], (1, 1, None)), ([], [], (0, 0, None))],
+    [
+        ([0, 0, 1, 2], [3, 0, 3, 5], (4, 1, 5 / 6)),
+        ([1, 1], [1, 2], (2, 0, None)),
+        ([0], [1], (1, 1, None)),
+        ([], [], (0, 0, None)),
+    ],
 )
 def test_rank_correlation_with_ties_and_without_spread(spark, predicted, observed, expected):
     scores = (frame(spark, "road_id bigint, risk double", list(enumerate(values))) for values in (predicted, observed))
@@ -213,6 +229,35 @@ def test_corridors(spark, data_dir, world):
     assert_same_rows(tuples(risk.primary_road_corridors(spark, data_dir)), expected, TOLERANCE)
 
 
+def test_roads_near_hotspots(spark, data_dir, world):
+    ids = defaultdict(list)
+    for row in world.current:
+        if row["day"] >= date(2024, 6, 1) and position(row) not in (None, (0, 0)):
+            ids[position(row)].append(row["event_id"])
+    around = {at: [other for other in ids if brute_force.haversine_km(at, other) <= 5] for at in ids}
+    dense = {at for at in ids if sum(len(ids[other]) for other in around[at]) >= 25}
+    expected = []
+    for hotspot in brute_force.components(
+        dense, [(at, other) for at in dense for other in around[at] if other in dense]
+    ):
+        name = min(min(ids[at]) for at in hotspot)
+        for road in {road for at in hotspot for road in world.near[at]}:
+            near = [at for at in hotspot if road in world.near[at]]
+            expected.append((name, road, min(world.near[at][road] for at in near), sum(len(ids[at]) for at in near)))
+    assert_same_rows(tuples(roads_near_hotspots(spark, data_dir)), expected, margin=0.05)
+
+
+def test_leg_alerts(spark, data_dir, world):
+    recent = [position(row) for row in world.current if date(2025, 5, 1) <= row["day"] <= date(2025, 5, 15)]
+    expected = []
+    for route, stops in stop_lists(data_dir).items():
+        for order, (a, b) in enumerate(pairwise(brute_force.greedy(stops)), 1):
+            distances = [brute_force.distance_to_line_m(at, [a[1:3], b[1:3]], 5000) for at in recent if at]
+            if near := [distance for distance in distances if distance <= 5000]:
+                expected.append((route, order, b[0], len(near), min(near)))
+    assert_same_rows(tuples(routes.route_leg_alerts(spark, data_dir)), expected, margin=2)
+
+
 def test_streamed_road_counts(spark, data_dir, world):
     expected = [
         (road, len({row["event_id"] for row in rows}), max(row["pulled_at"] for row in rows))
@@ -274,7 +319,9 @@ def test_offline_packages(spark, data_dir, world, warehouse):
         own = {area["area_id"] for area in drawable if area["admin1_name"] == entry["admin1_name"]}
         assert sorted(area["area_id"] for area in by_layer["boundaries"]) == sorted(own)
         risks = dict(sorted((road, score) for road, area, _, _, score in world.predicted if area in own))
-        assert {road["road_id"]: road["risk"] for road in by_layer["roads"] if road["highway"] == "primary"} == pytest.approx(risks)
+        assert {
+            road["road_id"]: road["risk"] for road in by_layer["roads"] if road["highway"] == "primary"
+        } == pytest.approx(risks)
         assert sorted(event["event_id"] for event in by_layer["events"]) == sorted(
             row["event_id"]
             for row in world.current

@@ -14,7 +14,7 @@ from roadrisk.operators.route_search import Stops, greedy_order, improve_tour
 from roadrisk.operators.routing import plan_routes, route_cost_matrix
 from roadrisk.plans import routes
 from tests import brute_force
-from tests.frames import assert_same_rows, frame, records, stored, tuples
+from tests.frames import assert_same_rows, frame, records, stop_lists, tuples
 
 STOPS = "route_id bigint, stop_id bigint, lon double, lat double, risk double"
 
@@ -32,14 +32,6 @@ def scatter(size, layout, seed=4):
     return [(number, *spot()) for number in range(size)]
 
 
-def stop_lists(data_dir):
-    lists = defaultdict(list)
-    for stop in stored(data_dir, "route_stops"):
-        if stop["lon"] is not None and stop["lat"] is not None:
-            lists[stop["route_id"]].append((stop["stop_id"], stop["lon"], stop["lat"], stop["risk"] or 0))
-    return lists
-
-
 def by_route(planned):
     found = defaultdict(list)
     for row in sorted(records(planned), key=lambda row: row["stop_order"]):
@@ -50,7 +42,9 @@ def by_route(planned):
 
 def assert_good_tour(tour, stops):
     assert sorted(tour) == sorted(stops) and tour[0] == min(stops)
-    assert brute_force.tour_units(tour) <= brute_force.tour_units(brute_force.greedy(stops, price=brute_force.leg_units))
+    assert brute_force.tour_units(tour) <= brute_force.tour_units(
+        brute_force.greedy(stops, price=brute_force.leg_units)
+    )
     assert not brute_force.can_be_shortened(tour)
 
 
@@ -118,7 +112,9 @@ def test_no_stops_give_no_route(spark, method):
 def test_cost_matrix_of_a_long_single_route(spark):
     stops = scatter(230, "uniform")
     matrix = route_cost_matrix(frame(spark, STOPS, [(0, *stop) for stop in stops]), by=(), risk_weight=2)
-    expected = [(a[0], b[0], brute_force.leg_cost(a, b, 0), brute_force.leg_cost(a, b, 2)) for a in stops for b in stops]
+    expected = [
+        (a[0], b[0], brute_force.leg_cost(a, b, 0), brute_force.leg_cost(a, b, 2)) for a in stops for b in stops
+    ]
     assert_same_rows(tuples(matrix), expected)
 
 
@@ -136,8 +132,13 @@ def test_risk_weight_tradeoff(spark, data_dir):
     expected = []
     for route, stops in stop_lists(data_dir).items():
         for weight in (0, 1, 10):
-            legs = [(brute_force.leg_cost(a, b, 0), (a[3] + b[3]) / 2) for a, b in pairwise(brute_force.greedy(stops, weight))]
-            expected.append((route, weight, len(stops), sum((km for km, _ in legs), 0.0), sum((km * r for km, r in legs), 0.0)))
+            legs = [
+                (brute_force.leg_cost(a, b, 0), (a[3] + b[3]) / 2)
+                for a, b in pairwise(brute_force.greedy(stops, weight))
+            ]
+            expected.append(
+                (route, weight, len(stops), sum((km for km, _ in legs), 0.0), sum((km * r for km, r in legs), 0.0))
+            )
     assert_same_rows(tuples(routes.risk_weight_tradeoff(spark, data_dir)), expected)
 
 
@@ -145,14 +146,20 @@ def test_route_layers_are_written_under_the_time_of_the_run(spark, tmp_path):
     lists = {1: scatter(7, "uniform"), 2: scatter(1, "uniform")}
     stops = frame(spark, STOPS, [(route, *stop) for route in lists for stop in lists[route]])
     layers = records(export_route_layers(stops, tmp_path, run_at=datetime(2025, 5, 15, 6, 7, 8, tzinfo=UTC)))
-    written = [line for file in tmp_path.glob("routes_20250515_060708/part-*") for line in file.read_text().splitlines()]
+    written = [
+        line for file in tmp_path.glob("routes_20250515_060708/part-*") for line in file.read_text().splitlines()
+    ]
     assert sorted(written) == sorted(layer["geojson"] for layer in layers) and len(layers) == 2
     for layer in layers:
         ids, lons, lats, _ = zip(*brute_force.greedy(lists[layer["route_id"]]))
         positions = [list(position) for position in zip(lons, lats)]
         assert layer["stop_ids"] == list(ids)
-        assert [layer["centre_lon"], layer["centre_lat"]] == pytest.approx([statistics.fmean(lons), statistics.fmean(lats)])
+        assert [layer["centre_lon"], layer["centre_lat"]] == pytest.approx(
+            [statistics.fmean(lons), statistics.fmean(lats)]
+        )
         features = json.loads(layer["geojson"])["features"]
         line = [{"type": "LineString", "coordinates": positions}] if len(ids) > 1 else []
-        assert [feature["geometry"] for feature in features] == line + [{"type": "Point", "coordinates": at} for at in positions]
+        assert [feature["geometry"] for feature in features] == line + [
+            {"type": "Point", "coordinates": at} for at in positions
+        ]
         assert [feature["properties"]["order"] for feature in features[len(line) :]] == list(range(len(ids)))

@@ -73,4 +73,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert [shared_folder(SimpleNamespace(conf={CHECKPOINT_SETTING: "/shared"}, sparkContext=context))] == chosen == ["/shared"]
+    assert (
+        [shared_folder(SimpleNamespace(conf={CHECKPOINT_SETTING: "/shared"}, sparkContext=context))]
+        == chosen
+        == ["/shared"]
+    )

@@ -13,22 +13,43 @@ AS_OF = date(2025, 6, 30)
 
 
 def load(load_id, loaded_at, **cells):
-    row = {"dataset": "d", "event_month": "May", "event_year": "2024", "admin2": "Bay", "events": "1", "fatalities": "0"}
+    row = {
+        "dataset": "d",
+        "event_month": "May",
+        "event_year": "2024",
+        "admin2": "Bay",
+        "events": "1",
+        "fatalities": "0",
+    }
     return {"load_id": load_id, "loaded_at": utc(loaded_at), **row, **cells}
 
 
 def test_fingerprints_skip_nulls_and_fill_only_gaps(spark):
     rows = [("May", 2024, "Bahía", None, None), (None, 2024, None, 7, None), ("May", 2024, "Bay", 1, "kept")]
-    hashed = with_fingerprints(frame(spark, "event_month string, event_year int, admin2 string, fatalities bigint, row_hash string", rows))
+    hashed = with_fingerprints(
+        frame(spark, "event_month string, event_year int, admin2 string, fatalities bigint, row_hash string", rows)
+    )
     expected = [hashlib.md5(text.encode()).hexdigest() for text in ("May‖2024‖Bahía‖0", "2024‖7")]
     assert tuples(hashed, "row_hash") == [(value,) for value in [*expected, "kept"]]
 
 
 def test_which_copy_of_a_fingerprint_wins(spark):
     early, late = utc("2025-01-01"), utc("2025-02-01")
-    worst_to_best = [(early, 9, 0, "A"), (late, None, 0, "A"), (late, 1, 0, "A"), (late, 2, None, "A"), (late, 2, 0, None), (late, 2, 0, "b"), (late, 2, 0, "B")]
+    worst_to_best = [
+        (early, 9, 0, "A"),
+        (late, None, 0, "A"),
+        (late, 1, 0, "A"),
+        (late, 2, None, "A"),
+        (late, 2, 0, None),
+        (late, 2, 0, "b"),
+        (late, 2, 0, "B"),
+    ]
     rows = [
-        {"row_id": 10 * size + n, "event_year": size, **dict(zip(("loaded_at", "events", "fatalities", "admin1"), copy))}
+        {
+            "row_id": 10 * size + n,
+            "event_year": size,
+            **dict(zip(("loaded_at", "events", "fatalities", "admin1"), copy)),
+        }
         for size in range(1, 8)
         for n, copy in enumerate([*worst_to_best[:size], worst_to_best[size - 1]], 1)
     ]
@@ -38,27 +59,47 @@ def test_which_copy_of_a_fingerprint_wins(spark):
 
 def test_staging_keeps_repeats_and_rows_exactly_at_the_cutoff(spark, warehouse, setting):
     setting("spark.sql.session.timeZone", "America/Lima")
-    rows = [load(1, "2025-05-30T23:59:59"), load(2, "2025-05-31"), load(2, "2025-05-31"), load(3, "2025-06-01"), load(3, "2025-06-01", events=" 1")]
+    rows = [
+        load(1, "2025-05-30T23:59:59"),
+        load(2, "2025-05-31"),
+        load(2, "2025-05-31"),
+        load(3, "2025-06-01"),
+        load(3, "2025-06-01", events=" 1"),
+    ]
     for _ in range(2):
-        assert tuples(jobs.stage_loads(frame(spark, "monthly_sheets", rows), warehouse, AS_OF), "load_id") == [(2,), (2,)]
+        assert tuples(
+            jobs.stage_loads(frame(spark, "monthly_sheets", rows), warehouse, AS_OF), "load_id"
+        ) == [(2,), (2,)]
         assert tuples(warehouse.read(refusals_of(jobs.STAGING)), "load_id", "reason") == [(3, "bad events: ' 1'")]
     assert tuples(jobs.stage_loads(frame(spark, "monthly_sheets", []), warehouse, date(2025, 7, 1))) == []
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_sync_gives_the_same_figures_in_any_order_and_keeps_ids(spark, warehouse, order):
-    loads = [load(1, "2025-01-01", events="5"), load(2, "2025-06-10", events="3"), load(3, "2025-06-20", fatalities="2")]
+    loads = [
+        load(1, "2025-01-01", events="5"),
+        load(2, "2025-06-10", events="3"),
+        load(3, "2025-06-20", fatalities="2"),
+    ]
     ids = {}
     for number in order:
         clean = jobs.sync_monthly_clean(frame(spark, "monthly_sheets", [loads[number]]), warehouse, AS_OF)
         assert ids.items() <= (ids := dict(tuples(clean, "row_hash", "id"))).items()
     assert sorted(ids.values()) == [1, 2]
-    assert sorted(tuples(clean, "fatalities", "events", "month_start")) == [(0, 3, date(2024, 5, 1)), (2, 1, date(2024, 5, 1))]
+    assert (
+        sorted(tuples(clean, "fatalities", "events", "month_start"))
+        == [(0, 3, date(2024, 5, 1)), (2, 1, date(2024, 5, 1))]
+    )
     assert sorted(tuples(warehouse.read(jobs.STAGING), "load_id")) == [(2,), (3,)]
 
 
 def test_the_latest_valid_load_of_each_dataset_is_current(spark, either_join):
-    rows = [load(9, "2025-01-01"), load(2, "2025-02-01"), load(3, "2025-02-01", event_month=" Sept"), load(5, "2025-01-01", dataset="e")]
+    rows = [
+        load(9, "2025-01-01"),
+        load(2, "2025-02-01"),
+        load(3, "2025-02-01", event_month=" Sept"),
+        load(5, "2025-01-01", dataset="e"),
+    ]
     rows += [load(4, "2025-03-01"), load(4, "2025-03-01", event_year="n/a")]
     current, invalid = current_area_monthly(frame(spark, "monthly_sheets", rows))
     assert sorted(tuples(current, "load_id", "month")) == [(3, 9), (5, 5)]

@@ -24,9 +24,23 @@ STREAMS = {
     streams.stream_event_feed: (events.stream_event_feed, events.FEED_EVENTS, "feed_pulls"),
     streams.stream_events_to_monthly: (events.stream_monthly_events, MONTHLY_EVENTS, "events_raw"),
     streams.stream_fortnight_counts: (events.stream_fortnight_counts, events.FORTNIGHT_COUNTS, "events_raw"),
-    streams.stream_road_event_counts: (events.stream_road_event_counts, events.ROAD_EVENT_COUNTS, "events_raw", "road_segments"),
-    streams.stream_sync_monthly_clean: (partial(monthly.stream_monthly_clean, as_of=date(2025, 6, 30)), CLEAN, "monthly_sheets"),
-    streams.stream_area_event_rates: (monthly.stream_area_event_rates, monthly.AREA_RATES, "area_months", "admin_areas"),
+    streams.stream_road_event_counts: (
+        events.stream_road_event_counts,
+        events.ROAD_EVENT_COUNTS,
+        "events_raw",
+        "road_segments",
+    ),
+    streams.stream_sync_monthly_clean: (
+        partial(monthly.stream_monthly_clean, as_of=date(2025, 6, 30)),
+        CLEAN,
+        "monthly_sheets",
+    ),
+    streams.stream_area_event_rates: (
+        monthly.stream_area_event_rates,
+        monthly.AREA_RATES,
+        "area_months",
+        "admin_areas",
+    ),
 }
 
 

@@ -29,7 +29,9 @@ def test_empty_input_leaves_an_empty_typed_table(spark, warehouse):
 def test_a_failed_second_write_leaves_both_old_tables(spark, warehouse):
     warehouse.publish({"a": counts(spark, (1, 1)), "b": counts(spark, (2, 2))})
     with pytest.raises(Exception, match="disk full"):
-        warehouse.publish({"a": counts(spark, (3, 3)), "b": spark.range(1).select(F.raise_error("disk full").cast("int").alias("n"))})
+        warehouse.publish(
+            {"a": counts(spark, (3, 3)), "b": spark.range(1).select(F.raise_error("disk full").cast("int").alias("n"))}
+        )
     assert [tuples(warehouse.read(table)) for table in "ab"] == [[(1, 1)], [(2, 2)]]
     warehouse.publish({"a": counts(spark, (3, 3)), "b": counts(spark, (4, 4))})
     assert [tuples(warehouse.read(table)) for table in "ab"] == [[(3, 3)], [(4, 4)]]
@@ -74,12 +76,18 @@ def test_upserts_and_deletes_rewrite_only_the_files_concerned(spark, tmp_path):
     assert sorted(tuples(warehouse.read("t"))) == [(2, None), (3, 6)]
 
 
-def test_tables_are_found_published_or_plain(spark, warehouse, tmp_path):
+def test_tables_are_found_published_plain_or_catalogued(spark, warehouse, tmp_path):
     warehouse.replace("published", counts(spark, (1, 1)))
     counts(spark, (2, 2)).write.parquet(str(tmp_path / "plain.parquet"))
     folders = [str(tmp_path), warehouse.root]
-    assert [tuples(find_table(spark, folders, table)) for table in ("published", "plain")] == [[(1, 1)], [(2, 2)]]
-    for read in (warehouse.read, lambda table: find_table(spark, folders, table), lambda table: read_table(spark, tmp_path, table)):
+    counts(spark, (3, 3)).createOrReplaceTempView("catalogued")
+    found = [tuples(find_table(spark, folders, table)) for table in ("published", "plain", "catalogued")]
+    assert found == [[(1, 1)], [(2, 2)], [(3, 3)]]
+    for read in (
+        warehouse.read,
+        lambda table: find_table(spark, folders, table),
+        lambda table: read_table(spark, tmp_path, table),
+    ):
         with pytest.raises(MissingTableError):
             read("events_raw")
 
@@ -95,6 +103,9 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
 
 
 def test_geo_layer_is_boxed_and_sorted_by_place(spark):
-    shapes = {1: [[[(5, 9), (6, 9), (5, 11), (5, 9)]]], 2: [[[(7, 1), (8, 1), (7, 2), (7, 1)]], [[(0, 3), (1, 3), (0, 4), (0, 3)]]]}
+    shapes = {
+        1: [[[(5, 9), (6, 9), (5, 11), (5, 9)]]],
+        2: [[[(7, 1), (8, 1), (7, 2), (7, 1)]], [[(0, 3), (1, 3), (0, 4), (0, 3)]]],
+    }
     layer = geo_layer(frame(spark, "admin_areas", [{"area_id": key, "geom": shape} for key, shape in shapes.items()]))
     assert tuples(layer, "area_id", "min_lon", "min_lat", "max_lon", "max_lat") == [(2, 0, 1, 8, 4), (1, 5, 9, 6, 11)]
