@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation makes geometry formulas slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Workflows, loops and micro-batches run the same stages again and again, and should not compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
