@@ -39,6 +39,16 @@ def never_null(number: Column) -> Column:
     return F.coalesce(number, F.lit(float("nan")))
 
 
+def sort_key(*criteria: ColumnOrName) -> Column:
+    """One value that sorts as ``criteria`` do in turn, ascending with nulls last, for ``min_by`` and array sorts."""
+    return F.struct(*(part for criterion in map(as_column, criteria) for part in (criterion.isNull(), criterion)))
+
+
+def greatest_first(whole_number: ColumnOrName) -> Column:
+    """A descending criterion for :func:`sort_key`. Unlike a negation, the complement cannot overflow."""
+    return F.bitwise_not(whole_number)
+
+
 def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
     """Return ``rows``, or raise with the sorted names of the required columns that it lacks."""
     missing = sorted(set(required) - set(rows.columns))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.text import folded, snake_case, whole_number
 from roadrisk.jobs.loading import loading, report_refusals
 from roadrisk.operators import resources, sheets
 from roadrisk.operators.screening import screen_files
+from roadrisk.operators.skew import sorted_by
 from roadrisk.schemas import TABLES
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv
@@ -34,10 +35,6 @@ _COUNTRY_LAYOUT = Layout.named(*sheets.COUNTRY_COLUMNS, required=sheets.COUNTRY_
 _COUNTRY_TAB = 1
 
 
-def _nulls_last(*columns: str) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in columns]
-
-
 def load_area_monthly_csv(files: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
     """Replace the area-month table and each file's country totals together, from the CSV files among ``files``.
 
@@ -46,10 +43,9 @@ def load_area_monthly_csv(files: DataFrame, warehouse: Warehouse, allow_empty: b
     records = read_csv_files(files.where(F.col("file_name").ilike("%.csv")).select(*_FILE), _AREA_LAYOUT)
     screened = screen_files(sheets.tidy_area_monthly(records))
     with loading(warehouse, AREA_MONTHLY, screened, allow_empty) as release:
-        by_place = screened.accepted.drop("file_name").orderBy(_nulls_last(*sheets.AREA_ORDER))
-        tidy = release.replace(AREA_MONTHLY, by_place)
+        tidy = release.replace(AREA_MONTHLY, sorted_by(screened.accepted.drop("file_name"), *sheets.AREA_ORDER))
         totals = sheets.country_monthly(tidy, by=["file_id"])
-        release.replace(AREA_COUNTRY_TOTALS, totals.orderBy(_nulls_last(*sheets.COUNTRY_KEY)))
+        release.replace(AREA_COUNTRY_TOTALS, sorted_by(totals, *sheets.COUNTRY_KEY))
     return tidy
 
 
@@ -59,7 +55,7 @@ def load_country_workbooks(files: DataFrame, warehouse: Warehouse, allow_empty:
     screened = screen_files(sheets.tidy_country_monthly(records))
     with loading(warehouse, COUNTRY_MONTHLY, screened, allow_empty) as release:
         tidy = release.replace(COUNTRY_MONTHLY, screened.accepted.drop("file_name"))
-        in_time_order = tidy.select(*sheets.COUNTRY_COLUMNS).orderBy(_nulls_last("year", "month", "country"))
+        in_time_order = sorted_by(tidy.select(*sheets.COUNTRY_COLUMNS), "year", "month", "country")
         release.export(COUNTRY_MONTHLY_CSV, lambda folder: write_csv(in_time_order, folder))
     return tidy
 
@@ -89,9 +85,9 @@ def load_monthly_files(files: DataFrame, warehouse: Warehouse, allow_empty: bool
 
 def refresh_current_area_monthly(landed: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
     """Replace the current area-month table with the tidy rows of each dataset's latest valid load."""
-    screened, order = sheets.current_area_monthly(landed), _nulls_last(*sheets.AREA_ORDER)
+    screened = sheets.current_area_monthly(landed)
     with loading(warehouse, CURRENT_AREA_MONTHLY, screened, allow_empty) as release:
-        return release.replace(CURRENT_AREA_MONTHLY, screened.accepted.sortWithinPartitions(order)).orderBy(order)
+        return sorted_by(release.replace(CURRENT_AREA_MONTHLY, screened.accepted), *sheets.AREA_ORDER)
 
 
 def refresh_preferred_resources(responses: DataFrame, warehouse: Warehouse) -> DataFrame:

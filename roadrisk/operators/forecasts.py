@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadrisk.functions.columns import computed_once
 from roadrisk.functions.dates import month_index
 from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, tally, usable_counts
 from roadrisk.session import checkpoint
@@ -141,7 +142,7 @@ def _exposure_trials(histories: DataFrame) -> DataFrame:
     total_weight = sum(_EXPOSURE_DISCOUNT**back for back in range(_HISTORY_MONTHS))
     return (
         histories.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
-        .withColumn("rate", _discounted_sum(earlier, _EXPOSURE_DISCOUNT) / total_weight)
+        .withColumn("rate", computed_once(_discounted_sum(earlier, _EXPOSURE_DISCOUNT) / total_weight))
         .select(
             "road_id",
             "age",

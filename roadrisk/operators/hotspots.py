@@ -79,16 +79,17 @@ def hotspot_places(events: DataFrame, radius_km: float = 5.0, min_events: int =
         .withColumn("cube", cube)
     )
     crowded_cubes = Lookup(places.groupBy("cube").count().where(F.col("count") >= min_events).select("cube"))
-    crowded, scattered = (crowded_cubes.join(places, ["cube"], how) for how in ("left_semi", "left_anti"))
-
+    scattered = crowded_cubes.join(places, ["cube"], "left_anti")
     surroundings = _pairs(scattered, places, reach).groupBy("origin").agg(F.sum("events").alias("around"))
-    dense_scattered = checkpoint(surroundings.where(F.col("around") >= min_events).select("origin.*"))
-    dense = dense_scattered.unionByName(crowded) if crowded_cubes.count else dense_scattered
+    dense = dense_scattered = checkpoint(surroundings.where(F.col("around") >= min_events).select("origin.*"))
 
-    links = _pairs(dense_scattered, dense, reach).select(F.col("origin.cube").alias("src"), F.col("cube").alias("dst"))
+    links = []
     if crowded_cubes.count:
-        links = links.unionByName(_links_between_crowded(crowded, side, reach))
-    labels = Lookup(connected_components(links).withColumnRenamed("node", "cube"))
+        crowded = checkpoint(crowded_cubes.join(places, ["cube"], "left_semi"))
+        dense = dense.unionByName(crowded)
+        links.append(_links_between_crowded(crowded, side, reach))
+    links.append(_pairs(dense_scattered, dense, reach).select("origin.cube", "cube").toDF("src", "dst"))
+    labels = Lookup(connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "cube"))
     return labels.join(dense, ["cube"], "left").select(
         *POSITION, "events", "first_event_id", F.coalesce("component", "cube").alias("hotspot")
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.columns import ColumnOrName
+from roadrisk.functions.columns import ColumnOrName, greatest_first, sort_key
 from roadrisk.operators.skew import Lookup
 from roadrisk.session import checkpoint
 
@@ -52,7 +52,9 @@ def highest_id(rows: DataFrame) -> int:
     return rows.agg(F.max("id")).first()[0] or 0
 
 
-def top_ranked(rows: DataFrame, order_by: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows in the given order, led by a ``ranking`` from 1. Only those rows reach the window."""
-    leaders = rows.orderBy(*order_by).limit(n)
-    return leaders.select(F.row_number().over(Window.orderBy(*order_by)).alias("ranking"), "*")
+def top_ranked(rows: DataFrame, measure: str, tie_break: str, n: int) -> DataFrame:
+    """The ``n`` rows of greatest whole ``measure``, then least ``tie_break``, nulls last, with a ``ranking`` from 1."""
+    key = sort_key(greatest_first(measure), tie_break)
+    leaders = rows.orderBy(key).limit(n).agg(F.sort_array(F.collect_list(F.struct(key, "*"))).alias("rows"))
+    ranked = leaders.select(F.posexplode("rows").alias("position", "row"))
+    return ranked.select((F.col("position") + 1).alias("ranking"), *(f"row.{name}" for name in rows.columns))

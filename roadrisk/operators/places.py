@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.text import country_code
 from roadrisk.operators.events import LOOK_BACK_DAYS, dated, in_look_back
 from roadrisk.operators.numbering import number_rows
+from roadrisk.operators.skew import Lookup
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def resolve_places(names: DataFrame, countries: DataFrame) -> DataFrame:
     regions = F.map_from_arrays(F.lit(list(REGION_CODES)), F.lit([str(code) for code in REGION_CODES.values()]))
     country, region = F.col("_iso"), F.try_element_at(regions, F.col("place"))
     kind = F.when(country.isNotNull(), "country").when(region.isNotNull(), "region").otherwise("missing")
-    matched = names.join(countries.select(F.col("country").alias("place"), F.col("iso").alias("_iso")), "place", "left")
+    matched = Lookup(countries.select("country", "iso").toDF("place", "_iso")).join(names, ["place"], "left")
     return matched.select(*names.columns, kind.alias("kind"), F.coalesce(country, region).alias("code"))
 
 

@@ -62,7 +62,8 @@ def _search_balls(roads: DataFrame, radius_m: float, piece_m: float) -> DataFram
         .withColumn("_pieces", F.floor(F.col("_longest_m") / piece_m) + 1)
         .withColumn("_piece", F.explode(F.sequence(F.lit(1), "_pieces")))
         .withColumns(middle.columns("_middle"))
-        .withColumns({**onto_spheroid_m(Vector.named("_middle")).columns("_centre"), "_reach": reach})
+        .withColumns(onto_spheroid_m(Vector.named("_middle")).columns("_centre"))
+        .select("road_id", *start, *end, *Vector.named("_centre"), reach.alias("_reach"))
     )
 
 

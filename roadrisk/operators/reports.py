@@ -78,17 +78,17 @@ def distinct_regions(monthly: DataFrame) -> DataFrame:
 def top_areas(monthly: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` named districts with the most events."""
     totals = _totals_by(monthly.where(F.col("admin2").isNotNull()), "admin2").select("admin2", "events").fillna(0)
-    return top_ranked(totals, [F.desc("events"), "admin2"], n)
+    return top_ranked(totals, "events", "admin2", n)
 
 
 def top_regions(monthly: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` regions with the most events, with their fatalities. Rows without a region count as one."""
-    return top_ranked(_totals_by(monthly, "admin1"), [F.desc_nulls_last("events"), F.asc_nulls_last("admin1")], n)
+    return top_ranked(_totals_by(monthly, "admin1"), "events", "admin1", n)
 
 
 def top_months(monthly: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` months with the most events, with their fatalities."""
-    return top_ranked(_totals_by(monthly, "month_start"), [F.desc_nulls_last("events"), "month_start"], n)
+    return top_ranked(_totals_by(monthly, "month_start"), "events", "month_start", n)
 
 
 def _dense_months(monthly: DataFrame, key: str, measure: str) -> DataFrame:

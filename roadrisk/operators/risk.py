@@ -55,14 +55,14 @@ def event_based_road_risk(
         .groupBy(*POSITION)
         .agg(F.count("*").alias("events"), F.min(month).alias("first"), F.max(month).alias("last"))
     )
-    months = places.agg(F.max("last") - F.min("first") + 1).scalar()
+    (months,) = places.agg(F.max("last") - F.min("first") + 1).first()
     totals = areas.locate(places, "inner").groupBy("area_id").agg(F.sum("events").alias("total_events"))
     met = (
         Lookup(totals)
         .join(areas.met_by(lines), ["area_id"], "left", costly=True)
         .groupBy("road_id")
         .agg(F.count("*").alias("areas"), F.max("total_events").alias("total_events"))
-        .withColumn("pred_rate", prior.posterior_mean(months=months))
+        .withColumn("pred_rate", prior.posterior_mean(months=F.lit(months)))
     )
     scored = with_measures(lines).join(met, "road_id", "left").fillna(0, ["areas", "pred_rate"])
     return scored.select("road_id", "areas", "pred_rate", "length_m", per_metre("pred_rate").alias("risk"))

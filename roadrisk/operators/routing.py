@@ -50,7 +50,7 @@ def plan_routes(
     if method not in METHODS:
         raise ValueError(f"method must be one of {', '.join(METHODS)}")
     optimise = method == "optimised"
-    usable = checkpoint(_usable_stops(stops, by, stop, risk_weight))
+    usable = _usable_stops(checkpoint(stops), by, stop, risk_weight)
     sizes = usable.groupBy("_route").agg(F.count("*").alias("_size"))
     total, longest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
 

@@ -29,8 +29,7 @@ def screen(rows: DataFrame, key: str, about: Sequence[str] = ()) -> Screened:
     faulty = rows.where(F.col("problem").isNotNull())
     details = (F.min(name).alias(name) for name in about)
     refused = Lookup(faulty.groupBy(key).agg(*details, F.min("problem").alias("reason")))
-    sound = rows.drop("problem")
-    return Screened(refused.join(sound, [key], "left_anti") if refused.count else sound, refused.rows)
+    return Screened(refused.join(rows.drop("problem"), [key], "left_anti"), refused.rows)
 
 
 def screen_files(records: DataFrame, key: str = "file_id") -> Screened:

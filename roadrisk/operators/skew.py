@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Joins and sorts that stay balanced when one key holds a large share of the rows.
 
 Event data is lopsided by nature: one town, one district or one file can hold a third of a table. Adaptive execution
 splits a partition only once it is large in bytes, which misses keys that are costly because of what they match.
@@ -9,13 +9,15 @@ from __future__ import annotations
 import math
 import operator
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from roadrisk.functions.columns import ColumnOrName
 from roadrisk.session import checkpoint
 
 ROWS_PER_SALT = 2_000
@@ -33,35 +35,67 @@ def salted_join(
     condition: Column | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join on equal ``keys`` and an optional ``condition``, spreading the hot keys of ``left`` over many tasks.
+    """Join on equal ``keys`` and an optional ``condition``, spreading hot keys over many tasks.
 
-    ``how`` is inner, left, left_semi or left_anti. The keys of ``left`` are counted first, so checkpoint it if it is
-    costly. A hot key gets one salt per ``rows_per_salt`` rows and its ``right`` rows are copied once per salt; the
-    copies are thus a small fraction of the pairs to be compared. Salts are hashes of the row, never random, so a
-    retried task sends every row where it went before.
+    ``how`` is inner, left, left_semi or left_anti. A key that is hot on one side gets one salt per ``rows_per_salt``
+    rows, and the other side's rows are copied once per salt, so the copies are a small fraction of the pairs to be
+    compared. An inner join splits both sides in this way, the other joins only ``left``. The keys of a side that may
+    be split are counted first, so checkpoint it if it is costly.
     """
-    key = F.xxhash64(*keys)
-    has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in keys))
-    most_salts = _SALTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = left.where(has_key).groupBy(key).count().where(F.col("count") > rows_per_salt)
-    hot = {
-        hashed: min(math.ceil(count / rows_per_salt), most_salts)
-        for hashed, count in counts.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()
-    }
-    salts = F.lit(1)
+    hot = _hot_keys({"left": left, "right": right} if how == "inner" else {"left": left}, keys, rows_per_salt)
+    salts = []
+    if hot["left"] or how != "inner":
+        left, right = _split_and_copy(left, right, keys, hot["left"], "_left_salt")
+        salts.append("_left_salt")
+    if hot["right"]:
+        right, left = _split_and_copy(right, left, keys, hot["right"], "_right_salt")
+        salts.append("_right_salt")
+    # Spark's size estimates ignore how far an explode multiplies rows, so they must not be allowed to pick a broadcast.
+    return _join(left, right.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
+
+
+def _hot_keys(sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_salt: int) -> dict[str, dict[int, int]]:
+    """For each side, the number of salts that its hot keys need, by the hash of the key."""
+    tagged = (
+        rows.dropna(subset=list(keys)).select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("key"))
+        for side, rows in sides.items()
+    )
+    counts = reduce(DataFrame.union, tagged).groupBy("side", "key").count().where(F.col("count") > rows_per_salt)
+    most_salts = _SALTS_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = defaultdict(dict)
+    for side, key, count in counts.orderBy(F.desc("count")).take(_SALTED_KEYS):
+        hot[side][key] = min(math.ceil(count / rows_per_salt), most_salts)
+    return hot
+
+
+def _split_and_copy(
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``split`` one of its key's salts, and repeat each row of ``copied`` with all of them."""
+    key, salts = F.xxhash64(*keys), F.lit(1)
     if hot:
         by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
         salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(salts)
+    # The partition number parts even identical rows. Unlike a random number, it is the same when a task is retried.
+    row_hash = F.hash("*", F.spark_partition_id())
+    # Rows without a key match nothing, so any salt will do for them.
+    has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in keys))
+    return (
+        split.withColumn(salt, F.coalesce(F.when(has_key, F.pmod(row_hash, salts)), row_hash)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
-    # Rows without a key match nothing, so they can go to any task.
-    salt = F.pmod(F.hash("*"), F.when(has_key, salts).otherwise(most_salts))
-    salted = left.withColumn("_salt", F.coalesce(salt, F.lit(0)))
-    renamed = {name: f"_right_{name}" for name in (*keys, "_salt")}
-    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).withColumnsRenamed(renamed)
-    matches = reduce(operator.and_, (F.col(name) == F.col(other) for name, other in renamed.items()))
-    # Spark's size estimates ignore how far an explode multiplies rows, so they must not be allowed to pick a broadcast.
-    joined = salted.join(copies.hint("merge"), matches if condition is None else matches & condition, how)
-    return joined.drop("_salt", *renamed.values())
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    renamed = {name: f"_other_{name}" for name in keys}
+    matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    on = matches if condition is None else [*matches, condition]
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+
+
+def sorted_by(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``rows`` in ascending order with nulls last. Unlike a plain sort, this can split a long run of equal keys."""
+    return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())
 
 
 class Lookup:
@@ -89,12 +123,11 @@ class Lookup:
 
         Salting reads ``left`` twice, so a ``costly`` one, such as the result of a shuffle, is checkpointed for it.
         """
-        if not self.is_small:
-            return salted_join(checkpoint(left) if costly else left, self.rows, keys, how, condition)
-        renamed = {name: f"_right_{name}" for name in keys}
-        matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
-        right = F.broadcast(self.rows.withColumnsRenamed(renamed))
-        return left.join(right, matches if condition is None else [*matches, condition], how).drop(*renamed.values())
+        if how == "left_anti" and not self.count:
+            return left
+        if self.is_small:
+            return _join(left, F.broadcast(self.rows), keys, how, condition)
+        return salted_join(checkpoint(left) if costly else left, self.rows, keys, how, condition)
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:

@@ -71,12 +71,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def has_few_files(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from files, but from fewer than there are cores."""
+    return 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but come from only a few files.
 
     With ``keys``, the rows are partitioned by them in any case.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, *keys)
+    if has_few_files(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return rows.repartition(*keys) if keys else rows

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from roadrisk.operators.skew import sorted_by
+from roadrisk.session import has_few_files, spread
+
 # Spark's defaults escape quotes with a backslash and trim cells. These options write RFC 4180 and keep text whole.
 _CSV_OPTIONS = {
     "header": True,
@@ -33,8 +36,12 @@ def write_geojson(rows: DataFrame, folder: str, column: str = "feature", partiti
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a subfolder few files if it is small, and many writers if it is large."""
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    """A writer that gives a small subfolder few files, and a large one many tasks."""
+    if not partition_by:
+        return rows.write
+    # Rebalancing would hand a small table to one task, which is slow at opening hundreds of subfolders.
+    placed = spread(rows, *partition_by) if has_few_files(rows) else rows.hint("rebalance", *partition_by)
+    return placed.write.partitionBy(*partition_by)
 
 
 def geo_layer(layer: DataFrame) -> DataFrame:
@@ -54,4 +61,4 @@ def geo_layer(layer: DataFrame) -> DataFrame:
             "max_lat": F.array_max(vertices["y"]),
         }
     )
-    return boxed.orderBy(F.floor("min_lat"), "min_lon")
+    return sorted_by(boxed, F.floor("min_lat"), "min_lon")

@@ -6,6 +6,8 @@ with regular expressions instead, which keeps the work in the JVM.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = rf'\A"({_INSIDE_QUOTES})"'
 _UNFINISHED_RECORD = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
-_BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def read_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -27,7 +28,8 @@ def read_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
     Cells are text, unstripped, and null if empty. Blank lines are skipped, and quoted line breaks stay in their cell.
     """
     carried = [name for name in files.columns if name != "content"]
-    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
+    first_byte = F.when(F.substring("content", 1, len(BOM_UTF8)) == BOM_UTF8, len(BOM_UTF8) + 1).otherwise(1)
+    text = F.try_validate_utf8(F.substr("content", first_byte).cast("string"))
     records, positions = F.col("_records"), F.col("_positions")
     problem = F.coalesce(
         F.when(records.isNull(), "unreadable: not UTF-8 text"),

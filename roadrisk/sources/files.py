@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadrisk.folders import Location
+from roadrisk.operators.skew import Lookup
 from roadrisk.session import spread
 
 _RECORDS_PER_BATCH = 2_000
@@ -54,7 +55,7 @@ def last_files(files: DataFrame, name_part: str = "monthly") -> DataFrame:
     """Each folder's file whose name contains ``name_part`` and sorts last. Modification times play no part."""
     candidates = files.where(F.col("file_name").contains(name_part))
     last_names = candidates.groupBy("folder").agg(F.max("file_name").alias("file_name"))
-    return candidates.join(last_names, ["folder", "file_name"], "left_semi")
+    return Lookup(last_names).join(candidates, ["folder", "file_name"], "left_semi")
 
 
 def decode_files(

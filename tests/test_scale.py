@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.operators.numbering import assign_ids, number_rows, number_rows_within
-from roadrisk.operators.skew import Lookup, salted_join
-from roadrisk.session import CHECKPOINT_SETTING, materialise, shared_folder
+from roadrisk.operators.skew import Lookup, salted_join, sorted_by
+from roadrisk.session import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
 from tests.frames import frame, tuples
 
 
@@ -20,7 +20,8 @@ def many_partitions(setting):
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows share one key, and a third have none."""
-    return spark.range(60_000).select("id", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("key"))
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
+    return spark.range(60_000, numPartitions=32).withColumn("key", key)
 
 
 def plan_of(rows, capsys):
@@ -38,9 +39,23 @@ def test_salting_changes_no_result(spark, lopsided, how):
     assert Counter(tuples(Lookup(right).join(lopsided, ["key"], how, condition))) == expected
 
 
-def test_hot_and_null_keys_are_spread_over_the_tasks(spark, lopsided, many_partitions):
-    joined = salted_join(lopsided, frame(spark, "key bigint", [(0,)]), ["key"], "left", rows_per_salt=200)
-    assert max(count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())) < 60_000 / 4
+def largest_share(rows):
+    sizes = [count for _, count in tuples(checkpoint(rows).groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def test_hot_keys_null_keys_and_copies_are_spread_over_the_tasks(spark, lopsided, many_partitions):
+    copies, hot_key = lopsided.drop("id"), frame(spark, "key bigint", [(0,)])
+    assert largest_share(salted_join(lopsided, hot_key, ["key"], "left", rows_per_salt=200)) < 1 / 4
+    assert largest_share(salted_join(hot_key, lopsided, ["key"], rows_per_salt=200)) < 1 / 4
+    assert largest_share(salted_join(copies, hot_key, ["key"], "left", rows_per_salt=200)) < 1 / 4
+    assert largest_share(sorted_by(copies, "key")) < 1 / 4
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
+    left, right = (spark.range(90).select(F.col("id").alias(name), (F.col("id") < 80).alias("key")) for name in "ab")
+    joined = salted_join(left, right, ["key"], rows_per_salt=20)
+    assert sorted(tuples(joined, "a", "b")) == [(a, b) for a in range(90) for b in range(90) if (a < 80) == (b < 80)]
 
 
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, lopsided, setting, capsys):
