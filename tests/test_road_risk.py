@@ -39,20 +39,21 @@ class World:
     @cached_property
     def near(self):
         """Position -> {road: distance} within five kilometres."""
-        found = defaultdict(dict)
-        for x, y in {position(row) for row in self.events} - {None}:
-            for road, line in self.lines.items():
-                if brute_force.boxes_meet([(x - 0.1, y - 0.1), (x + 0.1, y + 0.1)], line):
-                    if (distance := brute_force.distance_to_line_m((x, y), line, 5000)) <= 5000:
-                        found[x, y][road] = distance
+        found, points = defaultdict(dict), {position(row) for row in self.events} - {None}
+        for road, line in self.lines.items():
+            for point in around(line, points, margin=0.1):
+                if (distance := brute_force.distance_to_line_m(point, line, 5000)) <= 5000:
+                    found[point][road] = distance
         return found
 
     @cached_property
     def containing(self):
-        points = {position(row) for row in self.monthly + self.events} - {None}
-        return {None: []} | {
-            at: [area for area in self.areas if brute_force.contains(area["geom"], at)] for at in points
-        }
+        found, points = defaultdict(list), {position(row) for row in self.monthly + self.events} - {None}
+        for area in self.areas:
+            for point in around(vertices(area["geom"]), points, margin=0):
+                if brute_force.contains(area["geom"], point):
+                    found[point].append(area)
+        return found
 
     @cached_property
     def met(self):
@@ -99,6 +100,18 @@ class World:
         return list(enumerate(brute_force.greedy([(road, *self.middle[road], risk) for road, risk in risks.items()])))
 
 
+def vertices(shape):
+    return [vertex for polygon in shape or [] for ring in polygon for vertex in ring]
+
+
+def around(shape_vertices, points, margin):
+    """The points within ``margin`` degrees of the bounding box of some vertices."""
+    if not shape_vertices:
+        return []
+    (west, east), (south, north) = ((min(axis) - margin, max(axis) + margin) for axis in zip(*shape_vertices))
+    return [(x, y) for x, y in points if west <= x <= east and south <= y <= north]
+
+
 def position(row):
     x, y = row["longitude"], row["latitude"]
     return (x, y) if x is not None and y is not None and abs(x) <= 180 and abs(y) <= 90 else None
@@ -234,11 +247,11 @@ def test_roads_near_hotspots(spark, data_dir, world):
     for row in world.current:
         if row["day"] >= date(2024, 6, 1) and position(row) not in (None, (0, 0)):
             ids[position(row)].append(row["event_id"])
-    around = {at: [other for other in ids if brute_force.haversine_km(at, other) <= 5] for at in ids}
-    dense = {at for at in ids if sum(len(ids[other]) for other in around[at]) >= 25}
+    close = {at: [other for other in ids if brute_force.haversine_km(at, other) <= 5] for at in ids}
+    dense = {at for at in ids if sum(len(ids[other]) for other in close[at]) >= 25}
     expected = []
     for hotspot in brute_force.components(
-        dense, [(at, other) for at in dense for other in around[at] if other in dense]
+        dense, [(at, other) for at in dense for other in close[at] if other in dense]
     ):
         name = min(min(ids[at]) for at in hotspot)
         for road in {road for at in hotspot for road in world.near[at]}:
