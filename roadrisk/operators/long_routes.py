@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.functions.columns import computed_once
 from roadrisk.functions.geodesy import on_sphere_km
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.numbering import number_rows_within
@@ -27,6 +28,7 @@ from roadrisk.operators.skew import Lookup
 from roadrisk.session import materialise
 
 _SPOT = ("lon", "lat", "risk")
+_PLACE = ["_route", "stop_order"]
 
 
 def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_stops: int) -> DataFrame:
@@ -37,53 +39,46 @@ def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_sto
     walked = [materialise(ranked.where(is_first).drop("_rank").withColumns(no_leg))]
     waiting = ranked.where(~is_first).drop("_rank")
     while not waiting.isEmpty():
-        heads = walked[-1].groupBy("_route").agg(F.max_by(F.struct(*_SPOT, "stop_order"), "stop_order").alias("_head"))
-        measured = (
-            Lookup(heads)
-            .join(waiting, ["_route"])
-            .withColumn("_spot", F.struct(*_SPOT))
-            .withColumn("_km", leg_km("_head", "_spot"))
-        )
-        ranked = number_rows_within(
-            measured, "_route", [F.greatest("_km", F.lit(tie_km(whole_units))), "_stop"], "_rank"
-        )
-        is_near = F.col("_rank") < task_stops
-        price = leg_price(F.col("_km"), leg_risk("_head", "_spot"), whole_units)
-        outlook = ranked.groupBy("_route").agg(
-            F.min(F.when(is_near, float("inf")).otherwise(F.col("_km"))).alias("_reach"),
-            F.min_by("_stop", F.struct(price, "_stop")).alias("_cheapest"),
-        )
-        nearby = Lookup(outlook).join(ranked, ["_route"]).where(is_near | (F.col("_stop") == F.col("_cheapest")))
-        steps = (
-            nearby.select(*stops.columns, "_head", "_reach")
-            .groupBy("_route")
-            .applyInArrow(lambda group: walk_neighbourhood(group, whole_units), planned_schema(stops))
-        )
+        nearby = _neighbourhoods(waiting, walked[-1], whole_units, task_stops).groupBy("_route")
+        steps = nearby.applyInArrow(lambda group: walk_neighbourhood(group, whole_units), planned_schema(stops))
         walked.append(materialise(steps))
-        waiting = materialise(ranked.join(walked[-1], ["_route", "_stop"], "left_anti").select(*stops.columns))
+        waiting = materialise(waiting.join(walked[-1], ["_route", "_stop"], "left_anti").select(*stops.columns))
     return reduce(DataFrame.unionByName, walked)
 
 
+def _neighbourhoods(waiting: DataFrame, last_steps: DataFrame, whole_units: bool, size: int) -> DataFrame:
+    """Per route, the ``size`` waiting stops nearest to its ``_head`` and the cheapest; the rest are ``_reach`` away."""
+    heads = last_steps.groupBy("_route").agg(F.max_by(F.struct(*_SPOT, "stop_order"), "stop_order").alias("_head"))
+    seen = Lookup(heads).join(waiting.withColumn("_spot", F.struct(*_SPOT)), ["_route"])
+    nearest_first = [F.greatest("_km", F.lit(tie_km(whole_units))), "_stop"]
+    ranked = number_rows_within(seen.withColumn("_km", leg_km("_head", "_spot")), "_route", nearest_first, "_rank")
+    is_near = F.col("_rank") < size
+    price = leg_price(F.col("_km"), leg_risk("_head", "_spot"), whole_units)
+    outlook = ranked.groupBy("_route").agg(
+        F.min(F.when(is_near, float("inf")).otherwise(F.col("_km"))).alias("_reach"),
+        F.min_by("_stop", F.struct(price, "_stop")).alias("_cheapest"),
+    )
+    nearby = Lookup(outlook).join(ranked, ["_route"]).where(is_near | (F.col("_stop") == F.col("_cheapest")))
+    return nearby.select(*waiting.columns, "_head", "_reach")
+
+
 def improve_long_tours(seeds: DataFrame, task_stops: int) -> DataFrame:
-    """Reverse runs of each closed tour until no reversal lowers its price, up to ``task_stops`` of them per pass."""
-    place = ["_route", "stop_order"]
-    tours = materialise(seeds.select(*place, "_stop", "_size", "_weight", F.struct(*_SPOT).alias("_from")))
+    """Reverse runs of each closed tour until no reversal lowers its price, up to ``task_stops`` of them per pass.
+
+    After a change, only the legs around it are searched again. The tours are final once a search of all finds nothing.
+    """
+    tours = materialise(seeds.select(*_PLACE, "_stop", "_size", "_weight", F.struct(*_SPOT).alias("_from")))
+    legs = searched = _legs_of(tours)
     while True:
-        previous = F.pmod(F.col("stop_order") - 1, "_size").alias("stop_order")
-        following = tours.select("_route", previous, F.col("_from").alias("_to"), F.col("_stop").alias("_next_stop"))
-        legs = materialise(tours.join(following, place))
-        exchanges = number_rows_within(_gainful_exchanges(legs), "_route", [F.desc("gain"), "leg"], "_rank")
-        if exchanges.isEmpty():
+        exchanges = materialise(_gainful_exchanges(searched, legs))
+        if not exchanges.isEmpty():
+            tours = _after_exchanges(tours.drop("_at_cut"), exchanges, task_stops)
+            legs = _legs_of(tours)
+            searched = legs.where(F.col("_at_cut"))
+        elif searched is not legs:
+            searched = legs
+        else:
             break
-        route_type = legs.schema["_route"].dataType.simpleString()
-        runs = (
-            exchanges.where(F.col("_rank") < task_stops)
-            .groupBy("_route")
-            .applyInArrow(rearrange_runs, f"_route {route_type}, entered_at bigint, left_at bigint, offset bigint")
-        )
-        # Tours without any exchange left have no runs, and stay as they are.
-        moved = tours.join(_new_places(runs, task_stops), place, "left")
-        tours = materialise(moved.withColumn("stop_order", F.coalesce("_new_order", "stop_order")).drop("_new_order"))
 
     arrivals = legs.select(
         "_route",
@@ -99,47 +94,44 @@ def _units(a: str, b: str) -> Column:
     return leg_price(leg_km(a, b), leg_risk(a, b), whole_units=True)
 
 
-def _gainful_exchanges(legs: DataFrame) -> DataFrame:
-    """Each ``leg`` that gains from exchanging ends with another, with its best ``partner``.
+def _legs_of(tours: DataFrame) -> DataFrame:
+    """Each stop with the leg that leaves it."""
+    previous = F.pmod(F.col("stop_order") - 1, "_size")
+    following = tours.select("_route", previous, "_from", "_stop").toDF(*_PLACE, "_to", "_next_stop")
+    return materialise(tours.join(following, _PLACE).withColumn("units", _units("_from", "_to")))
+
+
+def _leg_ends(legs: DataFrame, name: str, vector: str) -> DataFrame:
+    """Each leg twice, as the struct ``name`` seen from either end, with the position of its ``near`` end."""
+    leg = F.col("stop_order").cast("bigint").alias("leg")
+    views = [
+        F.struct(leg, "units", F.col(near).alias("near"), F.col(far).alias("far"))
+        for near, far in (("_from", "_to"), ("_to", "_from"))
+    ]
+    ends = legs.select("_route", "_size", "_weight", F.posexplode(F.array(*views)).alias("direction", name))
+    return ends.withColumns(on_sphere_km(f"{name}.near.lon", f"{name}.near.lat").columns(vector))
+
+
+def _gainful_exchanges(searched: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each ``leg`` among ``searched`` that gains from exchanging ends with any other, with its best ``partner``.
 
     An exchange gains only if a new leg is cheaper than the old leg at the same stop, so each end of a leg searches
     only as far as that leg's price. Short and long legs search in grids of different sizes.
     """
-    ends = F.array(
-        *(F.struct(F.col(a).alias("near"), F.col(b).alias("far")) for a, b in (("_from", "_to"), ("_to", "_from")))
-    )
-    leg_ends = legs.select(
-        "_route",
-        "_size",
-        "_weight",
-        F.col("stop_order").cast("bigint").alias("leg"),
-        _units("_from", "_to").alias("units"),
-        F.posexplode(ends).alias("direction", "end"),
-    )
-    position = on_sphere_km("end.near.lon", "end.near.lat")
-    reach = F.col("units") / UNITS_PER_KM / (1 + F.col("_weight") * F.col("end.near.risk") / 2) * (1 + 1e-6)
-    seekers = (
-        leg_ends.where(F.col("units") > 0)
-        .withColumns({**position.columns("_centre"), "_reach": reach})
+    reach = F.col("own.units") / UNITS_PER_KM / (1 + F.col("_weight") * F.col("own.near.risk") / 2) * (1 + 1e-6)
+    seekers = materialise(
+        _leg_ends(searched.where(F.col("units") > 0), "own", "_centre")
+        .withColumn("_reach", reach)
         .withColumn("level", F.ceil(F.log(float(CELL_TO_REACH), F.col("_reach") * 2)))
     )
-    partners = (
-        leg_ends.withColumn("levels", seekers.agg(F.collect_set("level")).scalar())
-        .withColumns(position.columns("_at"))
-        .withColumn("level", F.explode("levels"))
-        .withColumnsRenamed({"leg": "partner", "units": "partner_units", "end": "partner_end"})
-        .drop("_size", "_weight", "levels")
-    )
-    pairs = within_reach(partners, seekers, F.pow(F.lit(CELL_TO_REACH), "level"), ["_route", "direction", "level"])
-    gain = (
-        F.col("units")
-        + F.col("partner_units")
-        - _units("end.near", "partner_end.near")
-        - _units("end.far", "partner_end.far")
-    )
+    # Reaches run from a metre to the Earth's diameter, so there are only a dozen levels.
+    levels = F.lit([level for (level,) in seekers.select("level").distinct().collect()]).cast("array<bigint>")
+    others = _leg_ends(legs, "other", "_at").drop("_size", "_weight").withColumn("level", F.explode(levels))
+    pairs = within_reach(others, seekers, F.pow(F.lit(CELL_TO_REACH), "level"), ["_route", "direction", "level"])
+    gain = F.col("own.units") + F.col("other.units") - _units("own.near", "other.near") - _units("own.far", "other.far")
     return (
-        pairs.where(F.col("leg") != F.col("partner"))
-        .withColumn("gain", gain)
+        pairs.where(F.col("own.leg") != F.col("other.leg"))
+        .select("_route", "_size", "own.leg", F.col("other.leg").alias("partner"), computed_once(gain).alias("gain"))
         .where(F.col("gain") > 0)
         .groupBy("_route", "_size", "leg")
         .agg(F.max(F.struct("gain", "partner")).alias("best"))
@@ -147,18 +139,30 @@ def _gainful_exchanges(legs: DataFrame) -> DataFrame:
     )
 
 
+def _after_exchanges(tours: DataFrame, exchanges: DataFrame, limit: int) -> DataFrame:
+    """The tours after the ``limit`` most gainful exchanges of each, with ``_at_cut`` marking the stops concerned."""
+    route_type = tours.schema["_route"].dataType.simpleString()
+    runs = (
+        number_rows_within(exchanges, "_route", [F.desc("gain"), "leg"], "_rank")
+        .where(F.col("_rank") < limit)
+        .groupBy("_route")
+        .applyInArrow(rearrange_runs, f"_route {route_type}, entered_at bigint, left_at bigint, offset bigint")
+    )
+    # Tours without any exchange left have no runs, and stay as they are.
+    moved = tours.join(_new_places(runs, limit), _PLACE, "left")
+    return materialise(moved.withColumn("stop_order", F.coalesce("_new_order", "stop_order")).drop("_new_order"))
+
+
 def _new_places(runs: DataFrame, chunk: int) -> DataFrame:
-    """Expand runs to one row per stop: its present ``stop_order`` and its ``_new_order``."""
-    last_step = F.abs(F.col("left_at") - F.col("entered_at"))
+    """Expand runs, in chunks, to one row per stop: its present ``stop_order`` and its ``_new_order``."""
+    step, last_step = F.col("step"), F.abs(F.col("left_at") - F.col("entered_at"))
     chunks = runs.withColumn("first_step", F.explode(F.sequence(F.lit(0), last_step, F.lit(chunk))))
     steps = F.sequence("first_step", F.least(F.col("first_step") + (chunk - 1), last_step))
     direction = F.when(F.col("left_at") < F.col("entered_at"), -1).otherwise(1)
-    return (
-        chunks.repartition("_route", "offset", "first_step")
-        .withColumn("step", F.explode(steps))
-        .select(
-            "_route",
-            (F.col("entered_at") + direction * F.col("step")).alias("stop_order"),
-            (F.col("offset") + F.col("step")).alias("_new_order"),
-        )
-    )
+    places = chunks.repartition("_route", "offset", "first_step").withColumn("step", F.explode(steps))
+    return places.select(
+        "_route",
+        (F.col("entered_at") + direction * step).alias("stop_order"),
+        (F.col("offset") + step).alias("_new_order"),
+        ((step == 0) | (step == last_step)).alias("_at_cut"),
+    ).hint("merge")
