@@ -35,12 +35,7 @@ def corridor_risk(lines: DataFrame, events: DataFrame, radius_m: float = NEAR_M)
         F.count("*").alias("roads"),
         F.sum(line_length_m("geom")).alias("length_m"),
     )
-    # Under one id, all the lines of a corridor match each position once.
-    as_one_road = members.select(F.col("corridor").alias("road_id"), "geom")
-    counts = (
-        events_near_roads(events.select("event_id", *POSITION), as_one_road, radius_m)
-        .groupBy(F.col("road_id").alias("corridor"))
-        .agg(F.count_distinct("event_id").alias("events"))
-    )
+    near = events_near_roads(events.select("event_id", *POSITION), members, radius_m, by=["corridor"])
+    counts = near.groupBy("corridor").agg(F.count_distinct("event_id").alias("events"))
     scored = corridors.join(counts, "corridor", "left").fillna(0, "events")
     return scored.withColumn("risk", per_metre("events")).drop("corridor")

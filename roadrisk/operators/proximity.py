@@ -6,6 +6,8 @@ are joined back only where a result needs them. Events without a valid position
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 
 NEAR_M = 5_000.0
+ROAD = ("road_id",)
 
 # Long edges are searched in pieces as long as the radius, but no shorter than this.
 _SHORTEST_PIECE_M = 500.0
@@ -29,21 +32,26 @@ _LOWEST_CHORD_M = 20_000.0
 _REACH_SLACK = 1.005
 
 
-def place_road_distances(places: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
-    """Each row of ``places``, which are distinct positions, with every ``road_id`` within reach and ``distance_m``."""
+def place_road_distances(
+    places: DataFrame, roads: DataFrame, radius_m: float = NEAR_M, by: Sequence[str] = ROAD
+) -> DataFrame:
+    """Each row of ``places``, which are distinct positions, with every road within reach and its ``distance_m``.
+
+    The columns in ``by`` identify a road. Lines that agree in them count as one.
+    """
     located = checkpoint(places.where(is_position())).withColumns(on_spheroid_m(*POSITION).columns("_at"))
     piece_m = max(radius_m, _SHORTEST_PIECE_M)
     at, start, end, normal = map(Vector.named, ("_at", "_start", "_end", "_normal"))
     return (
-        within_reach(located, _search_balls(roads, radius_m, piece_m), CELL_TO_REACH * piece_m)
+        within_reach(located, _search_balls(roads, by, radius_m, piece_m), CELL_TO_REACH * piece_m)
         .withColumns(start.cross(end - start).columns("_normal"))
-        .groupBy(*places.columns, "road_id")
+        .groupBy(*places.columns, *by)
         .agg(arc_m(F.min(chord_to_edge_m(at, start, end, normal))).alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )
 
 
-def _search_balls(roads: DataFrame, radius_m: float, piece_m: float) -> DataFrame:
+def _search_balls(roads: DataFrame, by: Sequence[str], radius_m: float, piece_m: float) -> DataFrame:
     """For each edge, balls along its path that together hold every point within ``radius_m`` of it.
 
     The straight chord between the edge's ends is cut into equal pieces, whose middles are lifted to the ground.
@@ -56,20 +64,23 @@ def _search_balls(roads: DataFrame, radius_m: float, piece_m: float) -> DataFram
     ends = on_spheroid_m("start.x", "start.y").columns("_start") | on_spheroid_m("end.x", "end.y").columns("_end")
     reach = never_null((F.col("_longest_m") / F.col("_pieces") / 2 + radius_m) * _REACH_SLACK)
     return (
-        roads.select("road_id", F.inline(edges_of("geom")))
+        roads.select(*by, F.inline(edges_of("geom")))
         .withColumns(ends)
         .withColumn("_longest_m", longest_m)
         .withColumn("_pieces", F.floor(F.col("_longest_m") / piece_m) + 1)
         .withColumn("_piece", F.explode(F.sequence(F.lit(1), "_pieces")))
         .withColumns(middle.columns("_middle"))
         .withColumns(onto_spheroid_m(Vector.named("_middle")).columns("_centre"))
-        .select("road_id", *start, *end, *Vector.named("_centre"), reach.alias("_reach"))
+        .select(*by, *start, *end, *Vector.named("_centre"), reach.alias("_reach"))
     )
 
 
-def events_near_roads(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
-    """Each event row with every ``road_id`` at most ``radius_m`` away, and the ``distance_m``."""
-    return Lookup(place_road_distances(events.select(*POSITION).distinct(), roads, radius_m)).join(events, POSITION)
+def events_near_roads(
+    events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M, by: Sequence[str] = ROAD
+) -> DataFrame:
+    """Each event row with every road at most ``radius_m`` away, and the ``distance_m``."""
+    pairs = place_road_distances(events.select(*POSITION).distinct(), roads, radius_m, by)
+    return Lookup(pairs).join(events, POSITION)
 
 
 def nearest_road(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:

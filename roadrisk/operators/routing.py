@@ -28,7 +28,7 @@ ROUTE = ("route_id",)
 TASK_STOPS = 250_000
 
 _FEWEST_STOPS_PER_TASK = 300
-_MATRIX_ROWS_PER_TASK = 100
+_MATRIX_TILE_STOPS = 100
 
 
 def plan_routes(
@@ -71,17 +71,24 @@ def plan_routes(
         planned = plan_in_tasks(long_routes.join(usable, ["_route"], "left_anti")).unionByName(planned.drop("_size"))
 
     leg = (F.col("leg_km"), F.col("leg_risk"))
-    prices = {"leg_cost": leg_price(*leg), **({"leg_units": leg_price(*leg, whole_units=True)} if optimise else {})}
+    prices = {"leg_cost": leg_price(*leg)}
+    if optimise:
+        prices["leg_units"] = leg_price(*leg, whole_units=True)
     return planned.withColumns(prices).drop("_route", "_stop", "_weight")
 
 
+def _route_key(by: Sequence[str]) -> Column:
+    """One value per route that is never null, even if the columns in ``by`` are."""
+    return F.struct(*by) if by else F.lit(0)
+
+
 def _usable_stops(stops: DataFrame, by: Sequence[str], stop: str, risk_weight: float | Column) -> DataFrame:
     if not isinstance(risk_weight, Column) and risk_weight < 0:
         raise ValueError("risk_weight must not be negative")
     return stops.dropna(subset=["lon", "lat"]).withColumns(
         {
             "risk": F.greatest(F.nanvl("risk", F.lit(0.0)), F.lit(0.0)),
-            "_route": F.struct(*by) if by else F.lit(0),
+            "_route": _route_key(by),
             "_stop": F.col(stop),
             "_weight": F.lit(risk_weight).cast("double"),
         }
@@ -90,9 +97,9 @@ def _usable_stops(stops: DataFrame, by: Sequence[str], stop: str, risk_weight: f
 
 def with_tour_totals(tours: DataFrame, by: Sequence[str] = ROUTE) -> DataFrame:
     """Add to every stop of optimised tours its route's number of ``stops`` and its ``tour_units``."""
-    tours = checkpoint(tours)
-    totals = tours.groupBy(*by).agg(F.count("*").cast("int").alias("stops"), F.sum("leg_units").alias("tour_units"))
-    return Lookup(totals).join(tours, by)
+    keyed = checkpoint(tours).withColumn("_route", _route_key(by))
+    totals = (F.count("*").cast("int").alias("stops"), F.sum("leg_units").alias("tour_units"))
+    return Lookup(keyed.groupBy("_route").agg(*totals)).join(keyed, ["_route"]).drop("_route")
 
 
 def risk_weight_tradeoff(
@@ -116,12 +123,12 @@ def route_cost_matrix(
     """The ``distance_km`` and ``cost`` from every stop, ``src``, to every stop of its route, ``dst``.
 
     This is an export for outside solvers, and has n squared rows for n stops by definition; the planners here never
-    build it. A long route's matrix is computed in bands of rows by many tasks.
+    build it. A long route's matrix is computed in tiles by many tasks.
     """
     usable, spot = _usable_stops(stops, by, stop, risk_weight), F.struct("lon", "lat", "risk")
     origins = usable.select(*by, "_route", "_weight", F.col("_stop").alias("src"), spot.alias("_from"))
     targets = usable.select("_route", F.col("_stop").alias("dst"), spot.alias("_to"))
-    legs = salted_join(origins, targets, ["_route"], rows_per_salt=_MATRIX_ROWS_PER_TASK)
+    legs = salted_join(origins, targets, ["_route"], rows_per_salt=_MATRIX_TILE_STOPS)
     km = leg_km("_from", "_to")
     cost = leg_price(km, leg_risk("_from", "_to"))
     return legs.select(*by, "src", "dst", km.alias("distance_km"), cost.alias("cost"))
@@ -133,17 +140,12 @@ def leg_alerts(routes: DataFrame, events: DataFrame, radius_m: float = NEAR_M) -
     The planner sees risk only at the stops; this checks the ground between them. ``stop_order`` is that of the stop at
     which the leg arrives.
     """
-    point = make_point("lon", "lat")
+    point, leg = make_point("lon", "lat"), ["route_id", "stop_order", "stop_id"]
     departures = routes.select("route_id", (F.col("stop_order") + 1).alias("stop_order"), point.alias("departure"))
-    legs = routes.join(departures, ["route_id", "stop_order"]).select(
-        F.struct("route_id", "stop_order", "stop_id").alias("road_id"), F.array("departure", point).alias("geom")
-    )
+    legs = routes.join(departures, ["route_id", "stop_order"]).withColumn("geom", F.array("departure", point))
     places = events.groupBy(*POSITION).agg(F.count("*").alias("events"))
-    return (
-        place_road_distances(places, legs, radius_m)
-        .groupBy("road_id.route_id", "road_id.stop_order", "road_id.stop_id")
-        .agg(F.sum("events").alias("events"), F.min("distance_m").alias("closest_m"))
-    )
+    near = place_road_distances(places, checkpoint(legs.select(*leg, "geom")), radius_m, by=leg)
+    return near.groupBy(*leg).agg(F.sum("events").alias("events"), F.min("distance_m").alias("closest_m"))
 
 
 def route_layers(routes: DataFrame, by: Sequence[str] = ROUTE, stop: str = "stop_id") -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from roadrisk.jobs.exports import export_route_layers
 from roadrisk.jobs.risk import plan_route
 from roadrisk.operators.route_search import Stops, greedy_order, improve_tour
-from roadrisk.operators.routing import plan_routes, route_cost_matrix
+from roadrisk.operators.routing import plan_routes, route_cost_matrix, with_tour_totals
 from roadrisk.plans import routes
 from tests import brute_force
 from tests.frames import assert_same_rows, frame, records, stop_lists, tuples
@@ -97,6 +97,13 @@ def test_risk_changes_the_route_and_odd_stops_are_handled(spark):
         assert {route: [row["stop_id"] for row in rows] for route, rows in planned.items()} == {1: expected}
 
 
+@pytest.mark.parametrize("by", [(), ("route_id",)])
+def test_tour_totals_of_a_route_without_a_name(spark, by):
+    stops = scatter(3, "uniform")
+    tours = plan_routes(frame(spark, STOPS, [(None, *stop) for stop in stops]), by, method="optimised")
+    assert tuples(with_tour_totals(tours, by), "stops", "tour_units") == [(3, brute_force.tour_units(stops))] * 3
+
+
 def test_bad_arguments_are_rejected(spark):
     stops = frame(spark, STOPS, [])
     for arguments in ({"method": "fastest"}, {"risk_weight": -1}):
