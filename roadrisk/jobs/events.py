@@ -10,11 +10,11 @@ from roadrisk.jobs.loading import loading, log_refusals
 from roadrisk.operators.events import MONTHLY_ORDER, REQUIRED_COLUMNS, as_revisions, events_to_monthly, merge_revisions
 from roadrisk.operators.places import faulty_requests
 from roadrisk.operators.screening import screen, screen_files
-from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import EVENT_FIELDS
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv
 from roadrisk.sinks.warehouse import Warehouse, check_table_name
+from roadrisk.skew import Lookup
 from roadrisk.sources.csv_files import read_csv_files
 from roadrisk.sources.feed import COUNTRY_COLUMNS, read_country_codes, read_feed_responses
 from roadrisk.sources.headers import Layout

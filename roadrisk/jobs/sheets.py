@@ -9,11 +9,11 @@ from roadrisk.functions.text import folded, snake_case, whole_number
 from roadrisk.jobs.loading import loading, report_refusals
 from roadrisk.operators import resources, sheets
 from roadrisk.operators.screening import screen_files
-from roadrisk.operators.skew import sorted_by
 from roadrisk.schemas import TABLES
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv
 from roadrisk.sinks.warehouse import Warehouse
+from roadrisk.skew import sorted_by
 from roadrisk.sources.catalogs import read_catalogs
 from roadrisk.sources.csv_files import read_csv_files
 from roadrisk.sources.headers import Layout

@@ -23,9 +23,9 @@ from roadrisk.functions.text import country_code, death_toll, folded
 from roadrisk.operators.events import current_events, latest_versions
 from roadrisk.operators.roads import with_measures
 from roadrisk.operators.sheets import summed_measures
-from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import POSITION
 from roadrisk.session import spread
+from roadrisk.skew import Lookup
 
 # About 7 km, which suits districts of some tens of kilometres. Any size gives the same results.
 CELL_DEGREES = 1 / 16
@@ -52,7 +52,7 @@ class AreaIndex:
         """Add the id and attributes of each area that strictly contains the row's point.
 
         A point on a border or in a hole is not contained, and overlapping areas repeat the row. In a left join a row
-        in no area stays, with nulls. For ``costly`` see :meth:`roadrisk.operators.skew.Lookup.join`.
+        in no area stays, with nulls. For ``costly`` see :meth:`roadrisk.skew.Lookup.join`.
         """
         x, y = map(F.col, position)
         contains = _is_inside(x, y) & ~F.exists("_edges", lambda edge: _unpack(edge).touches(x, y))

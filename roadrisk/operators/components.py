@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.operators.skew import salted_join
 from roadrisk.session import materialise
+from roadrisk.skew import salted_join
 
 TASK_EDGES = 500_000
 

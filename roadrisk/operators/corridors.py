@@ -9,9 +9,9 @@ from roadrisk.functions.geodesy import line_length_m
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.proximity import NEAR_M, events_near_roads
 from roadrisk.operators.roads import per_metre
-from roadrisk.operators.skew import salted_join
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
+from roadrisk.skew import salted_join
 
 
 def with_corridors(lines: DataFrame) -> DataFrame:

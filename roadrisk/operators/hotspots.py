@@ -19,9 +19,9 @@ from roadrisk.functions.planar import is_position
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.proximity import NEAR_M, place_road_distances
-from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint, materialise
+from roadrisk.skew import Lookup
 
 # Down to this radius, a cube's three grid numbers fit in one bigint.
 _LEAST_RADIUS_KM = 0.02

@@ -24,8 +24,8 @@ from roadrisk.operators.route_tasks import (
     rearrange_runs,
     walk_neighbourhood,
 )
-from roadrisk.operators.skew import Lookup
 from roadrisk.session import materialise
+from roadrisk.skew import Lookup
 
 _SPOT = ("lon", "lat", "risk")
 _PLACE = ["_route", "stop_order"]

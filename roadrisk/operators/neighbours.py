@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.geodesy import Vector
-from roadrisk.operators.skew import salted_join
+from roadrisk.skew import salted_join
 
 # A cell of four times the reach copies a ball to three or four cells, and offers it some ten points for each match.
 CELL_TO_REACH = 4

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import ColumnOrName, greatest_first, sort_key
-from roadrisk.operators.skew import Lookup
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup
 
 # monotonically_increasing_id keeps the row's position in these low bits, and its partition above them.
 _POSITION_BITS = 33

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.text import country_code
 from roadrisk.operators.events import LOOK_BACK_DAYS, dated, in_look_back
 from roadrisk.operators.numbering import number_rows
-from roadrisk.operators.skew import Lookup
+from roadrisk.skew import Lookup
 
 log = logging.getLogger(__name__)
 

@@ -18,9 +18,9 @@ from roadrisk.functions.text import death_toll
 from roadrisk.operators.events import current_events
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.sheets import summed_measures
-from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup
 
 NEAR_M = 5_000.0
 ROAD = ("road_id",)

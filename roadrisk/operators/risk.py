@@ -15,9 +15,9 @@ from roadrisk.operators.profiles import QUANTILE_ACCURACY
 from roadrisk.operators.proximity import NEAR_M, road_event_counts
 from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, area_event_rates
 from roadrisk.operators.roads import per_metre, with_measures
-from roadrisk.operators.skew import Lookup
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup
 
 
 def attach_rates(rows: DataFrame, rates: DataFrame, key: str = "admin2") -> DataFrame:

@@ -12,7 +12,7 @@ from roadrisk.functions.columns import ColumnOrName, as_column
 from roadrisk.functions.geodesy import line_length_m
 from roadrisk.functions.planar import is_line, line_extent, line_midpoint
 from roadrisk.functions.simplify import MAP_TOLERANCE_DEGREES, simplify_line
-from roadrisk.sources.shapefiles import NULL_SHAPE, POLYLINE
+from roadrisk.schemas import NULL_SHAPE, POLYLINE
 
 PRIMARY = ("primary",)
 WGS84_SRID = 4326

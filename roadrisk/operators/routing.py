@@ -17,9 +17,9 @@ from roadrisk.functions.planar import make_point
 from roadrisk.operators.long_routes import greedy_long_routes, improve_long_tours
 from roadrisk.operators.proximity import NEAR_M, place_road_distances
 from roadrisk.operators.route_tasks import leg_km, leg_price, leg_risk, plan_group, planned_schema
-from roadrisk.operators.skew import Lookup, salted_join
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup, salted_join
 
 METHODS = ("greedy", "optimised")
 ROUTE = ("route_id",)

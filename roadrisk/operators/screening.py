@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.operators.skew import Lookup
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup
 
 _EXAMPLES = 5
 

@@ -15,8 +15,8 @@ from roadrisk.functions.columns import normalise_columns
 from roadrisk.functions.dates import month_number, year_number
 from roadrisk.functions.text import digits, strip, whole_number
 from roadrisk.operators.screening import Screened
-from roadrisk.operators.skew import Lookup
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup
 
 MEASURES = ("events", "fatalities")
 AREA_COLUMNS = ("country", "iso3", "admin1", "admin1_pcode", "admin2", "admin2_pcode", "month", "year", *MEASURES)

@@ -9,6 +9,9 @@ LINE = f"array<{POINT}>"
 MULTILINE = f"array<{LINE}>"
 MULTIPOLYGON = f"array<array<{LINE}>>"
 
+# The shape type codes of shapefiles.
+NULL_SHAPE, POLYLINE, POLYGON = 0, 3, 5
+
 POSITION = ("longitude", "latitude")
 
 # The fields of an event, as the feed and its CSV snapshots deliver them.

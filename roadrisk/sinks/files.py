@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from roadrisk.operators.skew import sorted_by
 from roadrisk.session import has_few_files, spread
+from roadrisk.skew import sorted_by
 
 # Spark's defaults escape quotes with a backslash and trim cells. These options write RFC 4180 and keep text whole.
 _CSV_OPTIONS = {

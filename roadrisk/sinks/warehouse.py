@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from roadrisk.errors import MissingTableError
 from roadrisk.folders import Location
-from roadrisk.session import materialise, new_run_folder
+from roadrisk.session import checkpoint, new_run_folder
+from roadrisk.skew import Lookup
 
 log = logging.getLogger(__name__)
 
@@ -142,14 +143,14 @@ class Release:
         if not self.exists(table):
             self._write(table, merge(rows), kept=[])
             return
-        rows = materialise(rows)
-        affected = self._with_file_names(table).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        rows = checkpoint(rows)
+        affected = Lookup(rows.select(*keys).distinct()).join(self._with_file_names(table, *keys), keys, "left_semi")
         touched, kept = self._split_files(table, affected)
         self._write(table, merge(self._read(table, touched).unionByName(rows, allowMissingColumns=True)), kept)
 
     def delete(self, table: str, condition: Column) -> None:
         """Leave out the rows for which ``condition`` is true, rewriting only the files that hold one."""
-        touched, kept = self._split_files(table, self._with_file_names(table).where(condition))
+        touched, kept = self._split_files(table, self._with_file_names(table, "*").where(condition))
         if touched:
             self._write(table, self._read(table, touched).where(~condition.eqNullSafe(True)), kept)
 
@@ -171,10 +172,12 @@ class Release:
         self.tables[table] = {"paths": [*kept, folder], "schema": rows.schema.jsonValue()}
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
+        if "schema" not in self.tables[table]:
+            raise MissingTableError(f"{table} is an export, not a table")
         return self._spark.read.schema(StructType.fromJson(self.tables[table]["schema"])).parquet(*paths)
 
-    def _with_file_names(self, table: str) -> DataFrame:
-        return self.read(table).withColumn("_file", F.col("_metadata.file_name"))
+    def _with_file_names(self, table: str, *columns: str) -> DataFrame:
+        return self.read(table).select(*columns, F.col("_metadata.file_name").alias("_file"))
 
     def _split_files(self, table: str, affected: DataFrame) -> tuple[list[str], list[str]]:
         """The full paths of the files that hold an affected row, and the paths of the others below the root."""

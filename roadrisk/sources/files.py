@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadrisk.folders import Location
-from roadrisk.operators.skew import Lookup
 from roadrisk.session import spread
+from roadrisk.skew import Lookup
 
 _RECORDS_PER_BATCH = 2_000
 

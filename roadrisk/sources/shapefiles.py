@@ -18,12 +18,9 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.planar import assemble_polygons
 from roadrisk.functions.text import whole_number
-from roadrisk.schemas import MULTILINE
+from roadrisk.schemas import MULTILINE, NULL_SHAPE, POLYGON, POLYLINE
 from roadrisk.sources.files import UnusableFile, decode_files
 
-# Shape type codes. The variants with heights or measures add 10 or 20, and begin with the same fields.
-NULL_SHAPE, POLYLINE, POLYGON = 0, 3, 5
-
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 
@@ -42,7 +39,7 @@ def pair_loose_files(files: DataFrame) -> DataFrame:
 def read_shapefiles(layers: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
     """The records of each layer, as described in :mod:`roadrisk.sources.files`.
 
-    ``attributes`` maps stored names, in any case, to output names. ``shape_type`` is one of the codes above, and
+    ``attributes`` maps stored names, in any case, to output names. ``shape_type`` is the format's code, and
     ``parts`` lists the pieces of a line or the rings of a polygon; it is null for any other shape.
     """
     fields = ", ".join([*(f"`{name}` string" for name in attributes.values()), f"shape_type int, parts {MULTILINE}"])
@@ -91,6 +88,7 @@ def _shapes(shp: bytes) -> Iterator[tuple[int, list | None]]:
         (record_words,) = struct.unpack_from(">4xI", shp, offset)
         record = shp[offset + 8 : offset + 8 + 2 * record_words]
         offset += 8 + 2 * record_words
+        # The variants with heights or measures add 10 or 20 to the code, and begin with the same fields.
         shape_type = struct.unpack_from("<i", record)[0] % 10
         if shape_type not in (POLYLINE, POLYGON):
             yield shape_type, None

@@ -2,8 +2,9 @@
 
 from roadrisk.jobs import layers as jobs
 from roadrisk.jobs.loading import refusals_of
+from roadrisk.schemas import POLYGON, POLYLINE
 from roadrisk.sources.files import landed_files
-from roadrisk.sources.shapefiles import POLYGON, POLYLINE, pair_loose_files, read_boundary_layers
+from roadrisk.sources.shapefiles import pair_loose_files, read_boundary_layers
 from tests.frames import frame, pairs, records, tuples, utc
 from tests.made_up_files import dbf, shapefile, shp, zipped
 

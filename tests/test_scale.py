@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.operators.numbering import assign_ids, number_rows, number_rows_within
-from roadrisk.operators.skew import Lookup, salted_join, sorted_by
 from roadrisk.session import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
+from roadrisk.skew import Lookup, salted_join, sorted_by
 from tests.frames import frame, tuples
 
 
