@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadrisk.functions.columns import ColumnOrName
+from roadrisk.functions.columns import ColumnOrName, as_column
 
 # From this shape on, the Cornish-Fisher expansion is good to about twelve digits.
 _LARGE_SHAPE = 200
@@ -19,7 +19,7 @@ _BISECTIONS = 64
 
 
 def gamma_quantile(shape: ColumnOrName, probability: float) -> Column:
-    """The value below which a Gamma distribution of the given shape and rate 1 has ``probability`` of its mass."""
+    """The quantile of the Gamma distribution with the given shape and rate 1; null unless the shape is positive."""
     if not 0 < probability < 1:
         raise ValueError("probability must lie strictly between 0 and 1")
 
@@ -32,7 +32,7 @@ def gamma_quantile(shape: ColumnOrName, probability: float) -> Column:
         values[~small] = _by_expansion(distinct[~small], probability)
         return pa.array(values[index], from_pandas=True)
 
-    return quantile(shape)
+    return quantile(F.when(as_column(shape) > 0, as_column(shape)))
 
 
 def _by_expansion(shape: np.ndarray, probability: float) -> np.ndarray:

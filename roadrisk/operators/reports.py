@@ -93,7 +93,7 @@ def top_months(monthly: DataFrame, n: int = 10) -> DataFrame:
 
 def _dense_months(monthly: DataFrame, key: str, measure: str) -> DataFrame:
     """Per ``key``, every month that any key has in ``months``, and its own sums or 0 in the array ``measure``."""
-    monthly = monthly.where(F.col("month_start").isNotNull())
+    monthly = monthly.where(F.col("month_start").isNotNull()).withColumn("month_start", F.trunc("month_start", "month"))
     months = monthly.select("month_start").distinct().agg(F.sort_array(F.collect_list("month_start"))).scalar()
     cells = monthly.groupBy(key, "month_start").agg(F.sum(measure).alias(measure))
     by_month = F.map_from_entries(F.collect_list(F.struct("month_start", measure)))

@@ -14,6 +14,8 @@ from roadrisk.functions.geodesy import SPHERE_RADIUS_KM
 
 UNITS_PER_KM = 1000
 
+# Sums of prices up to this are exact in a double, so no absurd risk can make the search go in circles.
+_MOST_UNITS = 2.0**50
 _MATRIX_STOPS = 128
 _NEIGHBOURHOOD_SHARE = 16
 _PAIRS_PER_BLOCK = 32_768
@@ -44,7 +46,8 @@ class Stops:
 
     def price(self, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
         """What the search compares: the cost, or the cost cut to whole units."""
-        return np.floor(self.cost(a, b) * UNITS_PER_KM) if self.whole_units else self.cost(a, b)
+        cost = self.cost(a, b)
+        return np.minimum(np.floor(cost * UNITS_PER_KM), _MOST_UNITS) if self.whole_units else cost
 
 
 def tie_km(whole_units: bool) -> float:

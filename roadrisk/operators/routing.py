@@ -98,7 +98,7 @@ def _usable_stops(stops: DataFrame, by: Sequence[str], stop: str, risk_weight: f
 def with_tour_totals(tours: DataFrame, by: Sequence[str] = ROUTE) -> DataFrame:
     """Add to every stop of optimised tours its route's number of ``stops`` and its ``tour_units``."""
     keyed = checkpoint(tours).withColumn("_route", _route_key(by))
-    totals = (F.count("*").cast("int").alias("stops"), F.sum("leg_units").alias("tour_units"))
+    totals = (F.count("*").cast("int").alias("stops"), F.try_sum("leg_units").alias("tour_units"))
     return Lookup(keyed.groupBy("_route").agg(*totals)).join(keyed, ["_route"]).drop("_route")
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from roadrisk.session import build_session
 from roadrisk.sinks.warehouse import Warehouse
+from tests.made_up_land import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,18 +16,30 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
-    """The standard tables, and a copy of them with extra nulls and repeats where that is provided."""
-    folder = Path(os.environ["TEST_DATA_DIR"], request.param)
-    if request.param == "odd" and not folder.exists():
+def provided_tables(name):
+    folder = Path(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not folder.exists():
         pytest.skip("no odd copy of the tables")
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    """The standard tables, and a copy of them with extra nulls and repeats where that is provided."""
+    return provided_tables(request.param)
+
+
+@pytest.fixture(scope="module", params=["made up", "sf0.01", "odd"])
+def land_dir(request, tmp_path_factory):
+    """Like ``data_dir``, and also the spatial tables of a small made-up land."""
+    if request.param == "made up":
+        return write_tables(tmp_path_factory.mktemp("land"))
+    return provided_tables(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return provided_tables("sf0.001")
 
 
 @pytest.fixture

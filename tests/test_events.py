@@ -63,6 +63,8 @@ def test_codes_and_names_are_tidied_once_and_for_all(spark):
 def test_only_code_and_date_are_required(spark):
     events = frame(spark, "iso string, event_date string", [("xno", "2024-01-15"), ("XNO", "2024-01-20")])
     assert tuples(events_to_monthly(events)) == [("XNO", "XNO", 2024, 1, 2, 0)]
+    numeric = frame(spark, "iso int, event_date date", [(101, date(2024, 1, 15))])
+    assert tuples(events_to_monthly(numeric)) == [("101", "101", 2024, 1, 1, 0)]
     with pytest.raises(MissingColumnsError, match="event_date, iso"):
         events_to_monthly(frame(spark, "country string", []))
 

@@ -68,9 +68,11 @@ def test_errors_are_null_without_anything_to_score(spark):
 
 @pytest.mark.parametrize("probability", [0.005, 0.05, 0.95])
 def test_gamma_quantiles_for_small_and_large_shapes(spark, probability):
-    shapes = frame(spark, "shape double", [(shape,) for shape in (None, 0.5, 1, 2, 17, 199, 200, 201, 1500, 40_000)])
+    shapes = frame(
+        spark, "shape double", [(shape,) for shape in (None, -1, 0.5, 1, 2, 17, 199, 200, 201, 1500, 40_000)]
+    )
     found = dict(tuples(shapes.select("shape", gamma_quantile("shape", probability))))
-    assert found.pop(None) is None
+    assert found.pop(None) is None and found.pop(-1) is None
     assert math.erf(math.sqrt(found.pop(0.5))) == pytest.approx(probability, abs=1e-9)
     assert [gamma_mass_below(x, int(shape)) for shape, x in found.items()] == pytest.approx([probability] * 8, abs=1e-9)
 

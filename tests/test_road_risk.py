@@ -22,11 +22,11 @@ TOLERANCE = 1e-8
 
 
 class World:
-    def __init__(self, data_dir):
-        self.events = stored(data_dir, "events_raw")
-        self.monthly = stored(data_dir, "area_months")
-        self.areas = [area | {"geom": pairs(area["geom"])} for area in stored(data_dir, "admin_areas")]
-        primary = [road for road in stored(data_dir, "road_segments") if road["highway"] == "primary"]
+    def __init__(self, land_dir):
+        self.events = stored(land_dir, "events_raw")
+        self.monthly = stored(land_dir, "area_months")
+        self.areas = [area | {"geom": pairs(area["geom"])} for area in stored(land_dir, "admin_areas")]
+        primary = [road for road in stored(land_dir, "road_segments") if road["highway"] == "primary"]
         self.lines = {road["road_id"]: pairs(road["geom"]) for road in primary if len(road["geom"] or []) > 1}
         self.lineless = [road["road_id"] for road in primary if road["road_id"] not in self.lines]
         self.length = {road: brute_force.length_m(line) for road, line in self.lines.items()}
@@ -132,90 +132,90 @@ def toll(text):
 
 
 @pytest.fixture(scope="module")
-def world(data_dir):
-    return World(data_dir)
+def world(land_dir):
+    return World(land_dir)
 
 
-def test_proximity_view(spark, data_dir, world):
-    view = records(layers.events_near_primary_roads(spark, data_dir))
+def test_proximity_view(spark, land_dir, world):
+    view = records(layers.events_near_primary_roads(spark, land_dir))
     columns = ("event_id", "pulled_at", "event_date", "longitude", "latitude")
     expected = Counter((road, *map(row.get, columns)) for road, rows in world.rows_near.items() for row in rows)
     assert Counter((row["road_id"], *map(row.get, columns)) for row in view) == expected
     assert max(abs(row["distance_m"] - world.near[position(row)][row["road_id"]]) for row in view) < 0.05
 
 
-def test_nearest_road(spark, data_dir, world):
-    nearest = {event: rest for event, *rest in tuples(layers.nearest_primary_road(spark, data_dir))}
+def test_nearest_road(spark, land_dir, world):
+    nearest = {event: rest for event, *rest in tuples(layers.nearest_primary_road(spark, land_dir))}
     assert len(nearest) == len(world.latest)
     for row in world.latest:
         (road, distance), near = nearest[row["event_id"]], world.near[position(row)]
         assert [distance, near.get(road)] == pytest.approx([min(near.values(), default=None)] * 2, abs=0.05)
 
 
-def test_monthly_exposure(spark, data_dir, world):
+def test_monthly_exposure(spark, land_dir, world):
     tolls = defaultdict(list)
     for row in world.current:
         for road in world.near[position(row)]:
             tolls[road, row["day"].replace(day=1)].append(toll(row["fatalities"]))
     expected = [(*key, len(values), sum(values)) for key, values in tolls.items()]
-    assert_same_rows(tuples(layers.road_monthly_exposure(spark, data_dir)), expected)
+    assert_same_rows(tuples(layers.road_monthly_exposure(spark, land_dir)), expected)
 
 
-def test_observed_risk(spark, data_dir, world):
+def test_observed_risk(spark, land_dir, world):
     expected = [(road, 0, None, None, None, None) for road in world.lineless] + [
         (road, len(world.rows_near.get(road, [])), *world.middle[road], world.length[road], world.observed[road])
         for road in world.lines
     ]
-    assert_same_rows(tuples(risk.observed_road_risk(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(risk.observed_road_risk(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_predicted_risk(spark, data_dir, world):
+def test_predicted_risk(spark, land_dir, world):
     expected = [(road, *[None] * 7) for road in world.lineless] + [
         (road, area, *world.middle[road], world.length[road], name, rate, score)
         for road, area, name, rate, score in world.predicted
     ]
-    assert_same_rows(tuples(risk.road_segment_risk(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(risk.road_segment_risk(spark, land_dir)), expected, TOLERANCE)
     assert_same_rows(
-        tuples(risk.update_road_risk_scores(spark, data_dir)), [(row[0], row[-1]) for row in expected], TOLERANCE
+        tuples(risk.update_road_risk_scores(spark, land_dir)), [(row[0], row[-1]) for row in expected], TOLERANCE
     )
     by_area = [(road, area, name, lon, lat, length) for road, area, lon, lat, length, name, *_ in expected]
-    assert_same_rows(tuples(layers.roads_by_area(spark, data_dir)), by_area, TOLERANCE)
+    assert_same_rows(tuples(layers.roads_by_area(spark, land_dir)), by_area, TOLERANCE)
 
 
-def test_event_based_risk(spark, data_dir, world):
+def test_event_based_risk(spark, land_dir, world):
     months = [row["day"].year * 12 + row["day"].month for row in world.current]
     counts = Counter(area["area_id"] for row in world.current for area in world.containing[position(row)])
     expected = []
     for road, met in world.met.items():
         rate = max(((1 + counts[area["area_id"]]) / (2 + max(months) - min(months)) for area in met), default=0.0)
         expected.append((road, len(met), rate, world.length[road], rate / (world.length[road] or 1)))
-    assert_same_rows(tuples(risk.event_based_road_risk(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(risk.event_based_road_risk(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_riskiest_roads_per_region(spark, data_dir, world):
+def test_riskiest_roads_per_region(spark, land_dir, world):
     expected = [
         (region, ranking, road, len(world.rows_near.get(road, [])), world.observed[road])
         for region, roads in world.regions.items()
         for ranking, road in enumerate(sorted(roads, key=lambda road: (-world.observed[road], road))[:10], 1)
     ]
-    assert_same_rows(tuples(risk.riskiest_roads_per_region(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(risk.riskiest_roads_per_region(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_class_breaks(spark, data_dir, world):
+def test_class_breaks(spark, land_dir, world):
     risks = sorted(value for value in world.observed.values() if value > 0)
     expected = [(percent, len(risks), risks[-(-len(risks) * percent // 100) - 1]) for percent in (20, 40, 60, 80)]
-    assert_same_rows(tuples(risk.approx_risk_class_breaks(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(risk.approx_risk_class_breaks(spark, land_dir)), expected, TOLERANCE)
 
 
 def test_no_class_breaks_without_risk(spark):
     assert tuples(risk_class_breaks(frame(spark, "risk double", [(0,), (None,)]))) == []
 
 
-def test_predicted_against_observed(spark, data_dir, world):
+def test_predicted_against_observed(spark, land_dir, world):
     highest = {road: max(row[-1] for row in world.predicted if row[0] == road) for road in world.lines}
     missed = sum(highest[road] == 0 and world.observed[road] > 0 for road in world.lines)
     correlation = statistics.correlation(list(highest.values()), list(world.observed.values()), method="ranked")
-    assert_same_rows(tuples(risk.predicted_vs_observed_risk(spark, data_dir)), [(len(highest), missed, correlation)])
+    assert_same_rows(tuples(risk.predicted_vs_observed_risk(spark, land_dir)), [(len(highest), missed, correlation)])
 
 
 @pytest.mark.parametrize(
@@ -232,17 +232,17 @@ def test_rank_correlation_with_ties_and_without_spread(spark, predicted, observe
     assert_same_rows(tuples(compare_risks(*scores)), [expected])
 
 
-def test_corridors(spark, data_dir, world):
+def test_corridors(spark, land_dir, world):
     ends = {road: {line[0], line[-1]} for road, line in world.lines.items()}
     expected = []
     for roads in brute_force.components(ends, [(a, b) for a in ends for b in ends if ends[a] & ends[b]]):
         length = sum(world.length[road] for road in roads)
         events = len({row["event_id"] for road in roads for row in world.rows_near.get(road, [])})
         expected.append((min(roads), len(roads), length, events, events / (length or 1)))
-    assert_same_rows(tuples(risk.primary_road_corridors(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(risk.primary_road_corridors(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_roads_near_hotspots(spark, data_dir, world):
+def test_roads_near_hotspots(spark, land_dir, world):
     ids = defaultdict(list)
     for row in world.current:
         if row["day"] >= date(2024, 6, 1) and position(row) not in (None, (0, 0)):
@@ -257,66 +257,66 @@ def test_roads_near_hotspots(spark, data_dir, world):
         for road in {road for at in hotspot for road in world.near[at]}:
             near = [at for at in hotspot if road in world.near[at]]
             expected.append((name, road, min(world.near[at][road] for at in near), sum(len(ids[at]) for at in near)))
-    assert_same_rows(tuples(roads_near_hotspots(spark, data_dir)), expected, margin=0.05)
+    assert_same_rows(tuples(roads_near_hotspots(spark, land_dir)), expected, margin=0.05)
 
 
-def test_leg_alerts(spark, data_dir, world):
+def test_leg_alerts(spark, land_dir, world):
     recent = [position(row) for row in world.current if date(2025, 5, 1) <= row["day"] <= date(2025, 5, 15)]
     expected = []
-    for route, stops in stop_lists(data_dir).items():
+    for route, stops in stop_lists(land_dir).items():
         for order, (a, b) in enumerate(pairwise(brute_force.greedy(stops)), 1):
             distances = [brute_force.distance_to_line_m(at, [a[1:3], b[1:3]], 5000) for at in recent if at]
             if near := [distance for distance in distances if distance <= 5000]:
                 expected.append((route, order, b[0], len(near), min(near)))
-    assert_same_rows(tuples(routes.route_leg_alerts(spark, data_dir)), expected, margin=2)
+    assert_same_rows(tuples(routes.route_leg_alerts(spark, land_dir)), expected, margin=2)
 
 
-def test_streamed_road_counts(spark, data_dir, world):
+def test_streamed_road_counts(spark, land_dir, world):
     expected = [
         (road, len({row["event_id"] for row in rows}), max(row["pulled_at"] for row in rows))
         for road, rows in world.rows_near.items()
     ]
-    assert_same_rows(tuples(streams.stream_road_event_counts(spark, data_dir)), expected)
+    assert_same_rows(tuples(streams.stream_road_event_counts(spark, land_dir)), expected)
 
 
-def test_exposure_forecast_beats_every_constant(spark, data_dir, world):
+def test_exposure_forecast_beats_every_constant(spark, land_dir, world):
     in_may = {road for row in world.current if f"{row['day']:%Y-%m}" == "2025-05" for road in world.near[position(row)]}
-    forecast = tuples(risk.forecast_road_exposure(spark, data_dir))
+    forecast = tuples(risk.forecast_road_exposure(spark, land_dir))
     assert sorted((road, had) for road, _, had in forecast) == sorted((road, road in in_may) for road in world.lines)
     assert all(0 <= probability <= 1 for _, probability, _ in forecast)
     error = statistics.fmean((probability - had) ** 2 for _, probability, had in forecast)
     assert error < statistics.pvariance([float(had) for _, _, had in forecast])
 
 
-def test_single_route(spark, data_dir, world):
+def test_single_route(spark, land_dir, world):
     route = world.route({road: world.observed[road] for road in sorted(world.lines)[:50]})
     expected = [
         (order, road, len(world.rows_near.get(road, [])), lon, lat, world.length[road], score)
         for order, (road, lon, lat, score) in route
     ]
-    assert_same_rows(tuples(routes.plan_route(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(routes.plan_route(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_region_routes(spark, data_dir, world):
+def test_region_routes(spark, land_dir, world):
     expected = [
         (region, order, *stop)
         for region, roads in world.regions.items()
         for order, stop in world.route({road: world.observed[road] for road in roads})
     ]
-    assert_same_rows(tuples(routes.plan_region_routes(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(routes.plan_region_routes(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_district_routes(spark, data_dir, world):
+def test_district_routes(spark, land_dir, world):
     expected = [
         (area_id, order, *stop)
         for area_id in {row[1] for row in world.predicted} - {None}
         for order, stop in world.route({road: score for road, area, _, _, score in world.predicted if area == area_id})
     ]
-    assert_same_rows(tuples(routes.predicted_risk_routes(spark, data_dir)), expected, TOLERANCE)
+    assert_same_rows(tuples(routes.predicted_risk_routes(spark, land_dir)), expected, TOLERANCE)
 
 
-def test_offline_packages(spark, data_dir, world, warehouse):
-    inputs = read_tables(spark, data_dir, "road_segments", "admin_areas", "area_months", "events_raw")
+def test_offline_packages(spark, land_dir, world, warehouse):
+    inputs = read_tables(spark, land_dir, "road_segments", "admin_areas", "area_months", "events_raw")
     index = records(export_map_packages(*inputs, warehouse, date(2025, 5, 15)))
     drawable = [area for area in world.areas if area["geom"] and area["admin1_name"] is not None]
     assert sorted(entry["admin1_name"] for entry in index) == sorted({area["admin1_name"] for area in drawable})
