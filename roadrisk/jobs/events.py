@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def pull_event_feed(
 ) -> DataFrame:
     """Replace the raw events table with the events of all sound pulls, and export them as CSV by day of the pull.
 
-    A pull is refused if it names no place or an unknown one, or if its response is unreadable or has no rows.
+    A pull is refused if it names no place or an unknown one, or if its response is unreadable or has no rows. The
+    snapshots of earlier runs stay, as the history that the table does not keep.
     """
     faults = Lookup(faulty_requests(pulls, countries).withColumnRenamed("problem", "_fault"))
     elements = read_feed_responses(faults.join(pulls.drop("places"), ["pull_id"], "left"))
@@ -43,7 +46,7 @@ def pull_event_feed(
     with loading(warehouse, RAW_EVENTS, screened, allow_empty) as release:
         events = release.replace(RAW_EVENTS, screened.accepted)
         snapshots = events.select(*EVENT_FIELDS, utc_date("pulled_at").alias("pulled_on"))
-        release.export(EVENT_SNAPSHOTS, lambda folder: write_csv(snapshots, folder, partition_by=["pulled_on"]))
+        release.export(EVENT_SNAPSHOTS, partial(write_csv, snapshots, partition_by=["pulled_on"]), keep_earlier=True)
     return events
 
 

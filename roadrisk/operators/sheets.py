@@ -41,7 +41,7 @@ def tidy_area_monthly(cells: DataFrame) -> DataFrame:
     Headers may be spelled as published. Every row needs a month and a year. Further columns come first, unchanged.
     """
     cells = normalise_columns(cells, required=AREA_COLUMNS)
-    stripped = cells.withColumns({name: strip(F.col(name).cast("string")) for name in AREA_COLUMNS})
+    stripped = cells.withColumns({name: strip(name) for name in AREA_COLUMNS})
     typed = _typed(stripped, "month", "year", digits, month_required=True)
     tidy = typed.withColumns({"iso3": F.upper("iso3"), "month": F.col("_month")}).fillna(0, MEASURES)
     return _ending_with(tidy, *AREA_COLUMNS, "problem")

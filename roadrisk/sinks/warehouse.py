@@ -65,6 +65,11 @@ class Warehouse:
         """The folder that was last written for a table or export."""
         return self._latest().paths(name)[-1]
 
+    def paths_in_use(self) -> list[str]:
+        """The folders and files of all current tables and exports. Other versions may go once nobody reads them."""
+        latest = self._latest()
+        return [path for name in latest.tables for path in latest.paths(name)]
+
     def marker(self, name: str) -> str | int | None:
         """The progress value that a job last stored under ``name`` in :attr:`Release.markers`."""
         return self._latest().markers.get(name)
@@ -154,12 +159,13 @@ class Release:
         if touched:
             self._write(table, self._read(table, touched).where(~condition.eqNullSafe(True)), kept)
 
-    def export(self, name: str, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill a new folder in any format, which then takes the place of the last export ``name``."""
+    def export(self, name: str, write: Callable[[str], None], keep_earlier: bool = False) -> str:
+        """Let ``write`` fill a new folder in any format, in place of the earlier exports ``name`` or beside them."""
         folder = self._new_folder(name)
         write(f"{self._root}/{folder}")
-        self.tables[name] = {"paths": [folder]}
-        return self.paths(name)[0]
+        kept = self.tables[name]["paths"] if keep_earlier and self.exists(name) else []
+        self.tables[name] = {"paths": [*kept, folder]}
+        return self.paths(name)[-1]
 
     def _new_folder(self, name: str) -> str:
         folder = f"{check_table_name(name)}/{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"

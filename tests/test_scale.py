@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.operators.numbering import assign_ids, number_rows, number_rows_within
+from roadrisk.plans import events, reports, risk
 from roadrisk.session import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
 from roadrisk.skew import Lookup, salted_join, sorted_by
 from tests.frames import frame, tuples
@@ -25,7 +26,7 @@ def lopsided(spark):
 
 
 def plan_of(rows, capsys):
-    rows.explain()
+    rows.explain("formatted")
     return capsys.readouterr().out
 
 
@@ -65,6 +66,21 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, lopsided, se
         assert ("Broadcast" in plan_of(Lookup(right).join(lopsided, ["key"]), capsys)) == broadcast
 
 
+@pytest.mark.parametrize(
+    "query, pushed, unread",
+    [
+        (events.recent_events, "GreaterThanOrEqual(event_date,2025-05-01)", "notes"),
+        (reports.area_month_heatmap, "GreaterThanOrEqual(month_start,2024-06-01)", "fatalities"),
+        (risk.observed_road_risk, "EqualTo(highway,primary)", "road_name"),
+        (risk.road_segment_risk, "EqualTo(highway,primary)", "surface"),
+    ],
+)
+def test_filters_reach_the_scan_and_joins_are_on_keys(spark, small_data_dir, capsys, query, pushed, unread):
+    plan = plan_of(query(spark, small_data_dir), capsys)
+    assert pushed in plan
+    assert not any(part in plan for part in (unread, "NestedLoop", "CartesianProduct", "EvalPython"))
+
+
 def test_numbers_run_on_across_partitions(spark, many_partitions):
     rows = spark.range(1000).withColumn("group", (F.col("id") < 100).cast("int"))
     assert sorted(tuples(number_rows(rows, [F.desc("id")], "n"), "id", "n")) == [(n, 1000 - n) for n in range(1000)]

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,17 @@ def test_upserts_and_deletes_rewrite_only_the_files_concerned(spark, tmp_path):
     assert sorted(tuples(warehouse.read("t"))) == [(2, None), (3, 6)]
 
 
+def test_exports_replace_or_join_the_earlier_ones(spark, warehouse):
+    write, folders = partial(write_csv, counts(spark, (1, 1))), []
+    for _ in range(2):
+        with warehouse.release() as release:
+            folders += [release.export("latest", write), release.export("history", write, keep_earlier=True)]
+    assert sorted(warehouse.paths_in_use()) == sorted(folders[1:])
+    assert [warehouse.location("latest"), warehouse.location("history")] == folders[2:]
+    with pytest.raises(MissingTableError):
+        warehouse.read("latest")
+
+
 def test_tables_are_found_published_plain_or_catalogued(spark, warehouse, tmp_path):
     warehouse.replace("published", counts(spark, (1, 1)))
     counts(spark, (2, 2)).write.parquet(str(tmp_path / "plain.parquet"))
