@@ -1,65 +1,79 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction of the parts of a graph."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.session import materialise
+from roadrisk.session import checkpoint, materialise
 from roadrisk.skew import salted_join
 
 TASK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label every ``node`` that an edge (``src``, ``dst``) links to another with one node of its ``component``.
+    """Label every ``node`` that an edge (``src``, ``dst``) links to another with the least node of its ``component``.
 
-    In each pass, every node merges into the neighbour of lowest hash. That shrinks the graph by a constant factor
-    whatever its shape, so a chain of a million links takes as few passes as a compact cluster does. Once no more than
-    ``task_edges`` edges are left, one task finishes them.
+    Each pass deals the edges into parts of about ``task_edges``, and the first into at least one part per core. A task
+    contracts whatever hangs together within its part into a leader. Leaders that claim the same node are linked, and
+    those links are the next pass's graph, until no edge is left.
     """
-    edges = materialise(_distinct_links(edges))
+    edges = checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    node_type = edges.schema["src"].dataType.simpleString()
+    count = edges.count()
+    parts = max(math.ceil(count / task_edges), edges.sparkSession.sparkContext.defaultParallelism)
     passes = []
-    while edges.count() > task_edges:
-        leaders = materialise(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        for end in ("src", "dst"):
-            joined = salted_join(edges, leaders.withColumnRenamed("node", end), [end])
-            relabelled = joined.withColumn(end, F.col("leader")).drop("leader")
-            edges = materialise(relabelled if end == "src" else _distinct_links(relabelled))
+    while parts:
+        dealt = _dealt(edges, parts, seed=len(passes), hub_edges=task_edges if count > task_edges else None)
+        claims = dealt.groupBy("part").applyInArrow(_contract, f"node {node_type}, leader {node_type}")
+        nodes = checkpoint(claims.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("leaders")))
+        first, others = F.col("leaders")[0], F.slice("leaders", 2, F.size("leaders"))
+        passes.append(nodes.select("node", first.alias("leader")))
+        edges = nodes.select(first.alias("src"), F.explode(others).alias("dst"))
+        count = edges.count()
+        parts = math.ceil(count / task_edges)
 
-    node_type = edges.schema["src"].dataType.simpleString()
-    labels = edges.groupBy(F.lit(True)).applyInArrow(_label_nodes, f"node {node_type}, component {node_type}")
-    for leaders in reversed(passes):
-        joined = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = materialise(joined.select("node", F.coalesce("component", "leader").alias("component")))
+    labels = passes.pop().withColumnRenamed("leader", "component")
+    while passes:
+        joined = salted_join(passes.pop(), labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
+        labels = materialise(labels) if passes else labels
     return labels
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    links = edges.where(F.col("src") != F.col("dst"))
-    return links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.least(ranked("src"), ranked("dst")).alias("best")
-    )
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
-
+def least_reachable(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count`` - 1 of a graph that fits in a task, the least node that each can reach.
 
-def _label_nodes(edges: pa.Table) -> pa.Table:
-    """Hook each tree onto a lower neighbouring tree and flatten, until no edge joins two trees."""
-    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
-    src, dst = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+    Each tree is hooked onto a lower neighbouring tree and flattened, until no edge joins two trees.
+    """
+    root = np.arange(count)
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+    return root
+
+
+def _dealt(edges: DataFrame, parts: int, seed: int, hub_edges: int | None) -> DataFrame:
+    """Give each edge the ``part`` of its end of lower hash.
+
+    Neighbouring edges then meet often enough to shorten even a plain chain by a third in every pass. A node that would
+    draw more than ``hub_edges`` has its edges scattered instead. There are fewer such nodes than parts.
+    """
+    owner = F.least(F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst"))
+    if hub_edges is not None:
+        hubs = [hub for hub, _ in edges.groupBy(owner).count().where(F.col("count") > hub_edges).collect()]
+        owner = F.when(owner.isin(hubs), F.xxhash64(owner, "src", "dst", F.spark_partition_id())).otherwise(owner)
+    return edges.withColumn("part", F.pmod(owner, F.lit(parts)))
+
+
+def _contract(edges: pa.Table) -> pa.Table:
+    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks])
+    nodes = pc.unique(ends).sort()
+    src, dst = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    return pa.table({"node": nodes, "leader": nodes.take(least_reachable(len(nodes), src, dst))})
