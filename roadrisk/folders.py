@@ -28,6 +28,17 @@ class Location:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._files.globStatus(self._path))
 
+    def matches(self) -> list[Location]:
+        """The files and folders that the path, read as a glob pattern, names."""
+        found = self._files.globStatus(self._path) or []
+        return [Location(self._spark, status.getPath().toString()) for status in found]
+
+    def rename(self, path: str) -> None:
+        """Give the file another name. An existing file is never replaced."""
+        target = Location(self._spark, path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -37,11 +48,10 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new file that appears complete or not at all. An existing file is never replaced."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")._path
-        stream = self._files.create(draft, False)
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        draft.rename(str(self))

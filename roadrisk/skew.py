@@ -101,15 +101,16 @@ def sorted_by(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
 class Lookup:
     """A table that larger ones are joined to. It is computed once and measured.
 
-    It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``, which spares the larger
-    side a shuffle. Beyond that size the join is a :func:`salted_join`.
+    It is broadcast if its measured size is within ``broadcast_bytes``, which spares the larger side a shuffle. Beyond
+    that size the join is a :func:`salted_join`. The default is ``spark.sql.autoBroadcastJoinThreshold``.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, broadcast_bytes: int | None = None):
         self.rows = checkpoint(rows)
         row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
         self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
+        limit = _broadcast_limit(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
+        self.is_small = (size or 0) <= limit
 
     def join(
         self,
