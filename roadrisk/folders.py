@@ -24,6 +24,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def matches_anything(self) -> bool:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._files.globStatus(self._path))

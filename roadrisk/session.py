@@ -5,17 +5,25 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadrisk.folders import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+_SPLIT_BYTES = 128 << 20
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table with a folder per month is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation makes geometry formulas slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -71,16 +79,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def has_few_files(rows: DataFrame) -> bool:
-    """Whether ``rows`` are read from files, but from fewer than there are cores."""
-    return 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process but come from only a few files.
+    """Give every core a share of rows that are costly to process but come from a few small files.
 
-    With ``keys``, the rows are partitioned by them in any case.
+    Files that are many, or large enough for Spark to split among the cores, are read as they are. With ``keys``, the
+    rows are partitioned by them in any case.
     """
-    if has_few_files(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < cores * _SPLIT_BYTES:
+        return rows.repartition(cores, *keys)
     return rows.repartition(*keys) if keys else rows

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from roadrisk.session import has_few_files, spread
-from roadrisk.skew import sorted_by
+from roadrisk.skew import gathered_by, sorted_by
 
 # Spark's defaults escape quotes with a backslash and trim cells. These options write RFC 4180 and keep text whole.
 _CSV_OPTIONS = {
@@ -37,11 +36,7 @@ def write_geojson(rows: DataFrame, folder: str, column: str = "feature", partiti
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that gives a small subfolder few files, and a large one many tasks."""
-    if not partition_by:
-        return rows.write
-    # Rebalancing would hand a small table to one task, which is slow at opening hundreds of subfolders.
-    placed = spread(rows, *partition_by) if has_few_files(rows) else rows.hint("rebalance", *partition_by)
-    return placed.write.partitionBy(*partition_by)
+    return gathered_by(rows, partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
 
 
 def geo_layer(layer: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from roadrisk.session import checkpoint
 
 ROWS_PER_SALT = 2_000
 
-# Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined without a salt.
+# The hottest keys are salted: this many, and one more per shuffle partition and side. Any other key thus holds less
+# than one partition's even share of the rows.
 _SALTED_KEYS = 1_000
 _SALTS_PER_PARTITION = 8
 
@@ -61,10 +62,10 @@ def _hot_keys(sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_salt
         for side, rows in sides.items()
     )
     counts = reduce(DataFrame.union, tagged).groupBy("side", "key").count().where(F.col("count") > rows_per_salt)
-    most_salts = _SALTS_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(counts.sparkSession)
     hot = defaultdict(dict)
-    for side, key, count in counts.orderBy(F.desc("count")).take(_SALTED_KEYS):
-        hot[side][key] = min(math.ceil(count / rows_per_salt), most_salts)
+    for side, key, count in counts.orderBy(F.desc("count")).take(_SALTED_KEYS + len(sides) * partitions):
+        hot[side][key] = min(math.ceil(count / rows_per_salt), _SALTS_PER_PARTITION * partitions)
     return hot
 
 
@@ -72,12 +73,7 @@ def _split_and_copy(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``split`` one of its key's salts, and repeat each row of ``copied`` with all of them."""
-    key, salts = F.xxhash64(*keys), F.lit(1)
-    if hot:
-        by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-        salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(salts)
-    # The partition number parts even identical rows. Unlike a random number, it is the same when a task is retried.
-    row_hash = F.hash("*", F.spark_partition_id())
+    salts, row_hash = _salt_count(keys, hot), _row_hash()
     # Rows without a key match nothing, so any salt will do for them.
     has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in keys))
     return (
@@ -86,6 +82,19 @@ def _split_and_copy(
     )
 
 
+def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    if not hot:
+        return F.lit(1)
+    key = F.xxhash64(*keys)
+    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+
+
+def _row_hash() -> Column:
+    # The partition number parts even identical rows. Unlike a random number, it is the same when a task is retried.
+    return F.hash("*", F.spark_partition_id())
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     renamed = {name: f"_other_{name}" for name in keys}
     matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
@@ -93,6 +102,22 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, cond
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def gathered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows to one task, or to as many as it takes to give none more than half an even share.
+
+    The keys are counted first. Fewer than two per partition can be that large.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    share = max(rows.count() // (2 * partitions), ROWS_PER_SALT)
+    large = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > share).collect()
+    salt = F.pmod(_row_hash(), _salt_count(keys, {key: math.ceil(count / share) for key, count in large}))
+    return rows.withColumn("_salt", salt).repartition(partitions, *keys, "_salt").drop("_salt")
+
+
 def sorted_by(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``rows`` in ascending order with nulls last. Unlike a plain sort, this can split a long run of equal keys."""
     return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import computed_once
+from roadrisk.session import spread
 from roadrisk.sources.headers import Layout
 
 # RFC 4180. A quote opens a quoted cell only at the start of a cell. Possessive loops keep long cells off the stack.
@@ -39,7 +40,8 @@ def read_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
     )
     body = F.when(F.col("problem").isNull(), F.slice(records, 2, F.size(records))).otherwise(F.array(F.lit(None)))
     picked = (
-        files.select(*carried, computed_once(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_records"))
+        spread(files)
+        .select(*carried, computed_once(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("_records"))
         .withColumn("_header", F.transform(_cells(F.get(records, 0)), _unquote))
         .withColumn("_positions", computed_once(layout.positions(F.col("_header"))))
         .withColumn("problem", problem)
