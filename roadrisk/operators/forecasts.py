@@ -5,7 +5,6 @@ Histories are reduced to one row per area and month before any window, so a wind
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,23 +12,24 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import computed_once
 from roadrisk.functions.dates import month_index
-from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, tally, usable_counts
+from roadrisk.functions.negative_binomial import gamma_poisson_tail
+from roadrisk.operators.rates import DEFAULT_PRIOR, TALLY, Prior, tally, usable_counts
 from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup
 
-# For districts: the candidate weights of a month relative to the month after it, how many earlier months get such a
-# weight, and the weight of the all-history rate beside them.
+# For districts: the candidate weights of a month relative to the month after it, and the weight of the all-history
+# rate beside them.
 DISCOUNTS = (0.3, 0.45, 0.6, 0.75, 0.9)
-_RECENT_MONTHS = 12
 _BASELINE_WEIGHT = 0.1
 
-# For roads: the months behind a rate and their discount, the earlier months on which the forecast is tried out, how
-# finely rates are banded for that, and how many error-free trials each band is taken to start with.
-_HISTORY_MONTHS = 24
+# For roads: the discount of earlier months, how finely rates are banded for calibration, and how many error-free
+# trials each band is taken to start with.
 _EXPOSURE_DISCOUNT = 0.85
-_TRAINING_MONTHS = 9
 _BANDS_PER_DOUBLING = 2
 _PRIOR_TRIALS = 50
 
+SURGE_PROBABILITY = 0.005
+
 
 def _dated_counts(monthly: DataFrame) -> DataFrame:
     return usable_counts(monthly).where(F.col("month_start").isNotNull())
@@ -39,15 +39,46 @@ def _area_history() -> WindowSpec:
     return Window.partitionBy("admin2").orderBy(F.unix_date("month_start"))
 
 
-def _discounted_sum(terms: Iterable[str], discount: float) -> Column:
-    """The sum of SQL terms, each weighing ``discount`` times as much as the one before it."""
-    return F.expr(" + ".join(f"{term} * {discount**age}D" for age, term in enumerate(terms)))
+def _discounted_past(values: Column, months: Column, discount: Column | float) -> Column:
+    """For each of the ascending calendar ``months``, the sum of all earlier ``values``, discounted by their age.
 
+    The month before counts fully. Each sum is carried forward from the last, so no history is too long.
+    """
 
-def _rate_before(prior: Prior) -> Column:
-    """The area's posterior mean from its tallies of strictly earlier months."""
+    def carry(sums: Column, at: Column) -> Column:
+        skipped = F.get(months, at + 1) - F.get(months, at) - 1
+        return F.array_append(sums, (F.get(sums, at) * discount + F.get(values, at)) * F.pow(discount, skipped))
+
+    count = F.size(months)
+    return F.aggregate(F.slice(F.sequence(F.lit(0), count), 1, count - 1), F.array(F.lit(0.0)), carry)
+
+
+def _tally_before() -> dict[str, Column]:
+    """The area's tally of strictly earlier months, which is null in its first."""
     earlier = _area_history().rangeBetween(Window.unboundedPreceding, -1)
-    return prior.posterior_mean(F.sum("total_events").over(earlier), F.sum("months").over(earlier))
+    return {name: F.sum(name).over(earlier) for name in TALLY}
+
+
+def _rate_before(prior: Prior) -> Column:
+    return prior.posterior_mean(**_tally_before())
+
+
+def surge_alerts(monthly: DataFrame, prior: Prior = DEFAULT_PRIOR, below: float = SURGE_PROBABILITY) -> DataFrame:
+    """The rows whose count the area's earlier months make less likely than ``below``.
+
+    ``tail_probability`` is the predictive chance of at least that many events. An area's first month raises no alert.
+    """
+    if not 0 < below <= 0.1:
+        raise ValueError("below must be positive and at most 0.1")
+    counts = _dated_counts(monthly).select("row_id", "admin2", "month_start", "events")
+    histories = tally(counts, "admin2", "month_start").withColumns(_tally_before()).where(F.col("months") > 0)
+    rated = Lookup(histories).join(counts, ["admin2", "month_start"]).withColumn("pred_rate", prior.posterior_mean())
+    # A count within half a standard deviation of the mean is never rare, so most rows need no probability.
+    deviation = F.sqrt(F.col("pred_rate") * (1 + 1 / prior.rate()))
+    high = rated.where(F.col("events") > F.col("pred_rate") + deviation / 2)
+    tail = gamma_poisson_tail(F.col("events"), prior.shape(), prior.rate())
+    judged = high.select(*counts.columns, "pred_rate", computed_once(tail).alias("tail_probability"))
+    return judged.where(F.col("tail_probability") < below)
 
 
 def backtest_rates(monthly: DataFrame, prior: Prior = DEFAULT_PRIOR) -> DataFrame:
@@ -69,9 +100,9 @@ def backtest_rates(monthly: DataFrame, prior: Prior = DEFAULT_PRIOR) -> DataFram
 def forecast_area_events(monthly: DataFrame, since: date, prior: Prior = DEFAULT_PRIOR) -> DataFrame:
     """For each area and month from ``since`` on, a ``forecast`` made from earlier months, and the plain ``baseline``.
 
-    The forecast is a Gamma-Poisson rate in which older months count for less, shrunk towards the all-history rate. How
-    fast to forget is learned: each month uses the discount that had the least absolute error, over all areas, in the
-    months before it.
+    The forecast is a Gamma-Poisson rate over all earlier months, each discounted by its distance in the calendar, and
+    shrunk towards the all-history rate. How fast to forget is learned: each month uses the discount that had the least
+    absolute error, over all areas, in the months before it.
     """
     cells = checkpoint(_candidate_forecasts(tally(_dated_counts(monthly), "admin2", "month_start"), prior))
     # One row per calendar month is always small enough to broadcast.
@@ -81,16 +112,20 @@ def forecast_area_events(monthly: DataFrame, since: date, prior: Prior = DEFAULT
 
 def _candidate_forecasts(cells: DataFrame, prior: Prior) -> DataFrame:
     """Add to each area-month's tally its ``baseline`` and its ``candidates``, one forecast per discount."""
-    lags, history = range(1, _RECENT_MONTHS + 1), _area_history()
-    events = {f"events_{lag}": F.lag("total_events", lag, 0).over(history) for lag in lags}
-    months = {f"months_{lag}": F.lag("months", lag, 0).over(history) for lag in lags}
-    candidates = [
-        (_discounted_sum(events, discount) + F.col("baseline") * _BASELINE_WEIGHT)
-        / (_discounted_sum(months, discount) + _BASELINE_WEIGHT)
-        for discount in DISCOUNTS
-    ]
-    lagged = cells.withColumns({"baseline": _rate_before(prior), **events, **months})
-    return lagged.select(*cells.columns, "baseline", F.array(*candidates).alias("candidates"))
+    cell = F.struct("month_start", month_index("month_start").alias("index"), *TALLY, "baseline")
+    history = F.sort_array(F.collect_list(cell)).alias("history")
+    areas = cells.withColumn("baseline", _rate_before(prior)).groupBy("admin2").agg(history)
+
+    def forecasts(discount: Column) -> Column:
+        months, events = (_discounted_past(F.col("history")[name], F.col("history.index"), discount) for name in TALLY)
+        shrunk = F.zip_with(events, "history.baseline", lambda past, baseline: past + baseline * _BASELINE_WEIGHT)
+        return F.zip_with(shrunk, months, lambda total, weight: total / (weight + _BASELINE_WEIGHT))
+
+    def with_candidates(own: Column, at: Column) -> Column:
+        return own.withField("candidates", F.transform("by_discount", lambda series: F.get(series, at)))
+
+    forecast = areas.withColumn("by_discount", computed_once(F.transform(F.lit(list(DISCOUNTS)), forecasts)))
+    return forecast.select("admin2", F.inline(F.transform("history", with_candidates))).drop("index")
 
 
 def _best_choice_so_far(cells: DataFrame) -> DataFrame:
@@ -111,11 +146,12 @@ def _best_choice_so_far(cells: DataFrame) -> DataFrame:
 def forecast_road_exposure(lines: DataFrame, exposure: DataFrame, month: date) -> DataFrame:
     """Each road's ``probability`` of an event nearby in ``month``, from earlier months, and whether it ``had_event``.
 
-    ``exposure`` holds nearby ``events`` per road and month. A road's discounted event rate gives a first, Poisson,
-    probability. That is then calibrated: the same forecast is made for each of the preceding months, and the error
-    it showed there for roads of about the same rate is taken off.
+    ``exposure`` holds nearby ``events`` per road and month. A road's discounted rate over all earlier months gives a
+    first, Poisson, probability. That is then calibrated: the same forecast is made for every earlier month that has a
+    past, and the error it showed there for roads of about the same rate is taken off. A month in which no road saw any
+    event is taken as not covered by the feed.
     """
-    trials = _exposure_trials(checkpoint(_events_by_age(lines, exposure, month)))
+    trials = checkpoint(_exposure_trials(lines, exposure, month))
     # Decimal sums are exact, so the result does not depend on the order of additions.
     misses = F.sum((F.col("had_event").cast("int") - F.col("chance")).cast("decimal(8,6)")).cast("double")
     correction = (misses / (F.count("*") + _PRIOR_TRIALS)).alias("correction")
@@ -126,28 +162,35 @@ def forecast_road_exposure(lines: DataFrame, exposure: DataFrame, month: date) -
     return coming.select("road_id", probability.alias("probability"), "had_event")
 
 
-def _events_by_age(lines: DataFrame, exposure: DataFrame, month: date) -> DataFrame:
-    """Every road with the array ``counts`` of its nearby events in ``month``, the month before, and so on."""
-    age, oldest = month_index(F.lit(month)) - month_index("month_start"), _TRAINING_MONTHS + _HISTORY_MONTHS
-    by_age = F.map_from_entries(F.collect_list(F.struct(age, "events")))
-    histories = exposure.where(age.between(0, oldest)).groupBy("road_id").agg(by_age.alias("by_age"))
-    ages = F.sequence(F.lit(0), F.lit(oldest))
-    counts = F.transform(ages, lambda back: F.coalesce(F.try_element_at("by_age", back), F.lit(0)))
-    return lines.select("road_id").join(histories, "road_id", "left").select("road_id", counts.alias("counts"))
-
-
-def _exposure_trials(histories: DataFrame) -> DataFrame:
+def _exposure_trials(lines: DataFrame, exposure: DataFrame, month: date) -> DataFrame:
     """Per road and ``age`` of the month forecast: the Poisson ``chance``, its rate's ``band``, and the outcome."""
-    earlier = [f"counts[age + {back}]" for back in range(1, _HISTORY_MONTHS + 1)]
-    total_weight = sum(_EXPOSURE_DISCOUNT**back for back in range(_HISTORY_MONTHS))
+    offset = (month_index("month_start") - month_index(F.lit(month))).alias("offset")
+    known = checkpoint(exposure.select("road_id", offset, "events").where(F.col("offset") <= 0))
+    # There is at most one offset per calendar month.
+    covered = sorted({0, *(row.offset for row in known.select("offset").distinct().collect())})
+    weights = [sum(_EXPOSURE_DISCOUNT ** (now - then - 1) for then in covered[:at]) for at, now in enumerate(covered)]
+
+    months = F.lit(covered)
+    seen = F.map_from_entries(F.collect_list(F.struct("offset", "events"))).alias("seen")
+    histories = known.groupBy("road_id").agg(seen)
+    counts = F.transform(months, lambda at: F.coalesce(F.try_element_at("seen", at), F.lit(0)))
+    roads = lines.select("road_id").join(histories, "road_id", "left")
+    trials = F.arrays_zip(
+        months.alias("offset"),
+        F.col("counts").alias("events"),
+        _discounted_past(F.col("counts"), months, _EXPOSURE_DISCOUNT).alias("past"),
+        F.lit([float(weight) or 1.0 for weight in weights]).alias("weight"),
+    )
+    rate = F.col("past") / F.col("weight")
     return (
-        histories.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
-        .withColumn("rate", computed_once(_discounted_sum(earlier, _EXPOSURE_DISCOUNT) / total_weight))
+        roads.select("road_id", computed_once(counts).alias("counts"))
+        .select("road_id", F.inline(trials))
+        .where((F.col("offset") > covered[0]) | (F.col("offset") == 0))
         .select(
             "road_id",
-            "age",
-            (-F.expm1(-F.col("rate"))).alias("chance"),
-            F.floor(F.log2(F.col("rate") + 0.01) * _BANDS_PER_DOUBLING).alias("band"),
-            (F.get("counts", "age") > 0).alias("had_event"),
+            (-F.col("offset")).alias("age"),
+            (-F.expm1(-rate)).alias("chance"),
+            F.floor(F.log2(rate + 0.01) * _BANDS_PER_DOUBLING).alias("band"),
+            (F.col("events") > 0).alias("had_event"),
         )
     )

@@ -46,6 +46,11 @@ def backtest_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_rates(read_table(spark, data_dir, "area_months"))
 
 
+def area_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district-months whose count had under half a per cent chance, given the district's earlier months."""
+    return forecasts.surge_alerts(read_table(spark, data_dir, "area_months"))
+
+
 def forecast_area_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-month-ahead forecasts of each district's events over the past year, beside the all-history rate."""
     monthly = read_table(spark, data_dir, "area_months")

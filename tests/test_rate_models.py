@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.dates import first_of_month
 from roadrisk.functions.gamma import gamma_quantile
-from roadrisk.operators.forecasts import forecast_area_events, forecast_road_exposure
+from roadrisk.functions.negative_binomial import gamma_poisson_tail
+from roadrisk.operators.forecasts import DISCOUNTS, forecast_area_events, forecast_road_exposure
 from roadrisk.operators.priors import fit_prior, tune_prior
 from roadrisk.operators.rates import Prior, event_rates, rate_rmse
 from roadrisk.plans import risk
@@ -142,3 +143,61 @@ def test_forecasts_do_not_look_ahead(spark):
     for_areas, for_roads = forecasts(history)
     assert (len(for_areas), len(for_roads)) == (41, 42)
     assert forecasts(rewritten.repartition(5)) == (for_areas, for_roads)
+
+
+def test_old_counts_weigh_by_their_distance_in_the_calendar(spark):
+    backs = {"recent": [1], "aged": [12], "ancient": [9000], "long": range(40, 0, -1)}
+    rows = [(name, first_of_month(MAY, back), 60 * (back == own[0])) for name, own in backs.items() for back in own]
+    history = frame(spark, MONTHLY, rows + [(name, MAY, 0) for name in backs])
+    found = dict(tuples(forecast_area_events(history, MAY), "admin2", "forecast"))
+
+    def expected(own, discount):
+        baseline = 61 / (1 + len(own))
+        return (60 * discount ** (own[0] - 1) + baseline / 10) / (sum(discount ** (back - 1) for back in own) + 0.1)
+
+    assert found["recent"] > found["aged"]
+    assert found in [pytest.approx({name: expected(own, d) for name, own in backs.items()}, 1e-12) for d in DISCOUNTS]
+
+
+def test_a_count_from_forty_months_back_moves_a_road_forecast(spark):
+    rows = [(0, first_of_month(MAY, back), 1) for back in range(45)]
+    rows += [(events, first_of_month(MAY, 40), events) for events in (1, 2)]
+    exposure = frame(spark, "road_id bigint, month_start date, events bigint", rows)
+    forecast = forecast_road_exposure(spark.range(3).toDF("road_id"), exposure, MAY)
+    found = dict(tuples(forecast, "road_id", "probability"))
+    assert found[2] - found[1] == pytest.approx(0.85**39 * 0.15, rel=0.01)
+
+
+def exact_tail(count, shape, rate):
+    """For a whole ``shape``: the chance of fewer than ``shape`` successes in ``count + shape - 1`` trials."""
+    trials = count + shape - 1
+    return sum(math.comb(trials, hits) * rate**hits for hits in range(shape)) / (rate + 1) ** trials
+
+
+def test_tail_probabilities_of_small_and_huge_counts(spark):
+    cases = [(1, 1, 2), (6, 1, 2), (9, 40, 12), (700, 1300, 2), (130, 3000, 30), (5000, 3, 4)]
+    expected = [exact_tail(*case) for case in cases]
+    # With a mean of 2e14 and a variance of 4e14, the distribution is normal to eight places.
+    cases, expected = [*cases, (2 * 10**14 + 6 * 10**7, 2 * 10**14, 1)], [*expected, math.erfc(3 / math.sqrt(2)) / 2]
+    rows = frame(spark, "k bigint, a bigint, b bigint", [*cases, (10**18, 1, 2)])
+    found = [tail for (tail,) in tuples(rows.select(gamma_poisson_tail(*map(F.col, "kab"))))]
+    assert found == pytest.approx([*expected, 0], abs=3e-9)
+
+
+def test_surge_alerts(spark, data_dir):
+    rows = [
+        tuple(row[name] for name in ("row_id", "admin2", "month_start", "events"))
+        for row in stored(data_dir, "area_months")
+    ]
+    rows, expected = [row for row in rows if None not in row], []
+    for row in rows:
+        earlier = [events for _, name, day, events in rows if name == row[1] and day < row[2]]
+        a, b = 1 + sum(earlier), 1 + len(earlier)
+        logs = (
+            math.lgamma(a + k) - math.lgamma(a) - math.lgamma(k + 1) + a * math.log(b) - (a + k) * math.log(b + 1)
+            for k in range(row[3])
+        )
+        if earlier and (tail := 1 - math.fsum(map(math.exp, logs))) < 0.005:
+            expected.append((*row, a / b, tail))
+    assert expected
+    assert_same_rows(tuples(risk.area_surge_alerts(spark, data_dir)), expected, margin=1e-8)
