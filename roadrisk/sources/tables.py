@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +55,13 @@ def find_table(spark: SparkSession, folders: Iterable[str], table: str) -> DataF
 
 
 def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """CSV files that share one header, with every column as text.
+    """CSV files that share one header, with every column as text. An empty cell is null, and ``""`` is empty text.
 
     A file whose header differs is an error. For files of mixed layouts see :mod:`roadrisk.sources.csv_files`.
     """
     if not Location(spark, path).matches_anything():
         raise FileNotFoundError(path)
-    rows = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False)
+    # Spark reads as null whatever equals its null marker, which by default includes quoted empty text.
+    unused = uuid.uuid4().hex
+    rows = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False, nullValue=unused)
     return require_columns(rows, required)

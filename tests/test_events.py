@@ -150,6 +150,11 @@ def test_country_list_reads_the_same_from_json_and_from_its_cache(spark, warehou
     ) == COUNTRIES
 
 
+def test_the_cache_keeps_empty_codes_apart_from_missing_ones(spark, warehouse):
+    countries = [("A", "", None), ("B", "1", ""), ("C", '""', " ")]
+    assert sorted(tuples(jobs.cache_countries(frame(spark, "country_codes", countries), warehouse))) == countries
+
+
 def test_recent_events_match_country_or_region_with_both_ends_included(spark):
     rows = [
         (1, "2025-05-01", " xno", None),
