@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class DailyRefresh:
     """Six steps over the :data:`INPUT_TABLES`, each of which replaces its output all or nothing.
 
     Each step's release also records how far the run has come. A run that finds an unfinished one for the same date
-    and input files goes on from there; any other run starts from the first step.
+    and input files, unchanged in length and time, goes on from there; any other run starts from the first step.
     """
 
     events: DataFrame
@@ -79,17 +80,23 @@ class DailyRefresh:
         release.replace(RISK_SCORES, road_risk_scores(self.roads, self._area_index, rates))
 
     def plan_route(self, release: Release) -> None:
-        counts = release.read(PROXIMITY).groupBy("road_id").agg(F.count("event_id").alias("events"))
-        release.replace(PLANNED_ROUTE, route_through(lines_of_class(self.roads, limit=ROUTE_STOPS), counts))
+        lines = lines_of_class(self.roads, limit=ROUTE_STOPS)
+        near = release.read(PROXIMITY).join(F.broadcast(lines.select("road_id")), "road_id", "left_semi")
+        counts = near.groupBy("road_id").agg(F.count("event_id").alias("events"))
+        release.replace(PLANNED_ROUTE, route_through(lines, counts))
 
     @cached_property
     def _area_index(self) -> AreaIndex:
         return AreaIndex(self.areas)
 
     def _identity(self) -> str:
-        inputs = (self.events, self.monthly, self.areas, self.roads)
-        files = sorted(file for table in inputs for file in table.inputFiles())
-        return f"{self.as_of} {hashlib.sha256(' '.join(files).encode()).hexdigest()}"
+        """What tells this run's inputs from any others. Inputs that are not files are never taken for the same."""
+        files = [table.inputFiles() for table in (self.events, self.monthly, self.areas, self.roads)]
+        if not all(files):
+            return uuid.uuid4().hex
+        listed = self.events.sparkSession.read.load([unquote(file) for own in files for file in own], "binaryFile")
+        stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
+        return f"{self.as_of} {listed.agg(F.sum(stamp)).first()[0]}"
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
