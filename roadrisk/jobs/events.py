@@ -15,7 +15,7 @@ from roadrisk.operators.screening import screen, screen_files
 from roadrisk.schemas import EVENT_FIELDS
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv
-from roadrisk.sinks.warehouse import Warehouse, check_table_name
+from roadrisk.sinks.warehouse import Division, Release, Warehouse, check_table_name
 from roadrisk.skew import Lookup
 from roadrisk.sources.csv_files import read_csv_files
 from roadrisk.sources.feed import COUNTRY_COLUMNS, read_country_codes, read_feed_responses
@@ -81,7 +81,8 @@ def upsert_event_revisions(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge a batch of raw rows into the table of each event's latest version, and return that table.
 
     An older version never replaces a newer one, and a second table remembers which pulls of each event were counted.
-    So batches may come in any order, or more than once.
+    So batches may come in any order, or more than once. Both tables are divided into ranges of ids, and a batch reads
+    and rewrites only the ranges of its own events.
     """
     sighting = ["event_id", "pulled_at"]
     with warehouse.release() as release:
@@ -89,14 +90,19 @@ def upsert_event_revisions(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
         if release.exists(EVENT_SIGHTINGS):
             unseen = unseen.join(stored_rows_about(release, EVENT_SIGHTINGS, batch), sighting, "left_anti")
         unseen = checkpoint(unseen)
-        release.append(EVENT_SIGHTINGS, unseen.select(*sighting))
-        release.upsert(CURRENT_EVENTS, as_revisions(unseen), ["event_id"], merge_revisions)
+        release.append(EVENT_SIGHTINGS, unseen.select(*sighting), by_event_id())
+        release.upsert(CURRENT_EVENTS, as_revisions(unseen), ["event_id"], merge_revisions, by_event_id())
         return release.read(CURRENT_EVENTS)
 
 
+def by_event_id() -> Division:
+    return Division(F.col("event_id"))
+
+
 def stored_rows_about(release: Release, table: str, batch: DataFrame) -> DataFrame:
-    """The rows of a stored table about the events of a batch. For a small batch, the table is not shuffled."""
-    return Lookup(batch.select("event_id").distinct()).join(release.read(table), ["event_id"], "left_semi")
+    """The rows about the events of a batch, from a table that was written :func:`by_event_id`."""
+    ids = Lookup(batch.select("event_id").distinct())
+    return ids.join(release.read_near(table, ids.rows, by_event_id()), ["event_id"], "left_semi")
 
 
 def cache_countries(countries: DataFrame, warehouse: Warehouse) -> DataFrame:

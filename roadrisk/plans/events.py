@@ -61,9 +61,14 @@ def event_snapshots_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's latest version, with when it was first pulled and in how many pulls it came."""
+    """Each event's latest version, with when it was first pulled and in how many pulls it came.
+
+    The pulls before the report date are stored first, and the later ones are then merged into that table.
+    """
     raw = read_table(spark, data_dir, "events_raw").select("event_id", "event_date", "iso", *_DETAILS, "pulled_at")
-    return jobs.upsert_event_revisions(raw, Warehouse.scratch(spark))
+    warehouse, is_early = Warehouse.scratch(spark), raw["pulled_at"] < REPORT_DATE
+    jobs.upsert_event_revisions(raw.where(is_early), warehouse)
+    return jobs.upsert_event_revisions(raw.where(~is_early), warehouse)
 
 
 def event_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ So every write goes to a new folder, and one small numbered file then says which
     <root>/<table>/<version>/part-*.parquet
     <root>/_releases/<number>.json
 
+A table that grows by batches is written in subfolders by a :class:`Division`, whose ranges the release records. A batch
+then reads and rewrites only the subfolders that it falls into.
+
 Nothing is ever overwritten or deleted, so a reader keeps its version for as long as it needs it. One job at a time
 may write to a warehouse; a second one that overlaps it fails instead of undoing its work.
 """
@@ -14,11 +17,13 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +32,28 @@ from pyspark.sql.types import StructType
 from roadrisk.errors import MissingTableError
 from roadrisk.folders import Location
 from roadrisk.session import checkpoint, new_run_folder
-from roadrisk.skew import Lookup
+from roadrisk.skew import Lookup, shuffle_partitions, sorted_by
 
 log = logging.getLogger(__name__)
 
 _IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 _TABLE_NAME = re.compile(rf"{_IDENTIFIER}(\.{_IDENTIFIER})?")
 
+# One write makes at most this many ranges, and a batch is summed up in at most this many spans to find its ranges.
+_RANGES_PER_WRITE = 1024
+_SPANS_PER_BATCH = 8192
+
+
+class Division(NamedTuple):
+    """How a table is divided into folders, by a whole-number ``position`` that follows from its key and is never null.
+
+    Positions are cut into ranges of similar size. With ``by_value``, each gets its own folder; that suits few values,
+    such as months, and rows that already come sorted by them.
+    """
+
+    position: Column
+    by_value: bool = False
+
 
 def check_table_name(name: str) -> str:
     """Return ``name`` if it is one plain identifier, or two joined by a dot; otherwise raise ``ValueError``."""
@@ -66,7 +86,7 @@ class Warehouse:
         return self._latest().paths(name)[-1]
 
     def paths_in_use(self) -> list[str]:
-        """The folders and files of all current tables and exports. Other versions may go once nobody reads them."""
+        """The folders of all current tables and exports. Other versions may go once nobody reads them."""
         latest = self._latest()
         return [path for name in latest.tables for path in latest.paths(name)]
 
@@ -119,45 +139,55 @@ class Release:
         return table in self.tables
 
     def paths(self, table: str) -> list[str]:
-        if not self.exists(table):
-            raise MissingTableError(f"No table {table} in {self._root}")
-        return [f"{self._root}/{path}" for path in self.tables[table]["paths"]]
+        return [f"{self._root}/{folder}" for folder in self._folders(table)]
 
     def read(self, table: str) -> DataFrame:
-        return self._read(table, self.paths(table))
+        return self._read(table, self._folders(table))
+
+    def read_near(self, table: str, batch: DataFrame, division: Division) -> DataFrame:
+        """The part of a table that can share keys with ``batch``. Its other folders are not even listed."""
+        return self._read(table, self._folders_near(table, batch, division))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored. Empty input leaves an empty, typed table."""
-        self._write(table, rows, kept=[])
+        self.tables.pop(table, None)
+        self._write(table, rows)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, division: Division | None = None) -> None:
         """Add rows to a table, creating it if it is missing. Columns that either side lacks are null."""
         if self.exists(table):
-            aligned = self.read(table).limit(0).unionByName(rows, allowMissingColumns=True)
-            self._write(table, aligned, kept=self.tables[table]["paths"])
-        else:
-            self._write(table, rows, kept=[])
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> None:
+            rows = self._read(table, []).unionByName(rows, allowMissingColumns=True)
+        self._write(table, rows, division)
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        division: Division | None = None,
+    ) -> None:
         """Merge rows into a table by non-null ``keys``, creating it if it is missing.
 
-        ``merge`` receives stored and new rows together and reduces them to one row per key. Only the files that hold
-        one of the new keys are rewritten.
+        ``merge`` receives stored and new rows together and reduces them to one row per key. Without it, new rows take
+        the place of stored ones. Only the folders that hold one of the new keys are rewritten.
         """
-        if not self.exists(table):
-            self._write(table, merge(rows), kept=[])
-            return
-        rows = checkpoint(rows)
-        affected = Lookup(rows.select(*keys).distinct()).join(self._with_file_names(table, *keys), keys, "left_semi")
-        touched, kept = self._split_files(table, affected)
-        self._write(table, merge(self._read(table, touched).unionByName(rows, allowMissingColumns=True)), kept)
+        touched = []
+        if self.exists(table):
+            rows = checkpoint(rows)
+            new_keys = Lookup(rows.select(*keys).distinct())
+            near = self._with_folder(table, self._folders_near(table, rows, division))
+            touched = self._folders_of(new_keys.join(near.select(*keys, "_folder"), keys, "left_semi"))
+            stored = self._read(table, touched)
+            kept = stored if merge else new_keys.join(stored, keys, "left_anti")
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        self._write(table, merge(rows) if merge else rows, division, touched)
 
     def delete(self, table: str, condition: Column) -> None:
-        """Leave out the rows for which ``condition`` is true, rewriting only the files that hold one."""
-        touched, kept = self._split_files(table, self._with_file_names(table, "*").where(condition))
-        if touched:
-            self._write(table, self._read(table, touched).where(~condition.eqNullSafe(True)), kept)
+        """Leave out the rows for which ``condition`` is true, rewriting only the folders that hold one."""
+        if touched := self._folders_of(self._with_folder(table, self._folders(table)).where(condition)):
+            self._write(table, self._read(table, touched).where(~condition.eqNullSafe(True)), replaced=touched)
 
     def export(self, name: str, write: Callable[[str], None], keep_earlier: bool = False) -> str:
         """Let ``write`` fill a new folder in any format, in place of the earlier exports ``name`` or beside them."""
@@ -172,22 +202,69 @@ class Release:
         log.info("Writing %s to %s/%s", name, self._root, folder)
         return folder
 
-    def _write(self, table: str, rows: DataFrame, kept: list[str]) -> None:
-        folder = self._new_folder(table)
-        rows.write.parquet(f"{self._root}/{folder}")
-        self.tables[table] = {"paths": [*kept, folder], "schema": rows.schema.jsonValue()}
+    def _write(
+        self, table: str, rows: DataFrame, division: Division | None = None, replaced: Sequence[str] = ()
+    ) -> None:
+        """Add ``rows`` to a table in place of its ``replaced`` folders."""
+        folder, before = self._new_folder(table), self.tables.get(table, {})
+        ranges = dict.fromkeys(before.get("paths", [])) | before.get("ranges", {})
+        for name in replaced:
+            del ranges[name]
+        if division:
+            parts = self._write_parts(f"{self._root}/{folder}", rows, division)
+            ranges |= {f"{folder}/_part={part}": bounds for part, bounds in sorted(parts.items())}
+        else:
+            rows.write.parquet(f"{self._root}/{folder}")
+            ranges[folder] = None
+        known = {name: bounds for name, bounds in ranges.items() if bounds}
+        self.tables[table] = {"paths": list(ranges) or [folder], "ranges": known, "schema": rows.schema.jsonValue()}
+
+    def _write_parts(self, path: str, rows: DataFrame, division: Division) -> dict[int, list[int]]:
+        """Write subfolders of ``path``, and return the least and greatest position in each."""
+        position = division.position
+        if division.by_value:
+            rows.withColumn("_part", position).write.partitionBy("_part").parquet(path)
+            values = (int(str(part).rpartition("=")[2]) for part in Location(self._spark, f"{path}/_part=*").matches())
+            return {value: [value, value] for value in values}
+        part = F.floor(F.spark_partition_id() / math.ceil(shuffle_partitions(self._spark) / _RANGES_PER_WRITE))
+        placed = sorted_by(rows, position).withColumn("_part", part)
+        placed.write.partitionBy("_part").parquet(path)
+        written = self._spark.read.schema(placed.schema).parquet(path)
+        ranges = written.groupBy("_part").agg(F.min(position), F.max(position))
+        return {part: bounds for part, *bounds in ranges.collect()}
+
+    def _folders(self, table: str) -> list[str]:
+        if not self.exists(table):
+            raise MissingTableError(f"No table {table} in {self._root}")
+        return self.tables[table]["paths"]
+
+    def _folders_near(self, table: str, batch: DataFrame, division: Division | None) -> list[str]:
+        """The folders whose range holds a position of ``batch``, and those that have no range."""
+        folders, ranges = self._folders(table), self.tables[table].get("ranges")
+        if not (division and ranges):
+            return folders
+        lows, highs = zip(*ranges.values())
+        position, width = division.position, (max(highs) - min(lows)) // _SPANS_PER_BATCH + 1
+        inside = batch.where(position.between(min(lows), max(highs))).groupBy(F.floor(position / width))
+        spans = sorted((last, first) for _, first, last in inside.agg(F.min(position), F.max(position)).collect())
+
+        def is_near(low: int, high: int) -> bool:
+            at = bisect_left(spans, (low,))
+            return at < len(spans) and spans[at][1] <= high
+
+        return [folder for folder in folders if folder not in ranges or is_near(*ranges[folder])]
 
-    def _read(self, table: str, paths: list[str]) -> DataFrame:
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
         if "schema" not in self.tables[table]:
             raise MissingTableError(f"{table} is an export, not a table")
-        return self._spark.read.schema(StructType.fromJson(self.tables[table]["schema"])).parquet(*paths)
+        reader = self._spark.read.schema(StructType.fromJson(self.tables[table]["schema"]))
+        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
 
-    def _with_file_names(self, table: str, *columns: str) -> DataFrame:
-        return self.read(table).select(*columns, F.col("_metadata.file_name").alias("_file"))
+    def _with_folder(self, table: str, folders: Sequence[str]) -> DataFrame:
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+/\d+-\p{XDigit}+(/_part=[^/]+)?)/[^/]+$", 1)
+        return self._read(table, folders).withColumn("_folder", folder)
 
-    def _split_files(self, table: str, affected: DataFrame) -> tuple[list[str], list[str]]:
-        """The full paths of the files that hold an affected row, and the paths of the others below the root."""
-        names = {row["_file"] for row in affected.select("_file").distinct().collect()}
-        files = ["/".join(uri.split("/")[-3:]) for uri in self.read(table).inputFiles()]
-        touched = [f"{self._root}/{file}" for file in files if file.rpartition("/")[2] in names]
-        return touched, [file for file in files if file.rpartition("/")[2] not in names]
+    @staticmethod
+    def _folders_of(rows: DataFrame) -> list[str]:
+        """The distinct ``_folder`` of rows, which are some of those that the release lists."""
+        return sorted(folder for (folder,) in rows.select("_folder").distinct().collect())

@@ -1,5 +1,6 @@
 import hashlib
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -93,6 +94,27 @@ def test_sync_gives_the_same_figures_in_any_order_and_keeps_ids(spark, warehouse
     assert sorted(tuples(warehouse.read(jobs.STAGING), "load_id")) == [(2,), (3,)]
 
 
+def test_a_load_of_one_month_neither_reads_nor_rewrites_the_others(spark, warehouse):
+    history = [load(1, "2025-01-01", event_month=name) for name in ("April", "May", "JUN", None)]
+    jobs.sync_monthly_clean(frame(spark, "monthly_sheets", history), warehouse, AS_OF)
+    others = {file: file.read_bytes() for file in Path(warehouse.root, jobs.CLEAN).glob("*/*[!5]/*.parquet")}
+    # The other months are made unreadable for as long as the second load runs.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    revision = [load(2, "2025-02-01", events="7"), load(2, "2025-02-01", fatalities="1")]
+    jobs.sync_monthly_clean(frame(spark, "monthly_sheets", revision), warehouse, AS_OF)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 3
+    assert sorted(tuples(warehouse.read(jobs.CLEAN), "id", "event_month", "events")) == [
+        (1, None, 1),
+        (2, "April", 1),
+        (3, "May", 7),
+        (4, "JUN", 1),
+        (5, "May", 1),
+    ]
+
+
 def test_the_latest_valid_load_of_each_dataset_is_current(spark, either_join):
     rows = [
         load(9, "2025-01-01"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.errors import MissingColumnsError, MissingTableError
 from roadrisk.sinks.files import geo_layer, write_csv
-from roadrisk.sinks.warehouse import Warehouse
+from roadrisk.sinks.warehouse import Division, Warehouse
 from roadrisk.sources.tables import find_table, read_csv, read_table
 from tests.frames import frame, tuples
 
@@ -77,6 +77,35 @@ def test_upserts_and_deletes_rewrite_only_the_files_concerned(spark, tmp_path):
     assert sorted(tuples(warehouse.read("t"))) == [(2, None), (3, 6)]
 
 
+def test_a_batch_neither_reads_nor_rewrites_other_ranges(spark, warehouse, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    by_key = Division(F.col("key"))
+    with warehouse.release() as release:
+        release.append("t", counts(spark, *((n * 10**15, 1) for n in range(-400, 400))).repartition(2), by_key)
+    before, batch = warehouse.paths_in_use(), counts(spark, (-400 * 10**15, 5), (399 * 10**15, 5), (2**63 - 1, 7))
+    with warehouse.release() as release:
+        assert len(release.read_near("t", batch, by_key).inputFiles()) == 2
+        release.upsert("t", batch, ["key"], add_up, by_key)
+        release.upsert("t", counts(spark), ["key"], add_up, by_key)
+    assert len(before) == 8 and set(before) & set(warehouse.paths_in_use()) == set(before[1:-1])
+    assert sorted(tuples(warehouse.read("t").groupBy("n").count())) == [(1, 798), (6, 2), (7, 1)]
+
+
+def test_without_a_merge_the_new_row_wins(spark, warehouse):
+    with warehouse.release() as release:
+        for rows in (counts(spark, (1, 9), (2, 9)), counts(spark, (2, 3))):
+            release.upsert("t", rows, ["key"])
+    assert sorted(tuples(warehouse.read("t"))) == [(1, 9), (2, 3)]
+
+
+def test_a_hot_subfolder_from_one_file_is_written_by_several_tasks(spark, tmp_path):
+    spark.range(60_000, numPartitions=1).withColumn("day", F.least("id", F.lit(3))).write.parquet(str(tmp_path / "in"))
+    write_csv(spark.read.parquet(str(tmp_path / "in")), str(tmp_path / "out"), partition_by=["day"])
+    quiet, hot = (len(list(tmp_path.glob(f"out/day={day}/*.csv"))) for day in (0, 3))
+    assert quiet == 1 and hot > 4
+    assert read_csv(spark, tmp_path / "out").count() == 60_000
+
+
 def test_exports_replace_or_join_the_earlier_ones(spark, warehouse):
     write, folders = partial(write_csv, counts(spark, (1, 1))), []
     for _ in range(2):
@@ -105,7 +134,7 @@ def test_tables_are_found_published_plain_or_catalogued(spark, warehouse, tmp_pa
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    rows = [("1", ' padded, "quoted"\nand broken\t'), ("2", None), ("3", "Île d'Ом \\")]
+    rows = [("1", ' padded, "quoted"\nand broken\t'), ("2", None), ("3", "Île d'Ом \\"), ("4", "")]
     write_csv(frame(spark, "id string, text string", rows), str(tmp_path / "out"))
     assert sorted(tuples(read_csv(spark, tmp_path / "out"))) == rows
     with pytest.raises(MissingColumnsError, match="event_date, iso"):
