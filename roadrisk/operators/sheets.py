@@ -107,13 +107,16 @@ def current_area_monthly(sheets: DataFrame) -> Screened:
 
 
 def invalid_month_rows(sheets: DataFrame) -> DataFrame:
-    """Per load, each month and year that cannot be read, spelled as landed, with its number of ``bad_rows``."""
+    """Per load, each month and year that cannot be read, spelled as landed, with its number of ``bad_rows``.
+
+    ``dataset`` is the least that any row of the load names, good rows included.
+    """
     unreadable = month_number(strip("event_month")).isNull() | year_number(strip("event_year")).isNull()
-    return (
-        sheets.where(unreadable)
-        .groupBy("load_id", "event_month", "event_year")
-        .agg(F.min("dataset").alias("dataset"), F.count("*").alias("bad_rows"))
-    )
+    spelling = ["load_id", "event_month", "event_year"]
+    figures = F.min("dataset").alias("least"), F.count("*").alias("bad_rows")
+    spellings = checkpoint(sheets.groupBy(*spelling).agg(*figures))
+    loads = Lookup(spellings.groupBy("load_id").agg(F.min("least").alias("dataset")))
+    return loads.join(spellings.where(unreadable), ["load_id"]).select(*spelling, "dataset", "bad_rows")
 
 
 def summed_measures() -> list[Column]:

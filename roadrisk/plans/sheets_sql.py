@@ -68,8 +68,9 @@ _VALID_LOADS = f"""
     QUALIFY bool_and(m IS NOT NULL AND y IS NOT NULL AND counts_ok) OVER (PARTITION BY load_id)"""
 
 INVALID_MONTH_ROWS = f"""
-SELECT load_id, event_month, event_year, min(dataset) AS dataset, count(*) AS bad_rows
-FROM ({_STRIPPED_ROWS}) WHERE m IS NULL OR y IS NULL GROUP BY ALL"""
+SELECT load_id, event_month, event_year, min(load_dataset) AS dataset, count(*) AS bad_rows
+FROM (SELECT *, min(dataset) OVER (PARTITION BY load_id) AS load_dataset FROM ({_STRIPPED_ROWS}))
+WHERE m IS NULL OR y IS NULL GROUP BY ALL"""
 
 CURRENT_AREA_MONTHLY = f"""
 SELECT * EXCLUDE (dataset, loaded_at) FROM ({_VALID_LOADS})
