@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.geodesy import line_length_m
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.proximity import NEAR_M, events_near_roads
-from roadrisk.operators.roads import per_metre
+from roadrisk.operators.roads import end_vertex, junction_name, per_metre
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.skew import salted_join
@@ -16,14 +16,9 @@ from roadrisk.skew import salted_join
 
 def with_corridors(lines: DataFrame) -> DataFrame:
     """Add a ``corridor`` label that lines share if equal end points chain them together. Crossings do not link."""
-
-    def junction(position: int) -> Column:
-        vertex = F.try_element_at("geom", F.lit(position))
-        # Text identifies a double exactly, and adding zero gives -0.0 the same text as 0.0.
-        return F.concat_ws(" ", *((vertex[axis] + 0.0).cast("string") for axis in "xy"))
-
-    labels = connected_components(lines.select(junction(1).alias("src"), junction(-1).alias("dst")))
-    labelled = salted_join(lines.withColumn("node", junction(1)), labels, ["node"], "left")
+    first, last = junction_name(end_vertex(1)), junction_name(end_vertex(-1))
+    labels = connected_components(lines.select(first.alias("src"), last.alias("dst")))
+    labelled = salted_join(lines.withColumn("node", first), labels, ["node"], "left")
     return labelled.select(*lines.columns, F.coalesce("component", "node").alias("corridor"))
 
 

@@ -18,7 +18,7 @@ from roadrisk.functions.geodesy import SPHERE_RADIUS_KM, Vector, on_sphere_km
 from roadrisk.functions.planar import is_position
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
-from roadrisk.operators.proximity import NEAR_M, place_road_distances
+from roadrisk.operators.proximity import NEAR_M, RoadIndex
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint, materialise
 from roadrisk.skew import Lookup
@@ -58,7 +58,8 @@ def roads_near_hotspots(places: DataFrame, roads: DataFrame, radius_m: float = N
     names = Lookup(places.groupBy("hotspot").agg(F.min("first_event_id").alias("hotspot_id")))
     named = names.join(places, ["hotspot"]).select("hotspot_id", *POSITION, "events")
     return (
-        place_road_distances(named, roads, radius_m)
+        RoadIndex(roads, radius_m)
+        .distances(named)
         .groupBy("hotspot_id", "road_id")
         .agg(F.min("distance_m").alias("distance_m"), F.sum("events").alias("events"))
     )

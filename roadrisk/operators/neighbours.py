@@ -20,11 +20,21 @@ def within_reach(points: DataFrame, balls: DataFrame, cell_side: Column | float,
     Space is divided into cubes of ``cell_side``. A point lies in one cube and a ball is copied to each cube that it
     reaches, so an equi-join on the cube, and on any further ``keys``, finds every pair exactly once.
     """
-    at, centre, reach = Vector.named("_at"), Vector.named("_centre"), F.col("_reach")
-    steps = dict(zip(("_step_x", "_step_y", "_step_z"), centre))
+    sides = in_cube(points, cell_side), in_each_cube(balls, cell_side)
+    return salted_join(*sides, ["_cube", *keys], condition=is_within_reach()).drop("_cube")
+
+
+def in_cube(points: DataFrame, cell_side: Column | float) -> DataFrame:
+    return points.withColumn("_cube", F.xxhash64(*(F.floor(axis / cell_side) for axis in Vector.named("_at"))))
+
+
+def in_each_cube(balls: DataFrame, cell_side: Column | float) -> DataFrame:
+    steps, reach = dict(zip(("_step_x", "_step_y", "_step_z"), Vector.named("_centre"))), F.col("_reach")
     for name, middle in steps.items():
         span = F.sequence(F.floor((middle - reach) / cell_side), F.floor((middle + reach) / cell_side))
         balls = balls.withColumn(name, F.explode(span))
-    balls = balls.withColumn("_cube", F.xxhash64(*steps)).drop(*steps)
-    points = points.withColumn("_cube", F.xxhash64(*(F.floor(axis / cell_side) for axis in at)))
-    return salted_join(points, balls, ["_cube", *keys], condition=(at - centre).length() <= reach).drop("_cube")
+    return balls.withColumn("_cube", F.xxhash64(*steps)).drop(*steps)
+
+
+def is_within_reach() -> Column:
+    return (Vector.named("_at") - Vector.named("_centre")).length() <= F.col("_reach")

@@ -35,6 +35,16 @@ def number_rows_within(rows: DataFrame, group: str, order_by: Sequence[ColumnOrN
     return firsts.join(numbered, [group]).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
 
+def first_of_each(rows: DataFrame, by: Sequence[str], key: str, limit: int | None) -> DataFrame:
+    """The ``limit`` rows of lowest ``key`` in each group of the columns ``by``, or all rows if there is no limit."""
+    if limit is None:
+        return rows
+    if not by:
+        return rows.orderBy(key).limit(limit)
+    numbered = number_rows_within(rows.withColumn("_group", F.struct(*by)), "_group", [key], "_number")
+    return numbered.where(F.col("_number") < limit).drop("_group", "_number")
+
+
 def assign_ids(rows: DataFrame, order_by: Sequence[ColumnOrName], after: int | None = None) -> DataFrame:
     """Give an ``id`` to every row that has none, in the given order. Existing ids are kept.
 

@@ -16,7 +16,7 @@ from roadrisk.functions.geodesy import EQUATOR_RADIUS_M, Vector, arc_m, chord_to
 from roadrisk.functions.planar import edges_of, is_position
 from roadrisk.functions.text import death_toll
 from roadrisk.operators.events import current_events
-from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
+from roadrisk.operators.neighbours import CELL_TO_REACH, in_cube, in_each_cube, is_within_reach
 from roadrisk.operators.sheets import summed_measures
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
@@ -32,23 +32,56 @@ _LOWEST_CHORD_M = 20_000.0
 _REACH_SLACK = 1.005
 
 
-def place_road_distances(
-    places: DataFrame, roads: DataFrame, radius_m: float = NEAR_M, by: Sequence[str] = ROAD
-) -> DataFrame:
-    """Each row of ``places``, which are distinct positions, with every road within reach and its ``distance_m``.
+class RoadIndex:
+    """Road lines, prepared once for any number of searches within ``radius_m``.
 
-    The columns in ``by`` identify a road. Lines that agree in them count as one.
+    The columns in ``by`` identify a road, and lines that agree in them count as one. Each run of short edges is covered
+    by one ball, so the size of a join follows the length of the roads and not their number of vertices.
     """
-    located = checkpoint(places.where(is_position())).withColumns(on_spheroid_m(*POSITION).columns("_at"))
-    piece_m = max(radius_m, _SHORTEST_PIECE_M)
-    at, start, end, normal = map(Vector.named, ("_at", "_start", "_end", "_normal"))
-    return (
-        within_reach(located, _search_balls(roads, by, radius_m, piece_m), CELL_TO_REACH * piece_m)
-        .withColumns(start.cross(end - start).columns("_normal"))
-        .groupBy(*places.columns, *by)
-        .agg(arc_m(F.min(chord_to_edge_m(at, start, end, normal))).alias("distance_m"))
-        .where(F.col("distance_m") <= radius_m)
-    )
+
+    def __init__(self, roads: DataFrame, radius_m: float = NEAR_M, by: Sequence[str] = ROAD):
+        piece_m = max(radius_m, _SHORTEST_PIECE_M)
+        self._radius_m, self._by, self._cube_m = radius_m, by, CELL_TO_REACH * piece_m
+        lines = roads.select(*by, F.xxhash64("geom").alias("_line"), "geom")
+        runs = _merged(_search_balls(lines, [*by, "_line"], radius_m, piece_m), [*by, "_line"], piece_m)
+        self._balls = Lookup(in_each_cube(runs.drop("_line"), self._cube_m))
+
+    def distances(self, places: DataFrame) -> DataFrame:
+        """Each row of ``places``, which are distinct positions, with every road within reach and its ``distance_m``."""
+        at, start, end, normal = map(Vector.named, ("_at", "_start", "_end", "_normal"))
+        return (
+            self._balls.join(self._located(places), ["_cube"], "inner", is_within_reach(), costly=True)
+            .select(*places.columns, *self._by, *at, F.inline("_edges"))
+            .withColumns(start.cross(end - start).columns("_normal"))
+            .groupBy(*places.columns, *self._by)
+            .agg(arc_m(F.min(chord_to_edge_m(at, start, end, normal))).alias("distance_m"))
+            .where(F.col("distance_m") <= self._radius_m)
+        )
+
+    def narrow(self, events: DataFrame) -> DataFrame:
+        """``events`` without those far from all roads, where the index is small enough to tell without a shuffle."""
+        if not self._balls.is_small:
+            return events
+        return self._balls.join(self._located(events), ["_cube"], "left_semi").select(*events.columns)
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return in_cube(rows.where(is_position()).withColumns(on_spheroid_m(*POSITION).columns("_at")), self._cube_m)
+
+
+def _indexed(roads: DataFrame | RoadIndex, radius_m: float, by: Sequence[str] = ROAD) -> RoadIndex:
+    """The joins take roads as a table or, to share the work, as an index, whose own radius and keys then apply."""
+    return roads if isinstance(roads, RoadIndex) else RoadIndex(roads, radius_m, by)
+
+
+def _merged(balls: DataFrame, line: Sequence[str], side_m: float) -> DataFrame:
+    """One ball around all of a line's balls whose centres share a cube of ``side_m``, with their ``_edges``."""
+    centre = Vector.named("_centre")
+    low, high = (Vector(*map(bound, centre)) for bound in (F.min, F.max))
+    middle = (part.alias(name) for name, part in ((low + high) * 0.5).columns("_centre").items())
+    reach = never_null((high - low).length() / 2 + F.max("_reach")).alias("_reach")
+    edges = F.collect_list(F.struct(*Vector.named("_start"), *Vector.named("_end"))).alias("_edges")
+    cube = F.xxhash64(*(F.floor(axis / side_m) for axis in centre)).alias("_run")
+    return balls.groupBy(*line, cube).agg(*middle, reach, edges).drop("_run")
 
 
 def _search_balls(roads: DataFrame, by: Sequence[str], radius_m: float, piece_m: float) -> DataFrame:
@@ -76,27 +109,27 @@ def _search_balls(roads: DataFrame, by: Sequence[str], radius_m: float, piece_m:
 
 
 def events_near_roads(
-    events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M, by: Sequence[str] = ROAD
+    events: DataFrame, roads: DataFrame | RoadIndex, radius_m: float = NEAR_M, by: Sequence[str] = ROAD
 ) -> DataFrame:
     """Each event row with every road at most ``radius_m`` away, and the ``distance_m``."""
-    pairs = place_road_distances(events.select(*POSITION).distinct(), roads, radius_m, by)
+    pairs = _indexed(roads, radius_m, by).distances(events.select(*POSITION).distinct())
     return Lookup(pairs).join(events, POSITION)
 
 
-def nearest_road(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
+def nearest_road(events: DataFrame, roads: DataFrame | RoadIndex, radius_m: float = NEAR_M) -> DataFrame:
     """Each event row with its closest road within ``radius_m``, or nulls. Ties go to the lowest ``road_id``."""
-    pairs = place_road_distances(events.select(*POSITION).distinct(), roads, radius_m)
+    pairs = _indexed(roads, radius_m).distances(events.select(*POSITION).distinct())
     closest = pairs.groupBy(*POSITION).agg(F.min(F.struct("distance_m", "road_id")).alias("_road"))
     return Lookup(closest.select(*POSITION, "_road.road_id", "_road.distance_m")).join(events, POSITION, "left")
 
 
-def road_event_counts(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
+def road_event_counts(events: DataFrame, roads: DataFrame | RoadIndex, radius_m: float = NEAR_M) -> DataFrame:
     """The number of event rows near each road that has any."""
     places = events.groupBy(*POSITION).agg(F.count("*").alias("events"))
-    return place_road_distances(places, roads, radius_m).groupBy("road_id").agg(F.sum("events").alias("events"))
+    return _indexed(roads, radius_m).distances(places).groupBy("road_id").agg(F.sum("events").alias("events"))
 
 
-def road_monthly_exposure(events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> DataFrame:
+def road_monthly_exposure(events: DataFrame, roads: DataFrame | RoadIndex, radius_m: float = NEAR_M) -> DataFrame:
     """The current events near each road, and their fatalities, for every month that has any."""
     per_place = (
         current_events(events, "fatalities")

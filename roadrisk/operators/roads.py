@@ -12,6 +12,7 @@ from roadrisk.functions.columns import ColumnOrName, as_column
 from roadrisk.functions.geodesy import line_length_m
 from roadrisk.functions.planar import is_line, line_extent, line_midpoint
 from roadrisk.functions.simplify import MAP_TOLERANCE_DEGREES, simplify_line
+from roadrisk.operators.numbering import first_of_each
 from roadrisk.schemas import NULL_SHAPE, POLYLINE
 
 PRIMARY = ("primary",)
@@ -23,10 +24,24 @@ def roads_of_class(roads: DataFrame, classes: Sequence[str] = PRIMARY) -> DataFr
     return roads.where(F.col("highway").isin(list(classes)))
 
 
-def lines_of_class(roads: DataFrame, classes: Sequence[str] = PRIMARY, limit: int | None = None) -> DataFrame:
-    """The roads of those classes that have at least two vertices; with a ``limit``, those of lowest ``road_id``."""
-    lines = roads_of_class(roads, classes).where(is_line())
-    return lines if limit is None else lines.orderBy("road_id").limit(limit)
+def lines_of_class(
+    roads: DataFrame, classes: Sequence[str] = PRIMARY, limit: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The roads of those classes that have at least two vertices.
+
+    A ``limit`` keeps only so many of the lowest ``road_id``, overall or in each group of the columns ``by``.
+    """
+    return first_of_each(roads_of_class(roads, classes).where(is_line()), by, "road_id", limit)
+
+
+def end_vertex(position: int) -> Column:
+    """A road's first (1) or last (-1) vertex."""
+    return F.try_element_at("geom", F.lit(position))
+
+
+def junction_name(vertex: Column) -> Column:
+    """Text that exactly equal points share. Adding zero gives -0.0 the same text as 0.0."""
+    return F.concat_ws(" ", *((vertex[axis] + 0.0).cast("string") for axis in "xy"))
 
 
 def road_counts_by_type(roads: DataFrame) -> DataFrame:

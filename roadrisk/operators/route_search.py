@@ -14,7 +14,7 @@ from roadrisk.functions.geodesy import SPHERE_RADIUS_KM
 
 UNITS_PER_KM = 1000
 
-# Sums of prices up to this are exact in a double, so no absurd risk can make the search go in circles.
+# Sums of prices up to this are exact in a double. Beyond it, rounding could make the search go in circles.
 _MOST_UNITS = 2.0**50
 _MATRIX_STOPS = 128
 _NEIGHBOURHOOD_SHARE = 16
@@ -47,7 +47,11 @@ class Stops:
     def price(self, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
         """What the search compares: the cost, or the cost cut to whole units."""
         cost = self.cost(a, b)
-        return np.minimum(np.floor(cost * UNITS_PER_KM), _MOST_UNITS) if self.whole_units else cost
+        if not self.whole_units:
+            return cost
+        if cost.max(initial=0) * UNITS_PER_KM > _MOST_UNITS:
+            raise ValueError("A risk or its weight is too large for a tour to be priced exactly")
+        return np.floor(cost * UNITS_PER_KM)
 
 
 def tie_km(whole_units: bool) -> float:
@@ -107,23 +111,28 @@ def certain_runs(stops: Stops, centre: int, nearby: np.ndarray, reach_km: float)
         here = run[-1]
 
 
-def improve_tour(stops: Stops, tour: np.ndarray) -> np.ndarray:
-    """Reverse runs of a closed tour until no reversal lowers its price (2-opt; Croes, 1958). The first stop stays."""
+def improve_tour(stops: Stops, tour: np.ndarray, closed: bool = True) -> np.ndarray:
+    """Reverse runs of a tour until no reversal lowers its price (2-opt; Croes, 1958). The first stop stays.
+
+    A piece of a longer tour is not ``closed``, and keeps its last stop too.
+    """
     lon, lat = np.radians(stops.lon), np.radians(stops.lat)
     points = SPHERE_RADIUS_KM * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    every_leg = np.arange(len(tour))
+    every_leg = np.arange(len(tour) if closed else len(tour) - 1)
     legs = every_leg
     # After a change, only the legs around it are searched again. The tour is final once a search of all finds nothing.
-    while len(exchanges := _gainful_exchanges(stops, points, tour, legs)) or len(legs) < len(tour):
+    while len(exchanges := _gainful_exchanges(stops, points, tour, legs, every_leg)) or len(legs) < len(every_leg):
         changed = tour[np.concatenate([exchanges, exchanges + 1]) % len(tour)]
         tour = tour[exchange_legs(len(tour), exchanges)]
         search_locally = len(exchanges) and len(tour) > _MATRIX_STOPS
-        legs = np.flatnonzero(np.isin(tour, changed)) if search_locally else every_leg
+        legs = np.flatnonzero(np.isin(tour[every_leg], changed)) if search_locally else every_leg
     return tour
 
 
-def _gainful_exchanges(stops: Stops, points: np.ndarray, tour: np.ndarray, legs: np.ndarray) -> np.ndarray:
-    """For each of ``legs``, the other leg with which exchanging ends gains the most, greatest gains first.
+def _gainful_exchanges(
+    stops: Stops, points: np.ndarray, tour: np.ndarray, legs: np.ndarray, others: np.ndarray
+) -> np.ndarray:
+    """For each of ``legs``, the one of ``others`` with which exchanging ends gains the most, greatest gains first.
 
     An exchange gains only if one of the new legs is cheaper than the old leg at the same stop. So each end of a leg
     needs to look no farther than that leg's own price.
@@ -133,7 +142,7 @@ def _gainful_exchanges(stops: Stops, points: np.ndarray, tour: np.ndarray, legs:
     gains, partners = np.zeros(len(tour)), np.zeros(len(tour), dtype=int)
     for near, far in ((tour, following), (following, tour)):
         reach = price / UNITS_PER_KM / (1 + stops.risk_weight * stops.risk[near] / 2) + _SLACK_KM
-        for leg, other in _pairs_within(points[:, near], reach, legs[price[legs] > 0], np.arange(len(tour))):
+        for leg, other in _pairs_within(points[:, near], reach, legs[price[legs] > 0], others):
             gain = price[leg] + price[other] - stops.price(near[leg], near[other]) - stops.price(far[leg], far[other])
             np.maximum.at(gains, leg, gain)
             best = gain == gains[leg]

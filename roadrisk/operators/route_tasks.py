@@ -5,18 +5,33 @@ A group's table has the stop's id in ``_stop``, its ``lon``, ``lat`` and ``risk`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadrisk.functions.geodesy import haversine_km
 from roadrisk.operators.route_search import UNITS_PER_KM, Stops, certain_runs, exchange_legs, greedy_order, improve_tour
 
+SPOT = ("lon", "lat", "risk")
+
+# The most stops that one task takes on at a time, some tens of megabytes.
+TASK_STOPS = 250_000
+
+_FEWEST_STOPS_PER_TASK = 300
 _LEG_FIELDS = "stop_order int, leg_km double, leg_risk double"
 
 
+def in_tasks(stops: DataFrame, keys: Sequence[str], count: int) -> GroupedData:
+    """Group about ``count`` stops. Planning is costly for the few bytes involved, so tasks follow stops, not size."""
+    cores = stops.sparkSession.sparkContext.defaultParallelism
+    tasks = max(count // TASK_STOPS, min(count // _FEWEST_STOPS_PER_TASK, cores), 1)
+    return stops.repartition(tasks, *keys).groupBy(*keys)
+
+
 def leg_km(a: str, b: str) -> Column:
     """The length of the leg between two structs of ``lon``, ``lat`` and ``risk``."""
     return haversine_km(f"{a}.lon", f"{a}.lat", f"{b}.lon", f"{b}.lat")
@@ -36,25 +51,35 @@ def planned_schema(stops: DataFrame) -> StructType:
     return StructType([*stops.schema, *StructType.fromDDL(_LEG_FIELDS)])
 
 
-def plan_group(route: pa.Table, start: int, optimise: bool) -> pa.Table:
-    """A whole route in visiting order. In an optimised tour, the leg that arrives at the first stop is the return."""
-    route = route.sort_by("_stop")
-    stops = _stops(route, whole_units=optimise)
-    order = greedy_order(stops, start % route.num_rows)
-    if optimise:
-        order = improve_tour(stops, order)
-    return _with_legs(route, stops, order, origin=order[-1] if optimise else order[0], first_number=0)
+def walk_neighbourhood(nearby: pa.Table, start: int, whole_units: bool) -> pa.Table:
+    """The next greedy steps of a route that are certain, given the stops within ``_reach`` of its ``_head``.
 
-
-def walk_neighbourhood(nearby: pa.Table, whole_units: bool) -> pa.Table:
-    """The next greedy steps of a long route that are certain, given the stops nearest to its ``_head``."""
+    In its first pass a route has no head yet, and begins at position ``start`` among the stops given.
+    """
+    nearby = nearby.sort_by("_stop")
+    if "_head" not in nearby.column_names:
+        stops = _stops(nearby, whole_units)
+        order = greedy_order(stops, start % nearby.num_rows)
+        return _with_legs(nearby, stops, order, origin=order[0], first_number=0)
     head, reach_km = nearby["_head"][0].as_py(), nearby["_reach"][0].as_py()
-    nearby = nearby.drop_columns(["_head", "_reach"]).sort_by("_stop")
+    nearby = nearby.drop_columns(["_head", "_reach"])
     stops, centre = _stops(nearby, whole_units, head), nearby.num_rows
     order = np.concatenate(list(certain_runs(stops, centre, np.arange(centre), reach_km)))
     return _with_legs(nearby, stops, order, origin=centre, first_number=head["stop_order"] + 1)
 
 
+def improve_block(block: pa.Table, block_stops: int) -> pa.Table:
+    """Up to ``block_stops`` successive stops of a tour in an order that no reversal among them improves.
+
+    A first block that is not full is the whole tour, and the leg that arrives at its first stop is the return. Any
+    other block keeps both its ends, and that leg is not known here.
+    """
+    block = block.sort_by("stop_order")
+    first_number, stops = block["stop_order"][0].as_py(), _stops(block, whole_units=True)
+    order = improve_tour(stops, np.arange(len(block)), closed=first_number == 0 and len(block) < block_stops)
+    return _with_legs(block.drop_columns(["stop_order", "leg_km", "leg_risk"]), stops, order, order[-1], first_number)
+
+
 def rearrange_runs(exchanges: pa.Table) -> pa.Table:
     """Apply leg exchanges to a long tour without seeing its stops: say where each run between two cuts ends up."""
     exchanges = exchanges.sort_by("_rank")

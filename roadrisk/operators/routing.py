@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions import geojson
 from roadrisk.functions.planar import make_point
-from roadrisk.operators.long_routes import greedy_long_routes, improve_long_tours
-from roadrisk.operators.proximity import NEAR_M, place_road_distances
-from roadrisk.operators.route_tasks import leg_km, leg_price, leg_risk, plan_group, planned_schema
+from roadrisk.operators.greedy_paths import greedy_paths
+from roadrisk.operators.numbering import first_of_each
+from roadrisk.operators.proximity import NEAR_M, RoadIndex
+from roadrisk.operators.route_tasks import TASK_STOPS, leg_km, leg_price, leg_risk
+from roadrisk.operators.tours import improve_tours
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.skew import Lookup, salted_join
@@ -24,11 +26,8 @@ from roadrisk.skew import Lookup, salted_join
 METHODS = ("greedy", "optimised")
 ROUTE = ("route_id",)
 
-# The most stops that one task takes on, some tens of megabytes. Longer routes are planned in passes.
-TASK_STOPS = 250_000
-
-_FEWEST_STOPS_PER_TASK = 300
 _MATRIX_TILE_STOPS = 100
+_LEGS_PER_FEATURE = 1000
 
 
 def plan_routes(
@@ -39,6 +38,7 @@ def plan_routes(
     method: str = "greedy",
     start: int = 0,
     task_stops: int = TASK_STOPS,
+    limit: int | None = None,
 ) -> DataFrame:
     """The stops with their ``stop_order`` from 0, and the ``leg_km``, ``leg_risk`` and ``leg_cost`` of arriving there.
 
@@ -46,29 +46,18 @@ def plan_routes(
     cheapest unvisited stop, ties to the lowest id, and does not return. The optimised method plans a closed tour on
     ``leg_units``, thousandths of the cost cut to whole numbers: the greedy tour, improved until reversing no run of
     stops makes it cheaper. The leg that arrives at its first stop is the return.
+
+    Every stop is visited, unless a ``limit`` asks for only so many of the lowest ids in each route. A task handles
+    ``task_stops`` at a time, however long a route is.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {', '.join(METHODS)}")
     optimise = method == "optimised"
-    usable = _usable_stops(checkpoint(stops), by, stop, risk_weight)
-    sizes = usable.groupBy("_route").agg(F.count("*").alias("_size"))
-    total, longest = sizes.agg(F.sum("_size"), F.max("_size")).fillna(0).first()
-
-    def plan_in_tasks(rows: DataFrame) -> DataFrame:
-        # Planning is costly for the few bytes involved, so the number of tasks follows the stops, not their size.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(total // TASK_STOPS, min(total // _FEWEST_STOPS_PER_TASK, cores), 1)
-        groups = rows.repartition(tasks, "_route").groupBy("_route")
-        return groups.applyInArrow(lambda route: plan_group(route, start, optimise), planned_schema(rows))
-
-    if longest <= task_stops:
-        planned = plan_in_tasks(usable)
-    else:
-        long_routes = Lookup(sizes.where(F.col("_size") > task_stops))
-        planned = greedy_long_routes(long_routes.join(usable, ["_route"]), start, optimise, task_stops)
-        if optimise:
-            planned = improve_long_tours(planned, task_stops)
-        planned = plan_in_tasks(long_routes.join(usable, ["_route"], "left_anti")).unionByName(planned.drop("_size"))
+    usable = checkpoint(first_of_each(_usable_stops(stops, by, stop, risk_weight), by, stop, limit))
+    count = usable.count()
+    planned = greedy_paths(usable, count, start, optimise, task_stops)
+    if optimise:
+        planned = improve_tours(planned, count, task_stops)
 
     leg = (F.col("leg_km"), F.col("leg_risk"))
     prices = {"leg_cost": leg_price(*leg)}
@@ -144,26 +133,47 @@ def leg_alerts(routes: DataFrame, events: DataFrame, radius_m: float = NEAR_M) -
     departures = routes.select("route_id", (F.col("stop_order") + 1).alias("stop_order"), point.alias("departure"))
     legs = routes.join(departures, ["route_id", "stop_order"]).withColumn("geom", F.array("departure", point))
     places = events.groupBy(*POSITION).agg(F.count("*").alias("events"))
-    near = place_road_distances(places, checkpoint(legs.select(*leg, "geom")), radius_m, by=leg)
+    near = RoadIndex(legs, radius_m, by=leg).distances(places)
     return near.groupBy(*leg).agg(F.sum("events").alias("events"), F.min("distance_m").alias("closest_m"))
 
 
+def route_features(
+    routes: DataFrame, by: Sequence[str] = ROUTE, stop: str = "stop_id", legs_per_feature: int = _LEGS_PER_FEATURE
+) -> DataFrame:
+    """Planned routes as one GeoJSON ``feature`` per row, none of which grows with the length of a route.
+
+    Each stop is a point with its ``order``. The line through the stops comes in numbered ``part``s that share their
+    ends.
+    """
+    order = F.col("stop_order")
+    parts = F.array_distinct(F.array(F.floor(order / legs_per_feature), F.ceil(order / legs_per_feature) - 1))
+    visits = F.sort_array(F.collect_list(_visit(stop))).alias("visits")
+    lines = routes.withColumn("part", F.explode(parts)).groupBy(*by, "part").agg(visits).where(F.size("visits") > 1)
+    points = routes.select(_marker(_visit(stop), by, stop).alias("feature"))
+    return points.union(lines.select(geojson.feature(geojson.line_string("visits"), *by, "part")))
+
+
+def _visit(stop: str) -> Column:
+    return F.struct("stop_order", F.col(stop).alias("id"), F.col("lon").alias("x"), F.col("lat").alias("y"))
+
+
+def _marker(visit: Column, by: Sequence[str], stop: str) -> Column:
+    return geojson.feature(geojson.point(visit), *by, visit["id"].alias(stop), visit["stop_order"].alias("order"))
+
+
 def route_layers(routes: DataFrame, by: Sequence[str] = ROUTE, stop: str = "stop_id") -> DataFrame:
     """Per planned route: ``stop_ids`` in visiting order, the mean centre, and a ``geojson`` FeatureCollection.
 
     The collection holds the line through the stops, if there are two or more, and then each stop with its ``order``.
+    A row thus grows with its route; :func:`route_features` has no such rows.
     """
-    visit = F.struct("stop_order", F.col(stop).alias("id"), F.col("lon").alias("x"), F.col("lat").alias("y"))
     gathered = routes.groupBy(*by).agg(
-        F.sort_array(F.collect_list(visit)).alias("visits"),
+        F.sort_array(F.collect_list(_visit(stop))).alias("visits"),
         F.avg("lon").alias("centre_lon"),
         F.avg("lat").alias("centre_lat"),
     )
-
-    def marker(at: Column) -> Column:
-        return geojson.feature(geojson.point(at), *by, at["id"].alias(stop), at["stop_order"].alias("order"))
-
     centre = ("centre_lon", "centre_lat")
     line = F.when(F.size("visits") > 1, geojson.feature(geojson.line_string("visits"), *by, *centre))
-    collection = geojson.feature_collection(F.concat(F.array(line), F.transform("visits", marker)))
+    markers = F.transform("visits", lambda visit: _marker(visit, by, stop))
+    collection = geojson.feature_collection(F.concat(F.array(line), markers))
     return gathered.select(*by, F.col("visits.id").alias("stop_ids"), *centre, collection.alias("geojson"))

@@ -1,13 +1,11 @@
-"""Exact planning of routes that have too many stops for one task.
+"""Improving closed tours of any length until no reversal of a run of stops makes them cheaper.
 
-Every step of a route depends on the one before, so this takes many passes. In each of them Spark does the searching,
-over all stops in parallel, and one task per route makes a bounded number of sequential decisions.
+Tours are cut into blocks of successive stops, which tasks improve in parallel. What remains are exchanges between legs
+of different blocks. Spark searches for those over all legs at once, and a task per tour applies a bounded number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,59 +13,34 @@ from roadrisk.functions.columns import computed_once
 from roadrisk.functions.geodesy import on_sphere_km
 from roadrisk.operators.neighbours import CELL_TO_REACH, within_reach
 from roadrisk.operators.numbering import number_rows_within
-from roadrisk.operators.route_search import UNITS_PER_KM, tie_km
-from roadrisk.operators.route_tasks import (
-    leg_km,
-    leg_price,
-    leg_risk,
-    planned_schema,
-    rearrange_runs,
-    walk_neighbourhood,
-)
-from roadrisk.session import materialise
+from roadrisk.operators.route_search import UNITS_PER_KM
+from roadrisk.operators.route_tasks import SPOT, improve_block, in_tasks, leg_km, leg_price, leg_risk, rearrange_runs
+from roadrisk.session import checkpoint, materialise
 from roadrisk.skew import Lookup
 
-_SPOT = ("lon", "lat", "risk")
 _PLACE = ["_route", "stop_order"]
 
 
-def greedy_long_routes(stops: DataFrame, start: int, whole_units: bool, task_stops: int) -> DataFrame:
-    """The greedy order of each route, walking through the ``task_stops`` nearest unvisited stops in each pass."""
-    ranked = number_rows_within(stops, "_route", ["_stop"], "_rank")
-    is_first = F.col("_rank") == F.pmod(F.lit(start), "_size")
-    no_leg = {"stop_order": F.lit(0), "leg_km": F.lit(0.0), "leg_risk": F.col("risk")}
-    walked = [materialise(ranked.where(is_first).drop("_rank").withColumns(no_leg))]
-    waiting = ranked.where(~is_first).drop("_rank")
-    while not waiting.isEmpty():
-        nearby = _neighbourhoods(waiting, walked[-1], whole_units, task_stops).groupBy("_route")
-        steps = nearby.applyInArrow(lambda group: walk_neighbourhood(group, whole_units), planned_schema(stops))
-        walked.append(materialise(steps))
-        waiting = materialise(waiting.join(walked[-1], ["_route", "_stop"], "left_anti").select(*stops.columns))
-    return reduce(DataFrame.unionByName, walked)
-
-
-def _neighbourhoods(waiting: DataFrame, last_steps: DataFrame, whole_units: bool, size: int) -> DataFrame:
-    """Per route, the ``size`` waiting stops nearest to its ``_head`` and the cheapest; the rest are ``_reach`` away."""
-    heads = last_steps.groupBy("_route").agg(F.max_by(F.struct(*_SPOT, "stop_order"), "stop_order").alias("_head"))
-    seen = Lookup(heads).join(waiting.withColumn("_spot", F.struct(*_SPOT)), ["_route"])
-    nearest_first = [F.greatest("_km", F.lit(tie_km(whole_units))), "_stop"]
-    ranked = number_rows_within(seen.withColumn("_km", leg_km("_head", "_spot")), "_route", nearest_first, "_rank")
-    is_near = F.col("_rank") < size
-    price = leg_price(F.col("_km"), leg_risk("_head", "_spot"), whole_units)
-    outlook = ranked.groupBy("_route").agg(
-        F.min(F.when(is_near, float("inf")).otherwise(F.col("_km"))).alias("_reach"),
-        F.min_by("_stop", F.struct(price, "_stop")).alias("_cheapest"),
-    )
-    nearby = Lookup(outlook).join(ranked, ["_route"]).where(is_near | (F.col("_stop") == F.col("_cheapest")))
-    return nearby.select(*waiting.columns, "_head", "_reach")
+def improve_tours(paths: DataFrame, count: int, task_stops: int) -> DataFrame:
+    """Close and improve ``paths`` of ``count`` stops in all. The leg that arrives at a first stop is the return."""
+    blocks = paths.withColumn("_block", F.floor(F.col("stop_order") / task_stops))
+    groups = in_tasks(blocks, ["_route", "_block"], count)
+    improved = groups.applyInArrow(lambda block: improve_block(block, task_stops), blocks.schema)
+    tours = checkpoint(improved.drop("_block"))
+    overflow = tours.where(F.col("stop_order") >= task_stops - 1)
+    if not overflow.count():
+        return tours
+    sizes = Lookup(overflow.groupBy("_route").agg((F.max("stop_order").cast("bigint") + 1).alias("_size")))
+    settled = _settle_between_blocks(sizes.join(tours, ["_route"]), task_stops)
+    return sizes.join(tours, ["_route"], "left_anti").unionByName(settled.drop("_size"))
 
 
-def improve_long_tours(seeds: DataFrame, task_stops: int) -> DataFrame:
+def _settle_between_blocks(seeds: DataFrame, task_stops: int) -> DataFrame:
     """Reverse runs of each closed tour until no reversal lowers its price, up to ``task_stops`` of them per pass.
 
     After a change, only the legs around it are searched again. The tours are final once a search of all finds nothing.
     """
-    tours = materialise(seeds.select(*_PLACE, "_stop", "_size", "_weight", F.struct(*_SPOT).alias("_from")))
+    tours = materialise(seeds.select(*_PLACE, "_stop", "_size", "_weight", F.struct(*SPOT).alias("_from")))
     legs = searched = _legs_of(tours)
     while True:
         exchanges = materialise(_gainful_exchanges(searched, legs))
