@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadrisk.jobs.events import MONTHLY_EVENTS
 from roadrisk.jobs.staging import CLEAN
 from roadrisk.operators.staging import CLEAN_COLUMNS
 from roadrisk.plans import RETENTION_DATE
@@ -30,7 +29,7 @@ def stream_events_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly country totals, from events as they land."""
     warehouse = Warehouse.scratch(spark)
     events.stream_monthly_events(_stream(spark, data_dir, "events_raw"), warehouse).awaitTermination()
-    return warehouse.read(MONTHLY_EVENTS)
+    return warehouse.read(events.LIVE_MONTHLY_EVENTS)
 
 
 def stream_road_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streams over feed responses and raw events. See :func:`roadrisk.streaming.runner.maintain` for ``every``.
 
 Counting distinct events without a watermark means remembering every event. That memory is kept in Parquet tables
-beside the results, where it is compact and can be inspected, rather than in the state store.
+beside the results, where it is compact and can be inspected, rather than in the state store. Those tables are
+divided into ranges of event ids, so a batch reads only the ranges of its own events.
 """
 
 from __future__ import annotations
@@ -11,19 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.functions.text import country_code
-from roadrisk.jobs.events import MONTHLY_EVENTS, stored_rows_about
+from roadrisk.jobs.events import by_event_id, stored_rows_about
 from roadrisk.jobs.loading import report_refusals
 from roadrisk.operators.events import LOOK_BACK_DAYS, MONTHLY_KEY, dated, events_to_monthly
-from roadrisk.operators.proximity import NEAR_M, events_near_roads
+from roadrisk.operators.proximity import NEAR_M, RoadIndex, events_near_roads
 from roadrisk.operators.roads import lines_of_class
 from roadrisk.operators.screening import screen
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
-from roadrisk.sinks.warehouse import Release, Warehouse
+from roadrisk.sinks.warehouse import Division, Release, Warehouse
 from roadrisk.sources.feed import read_feed_responses
 from roadrisk.streaming.runner import maintain
 
 FEED_EVENTS = "feed_events"
+LIVE_MONTHLY_EVENTS = "events_monthly_live"
 ROAD_EVENT_COUNTS = "road_event_counts"
 ROAD_SIGHTINGS = "road_event_sightings"
 FORTNIGHT_COUNTS = "fortnight_counts"
@@ -41,30 +43,29 @@ def stream_event_feed(pulls: DataFrame, warehouse: Warehouse, every: str | None
     def apply(release: Release, batch: DataFrame) -> None:
         elements, refused = screen(checkpoint(read_feed_responses(batch)), "pull_id", about=["pulled_at"])
         report_refusals(release, FEED_EVENTS, refused, accumulate_by="pull_id")
-        release.upsert(FEED_EVENTS, elements.where(F.col("event_id").isNotNull()), ["event_id"], latest)
+        release.upsert(FEED_EVENTS, elements.where(F.col("event_id").isNotNull()), ["event_id"], latest, by_event_id())
 
     return maintain(pulls.drop("places"), warehouse, FEED_EVENTS, apply, every)
 
 
 def stream_monthly_events(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the monthly country totals current. Spark's state holds the running totals, one per country and month."""
+    """Keep the monthly country totals of the streamed events current.
 
-    def newest(totals: DataFrame) -> DataFrame:
-        # A month's count only grows, so of its stored and its updated row the greater is the newer.
-        figures = (F.max("events").alias("events"), F.max_by("fatalities", "events").alias("fatalities"))
-        return totals.groupBy(*MONTHLY_KEY).agg(*figures)
+    Spark's state holds the running totals, one per country and month, and each updated total replaces the stored one.
+    The table is the stream's own, since a batch job's totals cover other events than that state does.
+    """
 
     def apply(release: Release, updated: DataFrame) -> None:
-        release.upsert(MONTHLY_EVENTS, updated, MONTHLY_KEY, newest)
+        release.upsert(LIVE_MONTHLY_EVENTS, updated, MONTHLY_KEY)
 
-    return maintain(events_to_monthly(events), warehouse, MONTHLY_EVENTS, apply, every, output_mode="update")
+    return maintain(events_to_monthly(events), warehouse, LIVE_MONTHLY_EVENTS, apply, every, output_mode="update")
 
 
 def stream_road_event_counts(
     events: DataFrame, roads: DataFrame, warehouse: Warehouse, every: str | None = None, radius_m: float = NEAR_M
 ) -> StreamingQuery:
     """Keep each primary road's number of distinct events ever reported near it, and its ``last_pulled_at``."""
-    lines, pair = lines_of_class(roads), ["road_id", "event_id"]
+    index, pair = RoadIndex(lines_of_class(roads), radius_m), ["road_id", "event_id"]
 
     def per_road(counts: DataFrame) -> DataFrame:
         return counts.groupBy("road_id").agg(
@@ -72,14 +73,14 @@ def stream_road_event_counts(
         )
 
     def apply(release: Release, batch: DataFrame) -> None:
-        near = events_near_roads(batch, lines, radius_m).groupBy(*pair).agg(F.max("pulled_at").alias("last_pulled_at"))
+        near = events_near_roads(batch, index).groupBy(*pair).agg(F.max("pulled_at").alias("last_pulled_at"))
         if release.exists(ROAD_SIGHTINGS):
             known = stored_rows_about(release, ROAD_SIGHTINGS, batch).withColumn("events", F.lit(0))
             counted = checkpoint(near.join(known, pair, "left").fillna(1, "events"))
         else:
             counted = checkpoint(near.withColumn("events", F.lit(1)))
-        release.append(ROAD_SIGHTINGS, counted.where(F.col("events") == 1).select(*pair))
-        release.upsert(ROAD_EVENT_COUNTS, per_road(counted), ["road_id"], per_road)
+        release.append(ROAD_SIGHTINGS, counted.where(F.col("events") == 1).select(*pair), by_event_id())
+        release.upsert(ROAD_EVENT_COUNTS, per_road(counted), ["road_id"], per_road, Division(F.col("road_id")))
 
     return maintain(events.select("event_id", "pulled_at", *POSITION), warehouse, ROAD_EVENT_COUNTS, apply, every)
 
@@ -95,14 +96,16 @@ def stream_fortnight_counts(
 
     def apply(release: Release, batch: DataFrame) -> None:
         if not release.exists(COUNTRY_SIGHTINGS):
-            gained = _window_counts(release.replace(COUNTRY_SIGHTINGS, batch.distinct()), days_back)
+            new = checkpoint(batch.distinct())
+            gained = _window_counts(new, days_back)
         else:
             known = checkpoint(stored_rows_about(release, COUNTRY_SIGHTINGS, batch))
             new = checkpoint(batch.subtract(known))
-            release.append(COUNTRY_SIGHTINGS, new)
             counted_before = _window_counts(known, days_back).withColumn("events", -F.col("events"))
             gained = per_window(_window_counts(known.unionByName(new), days_back).unionByName(counted_before))
-        release.upsert(FORTNIGHT_COUNTS, gained.where(F.col("events") > 0), key, per_window)
+        release.append(COUNTRY_SIGHTINGS, new, by_event_id())
+        by_day = Division(F.unix_date("window_end"))
+        release.upsert(FORTNIGHT_COUNTS, gained.where(F.col("events") > 0), key, per_window, by_day)
 
     coded = events.select("event_id", country_code("iso").alias("iso"), "event_date")
     sightings = dated(coded.where(F.col("iso").isNotNull()))

@@ -10,19 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadrisk.folders import Location
-from roadrisk.jobs.events import MONTHLY_EVENTS
+from roadrisk.jobs.events import MONTHLY_EVENTS, refresh_monthly_events
 from roadrisk.jobs.loading import refusals_of
 from roadrisk.jobs.staging import CLEAN, STAGING
 from roadrisk.plans import sheets, streams
 from roadrisk.sources.tables import read_tables
 from roadrisk.streaming import events, monthly
 from roadrisk.streaming.runner import read_landed
-from tests.frames import arrow_table, assert_same_rows, stored, tuples, utc
+from tests.frames import arrow_table, assert_same_rows, frame, stored, tuples, utc
 
 # For each named query: its stream, the table it maintains, the table it follows and any standing tables.
 STREAMS = {
     streams.stream_event_feed: (events.stream_event_feed, events.FEED_EVENTS, "feed_pulls"),
-    streams.stream_events_to_monthly: (events.stream_monthly_events, MONTHLY_EVENTS, "events_raw"),
+    streams.stream_events_to_monthly: (events.stream_monthly_events, events.LIVE_MONTHLY_EVENTS, "events_raw"),
     streams.stream_fortnight_counts: (events.stream_fortnight_counts, events.FORTNIGHT_COUNTS, "events_raw"),
     streams.stream_road_event_counts: (
         events.stream_road_event_counts,
@@ -93,3 +93,16 @@ def test_bad_responses_are_reported_without_stopping_the_feed(spark, warehouse,
     assert tuples(warehouse.read(events.FEED_EVENTS), "event_id", "iso") == [(1, "new")]
     refused = warehouse.read(refusals_of(events.FEED_EVENTS))
     assert sorted(tuples(refused, "pull_id", "reason")) == [(0, "unreadable response"), (2, "response without rows")]
+
+
+def test_a_stream_beside_a_batch_job_loses_no_event(spark, warehouse, tmp_path):
+    def reports(count, toll):
+        return [{"event_id": n, "iso": "XAA", "event_date": "2025-01-01", "fatalities": toll} for n in range(count)]
+
+    refresh_monthly_events(frame(spark, "events_raw", reports(9, "1")), warehouse)
+    for count, toll in ((2, "5"), (1, "-1")):
+        land(tmp_path / "landing", "events_raw", reports(count, toll))
+        landed = read_landed(spark, tmp_path / "landing", "events_raw")
+        events.stream_monthly_events(landed, warehouse).awaitTermination()
+    assert tuples(warehouse.read(events.LIVE_MONTHLY_EVENTS), "events", "fatalities") == [(3, 9)]
+    assert tuples(warehouse.read(MONTHLY_EVENTS), "events", "fatalities") == [(9, 9)]
