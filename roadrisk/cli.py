@@ -18,12 +18,13 @@ from roadrisk.operators.proximity import NEAR_M
 from roadrisk.operators.rates import Prior
 from roadrisk.operators.roads import PRIMARY
 from roadrisk.operators.sheets import country_monthly, country_series, current_area_monthly
+from roadrisk.operators.tiles import ZOOMS
 from roadrisk.plans.catalog import named_queries
 from roadrisk.session import build_session
 from roadrisk.sinks.warehouse import Warehouse, check_table_name
 from roadrisk.sources.feed import read_country_codes
 from roadrisk.sources.files import landed_files, last_files
-from roadrisk.sources.shapefiles import pair_loose_files
+from roadrisk.sources.shapefiles import BoundaryNames, pair_loose_files
 from roadrisk.sources.tables import find_table
 from roadrisk.streaming import events as event_streams
 from roadrisk.streaming import monthly as monthly_streams
@@ -256,10 +257,16 @@ def load_road_layers(run: Run) -> DataFrame:
     return layers.load_road_layers(run.layer_files("roads"), run.warehouse)
 
 
-@command(FILES, UNZIPPED)
+@command(
+    FILES,
+    UNZIPPED,
+    option("--district", "attribute that holds a district's name", default=BoundaryNames().district),
+    option("--region", "attribute that holds its region's name", default=BoundaryNames().region),
+)
 def load_boundary_layers(run: Run) -> DataFrame:
-    """Replace the boundary table from district shapefiles."""
-    return layers.load_boundary_layers(run.layer_files("boundaries"), run.warehouse)
+    """Replace the boundary table from district shapefiles, and list the layers that lack the names."""
+    names = BoundaryNames(run.options.district, run.options.region)
+    return layers.load_boundary_layers(run.layer_files("boundaries"), run.warehouse, names=names)
 
 
 @command(FILES, UNZIPPED)
@@ -302,6 +309,27 @@ def plan_route(run: Run) -> DataFrame:
     return run.warehouse.replace(risk.PLANNED_ROUTE, route).orderBy("stop_order")
 
 
+@command(
+    MONTHLY,
+    option("--rate-weight", "how much a district's rate counts beside distance", type=float, default=1.0),
+    option("--safe-rate", "events per month below which a district is safe", type=float, default=1.0),
+)
+def safest_exit_routes(run: Run) -> DataFrame:
+    """Replace the layer that leads from every road junction to a quiet district."""
+    inputs = run.tables("road_segments", "admin_areas", run.options.monthly_table)
+    return risk.refresh_exit_routes(*inputs, run.warehouse, run.options.rate_weight, run.options.safe_rate)
+
+
+@command(
+    option("--min-zoom", "coarsest zoom level", type=int, default=min(ZOOMS)),
+    option("--max-zoom", "finest zoom level", type=int, default=max(ZOOMS)),
+)
+def export_road_tiles(run: Run) -> DataFrame:
+    """Replace the roads cut into web map tiles."""
+    zooms = range(run.options.min_zoom, run.options.max_zoom + 1)
+    return exports.export_road_tiles(run.table("road_segments"), run.warehouse, zooms)
+
+
 @command(*ROUTING)
 def export_route_layers(run: Run) -> DataFrame:
     """Plan all requested routes, and write their GeoJSON layers to a folder named by the time."""

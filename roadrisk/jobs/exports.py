@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from roadrisk.operators import reports
 from roadrisk.operators.map_packages import package_features, package_index
 from roadrisk.operators.roads import PRIMARY, lines_of_class, road_features
-from roadrisk.operators.routing import plan_routes, route_layers
+from roadrisk.operators.routing import plan_routes, route_features, route_layers
+from roadrisk.operators.tiles import TILE, ZOOMS, road_tile_pieces, tile_index
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv, write_geojson
 from roadrisk.sinks.warehouse import Warehouse
+from roadrisk.skew import sorted_by
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ DASHBOARD_EXTRACT = "dashboard_extract"
 EVENT_MATRIX = "region_month_events"
 FATALITY_MATRIX = "region_month_fatalities"
 ROAD_MAP = "road_map"
+ROAD_TILES = "road_tiles"
+ROAD_TILE_INDEX = "road_tile_index"
 MAP_PACKAGES = "map_packages"
 MAP_PACKAGE_INDEX = "map_package_index"
 
@@ -74,12 +78,25 @@ def export_road_map(
 def export_route_layers(
     stops: DataFrame, folder: str, risk_weight: float = 1.0, method: str = "greedy", run_at: datetime | None = None
 ) -> DataFrame:
-    """Plan every route and write its GeoJSON layers, one route per line, to ``<folder>/routes_<UTC time>``."""
+    """Plan every route and write its GeoJSON, one feature per line, to ``<folder>/routes_<UTC time>``.
+
+    Only the returned rows, each a whole route's layers, gather a route, and only once they are asked for.
+    """
     target = f"{folder}/routes_{(run_at or datetime.now(UTC)).astimezone(UTC):%Y%m%d_%H%M%S}"
-    layers = checkpoint(route_layers(plan_routes(stops, risk_weight=risk_weight, method=method)))
+    routes = checkpoint(plan_routes(stops, risk_weight=risk_weight, method=method))
     log.info("Writing route layers to %s", target)
-    write_geojson(layers, target, column="geojson")
-    return layers
+    write_geojson(route_features(routes), target)
+    return route_layers(routes)
+
+
+def export_road_tiles(roads: DataFrame, warehouse: Warehouse, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+    """Replace the table of road pieces per map tile together with its index, and return the index.
+
+    The pieces are sorted by zoom and tile, so a reader who asks for one tile skips the other files and row groups.
+    """
+    with warehouse.release() as release:
+        pieces = release.replace(ROAD_TILES, sorted_by(checkpoint(road_tile_pieces(roads, zooms)), *TILE))
+        return release.replace(ROAD_TILE_INDEX, tile_index(pieces))
 
 
 def export_map_packages(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,15 @@ from roadrisk.operators.areas import AreaIndex, enrich_with_areas
 from roadrisk.operators.numbering import assign_ids, highest_id
 from roadrisk.operators.proximity import NEAR_M, events_near_roads
 from roadrisk.operators.roads import lines_of_class, measured_layer, simplify_roads, single_lines
-from roadrisk.operators.screening import Screened, screen_files
+from roadrisk.operators.screening import Screened, screen, screen_files
 from roadrisk.schemas import POSITION
-from roadrisk.session import spread
+from roadrisk.session import checkpoint, spread
 from roadrisk.sinks.files import geo_layer
 from roadrisk.sinks.warehouse import Release, Warehouse
-from roadrisk.sources.shapefiles import read_boundary_layers, read_road_layers
+from roadrisk.skew import Lookup
+from roadrisk.sources.shapefiles import BoundaryNames, as_boundaries, as_roads, attribute, read_shapefiles
+
+log = logging.getLogger(__name__)
 
 IMPORTED_ROADS = "roads_imported"
 ROAD_BACKUP = "roads_backup"
@@ -25,6 +30,7 @@ ROADS = "road_segments"
 SIMPLIFIED_ROADS = "roads_simplified"
 MEASURED_ROADS = "roads_measured"
 BOUNDARIES = "admin_areas"
+UNNAMED_BOUNDARIES = "admin_areas_unnamed"
 ENRICHED_MONTHLY = "monthly_enriched"
 PROXIMITY = "events_near_primary_roads"
 PROXIMITY_LINES = "events_near_primary_roads_lines"
@@ -32,9 +38,9 @@ PROXIMITY_LINES = "events_near_primary_roads_lines"
 _RECORD = ("layer_id", "record_no")
 
 
-def _layer_columns(layers: DataFrame) -> DataFrame:
+def _layer_columns(layers: DataFrame, *others: str) -> DataFrame:
     payload = ["content"] if "content" in layers.columns else ["shp", "dbf"]
-    return layers.select("layer_id", "file_name", *payload)
+    return layers.select("layer_id", "file_name", *others, *payload)
 
 
 def _screen_layers(records: DataFrame) -> Screened:
@@ -43,19 +49,54 @@ def _screen_layers(records: DataFrame) -> Screened:
 
 
 def load_road_layers(layers: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
-    """Replace the table of imported roads, as they are in their shapefiles, and its spatially sorted backup."""
-    screened = _screen_layers(read_road_layers(_layer_columns(layers)))
+    """Replace the table of imported roads, with all their attributes, and its spatially sorted backup."""
+    return _publish_roads(read_shapefiles(_layer_columns(layers)), warehouse, allow_empty)
+
+
+def load_boundary_layers(
+    layers: DataFrame, warehouse: Warehouse, allow_empty: bool = False, names: BoundaryNames = BoundaryNames()
+) -> DataFrame:
+    """Replace the boundary table, which keeps all attributes, and list the layers that lack one of ``names``.
+
+    A record's ``area_id`` is a hash of its place in its layer, so it is stable.
+    """
+    return _publish_boundaries(read_shapefiles(_layer_columns(layers)), warehouse, allow_empty, names)
+
+
+def load_all_layers(
+    layers: DataFrame, warehouse: Warehouse, allow_empty: bool = False, names: BoundaryNames = BoundaryNames()
+) -> DataFrame:
+    """Load the layers of ``kind`` roads and boundaries from one decoding, and return one row per record and attribute.
+
+    That listing covers every readable layer, including those refused for the kind of their shapes.
+    """
+    kind = F.col("kind")
+    records = checkpoint(read_shapefiles(_layer_columns(layers.where(kind.isin("roads", "boundaries")), "kind")))
+    _publish_roads(records.where(kind == "roads").drop("kind"), warehouse, allow_empty)
+    _publish_boundaries(records.where(kind == "boundaries").drop("kind"), warehouse, allow_empty, names)
+    readable = screen(records, "layer_id").accepted
+    fields = readable.select(*_RECORD, kind, F.posexplode("attributes").alias("at", "field"))
+    listed = fields.select(*_RECORD, (F.col("at") + 1).alias("field_no"), kind, "field.*")
+    return listed.withColumnsRenamed({"name": "attribute", "type": "field_type"})
+
+
+def _publish_roads(records: DataFrame, warehouse: Warehouse, allow_empty: bool) -> DataFrame:
+    screened = _screen_layers(as_roads(records))
     with loading(warehouse, IMPORTED_ROADS, screened, allow_empty) as release:
         roads = release.replace(IMPORTED_ROADS, screened.accepted.drop("shape_type"))
         release.replace(ROAD_BACKUP, geo_layer(roads))
     return roads
 
 
-def load_boundary_layers(layers: DataFrame, warehouse: Warehouse, allow_empty: bool = False) -> DataFrame:
-    """Replace the boundary table. A record's ``area_id`` is a hash of its place in its layer, so it is stable."""
-    screened = _screen_layers(read_boundary_layers(_layer_columns(layers)))
+def _publish_boundaries(records: DataFrame, warehouse: Warehouse, allow_empty: bool, names: BoundaryNames) -> DataFrame:
+    screened = screen_files(as_boundaries(records, names), "layer_id")
+    missing = F.array_compact(F.array(*(F.when(attribute(name).isNull(), name) for name in names))).alias("missing")
+    lacking = screened.accepted.where(F.col("record_no") == 1).select("layer_id", "file_name", missing)
     with loading(warehouse, BOUNDARIES, screened, allow_empty) as release:
-        return release.replace(BOUNDARIES, screened.accepted.select(F.xxhash64(*_RECORD).alias("area_id"), "*"))
+        if example := release.replace(UNNAMED_BOUNDARIES, lacking.where(F.size("missing") > 0)).first():
+            log.warning("Some boundary layers lack names, such as %s; see %s", example.asDict(), UNNAMED_BOUNDARIES)
+        areas = screened.accepted.drop("file_name")
+        return release.replace(BOUNDARIES, areas.select(F.xxhash64(*_RECORD).alias("area_id"), "*"))
 
 
 def bootstrap_road_layers(
@@ -65,7 +106,7 @@ def bootstrap_road_layers(
 
     A layer with any other shape is refused. Records that the road table already holds keep their ``road_id``.
     """
-    screened = _screen_layers(single_lines(read_road_layers(_layer_columns(layers))))
+    screened = _screen_layers(single_lines(as_roads(read_shapefiles(_layer_columns(layers)))))
     with loading(warehouse, ROADS, screened, allow_empty) as release:
         records, last_id = screened.accepted, 0
         if release.exists(ROADS):
@@ -102,10 +143,10 @@ def refresh_enriched_monthly(monthly: DataFrame, areas: DataFrame | AreaIndex, w
 def refresh_proximity_view(
     events: DataFrame, roads: DataFrame, warehouse: Warehouse, radius_m: float = NEAR_M
 ) -> DataFrame:
-    """Replace the view that links every event row to each primary road within ``radius_m``, and return it."""
+    """Replace the view that links every event row to each primary road within ``radius_m``, and return its pairs."""
     with warehouse.release() as release:
         write_proximity_view(release, events, roads, radius_m)
-    return read_proximity_view(warehouse)
+    return warehouse.read(PROXIMITY)
 
 
 def write_proximity_view(release: Release, events: DataFrame, roads: DataFrame, radius_m: float = NEAR_M) -> None:
@@ -121,7 +162,5 @@ def write_proximity_view(release: Release, events: DataFrame, roads: DataFrame,
 
 
 def read_proximity_view(warehouse: Warehouse) -> DataFrame:
-    """The stored event-road pairs with ``event_geom`` and ``road_geom``."""
-    # Grouping shows Spark that there is one line per road, so it drops the join if the line is not asked for.
-    lines = warehouse.read(PROXIMITY_LINES).groupBy("road_id").agg(F.first("road_geom").alias("road_geom"))
-    return warehouse.read(PROXIMITY).join(lines, "road_id", "left")
+    """The stored event-road pairs with ``event_geom`` and ``road_geom``. A busy road's pairs are spread over tasks."""
+    return Lookup(warehouse.read(PROXIMITY_LINES)).join(warehouse.read(PROXIMITY), ["road_id"], "left")

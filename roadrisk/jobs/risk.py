@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.operators.areas import AreaIndex, indexed
-from roadrisk.operators.proximity import road_event_counts
+from roadrisk.operators.exits import safest_exit_routes
+from roadrisk.operators.proximity import RoadIndex, road_event_counts
 from roadrisk.operators.rates import DEFAULT_PRIOR, Prior, area_event_rates, event_rates, rate_rmse
 from roadrisk.operators.risk import predicted_road_risk, risk_from_counts
 from roadrisk.operators.roads import lines_of_class, roads_of_class
@@ -17,8 +19,11 @@ from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RISK_SCORES = "road_risk_scores"
 PLANNED_ROUTE = "planned_route"
+EXIT_ROUTES = "exit_routes"
 ROUTE_STOPS = 50
 
 
@@ -49,6 +54,23 @@ def validate_rates(monthly: DataFrame, areas: DataFrame, as_of: date, prior: Pri
     return rate_rmse(counts, event_rates(counts, prior), as_of)
 
 
+def refresh_exit_routes(
+    roads: DataFrame,
+    areas: DataFrame,
+    monthly: DataFrame,
+    warehouse: Warehouse,
+    rate_weight: float = 1.0,
+    safe_rate: float = 1.0,
+) -> DataFrame:
+    """Fit the district rates, replace the layer of safest exit routes, and log how many junctions have none."""
+    index = indexed(areas)
+    routes = safest_exit_routes(roads, index, area_event_rates(monthly, index), rate_weight, safe_rate)
+    stored = warehouse.replace(EXIT_ROUTES, routes)
+    stranded = stored.where(F.col("cost").isNull()).count()
+    log.log(logging.WARNING if stranded else logging.INFO, "%d junctions reach no safe one", stranded)
+    return stored
+
+
 def plan_route(
     roads: DataFrame,
     events: DataFrame,
@@ -58,7 +80,8 @@ def plan_route(
 ) -> DataFrame:
     """One route through the midpoints of the ``limit`` primary roads of lowest id, weighted by their observed risk."""
     lines = checkpoint(lines_of_class(roads, limit=limit).select("road_id", "geom"))
-    return route_through(lines, road_event_counts(events, lines), risk_weight, method)
+    index = RoadIndex(lines)
+    return route_through(lines, road_event_counts(index.narrow(events.select(*POSITION)), index), risk_weight, method)
 
 
 def route_through(lines: DataFrame, counts: DataFrame, risk_weight: float = 1.0, method: str = "greedy") -> DataFrame:

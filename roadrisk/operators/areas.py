@@ -66,7 +66,7 @@ class AreaIndex:
         # A line that meets no border lies wholly inside or wholly outside, so its first vertex decides.
         starts_here = (F.col("_number") == 0) & (F.col("_cell") == self._cell_of(road.x1, road.y1))
         keyed = (
-            self._in_each_cell(edges)
+            edges_by_cell(edges, self._cell_degrees)
             .withColumn("_cell", _cell_key(F.col("_column"), F.col("_row")))
             .select("road_id", "_cell", *Edge._fields, starts_here.alias("_starts_here"))
         )
@@ -91,7 +91,7 @@ class AreaIndex:
         leaves = self._line_of(F.greatest(edge.x1, edge.x2)) > F.col("_column")
         east_end_y = F.when(leaves, F.when(edge.x1 > edge.x2, edge.y1).otherwise(edge.y2))
         border_cells = (
-            self._in_each_cell(edges)
+            edges_by_cell(edges, self._cell_degrees)
             .groupBy(*self._columns, "_column", "_row")
             .agg(
                 F.collect_list(F.struct(*Edge._fields, east_end_y.alias("east_end_y"))).alias("_edges"),
@@ -112,28 +112,6 @@ class AreaIndex:
             (~is_border | ((F.col("_passed") - F.col("_leaving")) % 2 == 1)).alias("_flipped"),
         )
 
-    def _in_each_cell(self, edges: DataFrame) -> DataFrame:
-        """Repeat every ``_edge``, as flat coordinates, for each ``_column`` and ``_row`` that it passes through."""
-        flat = edges.withColumns(Edge.of(F.col("_edge"))._asdict()).drop("_edge")
-        edge, column = _flat_edge(), F.col("_column")
-
-        def height_at(x: Column, if_vertical: float) -> Column:
-            share = F.coalesce(F.try_divide(x - edge.x1, edge.x2 - edge.x1), F.lit(if_vertical))
-            return edge.y1 + F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)) * (edge.y2 - edge.y1)
-
-        west = height_at(column * self._cell_degrees - _SLACK, 0.0)
-        east = height_at((column + 1) * self._cell_degrees + _SLACK, 1.0)
-        return (
-            flat.withColumn("_column", F.explode(F.sequence(self._line_of(edge.x1), self._line_of(edge.x2))))
-            .withColumns(
-                {
-                    "_lowest_row": self._line_of(F.least(west, east) - _SLACK),
-                    "_highest_row": self._line_of(F.greatest(west, east) + _SLACK),
-                }
-            )
-            .withColumn("_row", F.explode(F.sequence("_lowest_row", "_highest_row")))
-        )
-
     def _line_of(self, degrees: Column) -> Column:
         return F.floor(degrees / self._cell_degrees)
 
@@ -141,6 +119,32 @@ class AreaIndex:
         return _cell_key(self._line_of(x), self._line_of(y))
 
 
+def edges_by_cell(edges: DataFrame, cell_degrees: float) -> DataFrame:
+    """Repeat every ``_edge``, as flat coordinates, for each ``_column`` and ``_row`` that it passes through."""
+    flat = edges.withColumns(Edge.of(F.col("_edge"))._asdict()).drop("_edge")
+    edge, column = _flat_edge(), F.col("_column")
+
+    def line_of(degrees: Column) -> Column:
+        return F.floor(degrees / cell_degrees)
+
+    def height_at(x: Column, if_vertical: float) -> Column:
+        share = F.coalesce(F.try_divide(x - edge.x1, edge.x2 - edge.x1), F.lit(if_vertical))
+        return edge.y1 + F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)) * (edge.y2 - edge.y1)
+
+    west = height_at(column * cell_degrees - _SLACK, 0.0)
+    east = height_at((column + 1) * cell_degrees + _SLACK, 1.0)
+    return (
+        flat.withColumn("_column", F.explode(F.sequence(line_of(edge.x1), line_of(edge.x2))))
+        .withColumns(
+            {
+                "_lowest_row": line_of(F.least(west, east) - _SLACK),
+                "_highest_row": line_of(F.greatest(west, east) + _SLACK),
+            }
+        )
+        .withColumn("_row", F.explode(F.sequence("_lowest_row", "_highest_row")))
+    )
+
+
 def _cell_key(column: Column, row: Column) -> Column:
     return F.shiftleft(column, 32) + row
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.jobs import exports
 from roadrisk.jobs import layers as jobs
-from roadrisk.operators import areas, proximity, roads
+from roadrisk.operators import areas, boundaries, proximity, roads
 from roadrisk.operators.events import latest_versions
 from roadrisk.plans import REPORT_DATE
 from roadrisk.schemas import POSITION
@@ -18,13 +18,23 @@ from roadrisk.sources.tables import read_files_of_kind, read_table, read_tables
 def load_road_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable road shapefile."""
     layers = read_files_of_kind(spark, data_dir, "layer_files", "roads")
-    return jobs.load_road_layers(layers, Warehouse.scratch(spark), allow_empty=True)
+    return jobs.load_road_layers(layers, Warehouse.scratch(spark), allow_empty=True).drop("attributes")
 
 
 def load_boundary_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable boundary shapefile, each as a multipolygon."""
     layers = read_files_of_kind(spark, data_dir, "layer_files", "boundaries")
-    return jobs.load_boundary_layers(layers, Warehouse.scratch(spark), allow_empty=True).drop("area_id")
+    return jobs.load_boundary_layers(layers, Warehouse.scratch(spark), allow_empty=True).drop("area_id", "attributes")
+
+
+def load_layer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute of every record of the readable shapefiles, which are also loaded as roads and boundaries."""
+    return jobs.load_all_layers(read_table(spark, data_dir, "layer_files"), Warehouse.scratch(spark), allow_empty=True)
+
+
+def audit_area_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The districts that touch or overlap, and the monthly rows that each overlap counts twice."""
+    return boundaries.audit_boundaries(*read_tables(spark, data_dir, "admin_areas", "area_months"))
 
 
 def bootstrap_road_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +66,11 @@ def export_primary_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_road_map(read_table(spark, data_dir, "road_segments"), Warehouse.scratch(spark))
 
 
+def export_road_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roads and line length in every map tile at zooms 5 to 12, after the clipped roads are stored."""
+    return exports.export_road_tiles(read_table(spark, data_dir, "road_segments"), Warehouse.scratch(spark))
+
+
 def offline_map_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the offline map packages, which are written one per region."""
     inputs = read_tables(spark, data_dir, "road_segments", "admin_areas", "area_months", "events_raw")
@@ -96,7 +111,7 @@ def roads_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_near_primary_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event row with each primary road within five kilometres."""
     events, segments = read_tables(spark, data_dir, "events_raw", "road_segments")
-    return jobs.refresh_proximity_view(events, segments, Warehouse.scratch(spark)).drop("event_geom", "road_geom")
+    return jobs.refresh_proximity_view(events, segments, Warehouse.scratch(spark)).drop("event_geom")
 
 
 def nearest_primary_road(spark: SparkSession, data_dir: str) -> DataFrame:

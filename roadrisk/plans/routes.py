@@ -12,6 +12,7 @@ from roadrisk.operators.risk import regional_road_risk, road_segment_risk
 from roadrisk.operators.roads import lines_of_class
 from roadrisk.plans import REPORT_DATE
 from roadrisk.session import checkpoint, new_run_folder
+from roadrisk.sinks.warehouse import Warehouse
 from roadrisk.sources.tables import read_table, read_tables
 
 _ROAD_STOP = ("road_id", "lon", "lat", "risk")
@@ -63,6 +64,12 @@ def route_leg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.leg_alerts(checkpoint(routing.plan_routes(stops)), recent)
 
 
+def safest_exit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road junction's least risk-weighted cost to a quiet district, and the road to take."""
+    inputs = read_tables(spark, data_dir, "road_segments", "admin_areas", "area_months")
+    return risk_jobs.refresh_exit_routes(*inputs, Warehouse.scratch(spark))
+
+
 def route_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and cost between every two stops of each requested route."""
     return routing.route_cost_matrix(read_table(spark, data_dir, "route_stops"))

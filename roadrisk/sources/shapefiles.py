@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import io
 import struct
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
+from typing import NamedTuple
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.planar import assemble_polygons
@@ -24,8 +24,15 @@ from roadrisk.sources.files import UnusableFile, decode_files
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 
-ROAD_ATTRIBUTES = {"way_id": "way_id", "name": "road_name", "highway": "highway", "surface": "surface"}
-BOUNDARY_ATTRIBUTES = {"admin2": "admin2_name", "admin1": "admin1_name"}
+# The columns of a road, and the attributes that they come from.
+ROAD_ATTRIBUTES = {"way_id": "way_id", "road_name": "name", "highway": "highway", "surface": "surface"}
+
+
+class BoundaryNames(NamedTuple):
+    """The attributes of a boundary layer that hold the names of a district and of its region."""
+
+    district: str = "admin2"
+    region: str = "admin1"
 
 
 def pair_loose_files(files: DataFrame) -> DataFrame:
@@ -36,47 +43,58 @@ def pair_loose_files(files: DataFrame) -> DataFrame:
     return shapes.join(tables, ["folder", "stem"], "left").drop("stem")
 
 
-def read_shapefiles(layers: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
+def read_shapefiles(layers: DataFrame) -> DataFrame:
     """The records of each layer, as described in :mod:`roadrisk.sources.files`.
 
-    ``attributes`` maps stored names, in any case, to output names. ``shape_type`` is the format's code, and
-    ``parts`` lists the pieces of a line or the rings of a polygon; it is null for any other shape.
+    ``shape_type`` is the format's code, and ``parts`` lists the pieces of a line or the rings of a polygon; it is null
+    for any other shape. ``attributes`` holds the ``name``, ``type`` letter and ``value`` of every declared attribute,
+    in file order. It is a list and not a map, since the format's short names may repeat.
     """
-    fields = ", ".join([*(f"`{name}` string" for name in attributes.values()), f"shape_type int, parts {MULTILINE}"])
+    fields = f"shape_type int, parts {MULTILINE}, attributes array<struct<name: string, type: string, value: string>>"
     if "content" in layers.columns:
-        return decode_files(layers, partial(_zipped_records, names=list(attributes)), fields)
-    return decode_files(layers, partial(_records, names=list(attributes)), fields, payload=("shp", "dbf"))
+        return decode_files(layers, _zipped_records, fields)
+    return decode_files(layers, _records, fields, payload=("shp", "dbf"))
+
+
+def attribute(name: str) -> Column:
+    """A record's first attribute of that name in any case, or null if its layer declares none."""
+    return F.get(F.filter("attributes", lambda field: F.lower(field["name"]) == name.lower()), 0)
 
 
-def read_road_layers(layers: DataFrame) -> DataFrame:
-    """Road records with ``way_id``, ``road_name``, ``highway``, ``surface``, ``shape_type`` and pieces in ``geom``."""
-    records = read_shapefiles(layers, ROAD_ATTRIBUTES).withColumnRenamed("parts", "geom")
-    return records.withColumn("way_id", whole_number(F.regexp_replace("way_id", r"\.0*$", "")))
+def as_roads(records: DataFrame) -> DataFrame:
+    """Shapefile records with ``way_id``, ``road_name``, ``highway``, ``surface``, and their pieces as ``geom``."""
+    roads = _with_named_attributes(records, ROAD_ATTRIBUTES).withColumnRenamed("parts", "geom")
+    return roads.withColumn("way_id", whole_number(F.regexp_replace("way_id", r"\.0*$", "")))
 
 
-def read_boundary_layers(layers: DataFrame) -> DataFrame:
-    """District records with ``admin2_name``, ``admin1_name`` and a multipolygon in ``geom``."""
-    records = read_shapefiles(layers, BOUNDARY_ATTRIBUTES)
+def as_boundaries(records: DataFrame, names: BoundaryNames = BoundaryNames()) -> DataFrame:
+    """Shapefile records with ``admin2_name``, ``admin1_name``, and their rings as a multipolygon ``geom``."""
+    areas = _with_named_attributes(records, {"admin2_name": names.district, "admin1_name": names.region})
     wrong_shape = F.when(~F.col("shape_type").isin(NULL_SHAPE, POLYGON), "holds shapes that are not polygons")
-    return records.withColumns(
-        {"geom": assemble_polygons("parts"), "problem": F.coalesce("problem", wrong_shape)}
-    ).drop("shape_type", "parts")
+    shaped = areas.withColumns({"parts": assemble_polygons("parts"), "problem": F.coalesce("problem", wrong_shape)})
+    return shaped.withColumnRenamed("parts", "geom").drop("shape_type")
 
 
-def _zipped_records(content: bytes, names: Sequence[str]) -> Iterator[tuple]:
+def _with_named_attributes(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    shape = records.columns.index("shape_type")
+    named = (attribute(name)["value"].alias(column) for column, name in columns.items())
+    return records.select(*records.columns[:shape], *named, *records.columns[shape:])
+
+
+def _zipped_records(content: bytes) -> Iterator[tuple]:
     archive = ZipFile(io.BytesIO(content))
     members = {name.lower(): name for name in archive.namelist() if not name.startswith("__MACOSX/")}
     stem = next((name[:-4] for name in members if name.endswith(".shp")), "")
     shp, dbf = (archive.read(members[stem + end]) if stem + end in members else None for end in (".shp", ".dbf"))
-    return _records(shp, dbf, names)
+    return _records(shp, dbf)
 
 
-def _records(shp: bytes | None, dbf: bytes | None, names: Sequence[str]) -> Iterator[tuple]:
+def _records(shp: bytes | None, dbf: bytes | None) -> Iterator[tuple]:
     if shp is None or dbf is None:
         raise UnusableFile("no .shp member" if shp is None else "no .dbf member")
-    for values, shape in zip(_attributes(dbf, names), _shapes(shp), strict=True):
+    for values, shape in zip(_attributes(dbf), _shapes(shp), strict=True):
         if values is not None:
-            yield *values, *shape
+            yield *shape, values
 
 
 def _shapes(shp: bytes) -> Iterator[tuple[int, list | None]]:
@@ -100,20 +118,23 @@ def _shapes(shp: bytes) -> Iterator[tuple[int, list | None]]:
         yield shape_type, [points[start:end] for start, end in pairwise((*starts, point_count))]
 
 
-def _attributes(dbf: bytes, names: Sequence[str]) -> Iterator[list[str | None] | None]:
-    """The named values of each record, or ``None`` for a record that is marked as deleted."""
+def _attributes(dbf: bytes) -> Iterator[list[tuple[str, str, str | None]] | None]:
+    """The name, type and value of each record's attributes, or ``None`` for a record that is marked as deleted."""
     count, header_size, record_size = struct.unpack_from("<4xIHH", dbf)
     if len(dbf) < header_size + count * record_size:
         raise EOFError("the attribute table is cut off")
-    spans, offset = {}, 1
+    fields, offset = [], 1
     for position in range(32, header_size - 32, 32):
         if dbf.startswith(b"\r", position):
             break
-        name, width = struct.unpack_from("<11s5xB", dbf, position)
-        spans[name.partition(b"\0")[0].decode().lower()] = slice(offset, offset + width)
+        name, kind, width = struct.unpack_from("<11sc4xB", dbf, position)
+        fields.append((_text(name.partition(b"\0")[0]), _text(kind), slice(offset, offset + width)))
         offset += width
-    wanted = [spans.get(name.lower(), slice(0)) for name in names]
     for start in range(header_size, header_size + count * record_size, record_size):
         record = dbf[start : start + record_size]
-        values = [record[span].strip(b" \0").decode(errors="replace") or None for span in wanted]
+        values = [(name, kind, _text(record[span]) or None) for name, kind, span in fields]
         yield None if record.startswith(b"*") else values
+
+
+def _text(stored: bytes) -> str:
+    return stored.strip(b" \0").decode(errors="replace")

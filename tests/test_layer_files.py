@@ -4,7 +4,7 @@ from roadrisk.jobs import layers as jobs
 from roadrisk.jobs.loading import refusals_of
 from roadrisk.schemas import POLYGON, POLYLINE
 from roadrisk.sources.files import landed_files
-from roadrisk.sources.shapefiles import pair_loose_files, read_boundary_layers
+from roadrisk.sources.shapefiles import BoundaryNames, as_boundaries, pair_loose_files, read_shapefiles
 from tests.frames import frame, pairs, records, tuples, utc
 from tests.made_up_files import dbf, shapefile, shp, zipped
 
@@ -39,11 +39,11 @@ def test_road_archives_are_loaded_or_refused_whole(spark, warehouse):
         6: zipped({"a.shp": shapes, "a.dbf": dbf(["name"], [("a",)])}),
     }
     roads = sorted(tuples(jobs.load_road_layers(layer_files(spark, contents), warehouse)))
-    assert [(*road[:-1], pairs(road[-1])) for road in roads] == [
+    assert [(*road[:6], pairs(road[6])) for road in roads] == [
         (1, 1, 12, "Шоссе é", "primary", None, [STREET, LANE]),
         (1, 2, None, None, None, None, None),
     ]
-    assert sorted(row[:7] for row in tuples(warehouse.read(jobs.ROAD_BACKUP))) == roads
+    assert sorted(row[:8] for row in tuples(warehouse.read(jobs.ROAD_BACKUP))) == roads
     assert (
         reasons(warehouse, jobs.IMPORTED_ROADS)
         == {3: "no .dbf member", 4: "no .shp member"} | dict.fromkeys([2, 5, 6], "unreadable")
@@ -66,6 +66,31 @@ def test_boundaries_become_multipolygons(spark, warehouse):
     assert reasons(warehouse, jobs.BOUNDARIES) == {2: "holds shapes that are not polygons"}
 
 
+def test_all_attributes_are_kept_and_the_names_of_districts_can_come_from_any(spark, warehouse):
+    contents = [
+        ("roads", shapefile(POLYLINE, ["Lanes", "name", "name"], [("02", None, "second", [LANE])])),
+        ("boundaries", shapefile(POLYGON, ["adm2_en", "ADM1_EN"], [("Bay", "Coast", [SHELL]), ("Void", None, None)])),
+        ("boundaries", shapefile(POLYGON, ["ADM1_EN"], [("Hills", [ISLAND])])),
+        ("boundaries", shapefile(POLYLINE, ["ADM2_EN"], [("Road", [LANE])])),
+        ("roads", b"not an archive"),
+        ("other", shapefile(POLYLINE, ["name"], [("ignored", [LANE])])),
+    ]
+    layers = frame(spark, "layer_files", [(n, kind, f"{n}.zip", content) for n, (kind, content) in enumerate(contents)])
+    listed = jobs.load_all_layers(layers, warehouse, names=BoundaryNames("ADM2_EN", "ADM1_EN"))
+    assert sorted(tuples(listed, "layer_id", "record_no", "field_no", "attribute", "value")) == [
+        *[(0, 1, 1, "Lanes", "02"), (0, 1, 2, "name", None), (0, 1, 3, "name", "second")],
+        *[(1, 1, 1, "adm2_en", "Bay"), (1, 1, 2, "ADM1_EN", "Coast")],
+        *[(1, 2, 1, "adm2_en", "Void"), (1, 2, 2, "ADM1_EN", None)],
+        *[(2, 1, 1, "ADM1_EN", "Hills"), (3, 1, 1, "ADM2_EN", "Road")],
+    ]
+    for table in (jobs.IMPORTED_ROADS, jobs.ROAD_BACKUP):
+        assert records(warehouse.read(table))[0]["attributes"][0] == {"name": "Lanes", "type": "C", "value": "02"}
+    areas = warehouse.read(jobs.BOUNDARIES).orderBy("layer_id", "record_no")
+    assert tuples(areas, "admin2_name", "admin1_name") == [("Bay", "Coast"), ("Void", None), (None, "Hills")]
+    assert tuples(warehouse.read(jobs.UNNAMED_BOUNDARIES)) == [(2, "2.zip", ["ADM2_EN"])]
+    assert reasons(warehouse, jobs.IMPORTED_ROADS) == {4: "unreadable"}
+
+
 def test_unzipped_shapefiles_are_paired_by_name(spark, tmp_path):
     for name, content in {
         "a.shp": shp(POLYGON, [[SHELL]]),
@@ -73,7 +98,7 @@ def test_unzipped_shapefiles_are_paired_by_name(spark, tmp_path):
         "b.shp": shp(POLYGON, []),
     }.items():
         (tmp_path / name).write_bytes(content)
-    read = read_boundary_layers(pair_loose_files(landed_files(spark, tmp_path)))
+    read = as_boundaries(read_shapefiles(pair_loose_files(landed_files(spark, tmp_path))))
     assert sorted(tuples(read, "file_name", "admin2_name", "problem")) == [
         ("a.shp", "Bay", None),
         ("b.shp", None, "no .dbf member"),

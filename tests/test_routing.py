@@ -10,8 +10,9 @@ import pytest
 
 from roadrisk.jobs.exports import export_route_layers
 from roadrisk.jobs.risk import plan_route
+from roadrisk.operators.roads import lines_of_class
 from roadrisk.operators.route_search import Stops, greedy_order, improve_tour
-from roadrisk.operators.routing import plan_routes, route_cost_matrix, with_tour_totals
+from roadrisk.operators.routing import plan_routes, route_cost_matrix, route_features, with_tour_totals
 from roadrisk.plans import routes
 from tests import brute_force
 from tests.frames import assert_same_rows, frame, records, stop_lists, tuples
@@ -79,6 +80,47 @@ def test_routes_too_long_for_a_task_get_the_same_greedy_order(spark, layout):
         assert [row["leg_cost"] for row in planned[route]] == pytest.approx(costs)
 
 
+def test_neighbourhoods_fetched_by_cell_miss_neither_a_far_cheap_stop_nor_a_lone_one(spark):
+    stops = [(n, lon, lat, 60 if n % 50 else 0) for n, lon, lat, _ in scatter(100, "uniform")] + [(100, 25, 11, 0)]
+    stops += [(n, 26 + n / 100, 11, 0) for n in range(101, 400)]
+    planned = by_route(
+        plan_routes(frame(spark, STOPS, [(1, *stop) for stop in stops]), risk_weight=0.1, task_stops=110)
+    )
+    assert [row["stop_id"] for row in planned[1]] == [stop[0] for stop in brute_force.greedy(stops, weight=0.1)]
+
+
+def test_a_block_of_a_tour_keeps_both_its_ends():
+    _, *columns = np.array(scatter(200, "uniform"), dtype=float).T
+    stops = Stops(*columns, 1.0, True)
+    order = improve_tour(stops, np.arange(200), closed=False)
+    starts, ends = order[:-1], order[1:]
+    prices = stops.price(starts, ends)
+    gains = prices[:, None] + prices - stops.price(starts[:, None], starts) - stops.price(ends[:, None], ends)
+    assert (order[0], order[-1], len(set(order))) == (0, 199, 200)
+    assert np.triu(gains, 1).max() == 0
+
+
+def test_a_risk_too_large_to_price_is_an_error():
+    with pytest.raises(ValueError, match="too large"):
+        greedy_order(Stops(np.array([0.0, 1.0]), np.zeros(2), np.array([0, 1e15]), 1.0, True), 0)
+
+
+def test_an_optional_limit_keeps_the_lowest_ids_of_each_group(spark):
+    stops = frame(spark, STOPS, [(route, *stop) for route in (1, None) for stop in scatter(9, "uniform")])
+    planned = by_route(plan_routes(stops, limit=3))
+    assert [sorted(row["stop_id"] for row in planned[route]) for route in (1, None)] == [[0, 1, 2]] * 2
+    roads = frame(spark, "road_segments", [(n, "primary", None, "ab"[n % 2], [(0, 0)] * n) for n in range(9)])
+    assert sorted(tuples(lines_of_class(roads, limit=2, by=["surface"]), "road_id")) == [(2,), (3,), (4,), (5,)]
+
+
+def test_the_line_of_a_long_route_is_exported_in_parts(spark):
+    planned = frame(spark, f"{STOPS}, stop_order int", [(1, n, n, 0, 0, n) for n in range(9)])
+    features = [json.loads(text) for (text,) in tuples(route_features(planned, legs_per_feature=4))]
+    lines = {each["properties"].get("part"): each["geometry"]["coordinates"] for each in features}
+    assert len(features) == 11
+    assert [[x for x, _ in lines[part]] for part in (0, 1)] == [[0, 1, 2, 3, 4], [4, 5, 6, 7, 8]]
+
+
 def test_tours_too_long_for_a_task_cannot_be_shortened(spark):
     lists = {1: scatter(50, "uniform"), 2: scatter(44, "lattice"), 3: scatter(6, "uniform")}
     stops = frame(spark, STOPS, [(route, *stop) for route in lists for stop in lists[route]])
@@ -156,7 +198,12 @@ def test_route_layers_are_written_under_the_time_of_the_run(spark, tmp_path):
     written = [
         line for file in tmp_path.glob("routes_20250515_060708/part-*") for line in file.read_text().splitlines()
     ]
-    assert sorted(written) == sorted(layer["geojson"] for layer in layers) and len(layers) == 2
+    returned = [feature for layer in layers for feature in json.loads(layer["geojson"])["features"]]
+    in_files, in_rows = (
+        sorted((each["properties"]["route_id"], each["properties"].get("order", -1), each["geometry"]) for each in some)
+        for some in (map(json.loads, written), returned)
+    )
+    assert in_files == in_rows and len(layers) == 2
     for layer in layers:
         ids, lons, lats, _ = zip(*brute_force.greedy(lists[layer["route_id"]]))
         positions = [list(position) for position in zip(lons, lats)]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from roadrisk.jobs.layers import PROXIMITY, PROXIMITY_LINES, read_proximity_view
 from roadrisk.operators.numbering import assign_ids, number_rows, number_rows_within
 from roadrisk.plans import events, reports, risk
 from roadrisk.session import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
@@ -53,6 +54,15 @@ def test_hot_keys_null_keys_and_copies_are_spread_over_the_tasks(spark, lopsided
     assert largest_share(sorted_by(copies, "key")) < 1 / 4
 
 
+def test_the_line_of_a_busy_road_is_joined_in_many_tasks(spark, lopsided, warehouse, many_partitions, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = frame(spark, "road_id bigint, road_geom string", [(0, "line")])
+    warehouse.publish(
+        {PROXIMITY: lopsided.select("id", F.lit(0).cast("bigint").alias("road_id")), PROXIMITY_LINES: lines}
+    )
+    assert largest_share(read_proximity_view(warehouse).dropna()) < 1 / 3
+
+
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
     left, right = (spark.range(90).select(F.col("id").alias(name), (F.col("id") < 80).alias("key")) for name in "ab")
     joined = salted_join(left, right, ["key"], rows_per_salt=20)
