@@ -73,7 +73,7 @@ def _split_and_copy(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``split`` one of its key's salts, and repeat each row of ``copied`` with all of them."""
-    salts, row_hash = _salt_count(keys, hot), _row_hash()
+    salts, row_hash = _salt_count(keys, hot), _row_hash(split)
     # Rows without a key match nothing, so any salt will do for them.
     has_key = reduce(operator.and_, (F.col(name).isNotNull() for name in keys))
     return (
@@ -90,9 +90,10 @@ def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
 
 
-def _row_hash() -> Column:
+def _row_hash(rows: DataFrame) -> Column:
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
     # The partition number parts even identical rows. Unlike a random number, it is the same when a task is retried.
-    return F.hash("*", F.spark_partition_id())
+    return F.hash(*(f"`{name.replace('`', '``')}`" for name in hashable), F.spark_partition_id())
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
@@ -114,7 +115,7 @@ def gathered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     share = max(rows.count() // (2 * partitions), ROWS_PER_SALT)
     large = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > share).collect()
-    salt = F.pmod(_row_hash(), _salt_count(keys, {key: math.ceil(count / share) for key, count in large}))
+    salt = F.pmod(_row_hash(rows), _salt_count(keys, {key: math.ceil(count / share) for key, count in large}))
     return rows.withColumn("_salt", salt).repartition(partitions, *keys, "_salt").drop("_salt")
 
 
