@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import with_value
-from roadrisk.llm.joins import KeySet, row_key
+from roadrisk.llm.joins import row_key, screened, without_keys
 from roadrisk.session import checkpoint, spread
 from roadrisk.skew import Lookup
 
@@ -95,7 +95,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSear
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
     """The rows, unchanged and with all their columns, that :func:`flag_contaminated` finds clean."""
-    return KeySet(_leaks(docs, items, search, BROADCAST_BYTES).select("document")).outside(docs, _document())
+    return without_keys(docs, _document(), _leaks(docs, items, search, BROADCAST_BYTES).select("document"))
 
 
 def _document() -> Column:
@@ -130,7 +130,7 @@ def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch, broadca
     ).dropna(subset="hashes")
     candidates = checkpoint(_candidates(docs, items, search, broadcast_bytes))
 
-    texts = KeySet(candidates.select("document")).screened(docs, _document())
+    texts = screened(docs, _document(), candidates.select("document"))
     texts = texts.select(_document().alias("document"), "text").dropDuplicates(["document"])
     shingled = texts.join(candidates.hint("merge"), "document").withColumn("shingles", _shingle_texts(search.width))
     pairs = shingled.select("document", "shingles", F.explode("items").alias("item"))

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.session import checkpoint
+from roadrisk.skew import Lookup, shuffle_partitions
 
-# A key set's screen has at most this many rows of 16 bytes, however many keys there are.
+# The screen of a table of keys has at most this many rows of 16 bytes, however many keys there are.
 SCREEN_SLOTS = 1 << 20
 
 
@@ -23,7 +23,7 @@ def with_group_totals(
     are aggregated in two steps, and each is sent to just the lanes in which its group has rows. ``rows`` are read
     twice, and ``keys`` must not be null.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*member), F.lit(lanes)))
     groups = dealt.groupBy(*keys).agg(
         F.collect_set("_lane").alias("_lanes"),
@@ -39,44 +39,30 @@ def row_key(id_column: str, content: str) -> Column:
     return F.struct(F.col(id_column), F.xxhash64(content).alias("content_hash"))
 
 
-class KeySet:
-    """The values of a one-column table, for picking rows out of a table that is costly to shuffle.
+def screened(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """All ``rows`` whose ``key`` is in the one-column table ``keys``, and a few others, without shuffling ``rows``.
 
-    The keys are hashed into a Bloom filter of bounded size, which is broadcast. Only rows that pass it go on to the
-    exact join, so the filter never changes a result; with very many keys it merely lets more rows through.
+    The keys are hashed into a Bloom filter of bounded size, which is broadcast. With very many keys it merely lets more
+    rows through. ``left_anti`` gives the rows that it holds back, none of which has such a key.
     """
+    name = _unused_name()
+    slot, bits = _screen_position(F.col(name))
+    screen = keys.toDF(name).groupBy(slot.alias(f"{name}_slot")).agg(F.bit_or(bits).alias(name))
+    slot, bits = _screen_position(key)
+    return rows.join(F.broadcast(screen), [slot == F.col(f"{name}_slot"), F.col(name).bitwiseAND(bits) == bits], how)
 
-    def __init__(self, keys: DataFrame):
-        self._key, self._slot, self._bits = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "slot", "bits"))
-        self._keys = checkpoint(keys.toDF(self._key).distinct())
-        slot, bits = _screen_position(F.col(self._key))
-        self._screen = self._keys.groupBy(slot.alias(self._slot)).agg(F.bit_or(bits).alias(self._bits))
-
-    def is_empty(self) -> bool:
-        return self._keys.isEmpty()
-
-    def screened(self, rows: DataFrame, key: Column) -> DataFrame:
-        """All ``rows`` whose ``key`` is in the set, and a few others, without a shuffle."""
-        return self._join_screen(rows, key, "left_semi")
-
-    def within(self, rows: DataFrame, key: Column) -> DataFrame:
-        """Exactly the ``rows`` whose ``key`` is in the set."""
-        return self._join_keys(self.screened(rows, key), key, "left_semi")
-
-    def outside(self, rows: DataFrame, key: Column) -> DataFrame:
-        """Exactly the ``rows`` whose ``key`` is not in the set."""
-        if self.is_empty():
-            return rows
-        cleared = self._join_keys(self.screened(rows, key), key, "left_anti")
-        return self._join_screen(rows, key, "left_anti").union(cleared)
-
-    def _join_screen(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        slot, bits = _screen_position(key)
-        passes = [slot == F.col(self._slot), F.col(self._bits).bitwiseAND(bits) == bits]
-        return rows.join(F.broadcast(self._screen), passes, how)
-
-    def _join_keys(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
-        return rows.join(self._keys.hint("shuffle_hash"), key == F.col(self._key), how)
+
+def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Exactly the ``rows`` whose ``key`` is not in ``keys``. At most those that pass the screen are shuffled."""
+    name = _unused_name()
+    unwanted = Lookup(keys.toDF(name).distinct())
+    doubtful = rows if unwanted.is_small else screened(rows, key, unwanted.rows)
+    cleared = unwanted.join(doubtful.withColumn(name, key), [name], "left_anti").drop(name)
+    return cleared if unwanted.is_small else screened(rows, key, unwanted.rows, "left_anti").union(cleared)
+
+
+def _unused_name() -> str:
+    return f"key_{uuid.uuid4().hex}"
 
 
 def _screen_position(key: Column) -> tuple[Column, Column]:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.batches import text_function
-from roadrisk.llm.joins import KeySet, with_group_totals
+from roadrisk.llm.joins import screened, with_group_totals, without_keys
 from roadrisk.llm.shingles import fingerprints, half_keys, link_sets, shingle_sets
 from roadrisk.operators.components import connected_components
 from roadrisk.session import checkpoint, materialise, spread
@@ -107,13 +107,13 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
     """
     groups = near_duplicate_groups(docs, banding).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
     contested = checkpoint(groups.where(~F.col("kept") | (F.col("count") > 1)))
-    doc_id = F.col("doc_id")
-    single = KeySet(contested.select("doc_id")).outside(docs, doc_id)
-    if contested.where("kept").isEmpty():
+    single = without_keys(docs, F.col("doc_id"), contested.select("doc_id"))
+    repeated = contested.where("kept").select("doc_id")
+    if not repeated.count():
         return single
-    repeated = KeySet(contested.where("kept").select("doc_id")).within(docs, doc_id)
-    least = F.min_by(F.struct("*"), F.struct(F.col("text").isNull(), "text"))
-    return single.union(repeated.groupBy("doc_id").agg(least.alias("row")).select("row.*"))
+    least = F.min_by(F.struct("*"), F.struct(F.col("text").isNull(), "text")).alias("row")
+    winners = screened(docs, F.col("doc_id"), repeated).groupBy("doc_id").agg(least)
+    return single.union(winners.join(repeated.hint("merge"), "doc_id", "left_semi").select("row.*"))
 
 
 def _signed(docs: DataFrame, banding: Banding) -> DataFrame:
@@ -163,7 +163,7 @@ def _sets_of(candidates: DataFrame, docs: DataFrame, banding: Banding) -> DataFr
         return pa.StructArray.from_arrays(fields, ["fingerprint", "shingles"])
 
     full_set = text_function(build, "fingerprint bigint, shingles array<bigint>")
-    texts = KeySet(candidates.select("doc_id")).screened(docs, F.col("doc_id"))
+    texts = screened(docs, F.col("doc_id"), candidates.select("doc_id"))
     return texts.select("doc_id", full_set("text").alias("set")).select("doc_id", "set.*").dropDuplicates(_SET)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadrisk.folders import Location
 from roadrisk.llm import warc_records
-from roadrisk.llm.joins import KeySet, row_key, with_group_totals
+from roadrisk.llm.joins import row_key, screened, with_group_totals, without_keys
 from roadrisk.session import checkpoint, spread
 from roadrisk.skew import salted_join
 
@@ -72,7 +72,7 @@ def write_archives(
     original = F.max(F.struct("page.page_id", "url"))
     repeated = with_group_totals(headers, ["digest"], ["row"], having=F.count("*") > 1, original=original)
     revisits = checkpoint(repeated.where(~F.col("page.page_id").eqNullSafe(F.col("original.page_id"))))
-    responses = KeySet(revisits.select("page")).outside(pages, page)
+    responses = without_keys(pages, page, revisits.select("page"))
     revisits = revisits.select("page.page_id", "url", "digest", "length", "original")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -121,7 +121,7 @@ def resolve_revisits(records: DataFrame, inherit: Sequence[str] = ("payload",))
     records = checkpoint(records.drop("refers_to"))
     is_revisit, digest = F.col("record_type").eqNullSafe("revisit"), F.col("payload_digest")
     responses, revisits = records.where(~is_revisit), records.where(is_revisit)
-    wanted = KeySet(revisits.select(digest)).screened(responses, digest)
+    wanted = screened(responses, digest, revisits.select(digest))
     originals = wanted.groupBy(digest).agg(F.max(F.struct("page_id", *inherit)).alias("original"))
     joined = salted_join(revisits.select(digest, F.struct("*").alias("own")), originals, ["payload_digest"], "left")
     resolved = joined.select(

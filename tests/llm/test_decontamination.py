@@ -48,7 +48,7 @@ def test_flags_of_the_stored_documents(spark, data_dir):
     assert sorted(flags) == sorted((doc_id, doc_id in leaking) for doc_id, _ in docs)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     question = "what is the capital of the invented land of Ostrevane"
     items = [(1, question), (1, question), (None, "an item that has no id"), (2, None), (3, "?!"), (4, "yes")]
     filler = prose(random.Random(2), 100_000)

@@ -62,7 +62,7 @@ def test_a_crowd_of_near_copies_and_a_shared_passage_need_no_blockwise_meetings(
     assert sum(seats.count() for seats in seated) == 0
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     numbered = [f"w{n}" for n in range(24)]
     long_text = prose(random.Random(3), 300_000)
     docs = [

@@ -35,7 +35,7 @@ def members(archive):
         archive = reader.unused_data
 
 
-def test_odd_rows_round_trip(spark, tmp_path):
+def test_odd_rows_round_trip(spark, tmp_path, either_join):
     at_limit, below, forged = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0" * 40
     pages = [
         *((n, f"http://example.org/{n}", "<p>hot</p>" * 200) for n in range(100, 400)),
