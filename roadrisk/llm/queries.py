@@ -65,9 +65,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 16 shards, its size and checksum, and its shard were there one more."""
-    utf8 = F.col("text").cast("binary")
-    size = F.coalesce(F.length(utf8), F.lit(0)).cast("bigint") + 1
+    """Each document's shard and slot among 16 shards, its size and checksum, and its shard were there one more.
+
+    The size counts a separator after the text. A null text has no bytes, and so the checksum 0.
+    """
+    utf8 = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(utf8).cast("bigint") + 1
     docs = read_corpus_table(spark, data_dir, "documents")
     manifest = docs.select("doc_id", size.alias("size"), F.crc32(utf8).alias("text_crc32"), F.lit("key").alias("law"))
     sharded = assign_shards(manifest, SHARDS, tie_break=["size", "text_crc32"])
@@ -75,7 +78,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic and its number of toxic passages, learned from four fifths of the labels."""
+    """Each document's chance of being toxic and its count of toxic passages, learned from four fifths of the labels."""
     docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
     held_out = _in_fold(0, of=5)
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))

@@ -47,8 +47,8 @@ def test_unusable_weights_are_refused(spark, shards):
 
 def test_shards_of_the_stored_documents(spark, data_dir):
     sharded = queries.document_shards(spark, data_dir)
-    texts = {row["doc_id"]: row["text"] and row["text"].encode() for row in stored(data_dir, "documents")}
-    expected = [(doc_id, len(text or b"") + 1, text and zlib.crc32(text)) for doc_id, text in texts.items()]
+    texts = {row["doc_id"]: (row["text"] or "").encode() for row in stored(data_dir, "documents")}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
     assert sorted(tuples(sharded, "doc_id", "size", "text_crc32")) == sorted(expected)
     assert all(grown in (shard, 16) and shard < 16 for shard, grown in tuples(sharded, "shard", "grown_shard"))
     assert_gapless(sharded)
