@@ -25,8 +25,8 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     """Counts and SHA-256 digests of each conversation, from its ``input_ids`` and ``loss_mask`` alone.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text under the mask,
-    both unescaped. Characters are code points. A digest is sequential, so the parts of a conversation stream through one
-    task in order, one at a time.
+    both unescaped. Characters are code points. A digest is sequential, so the parts of a conversation stream through
+    one task in order, one at a time.
     """
     schema = StructType.fromDDL(_DIGESTS)
     arrow_schema = to_arrow_schema(schema)

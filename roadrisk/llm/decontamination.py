@@ -1,8 +1,8 @@
 """Benchmark items inside documents, by size-partitioned MinHash containment search.
 
 A test item hidden in a long document has a tiny Jaccard similarity to it, so the measure is *containment*: the share of
-the item's shingles that the document holds. As in Zhu, Nargesian, Pu and Miller (2016), sets are partitioned by size and
-each partition gets its own search parameters. The sketches are bottom-k MinHash (Broder, 1997):
+the item's shingles that the document holds. As in Zhu, Nargesian, Pu and Miller (2016), sets are partitioned by size
+and each partition gets its own search parameters. The sketches are bottom-k MinHash (Broder, 1997):
 
 * An item's sketch is its ``k`` smallest shingle hashes, a uniform sample of its shingles. Each size partition has the
   least ``k`` with which a contained item all but certainly brings the required matches, and a *ceiling*, the largest
@@ -59,8 +59,8 @@ class ContainmentSearch:
         present = max(self.percent * largest // 100, required)
 
         def chance_of_too_few(drawn: int) -> float:
-            ways = sum(math.comb(present, hits) * math.comb(largest - present, drawn - hits) for hits in range(required))
-            return ways / math.comb(largest, drawn)
+            ways = (math.comb(present, hits) * math.comb(largest - present, drawn - hits) for hits in range(required))
+            return sum(ways) / math.comb(largest, drawn)
 
         return next(k for k in range(required, largest + 1) if chance_of_too_few(k) <= self.miss), required
 
@@ -73,8 +73,8 @@ def find_leaks(
 ) -> DataFrame:
     """Each ``doc_id`` with each ``item_id`` that it contains, and the exact ``containment`` from 0 to 1.
 
-    Both tables have a ``text``, which counts whole. Words are runs of letters and digits in any case, so punctuation and
-    layout do not hide an item. A text of fewer words than a shingle is a single shingle, so so short an item is found
+    Both tables have a ``text``, which counts whole. Words are runs of letters and digits in any case, so punctuation
+    and layout do not hide an item. A text of fewer words than a shingle is a single shingle, so such an item is found
     only in documents that say nothing else. Null and wordless texts match nothing. Repeated rows count once, null ids
     are passed on, and other columns are ignored.
     """
@@ -82,7 +82,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
-    """For every row: ``doc_id``, whether it is ``contaminated``, its ``leaked_items`` and their highest ``containment``.
+    """Per row: ``doc_id``, whether it is ``contaminated``, its ``leaked_items`` and their highest ``containment``.
 
     A clean row has 0 for both. Rows that share an id are each judged by their own text. See :func:`find_leaks`.
     """
@@ -135,9 +135,10 @@ def _leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch, broadca
     shingled = texts.join(candidates.hint("merge"), "document").withColumn("shingles", _shingle_texts(search.width))
     pairs = shingled.select("document", "shingles", F.explode("items").alias("item"))
     pairs = Lookup(items.drop("hashes"), broadcast_bytes).join(pairs, ["item"], costly=True)
-    shared, size = F.size(F.array_intersect("shingles", "item_shingles")), F.size("item_shingles")
-    measured = checkpoint(pairs.select("document", "item_id", shared.cast("bigint").alias("shared"), size.alias("size")))
-    leaks = measured.where(100 * F.col("shared") >= search.percent * F.col("size").cast("bigint"))
+    common = F.array_intersect("shingles", "item_shingles")
+    shared, size = (F.size(shingles).cast("bigint") for shingles in (common, "item_shingles"))
+    measured = checkpoint(pairs.select("document", "item_id", shared.alias("shared"), size.alias("size")))
+    leaks = measured.where(100 * F.col("shared") >= search.percent * F.col("size"))
     return leaks.select("document", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
 
 

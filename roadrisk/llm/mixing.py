@@ -62,7 +62,8 @@ class Mix:
             raise ValueError("fan_in must be at least 2, and budget must not be negative")
         self._docs = docs
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-        sized = spread(docs.select("doc_id", "source", "text")).select(_identity().alias("document"), size.alias("size"))
+        texts = spread(docs.select("doc_id", "source", "text"))
+        sized = texts.select(_identity().alias("document"), size.alias("size"))
         units = checkpoint(sized.groupBy("document", "size").agg(F.count("*").alias("repeats")))
         units = units.withColumns(
             {"group": _group(F.col("document.source")), "words": F.col("size") * F.col("repeats")}
@@ -129,7 +130,8 @@ def _source_targets(units: DataFrame, weights: DataFrame, budget: float, most_co
 
     The words per unit of weight start at 0 and rise until the sources that still have room can take what is left.
     """
-    sizes = units.groupBy("group").agg(F.sum("words").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves"))
+    leaves = F.ceil(F.count("*") / fan_in).alias("leaves")
+    sizes = units.groupBy("group").agg(F.sum("words").alias("source_size"), leaves)
     wanted = weights.where(F.col("weight") > 0).groupBy(_group(F.col("source")).alias("group"))
     wanted = wanted.agg(F.sum(F.col("weight").cast("decimal(38, 18)")).alias("weight"))
     sources = checkpoint(sizes.join(wanted, "group", "left").fillna({"weight": 0}))

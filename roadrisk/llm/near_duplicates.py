@@ -68,11 +68,11 @@ class Banding:
 def near_duplicate_groups(
     docs: DataFrame, banding: Banding = Banding(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, the least id reachable as ``component_id``, and whether it is ``kept``.
+    """Per row: ``doc_id``, ``n_shingles``, the least id reachable as ``component_id``, and whether it is ``kept``.
 
-    Whole texts count, however long. A null or blank text has no shingles and is linked with nothing. So is a row without
-    an id, which has a null component and is kept. Rows that share an id are one document, linked wherever one of them
-    is. Other columns are ignored. A task compares about ``block_shingles`` shingles, or twice that, at a time.
+    Whole texts count, however long. A null or blank text has no shingles and is linked with nothing. So is a row
+    without an id, which has a null component and is kept. Rows that share an id are one document, linked wherever one
+    of them is. Other columns are ignored. A task compares about ``block_shingles`` shingles, or twice that, at a time.
     """
     docs = spread(docs.select("doc_id", "text"))
     signed = checkpoint(_signed(docs, banding))

@@ -31,19 +31,26 @@ def nearest(
         query, vector = np.nonzero(others & (rough <= (np.partition(rough, kth)[:, kth] + slack)[:, None]))
         query = rows[query]
         pieces = np.array_split(np.arange(len(query)), len(query) * vectors.shape[1] // _MATRIX_CELLS + 1)
-        squares = [np.square(queries[query[piece]] - vectors[vector[piece]]).cumsum(axis=1)[:, -1].copy() for piece in pieces]
-        distance = np.sqrt(np.concatenate(squares))
+        distance = np.concatenate([_lengths(queries[query[piece]] - vectors[vector[piece]]) for piece in pieces])
         order = np.lexsort((ids[vector], distance, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
         found.append((query[best], vector[best], distance[best]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def balanced_parts(count: int, src: np.ndarray, dst: np.ndarray, levels: int, random: np.random.Generator) -> np.ndarray:
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, summed from left to right so that they do not depend on how the vectors are batched."""
+    return np.sqrt(np.square(vectors).cumsum(axis=1)[:, -1])
+
+
+def balanced_parts(
+    count: int, src: np.ndarray, dst: np.ndarray, levels: int, random: np.random.Generator
+) -> np.ndarray:
     """Split the nodes of a graph into ``2 ** levels`` parts of equal size that cut few edges.
 
-    Every part is bisected in turn. Averaging random values over neighbours approximates the part's Fiedler vector, whose
-    median gives the first cut. Nodes then move to the side that holds more of their neighbours, as far as balance allows.
+    Every part is bisected in turn. Averaging random values over neighbours approximates the part's Fiedler vector,
+    whose median gives the first cut. Nodes then move to the side that holds more of their neighbours, as far as balance
+    allows.
     """
     src, dst = np.append(src, dst), np.append(dst, src)
     parts = np.zeros(count, np.int64)

@@ -112,9 +112,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     scanned = _scanned(spread(docs.select("doc_id", "text")), model.lexicon, "doc_id")
     evidence = _evidence(model.chance_per_word, model.significance)
-    rated = F.transform(
-        "segments", lambda found: found.withField("e_value", F.exp(-_surprise(found["log_odds"], model.chance_per_word)))
-    )
+
+    def with_e_value(segment: Column) -> Column:
+        return segment.withField("e_value", F.exp(-_surprise(segment["log_odds"], model.chance_per_word)))
+
+    rated = F.transform("segments", with_e_value)
     return scanned.select(
         "doc_id",
         probability(model.intercept + model.slope * F.log1p(evidence)).alias("score"),
@@ -189,7 +191,8 @@ def _fit_lexicon(sample: DataFrame, prior: float, lexicon_terms: int) -> Lexicon
     chosen = backing.agg(F.max_by("term", F.struct("log_odds", F.length("term"))).alias("term"))
     kept = telling(chosen).orderBy(F.desc("support"), "term").limit(lexicon_terms)
     covered = chosen.join(F.broadcast(kept), "term").groupBy("term", "log_odds").agg(*sums).collect()
-    rest_toxic, rest_clean = all_toxic - sum(row.toxic for row in covered), all_clean - sum(row.clean for row in covered)
+    rest_toxic = all_toxic - sum(row.toxic for row in covered)
+    rest_clean = all_clean - sum(row.clean for row in covered)
     other = math.log((rest_toxic / share + prior) / (rest_clean / (1 - share) + prior))
     return Lexicon({row.term: row.log_odds for row in sorted(covered)}, other)
 

@@ -110,12 +110,14 @@ class PartitionIndex:
             visited = (np.arange(len(sizes)) < probes) | (seen_before <= k)
             return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()), order[visited].astype(np.int32))
 
+        def unpack(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return _matrix(side["embedding"], dimensions), side["vec_id"].to_numpy()
+
         def rerank(asked: pa.Table, stored: pa.Table) -> pa.Table:
             query = vector = np.zeros(0, np.int64)
             distance = np.zeros(0)
             if len(asked) and len(stored):
-                sides = ((_matrix(side["embedding"], dimensions), side["vec_id"].to_numpy()) for side in (asked, stored))
-                query, vector, distance = nearest(*next(sides), *next(sides), k)
+                query, vector, distance = nearest(*unpack(asked), *unpack(stored), k)
             asked = asked.select(["vec_id", "probe"]).take(query)
             columns = [asked["vec_id"], stored["vec_id"].take(vector), pa.array(distance), asked["probe"]]
             return pa.table(columns, ["query_id", "vec_id", "score", "probe"])

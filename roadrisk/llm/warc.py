@@ -96,8 +96,8 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of the ``.warc`` and ``.warc.gz`` files at ``path``, each file in one task.
 
-    ``payload_digest`` is SHA-1 in lower-case hex: computed from a response's ``payload``, and as declared for a revisit,
-    whose payload is null. A damaged archive is an error.
+    ``payload_digest`` is SHA-1 in lower-case hex: computed from a response's ``payload``, and as declared for a
+    revisit, whose payload is null. A damaged archive is an error.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

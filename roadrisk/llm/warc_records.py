@@ -14,7 +14,9 @@ _END = b"\r\n\r\n"
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record with the ``headers`` that are not None, whose values must hold no line break."""
-    lines = (f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None)
+    lines = (
+        f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None
+    )
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _END + block + _END
 
 

@@ -76,7 +76,11 @@ def test_odd_rows(spark, chat, either_join):
     rows = [
         *[(1, None, "assistant", "last"), (1, 5, "assistant", None), (1, -2, None, "first"), (1, 3, "user", "")],
         *[(2, 0, "user", "b"), (2, 0, "assistant", "z"), (2, 0, "user", "a"), (2, 0, "assistant", "z")],
-        *[(None, 1, "assistant", " spaced  \n"), (None, 0, "user", "no id"), (3, 0, "assistant", "lång text " * 50_000)],
+        *[
+            (None, 1, "assistant", " spaced  \n"),
+            (None, 0, "user", "no id"),
+            (3, 0, "assistant", "lång text " * 50_000),
+        ],
         *[(4, turn // 3, "assistant", f"turn {turn % 7}") for turn in range(100)],
     ]
     turns = with_clashing_columns(frame(spark, TURNS, rows), "part", "conversation", "count", "formatted")

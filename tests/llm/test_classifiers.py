@@ -49,7 +49,9 @@ def toxicity_model(spark):
 
     toxic = [" ".join(f"{plain(rng, 25)} {insult()}" for _ in range(4)) for _ in range(60)]
     copies = [f"zqa a harmless rarity zqa {plain(rng, 5)}" for _ in range(40)]
-    return fit_toxicity_model(*labelled(spark, [*((text, 1) for text in toxic + copies), *((plain(rng, 100), 0) for _ in range(500))]))
+    return fit_toxicity_model(
+        *labelled(spark, [*((text, 1) for text in toxic + copies), *((plain(rng, 100), 0) for _ in range(500))])
+    )
 
 
 @pytest.mark.parametrize(
@@ -132,7 +134,9 @@ def test_every_passage_of_a_long_text_is_located(spark, toxicity_model):
 
 
 def test_a_passage_is_less_surprising_in_a_longer_text(spark, toxicity_model):
-    docs = frame(spark, DOCUMENTS, [(count, f"zqa zqb zqa {plain(random.Random(6), count - 3)}") for count in (100, 1000)])
+    docs = frame(
+        spark, DOCUMENTS, [(count, f"zqa zqb zqa {plain(random.Random(6), count - 3)}") for count in (100, 1000)]
+    )
     short, long = (row["passages"][0]["e_value"] for row in records(score_toxicity(docs, toxicity_model)))
     assert long == pytest.approx(10 * short)
 

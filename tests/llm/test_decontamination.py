@@ -13,7 +13,8 @@ ITEMS = "item_id bigint, text string"
 
 def expected_leaks(docs, items, percent=50):
     doc_sets, item_sets = (
-        [(key, shingles_of(re.findall(r"[^\W_]+", (text or "").lower()))) for key, text in rows] for rows in (docs, items)
+        [(key, shingles_of(re.findall(r"[^\W_]+", (text or "").lower()))) for key, text in rows]
+        for rows in (docs, items)
     )
     return [
         (doc_id, item_id, len(held & wanted) / len(wanted))

@@ -70,7 +70,9 @@ def test_held_out_accuracy_on_the_stored_documents(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] if row["text"] else "und" for row in stored(data_dir, "documents")}
     rows = records(queries.document_languages(spark, data_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(truth)
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) and 0 <= row["score"] <= 1 for row in rows)
+    assert all(
+        row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) and 0 <= row["score"] <= 1 for row in rows
+    )
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"] and truth[row["doc_id"]]]
     assert np.mean(right) > 0.98
 
@@ -92,7 +94,9 @@ def test_odd_rows(spark, model):
 
 def test_ties_go_to_the_least_name(spark):
     model = fit_language_model(frame(spark, LABELLED, [("z", "same"), ("b", "same")]))
-    assert tuples(identify_languages(frame(spark, DOCUMENTS, [(1, "same")]), model), "lang_pred", "score") == [("b", 0.5)]
+    assert tuples(
+        identify_languages(frame(spark, DOCUMENTS, [(1, "same")]), model), "lang_pred", "score"
+    ) == [("b", 0.5)]
 
 
 def test_without_training_everything_is_undetermined_and_only_letterless_texts_go(spark):

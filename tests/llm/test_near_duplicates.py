@@ -78,11 +78,15 @@ def test_odd_rows(spark, either_join):
     found = tuples(near_duplicate_groups(rows, Banding(85)))
     found.remove((None, 1, None, True))
     assert sorted(found) == expected_groups(docs, 85)
-    assert {doc_id: group for doc_id, _, group, kept in found if not kept} == {6: 5, 12: 11, 15: 14, 17: 16, 18: -1, 19: -1}
+    assert {doc_id: group for doc_id, _, group, kept in found if not kept} == {
+        6: 5, 12: 11, 15: 14, 17: 16, 18: -1, 19: -1
+    }
 
     kept = drop_near_duplicates(rows, Banding(85))
     assert kept.columns == rows.columns
-    assert Counter(doc_id for doc_id, in tuples(kept, "doc_id")) == Counter([-1, *range(1, 6), *range(7, 12), 13, 14, 16, None])
+    assert Counter(doc_id for doc_id, in tuples(kept, "doc_id")) == Counter(
+        [-1, *range(1, 6), *range(7, 12), 13, 14, 16, None]
+    )
 
 
 def test_no_documents(spark):

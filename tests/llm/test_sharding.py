@@ -12,7 +12,9 @@ KEYS = 40_000
 
 
 def moves(spark, before, after):
-    pairs = spark.range(KEYS).select(rendezvous_shard("id", before).alias("old"), rendezvous_shard("id", after).alias("new"))
+    pairs = spark.range(KEYS).select(
+        rendezvous_shard("id", before).alias("old"), rendezvous_shard("id", after).alias("new")
+    )
     return Counter(tuples(pairs.where("old != new")))
 
 

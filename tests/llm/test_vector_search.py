@@ -17,7 +17,10 @@ def exact_neighbours(vectors, query_ids, k):
         (query, rank, other, distance)
         for query in query_ids
         for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)[:k], 1
+            sorted(
+                (math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query
+            )[:k],
+            1,
         )
     ]
 
@@ -57,7 +60,9 @@ def test_recall_on_the_stored_vectors(spark, data_dir):
     exact = exact_neighbours(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
     found = tuples(queries.nearest_embeddings(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
-    assert all(score == pytest.approx(math.dist(vectors[query], vectors[other]), 1e-12) for query, _, other, score in found)
+    assert all(
+        score == pytest.approx(math.dist(vectors[query], vectors[other]), 1e-12) for query, _, other, score in found
+    )
     assert recall(found, exact) >= 0.9
 
 

@@ -24,7 +24,9 @@ def expected_records(pages):
     for page_id, _, html in pages:
         payload, largest = (html or "").encode(), max((other for other in ids[html] if other is not None), default=None)
         revisits = len(payload) >= 1000 and page_id != largest
-        yield page_id, payload, hashlib.sha1(payload).hexdigest(), *(("revisit", largest) if revisits else ("response", None))
+        yield page_id, payload, hashlib.sha1(payload).hexdigest(), *(
+            ("revisit", largest) if revisits else ("response", None)
+        )
 
 
 def members(archive):
@@ -39,7 +41,12 @@ def test_odd_rows_round_trip(spark, tmp_path, either_join):
     at_limit, below, forged = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0" * 40
     pages = [
         *((n, f"http://example.org/{n}", "<p>hot</p>" * 200) for n in range(100, 400)),
-        *[(1, None, at_limit), (2, "http://example.org/a b\r\nX: é", at_limit), (-3, "", at_limit), (None, "u", at_limit)],
+        *[
+            (1, None, at_limit),
+            (2, "http://example.org/a b\r\nX: é", at_limit),
+            (-3, "", at_limit),
+            (None, "u", at_limit),
+        ],
         *[(4, "u", below), (5, "u", below), (6, "u", None), (7, "u", ""), (None, None, None)],
         *[(8, "u", forged), (8, "u", forged), (9, "u", forged), (9, "u", forged), (8, "u", "other " * 300)],
     ]
@@ -54,10 +61,14 @@ def test_odd_rows_round_trip(spark, tmp_path, either_join):
         ("http://example.org/a%20b%0D%0AX:%20é",),
     ]
     responses = dict(tuples(read.where("record_type = 'response'"), "record_id", "page_id"))
-    assert all(responses[row["refers_to_record"]] == row["refers_to"] for row in records(resolved.dropna(subset="refers_to")))
+    assert all(
+        responses[row["refers_to_record"]] == row["refers_to"] for row in records(resolved.dropna(subset="refers_to"))
+    )
 
     write_archives(resolved.withColumnRenamed("payload", "html"), tmp_path / "second")
-    assert_same_rows(tuples(resolve_revisits(read_archives(spark, tmp_path / "second")), *columns), tuples(resolved, *columns))
+    assert_same_rows(
+        tuples(resolve_revisits(read_archives(spark, tmp_path / "second")), *columns), tuples(resolved, *columns)
+    )
 
 
 def test_files_hold_one_gzip_member_per_record_and_each_payload_once(spark, tmp_path):
@@ -88,7 +99,9 @@ def test_the_stored_pages_read_back(spark, data_dir):
 
 
 def test_a_revisit_without_its_original_stays_unresolved_and_a_cut_archive_is_an_error(spark, tmp_path):
-    record = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:%b\r\nContent-Length: 0\r\n\r\n\r\n\r\n" % (b"AB" * 20)
+    record = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:%b\r\nContent-Length: 0\r\n\r\n\r\n\r\n" % (
+        b"AB" * 20
+    )
     (tmp_path / "whole.warc").write_bytes(record)
     resolved = resolve_revisits(read_archives(spark, tmp_path))
     assert tuples(resolved, "payload_digest", "payload", "refers_to") == [("ab" * 20, None, None)]
