@@ -148,10 +148,10 @@ class Release:
         """The part of a table that can share keys with ``batch``. Its other folders are not even listed."""
         return self._read(table, self._folders_near(table, batch, division))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, division: Division | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored. Empty input leaves an empty, typed table."""
         self.tables.pop(table, None)
-        self._write(table, rows)
+        self._write(table, rows, division)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, division: Division | None = None) -> None:
