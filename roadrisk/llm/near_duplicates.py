@@ -89,7 +89,7 @@ def near_duplicate_groups(
     originals = usable.groupBy("fingerprint", "n_shingles", "halves").agg(F.min("doc_id").alias("doc_id"))
     candidates = checkpoint(_candidates(originals))
     placed = materialise(_verify_homes(candidates, _sets_of(candidates, docs, banding), banding, block_shingles))
-    found = [copies, placed, *_verify_across_homes(placed, banding, block_shingles)]
+    found = [copies, placed, *_verify_unsettled(placed, banding, block_shingles)]
 
     links = reduce(DataFrame.union, (rows.select("doc_id", "anchor") for rows in found))
     labels = connected_components(links.toDF("src", "dst")).withColumnRenamed("node", "doc_id")
@@ -136,22 +136,21 @@ def _candidates(sets: DataFrame) -> DataFrame:
     shared = F.count("*") > 1
 
     # A table key can only collide if both its halves do, so a text with no relatives forms none. A shared half is
-    # renamed after the crowd that holds it, and all tables that would list the same documents then fall together.
+    # renamed after its first holder. That can only merge buckets, and folds the hundreds of tables in which the same
+    # group of copies would meet into a few.
     halves = sets.select(*member, F.explode("halves").alias("half"))
-    halves = with_group_totals(halves, ["half"], _SET, shared, crowd=F.bit_xor(F.xxhash64(*_SET)), held=F.count("*"))
+    halves = with_group_totals(halves, ["half"], _SET, shared, name=F.min("fingerprint"), held=F.count("*"))
     related = halves.groupBy(*member).agg(
-        F.sort_array(F.collect_list("crowd")).alias("crowds"), F.sum("held").alias("centrality")
+        F.sort_array(F.collect_list("name")).alias("names"), F.sum("held").alias("centrality")
     )
 
     def with_later_halves(first: Column, position: Column) -> Column:
-        return F.transform(F.slice("crowds", position + 2, F.size("crowds")), lambda second: F.xxhash64(first, second))
+        return F.transform(F.slice("names", position + 2, F.size("names")), lambda second: F.xxhash64(first, second))
 
-    table_keys = F.array_distinct(F.flatten(F.transform("crowds", with_later_halves)))
+    table_keys = F.array_distinct(F.flatten(F.transform("names", with_later_halves)))
     entries = checkpoint(related).select(*member, "centrality", F.explode(table_keys).alias("bucket"))
     entries = with_group_totals(entries, ["bucket"], _SET, shared, centre=F.max(F.struct("centrality", *_SET)))
-    return entries.groupBy(*member).agg(
-        F.collect_list("bucket").alias("buckets"), F.max("centre").dropFields("centrality").alias("home")
-    )
+    return entries.groupBy(*member).agg(F.collect_list("bucket").alias("buckets"), F.max("centre").alias("home"))
 
 
 def _sets_of(candidates: DataFrame, docs: DataFrame, banding: Banding) -> DataFrame:
@@ -185,7 +184,7 @@ def _verify_homes(candidates: DataFrame, sets: DataFrame, banding: Banding, bloc
     members = with_group_totals(candidates, ["home"], _SET, blocks=_blocks(block_shingles))
     members = members.withColumn("block", _own_block(F.col("blocks"))).drop("blocks")
     homes = candidates.groupBy("home").agg(F.sequence(F.lit(0), _blocks(block_shingles) - 1).alias("blocks"))
-    hosts = homes.select("home.*", "home", F.explode("blocks").alias("block"))
+    hosts = homes.select("home.doc_id", "home.fingerprint", "home", F.explode("blocks").alias("block"))
     seats = members.unionByName(hosts, allowMissingColumns=True).join(sets.hint("merge"), _SET)
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -196,22 +195,19 @@ def _verify_homes(candidates: DataFrame, sets: DataFrame, banding: Banding, bloc
     return seats.groupBy("home", "block").applyInArrow(verify, schema)
 
 
-def _verify_across_homes(placed: DataFrame, banding: Banding, block_shingles: int) -> list[DataFrame]:
+def _verify_unsettled(placed: DataFrame, banding: Banding, block_shingles: int) -> list[DataFrame]:
     """The links that :func:`_verify_homes` could not see, as no table or one.
 
-    A home has two *sides*: its core, which is linked to the home's document, and the rest. Two sides meet if they
-    share an unsettled bucket, and only members of such buckets attend. A core need not meet itself.
+    All members of an unsettled bucket attend the *meeting* of the most central home among them.
     """
-    side = F.struct(F.xxhash64("home").alias("home"), (F.col("anchor") == F.col("home.doc_id")).alias("is_core"))
     tile = F.xxhash64("home", "block").alias("tile")
-    entries = placed.select(*_SET, side.alias("side"), tile, "anchor", F.explode("buckets").alias("bucket"))
+    entries = placed.select(*_SET, "home", tile, "anchor", F.explode("buckets").alias("bucket"))
     unsettled = (F.min("tile") != F.max("tile")) & (F.min("anchor") != F.max("anchor"))
-    entries = with_group_totals(entries, ["bucket"], _SET, unsettled, sides=F.collect_set("side"))
-    sides = F.array_distinct(F.flatten(F.collect_set("sides"))).alias("sides")
-    waiting = checkpoint(entries.groupBy(*_SET, "side").agg(sides))
+    entries = with_group_totals(entries, ["bucket"], _SET, unsettled, meeting=F.max("home")["doc_id"])
+    waiting = entries.groupBy(*_SET).agg(F.collect_set("meeting").alias("meetings"))
+    waiting = checkpoint(waiting.join(placed.select(*_SET, "anchor", "n_shingles", "shingles").hint("merge"), _SET))
     if waiting.isEmpty():
         return []
-    waiting = checkpoint(waiting.join(placed.select(*_SET, "n_shingles", "shingles").hint("merge"), _SET))
     seats = _seat_meetings(checkpoint(_without_loners(waiting, banding.percent)), block_shingles)
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -221,24 +217,26 @@ def _verify_across_homes(placed: DataFrame, banding: Banding, block_shingles: in
 
 
 def _seat_meetings(waiting: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut both sides of each meeting into blocks, and seat every set at one ``tile`` per block of the other side."""
-    visits = waiting.withColumn("other", F.explode("sides")).drop("sides")
-    visits = visits.where((F.col("side") != F.col("other")) | ~F.col("side.is_core"))
-    visits = visits.withColumn("meeting", F.struct(F.least("side", "other"), F.greatest("side", "other")))
-    is_low, is_high = F.col("side") <= F.col("other"), F.col("side") >= F.col("other")
+    """Cut each meeting into blocks, and seat every two blocks that may hold a new link at a ``tile``.
+
+    The meeting's *core* is already linked to the home's document, so its blocks need not meet each other. They are
+    numbered after those of the loose sets.
+    """
+    in_core = F.col("anchor") == F.col("meeting")
     visits = with_group_totals(
-        visits,
+        waiting.withColumn("meeting", F.explode("meetings")).drop("meetings"),
         ["meeting"],
         _SET,
-        having=F.bool_or(is_low) & F.bool_or(is_high) & (F.count("*") > 1),
-        low_blocks=_blocks(block_shingles, is_low),
-        high_blocks=_blocks(block_shingles, is_high),
+        having=F.bool_or(~in_core) & (F.count("*") > 1),
+        loose=_blocks(block_shingles, ~in_core),
+        core=F.coalesce(_blocks(block_shingles, in_core), F.lit(0)),
     )
-    low, high = F.col("low_blocks"), F.col("high_blocks")
-    own = F.struct("side", _own_block(F.when(is_low, low).otherwise(high)).alias("block"))
-    other = F.struct(F.col("other").alias("side"), "block")
-    seats = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.when(is_low, high).otherwise(low) - 1)))
-    return seats.select("doc_id", "shingles", F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"))
+    loose, core = F.col("loose"), F.col("core")
+    own = F.when(in_core, loose + _own_block(core)).otherwise(_own_block(loose))
+    partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
+    seats = visits.withColumn("other", F.explode(partners))
+    tile = F.xxhash64("meeting", F.least(own, "other"), F.greatest(own, "other"))
+    return seats.select("doc_id", "shingles", tile.alias("tile"))
 
 
 def _without_loners(sets: DataFrame, percent: int) -> DataFrame:
