@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from statistics import fmean
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The usual size of a Parquet row group, which is the least that one task reads.
 _SPLIT_BYTES = 128 << 20
+_MEASURED_FILES = 32
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,6 +89,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < cores * _SPLIT_BYTES:
-        return rows.repartition(cores, *keys)
+    if 0 < len(files) < cores:
+        typical = fmean(Location(spark, unquote(file)).size() for file in files[:_MEASURED_FILES])
+        if typical * len(files) < cores * _SPLIT_BYTES:
+            return rows.repartition(cores, *keys)
     return rows.repartition(*keys) if keys else rows
