@@ -10,10 +10,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.session import spread
+
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Prepare rows with large texts for Python: spread them over the cores, and bound the bytes of an Arrow batch.
+
+    Spark's default batches hold tens of megabytes of text, of which each task keeps several copies outside the heap.
+    The bound is a setting of the session, and is left alone where the user has chosen one.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return spread(texts)
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], data_type: str) -> Callable[[Column | str], Column]:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.columns import with_value
+from roadrisk.functions.columns import computed_once, with_value
 from roadrisk.llm.joins import row_key, screened, without_keys
 from roadrisk.session import checkpoint, spread
 from roadrisk.skew import Lookup
@@ -158,11 +158,11 @@ def _candidates(docs: DataFrame, items: DataFrame, search: ContainmentSearch, br
         F.when(shingles >= search.least_shared(ranges[partition][0]), F.lit(ceiling).cast("bigint"))
         for partition, ceiling in sketches.rows.groupBy("partition").agg(F.max("hash")).collect()
     ]
-    hashed = docs.select(_document().alias("document"), _words().alias("words")).select(
-        "document", "words", F.array_max(F.array(F.lit(None).cast("bigint"), *ceilings)).alias("ceiling")
-    )
-    hashed = hashed.select(
-        "document", "ceiling", F.explode(_each_shingle(F.col("words"), search.width, F.xxhash64)).alias("hash")
+    ceiling = F.array_max(F.array(F.lit(None).cast("bigint"), *ceilings)).alias("ceiling")
+    hashed = (
+        docs.select(_document().alias("document"), computed_once(_words()).alias("words"))
+        .select("document", "words", ceiling)
+        .select("document", "ceiling", F.explode(_each_shingle(F.col("words"), search.width, F.xxhash64)).alias("hash"))
     )
     hits = sketches.join(hashed.where(F.col("hash") <= F.col("ceiling")).drop("ceiling"), ["hash"])
     matches = hits.groupBy("document", "item", "required").agg(F.count_distinct("hash").alias("matches"))

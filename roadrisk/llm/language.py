@@ -18,15 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import reduce_runs, text_bytes
+from roadrisk.llm.batches import in_small_batches, reduce_runs, text_bytes
 from roadrisk.llm.joins import with_group_totals
-from roadrisk.session import checkpoint, spread
+from roadrisk.session import checkpoint
 
 UNDETERMINED = "und"
 ORDER = 3
 MODEL_GRAMS = 2_000_000
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 _SPACES = int.from_bytes(b" " * 7)
 
 
@@ -106,7 +106,7 @@ def fit_language_model(docs: DataFrame, order: int = ORDER, model_grams: int = M
                     seen, counts = pc.value_counts(grams).flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "gram": seen, "count": counts})
 
-    labelled = spread(docs.select(F.col("lang").cast("string"), "text").dropna())
+    labelled = in_small_batches(docs.select(F.col("lang").cast("string"), "text").dropna())
     partial = labelled.mapInArrow(count_grams, "lang string, gram bigint, count bigint")
     counts = checkpoint(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     if counts.count() > model_grams:
@@ -127,7 +127,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter is ``und`` with score 0 and no bits, as is every text if no language was learned. Null and
     repeated ids are passed on, and other columns are ignored.
     """
-    return spread(docs.select("doc_id", "text")).select("doc_id", _verdict(model).alias("of")).select("doc_id", "of.*")
+    texts = in_small_batches(docs.select("doc_id", "text"))
+    return texts.select("doc_id", _verdict(model).alias("of")).select("doc_id", "of.*")
 
 
 def keep_identified(
@@ -142,7 +143,9 @@ def keep_identified(
     if not model.trees:
         return docs.where(_has_letter())
     verdict = _verdict(model)
-    return spread(docs).where((verdict["score"] >= least_score) & (verdict["bits_per_byte"] <= most_bits_per_byte))
+    return in_small_batches(docs).where(
+        (verdict["score"] >= least_score) & (verdict["bits_per_byte"] <= most_bits_per_byte)
+    )
 
 
 def _has_letter() -> Column:

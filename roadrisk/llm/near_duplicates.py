@@ -26,11 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import text_function
+from roadrisk.functions.columns import computed_once
+from roadrisk.llm.batches import in_small_batches, text_function
 from roadrisk.llm.joins import screened, with_group_totals, without_keys
 from roadrisk.llm.shingles import fingerprints, half_keys, link_sets, shingle_sets
 from roadrisk.operators.components import connected_components
-from roadrisk.session import checkpoint, materialise, spread
+from roadrisk.session import checkpoint, materialise
 from roadrisk.skew import salted_join
 
 BLOCK_SHINGLES = 1 << 18
@@ -74,7 +75,7 @@ def near_duplicate_groups(
     without an id, which has a null component and is kept. Rows that share an id are one document, linked wherever one
     of them is. Other columns are ignored. A task compares about ``block_shingles`` shingles, or twice that, at a time.
     """
-    docs = spread(docs.select("doc_id", "text"))
+    docs = in_small_batches(docs.select("doc_id", "text"))
     signed = checkpoint(_signed(docs, banding))
     usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     usable = usable.withColumn("signature", F.xxhash64("halves", "n_shingles"))
@@ -163,7 +164,8 @@ def _sets_of(candidates: DataFrame, docs: DataFrame, banding: Banding) -> DataFr
 
     full_set = text_function(build, "fingerprint bigint, shingles array<bigint>")
     texts = screened(docs, F.col("doc_id"), candidates.select("doc_id"))
-    return texts.select("doc_id", full_set("text").alias("set")).select("doc_id", "set.*").dropDuplicates(_SET)
+    sets = texts.select("doc_id", computed_once(full_set("text")).alias("set"))
+    return sets.select("doc_id", "set.*").dropDuplicates(_SET)
 
 
 def _blocks(block_shingles: int, counted: Column | None = None) -> Column:

@@ -11,7 +11,7 @@ from roadrisk.operators.components import least_reachable
 
 WHITESPACE = b" \t\n\v\f\r"
 
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,8 @@ def link_sets(sets: pa.ListArray, percent: int) -> np.ndarray:
         matrix = np.zeros((len(sets), columns[inside].max() - start + 1), np.float32)
         matrix[owners[inside], columns[inside] - start] = 1
         common += (matrix @ matrix.T).astype(np.int64)
-    return least_reachable(len(sets), *np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common)))
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    return least_reachable(len(sets), *np.nonzero(np.triu(linked, 1)))
 
 
 def _odd_factors(count: int) -> np.ndarray:

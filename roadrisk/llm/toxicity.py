@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import Words, hash_strings, scramble, split_words, text_bytes, text_function
+from roadrisk.llm.batches import Words, hash_strings, in_small_batches, scramble, split_words, text_bytes, text_function
 from roadrisk.llm.learning import SAMPLE_SIZE, fit_lasso_logistic, labelled_texts, probability
-from roadrisk.session import checkpoint, spread
+from roadrisk.session import checkpoint
 from roadrisk.skew import Lookup
 
 LEXICON_TERMS = 100_000
@@ -85,7 +85,7 @@ def fit_toxicity_model(
     labels count as in :func:`labelled_texts`. If just one label occurs, no passage is ever found and every text gets
     its smoothed rate; without labels that is 0.5.
     """
-    sample = checkpoint(labelled_texts(docs, labels, "toxic", sample_size))
+    sample = in_small_batches(checkpoint(labelled_texts(docs, labels, "toxic", sample_size)))
     lexicon = _fit_lexicon(sample, prior, lexicon_terms)
     scanned = checkpoint(_scanned(sample, lexicon, "doc_id", "label"))
 
@@ -110,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty texts have no passages and score like any other text without evidence. Null and repeated ids are passed on,
     and other columns are ignored.
     """
-    scanned = _scanned(spread(docs.select("doc_id", "text")), model.lexicon, "doc_id")
+    scanned = _scanned(in_small_batches(docs.select("doc_id", "text")), model.lexicon, "doc_id")
     evidence = _evidence(model.chance_per_word, model.significance)
 
     def with_e_value(segment: Column) -> Column:

@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadrisk.folders import Location
 from roadrisk.llm import warc_records
+from roadrisk.llm.batches import in_small_batches
 from roadrisk.llm.joins import row_key, screened, with_group_totals, without_keys
-from roadrisk.session import checkpoint, spread
+from roadrisk.session import checkpoint
 from roadrisk.skew import salted_join
 
 REVISIT_BYTES = 1000
@@ -63,7 +64,7 @@ def write_archives(
     and characters that would break a header are percent-encoded. Other columns are ignored; no rows give no records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-    pages = spread(pages.select(F.col("page_id").cast("bigint"), "url", payload))
+    pages = in_small_batches(pages.select(F.col("page_id").cast("bigint"), "url", payload))
     page = row_key("page_id", "payload")
     headers = pages.where(F.length("payload") >= revisit_bytes).select(
         page.alias("page"), "url", F.sha1("payload").alias("digest"), F.length("payload").alias("length")
