@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,11 +85,57 @@ class Router:
     weights: np.ndarray
     bias: np.ndarray
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors @ self.weights + self.bias
+    @classmethod
+    def undivided(cls, dimensions: int) -> Router:
+        return cls(np.zeros((dimensions, 1)), np.zeros(1))
 
+    def most_probable(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors @ self.weights + self.bias).argmax(axis=1)
 
-def fit_router(
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        logits = vectors @ self.weights + self.bias
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A ``trunk`` that chooses among regions, and for each region a branch that chooses among its partitions."""
+
+    trunk: Router
+    branches: list[Router]
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """The partitions of region ``r`` are numbered from ``bounds[r]`` up to ``bounds[r + 1]``."""
+        return np.cumsum([0, *(len(branch.bias) for branch in self.branches)])
+
+    def most_probable(self, vectors: np.ndarray) -> np.ndarray:
+        """The most probable partition within the most probable region."""
+        regions = self.trunk.most_probable(vectors)
+        partitions = self.bounds[regions]
+        for region in np.unique(regions):
+            inside = regions == region
+            partitions[inside] += self.branches[region].most_probable(vectors[inside])
+        return partitions
+
+    def rankings(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each vector all partitions, the most probable first, in matrices of bounded size."""
+        for some in np.array_split(vectors, len(vectors) * self.bounds[-1] // _MATRIX_CELLS + 1):
+            regions = self.trunk.log_chances(some).T
+            joint = [region[:, None] + branch.log_chances(some) for region, branch in zip(regions, self.branches)]
+            yield np.argsort(-np.hstack(joint), axis=1, kind="stable")
+
+
+def learn_partitions(sample: np.ndarray, src: np.ndarray, dst: np.ndarray, most_parts: int, seed: int) -> Router:
+    """Cut the neighbour graph of ``sample`` into at most ``most_parts``, and no more than the root of its size."""
+    levels = min(most_parts, math.isqrt(len(sample))).bit_length() - 1
+    if levels < 1:
+        return Router.undivided(sample.shape[1])
+    random = np.random.default_rng(seed)
+    return _fit_router(sample, balanced_parts(len(sample), src, dst, levels, random), src, dst, random)
+
+
+def _fit_router(
     vectors: np.ndarray, parts: np.ndarray, src: np.ndarray, dst: np.ndarray, random: np.random.Generator
 ) -> Router:
     """Train with Adam to predict in which ``parts`` a vector and its neighbours (``src`` to ``dst``) lie."""

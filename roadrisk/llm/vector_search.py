@@ -1,6 +1,8 @@
 """Approximate nearest neighbours by learned partitions (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
-The neighbour graph of a sample is cut into balanced parts, and a small classifier extends the cut to the whole space.
+The neighbour graph of a sample is cut into balanced *regions*, and a small classifier extends the cut to the whole
+space. Each region is cut again in the same way, by a task of its own, into as many *partitions* as its rows call for.
+
 Every vector is stored in its most probable partition. A query visits its several most probable partitions, and their
 vectors are reranked by exact Euclidean distance. How many to visit is measured against brute force, not guessed.
 """
@@ -8,20 +10,24 @@ vectors are reranked by exact Euclidean distance. How many to visit is measured
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrisk.llm.partitioning import Router, balanced_parts, fit_router, nearest
+from roadrisk.functions.columns import computed_once
+from roadrisk.llm.partitioning import Router, RouterTree, learn_partitions, nearest
 from roadrisk.session import checkpoint
 
 SAMPLE_SIZE = 16_384
+PARTITION_ROWS = 2_048
 BLOCK_ROWS = 8_192
 
 _GRAPH_NEIGHBOURS = 10
+_BRANCHES = "region bigint, weights array<double>, bias array<double>"
 _FOUND = "query_id bigint, vec_id bigint, score double, probe int"
 
 
@@ -39,26 +45,34 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 class PartitionIndex:
     """An index over all :func:`usable_vectors` of the most common length; vectors of other lengths take no part.
 
-    It is learned from at most ``sample_size`` of them, chosen by hash of their id, and has about as many partitions as
-    the square root of that. A task compares at most about ``block_rows`` vectors with as many queries, so a partition
-    may be of any size, as it will be if one vector has very many copies.
+    The regions are learned from at most ``sample_size`` vectors, chosen by hash of their id, and each region's
+    partitions from about as many of its own. There is about one partition per ``partition_rows`` vectors, and at most
+    ``sample_size`` of them, so the classifiers together are no larger than one sample. A task compares at most about
+    ``block_rows`` vectors with as many queries, so a partition may be of any size, as it will be if one vector has very
+    many copies.
     """
 
-    def __init__(self, rows: DataFrame, sample_size: int = SAMPLE_SIZE, block_rows: int = BLOCK_ROWS, seed: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        sample_size: int = SAMPLE_SIZE,
+        partition_rows: int = PARTITION_ROWS,
+        block_rows: int = BLOCK_ROWS,
+        seed: int = 0,
+    ):
+        self._sample_size, self._block_rows, self._seed = sample_size, block_rows, seed
         vectors = checkpoint(usable_vectors(rows))
         length = F.size("embedding")
         self.dimensions = vectors.agg(F.mode(length, deterministic=True)).first()[0] or 1
         vectors = vectors.where(length == self.dimensions)
-        sample = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size).toArrow()
-        router = self._learn(vectors, np.unique(_matrix(sample["embedding"], self.dimensions), axis=0), seed)
-
-        def most_probable(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.logits(_matrix(embeddings, len(router.weights))).argmax(axis=1), pa.int32())
 
-        self.router, self._block_rows = router, block_rows
-        self.vectors = checkpoint(vectors.withColumn("partition", F.arrow_udf(most_probable, "int")("embedding")))
-        counts = dict(self.vectors.groupBy("partition").count().collect())
-        self.sizes = np.array([counts.get(partition, 0) for partition in range(len(router.bias))])
+        share = rows.sparkSession.sparkContext.broadcast
+        trunk = self._learn_trunk(vectors)
+        branches = self._learn_branches(self._placed(vectors, share(trunk)), len(trunk.bias), partition_rows)
+        router = RouterTree(trunk, branches)
+        self._router = share(router)
+        self.vectors = checkpoint(self._placed(vectors, self._router))
+        self.sizes = _counts(self.vectors, "partition", router.bounds[-1])
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and distance ``score`` of the ``k`` nearest vectors found.
@@ -75,19 +89,16 @@ class PartitionIndex:
         The truth comes from searching every partition for ``trial_queries`` indexed vectors, chosen by hash.
         """
         trial = self.vectors.orderBy(F.xxhash64(F.lit("trial"), "vec_id")).limit(trial_queries)
-        counts = dict(self._search(trial, k, len(self.sizes)).groupBy("probe").count().collect())
-        found = np.cumsum([counts.get(probe, 0) for probe in range(len(self.sizes))])
+        found = _counts(self._search(trial, k, len(self.sizes)), "probe", len(self.sizes)).cumsum()
         return found / found[-1] if found[-1] else np.ones(len(found))
 
     def probes_for(self, recall: float, k: int) -> int:
         """The fewest probes whose measured recall is at least ``recall``."""
         return int(np.searchsorted(self.recall_by_probes(k), recall)) + 1
 
-    @staticmethod
-    def _learn(vectors: DataFrame, sample: np.ndarray, seed: int) -> Router:
-        levels = (len(sample).bit_length() - 1) // 2
-        if levels < 1:
-            return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
+    def _learn_trunk(self, vectors: DataFrame) -> Router:
+        drawn = vectors.orderBy(F.xxhash64(F.lit(self._seed), "vec_id")).limit(self._sample_size).toArrow()
+        sample = np.unique(_matrix(drawn["embedding"], self.dimensions), axis=0)
         spark = vectors.sparkSession
         shared = spark.sparkContext.broadcast(sample)
 
@@ -98,18 +109,48 @@ class PartitionIndex:
                 yield pa.record_batch({"src": own[src], "dst": dst})
 
         graph = spark.range(len(sample)).mapInArrow(link, "src bigint, dst bigint").toArrow()
-        src, dst, random = graph["src"].to_numpy(), graph["dst"].to_numpy(), np.random.default_rng(seed)
-        return fit_router(sample, balanced_parts(len(sample), src, dst, levels, random), src, dst, random)
+        return learn_partitions(sample, graph["src"].to_numpy(), graph["dst"].to_numpy(), len(sample), self._seed)
+
+    def _learn_branches(self, placed: DataFrame, regions: int, partition_rows: int) -> list[Router]:
+        """A router for each region, which ``placed`` names as its vectors' ``partition``."""
+        sizes, dimensions, seed = _counts(placed, "partition", regions).tolist(), self.dimensions, self._seed
+
+        def learn(drawn: pa.Table) -> pa.Table:
+            region = drawn["partition"][0].as_py()
+            sample = np.unique(_matrix(drawn["embedding"], dimensions), axis=0)
+            ids = np.arange(len(sample))
+            src, dst, _ = nearest(sample, ids, sample, ids, _GRAPH_NEIGHBOURS)
+            branch = learn_partitions(sample, src, dst, sizes[region] // partition_rows, seed)
+            return pa.table({"region": [region], "weights": [branch.weights.ravel()], "bias": [branch.bias]})
+
+        size = _of_partition(sizes)
+        is_drawn = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), size) < self._sample_size
+        samples = placed.where((size >= 2 * partition_rows) & is_drawn).repartition(regions, "partition")
+        learned = samples.groupBy("partition").applyInArrow(learn, _BRANCHES).toArrow().to_pandas()
+        branches = [Router.undivided(dimensions)] * regions
+        for region, weights, bias in learned.itertuples(index=False):
+            branches[region] = Router(weights.reshape(dimensions, -1), bias)
+        return branches
+
+    def _placed(self, vectors: DataFrame, router: Broadcast) -> DataFrame:
+        dimensions = self.dimensions
+
+        def most_probable(embeddings: pa.Array) -> pa.Array:
+            return pa.array(router.value.most_probable(_matrix(embeddings, dimensions)), pa.int32())
+
+        return vectors.withColumn("partition", computed_once(F.arrow_udf(most_probable, "int")("embedding")))
 
     def _search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        router, sizes, dimensions = self.router, self.sizes, self.dimensions
+        router, sizes, dimensions = self._router, self.sizes, self.dimensions
 
-        def route(embeddings: pa.Array) -> pa.Array:
-            order = np.argsort(-router.logits(_matrix(embeddings, dimensions)), axis=1, kind="stable")
+        def visits(order: np.ndarray) -> pa.Array:
             seen_before = sizes[order].cumsum(axis=1) - sizes[order]
             visited = (np.arange(len(sizes)) < probes) | (seen_before <= k)
             return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()), order[visited].astype(np.int32))
 
+        def route(embeddings: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(visits, router.value.rankings(_matrix(embeddings, dimensions)))))
+
         def unpack(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             return _matrix(side["embedding"], dimensions), side["vec_id"].to_numpy()
 
@@ -125,9 +166,7 @@ class PartitionIndex:
         routes = F.arrow_udf(route, "array<int>")("embedding")
         routed = checkpoint(queries.select("vec_id", "embedding", routes.alias("route")))
         asked = routed.select("vec_id", "embedding", F.posexplode("route").alias("probe", "partition"))
-        visits = dict(asked.groupBy("partition").count().collect())
-        query_blocks = self._blocks([visits.get(partition, 0) for partition in range(len(sizes))])
-        vector_blocks = self._blocks(sizes.tolist())
+        query_blocks, vector_blocks = self._blocks(_counts(asked, "partition", len(sizes))), self._blocks(sizes)
         tile = ["partition", "query_block", "vector_block"]
         asked = _tiled(asked, "query_block", query_blocks, "vector_block", vector_blocks).groupBy(*tile)
         stored = _tiled(self.vectors, "vector_block", vector_blocks, "query_block", query_blocks).groupBy(*tile)
@@ -135,8 +174,19 @@ class PartitionIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    def _blocks(self, rows_by_partition: list[int]) -> Column:
-        return F.get(F.lit([math.ceil(rows / self._block_rows) for rows in rows_by_partition]), "partition")
+    def _blocks(self, rows_by_partition: np.ndarray) -> Column:
+        return _of_partition(math.ceil(rows / self._block_rows) for rows in rows_by_partition)
+
+
+def _counts(rows: DataFrame, number: str, end: int) -> np.ndarray:
+    """How many rows have each ``number`` from 0 up to ``end``."""
+    counts = dict(rows.groupBy(number).count().collect())
+    return np.array([counts.get(value, 0) for value in range(end)])
+
+
+def _of_partition(numbers: Iterable[int]) -> Column:
+    """The one of ``numbers`` that belongs to a row's ``partition``. As one text they reach Spark in a single call."""
+    return F.get(F.split(F.lit(" ".join(map(str, numbers))), " ").cast("array<bigint>"), "partition")
 
 
 def _tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:

@@ -46,10 +46,21 @@ def test_few_probes_reach_the_recall_on_clustered_vectors(spark, clustered):
     assert recall(found, exact_neighbours(clustered, range(0, 3000, 20), 10)) >= 0.9
 
 
+def test_partitions_follow_the_number_of_rows_beyond_what_one_sample_can_cut(spark, clustered):
+    rows = frame(spark, VECTORS, clustered.items())
+    index = PartitionIndex(rows, sample_size=200, partition_rows=40)
+    probes = index.probes_for(0.95, k=10)
+    found = tuples(index.search(rows.where("vec_id % 20 = 0"), 10, probes))
+    # A sample of 200 makes eight regions, so without their partitions even one probe would read an eighth of the rows.
+    assert len(index.sizes) > 32 and index.sizes.sum() == 3000
+    assert probes / len(index.sizes) < 1 / 8
+    assert recall(found, exact_neighbours(clustered, range(0, 3000, 20), 10)) >= 0.9
+
+
 def test_probing_everything_is_exact_in_small_blocks_and_with_a_much_copied_vector(spark, clustered):
     vectors = {vec_id: clustered[0 if vec_id % 3 == 0 else vec_id] for vec_id in range(600)}
     rows = frame(spark, VECTORS, vectors.items())
-    index = PartitionIndex(rows, block_rows=25)
+    index = PartitionIndex(rows, partition_rows=15, block_rows=25)
     found = index.search(rows.where("vec_id % 10 = 0"), 10, len(index.sizes))
     assert_same_rows(tuples(found), exact_neighbours(vectors, range(0, 600, 10), 10))
 
