@@ -17,6 +17,7 @@ Candidate pairs are never listed, because a bucket may be huge. They are verifie
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.columns import computed_once
 from roadrisk.llm.batches import in_small_batches, text_function
 from roadrisk.llm.joins import screened, with_group_totals, without_keys
-from roadrisk.llm.shingles import fingerprints, half_keys, link_sets, shingle_sets
+from roadrisk.llm.shingles import count_holders, fingerprints, half_keys, link_sets, shingle_sets
 from roadrisk.operators.components import connected_components
 from roadrisk.session import checkpoint, materialise
 from roadrisk.skew import salted_join
@@ -243,9 +244,16 @@ def _seat_meetings(waiting: DataFrame, block_shingles: int) -> DataFrame:
 
 def _without_loners(sets: DataFrame, percent: int) -> DataFrame:
     """Leave out the sets with so many shingles found in no other of ``sets`` that none can be similar enough."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, firsts, holders = count_holders(batch["shingles"])
+            yield pa.record_batch({"shingle": shingles, "holder": batch["holder"].take(firsts), "holders": holders})
+
     holder = F.xxhash64(*_SET)
-    shingles = sets.select(holder.alias("holder"), F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = shingles.agg(F.count("*").alias("holders"), F.min("holder").alias("holder"))
+    named = sets.select(holder.alias("holder"), "shingles")
+    tallies = named.mapInArrow(tally, "shingle bigint, holder bigint, holders bigint")
+    holders = tallies.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("holder").alias("holder"))
     private = holders.where(F.col("holders") == 1).groupBy("holder").count()
     too_many = 100 * F.col("count") > (100 - percent) * F.col("n_shingles")
     return sets.join(private.hint("merge"), [holder == F.col("holder"), too_many], "left_anti")

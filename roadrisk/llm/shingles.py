@@ -51,6 +51,12 @@ def half_keys(shingles: np.ndarray, bounds: np.ndarray, halves: int, rows: int)
     return scramble(np.array(minhashes)).reshape(halves, rows, -1).sum(axis=1).T.copy().view(np.int64)
 
 
+def count_holders(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of ``sets``, each with the first set that holds it and the number that do."""
+    shingles, firsts, holders = np.unique(sets.flatten().to_numpy(), return_index=True, return_counts=True)
+    return shingles, pc.list_parent_indices(sets).to_numpy()[firsts], holders
+
+
 def link_sets(sets: pa.ListArray, percent: int) -> np.ndarray:
     """For each set, the first one that it reaches through pairs whose Jaccard similarity is at least ``percent``.
 

@@ -7,7 +7,7 @@ import pytest
 
 from roadrisk.llm import near_duplicates, queries
 from roadrisk.llm.near_duplicates import Banding, drop_near_duplicates, near_duplicate_groups
-from roadrisk.llm.shingles import half_keys, shingle_sets
+from roadrisk.llm.shingles import count_holders, half_keys, shingle_sets
 from tests import brute_force
 from tests.frames import frame, stored, tuples
 from tests.llm.texts import DOCUMENTS, edited, prose, shingles, with_clashing_columns
@@ -89,6 +89,11 @@ def test_odd_rows(spark, either_join):
     )
 
 
+def test_a_shingle_of_many_sets_is_tallied_once():
+    sets = pa.array([[9], [3, 1], [], [1, 2], [1]])[1:]
+    assert [part.tolist() for part in count_holders(sets)] == [[1, 2, 3], [0, 2, 0], [3, 1, 1]]
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(frame(spark, DOCUMENTS, [])).isEmpty()
 
