@@ -11,7 +11,6 @@ therefore open or close a turn.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -21,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from roadrisk.llm.tokens import load_tokenizer
 from roadrisk.operators.numbering import number_rows_within
 from roadrisk.skew import Lookup
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 PART_TURNS = 2048
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
@@ -39,9 +38,9 @@ _ENCODED = pa.schema({"formatted": pa.string(), "input_ids": pa.list_(pa.int32()
 class ChatFormat:
     """The template together with a tokenizer, which is sent to each executor once.
 
-    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library, by default the byte-level one in the folder
-    that ``TOKENIZER_DIR`` names. The loss covers the texts of ``loss_role``; with ``learn_close`` it also covers the
-    marker after each, which teaches a model to stop.
+    ``tokenizer_file`` is a local rank file of ``tiktoken`` or JSON file of ``tokenizers``, by default the byte-level
+    ranks in the folder that ``TOKENIZER_DIR`` names. The loss covers the texts of ``loss_role``; with ``learn_close``
+    it also covers the marker after each, which teaches a model to stop.
     """
 
     def __init__(
@@ -52,12 +51,8 @@ class ChatFormat:
         learn_close: bool = False,
     ):
         path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-        # Post-processors trim white space off the offsets, and truncation would drop text.
-        plain = json.loads(path.read_bytes()) | {"post_processor": None, "truncation": None, "padding": None}
-        tokenizer = Tokenizer.from_str(json.dumps(plain))
-        tokenizer.add_special_tokens([OPEN, SAY, CLOSE])
-        controls = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-        places = "|".join(rf"{re.escape(text[0])}(?=\\*{re.escape(text[1:])})" for text in controls)
+        tokenizer = load_tokenizer(path, [OPEN, SAY, CLOSE])
+        places = "|".join(rf"{re.escape(text[0])}(?=\\*{re.escape(text[1:])})" for text in tokenizer.controls)
         self._control, self._escaped = re.compile(f"({places})"), re.compile(rf"({places})\\")
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._loss_role, self._learn_close = loss_role, learn_close
@@ -68,7 +63,7 @@ class ChatFormat:
     def unescape(self, text: str) -> str:
         return self._escaped.sub(r"\1", text)
 
-    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[int], np.ndarray]:
+    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """The rendered text of (role, text) pairs, its token ids and their loss mask."""
         pieces, spans, length = [], [], 0
         for role, text in turns:
@@ -78,12 +73,11 @@ class ChatFormat:
             if role == self._loss_role:
                 spans.append((start, length if self._learn_close else start + len(body)))
         formatted = "".join(pieces)
-        encoding = self._tokenizer.value.encode(formatted, add_special_tokens=False)
-        token_spans, loss_spans = (np.array(pairs, np.int64).reshape(-1, 2) for pairs in (encoding.offsets, spans))
-        return formatted, encoding.ids, overlap_mask(token_spans, loss_spans)
+        input_ids, token_spans = self._tokenizer.value.encode(formatted)
+        return formatted, input_ids, overlap_mask(token_spans, np.array(spans, np.int64).reshape(-1, 2))
 
     def decode(self, input_ids: np.ndarray) -> str:
-        return self._tokenizer.value.decode(np.asarray(input_ids).tolist(), skip_special_tokens=False)
+        return self._tokenizer.value.decode(np.asarray(input_ids))
 
     def turns(self, formatted: str) -> list[tuple[str, str]]:
         """The (role, text) pairs of a rendered conversation."""
