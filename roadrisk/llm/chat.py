@@ -20,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadrisk.llm.tokens import load_tokenizer
 from roadrisk.operators.numbering import number_rows_within
@@ -102,8 +104,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, part_turns: int = P
     """One row per conversation: ``conv_id``, ``part`` 0, the ``formatted`` text, ``input_ids`` and ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A conversation of more than
-    ``part_turns`` turns continues in parts 1, 2 and so on, which different tasks encode. Since parts meet at markers,
-    their tokens in order are exactly those of the whole. No text is ever cut.
+    ``part_turns`` turns continues in parts 1, 2 and so on, which different tasks encode, and none of its rows is marked
+    ``whole``. Since parts meet at markers, their tokens in order are exactly those of the whole. No text is ever cut.
 
     Null texts and roles are empty. Turns go by number with nulls last, then by role and text, and repeated rows are
     repeated turns. Rows without a ``conv_id`` form one conversation whose id is null.
@@ -113,12 +115,15 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, part_turns: int = P
     turns = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
 
     long = Lookup(turns.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))
-    parts = long.join(turns, ["conversation"], "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    parts = long.join(turns, ["conversation"], "left_anti")
+    parts = parts.withColumns({"part": F.lit(0).cast("bigint"), "whole": F.lit(True)})
     if long.count:
         order = ["turn", F.spark_partition_id()]
         numbered = number_rows_within(long.join(turns, ["conversation"], "left_semi"), "conversation", order, "part")
-        parts = parts.unionByName(numbered.withColumn("part", F.floor(F.col("part") / part_turns)))
-    grouped = parts.groupBy("conversation.conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        cut = numbered.withColumns({"part": F.floor(F.col("part") / part_turns), "whole": F.lit(False)})
+        parts = parts.unionByName(cut)
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    grouped = parts.groupBy("conversation.conv_id", "part", "whole").agg(in_order)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +131,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, part_turns: int = P
                 some = batch.slice(start, _CONVERSATIONS_PER_BATCH)
                 rows = [chat.encode((t["role"], t["text"]) for t in said) for said in some["turns"].to_pylist()]
                 columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), _ENCODED)]
-                yield pa.record_batch([some["conv_id"], some["part"], *columns], ["conv_id", "part", *_ENCODED.names])
+                keys = some.drop_columns("turns")
+                yield pa.record_batch([*keys.columns, *columns], [*keys.column_names, *_ENCODED.names])
 
-    id_type = grouped.schema["conv_id"].dataType.simpleString()
-    schema = f"conv_id {id_type}, part bigint, formatted string, input_ids array<int>, loss_mask array<boolean>"
-    return grouped.mapInArrow(encode, schema)
+    return grouped.mapInArrow(encode, StructType([*grouped.drop("turns").schema, *from_arrow_schema(_ENCODED)]))

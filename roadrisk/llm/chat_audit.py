@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadrisk.llm.chat import ChatFormat
+from roadrisk.session import checkpoint
 
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_tokens bigint, loss_tokens bigint"
 )
+_PART = "part bigint, input_ids array<int>, loss_mask array<boolean>"
 _ROWS_PER_BATCH = 1024
 
 
@@ -25,30 +28,39 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat) -> DataFrame:
     """Counts and SHA-256 digests of each conversation, from its ``input_ids`` and ``loss_mask`` alone.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text under the mask,
-    both unescaped. Characters are code points. A digest is sequential, so the parts of a conversation stream through
-    one task in order, one at a time.
+    both unescaped. Characters are code points. A conversation in one row is read where it lies. Only those in several
+    parts are shuffled: a digest is sequential, so their parts stream through one task in order, one at a time.
     """
-    schema = StructType.fromDDL(_DIGESTS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def digest(conv_id: int | None, parts: Iterator[tuple]) -> dict:
-        said, learned = hashlib.sha256(), hashlib.sha256()
-        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"), 0)
-        for _, *lists in parts:
-            input_ids, loss_mask = (values.values.to_numpy(zero_copy_only=False) for values in lists)
-            text, loss_text = chat.decode(input_ids), "".join(chat.loss_texts(input_ids, loss_mask))
-            turns = chat.turns(text)
-            said.update("".join(f"{role}\n{words}\n" for role, words in turns).encode())
-            learned.update(loss_text.encode())
-            for name, more in zip(counts, (len(turns), len(loss_text), len(text), len(input_ids), loss_mask.sum())):
-                counts[name] += int(more)
-        return {"conv_id": conv_id, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest(), **counts}
-
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    digests, either = StructType.fromDDL(_DIGESTS), StructType.fromDDL(f"{_DIGESTS}, {_PART}")
+    schema = to_arrow_schema(either)
+
+    def digest_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"]))
-        rows = (digest(conv_id, own) for conv_id, own in groupby(parts, lambda part: part[0].as_py()))
+        rows = (_digest(conv_id, own, chat) for conv_id, own in groupby(parts, lambda part: part[0].as_py()))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from digest_all([batch.filter(batch["whole"])])
+            parts = pa.table(batch.filter(pc.invert(batch["whole"]))).drop_columns("whole")
+            yield from pa.concat_tables([schema.empty_table(), parts], promote_options="default").to_batches()
+
+    tokens = formatted.select(F.col("conv_id").cast("bigint"), "whole", "part", "input_ids", "loss_mask")
+    read = checkpoint(tokens.mapInArrow(digest_whole, either))
+    parts = read.dropna(subset="part").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return read.where(F.col("part").isNull()).union(parts.mapInArrow(digest_all, either)).select(*digests.names)
+
 
-    tokens = formatted.select(F.col("conv_id").cast("bigint"), "part", "input_ids", "loss_mask")
-    return tokens.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, schema)
+def _digest(conv_id: int | None, parts: Iterator[tuple], chat: ChatFormat) -> dict:
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"), 0)
+    for _, *lists in parts:
+        input_ids, loss_mask = (values.values.to_numpy(zero_copy_only=False) for values in lists)
+        text, loss_text = chat.decode(input_ids), "".join(chat.loss_texts(input_ids, loss_mask))
+        turns = chat.turns(text)
+        said.update("".join(f"{role}\n{words}\n" for role, words in turns).encode())
+        learned.update(loss_text.encode())
+        for name, more in zip(counts, (len(turns), len(loss_text), len(text), len(input_ids), loss_mask.sum())):
+            counts[name] += int(more)
+    return {"conv_id": conv_id, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest(), **counts}

@@ -93,6 +93,7 @@ def test_the_parts_of_a_long_conversation_are_its_tokens_in_order(spark, chat):
     (whole,) = records(format_conversations(turns, chat))
     parts = records(format_conversations(turns, chat, part_turns=4).orderBy("part"))
     assert [part["part"] for part in parts] == [0, 1, 2]
+    assert whole["whole"] and not any(part["whole"] for part in parts)
     for column in ("input_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]
 
