@@ -28,7 +28,8 @@ BLOCK_ROWS = 8_192
 
 _GRAPH_NEIGHBOURS = 10
 _BRANCHES = "region bigint, weights array<double>, bias array<double>"
-_FOUND = "query_id bigint, vec_id bigint, score double, probe int"
+_FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND_NAMES = ["query_id", "vec_id", "score"]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -86,11 +87,26 @@ class PartitionIndex:
     def recall_by_probes(self, k: int, trial_queries: int = 256) -> np.ndarray:
         """The share of the true ``k`` nearest that 1, 2, ... probes find.
 
-        The truth comes from searching every partition for ``trial_queries`` indexed vectors, chosen by hash.
+        The truth comes from comparing ``trial_queries`` indexed vectors, chosen by hash, with all others. They are
+        broadcast, so this is one scan of the index and no shuffle of it.
         """
-        trial = self.vectors.orderBy(F.xxhash64(F.lit("trial"), "vec_id")).limit(trial_queries)
-        found = _counts(self._search(trial, k, len(self.sizes)), "probe", len(self.sizes)).cumsum()
-        return found / found[-1] if found[-1] else np.ones(len(found))
+        if self.sizes.sum() < 2:
+            return np.ones(len(self.sizes))
+        trial = self.vectors.orderBy(F.xxhash64(F.lit("trial"), "vec_id")).limit(trial_queries).toArrow()
+        dimensions = self.dimensions
+        points, ids = _unpack(trial, dimensions)
+        asked = self.vectors.sparkSession.sparkContext.broadcast((points, ids))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                query, vector, distance = nearest(*asked.value, *_unpack(batch, dimensions), k)
+                columns = [pa.array(query), batch["vec_id"].take(vector), pa.array(distance)]
+                yield pa.record_batch([*columns, batch["partition"].take(vector)], [*_FOUND_NAMES, "partition"])
+
+        truth = _best(self.vectors.mapInArrow(compare, f"{_FOUND}, partition int"), k).toArrow()
+        probe_of = np.vstack([order.argsort(axis=1) for order in self._router.value.rankings(points)])
+        probes = probe_of[truth["query_id"].to_numpy(), truth["partition"].to_numpy()]
+        return np.bincount(probes, minlength=len(self.sizes)).cumsum() / len(probes)
 
     def probes_for(self, recall: float, k: int) -> int:
         """The fewest probes whose measured recall is at least ``recall``."""
@@ -151,33 +167,32 @@ class PartitionIndex:
         def route(embeddings: pa.Array) -> pa.Array:
             return pa.concat_arrays(list(map(visits, router.value.rankings(_matrix(embeddings, dimensions)))))
 
-        def unpack(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            return _matrix(side["embedding"], dimensions), side["vec_id"].to_numpy()
-
         def rerank(asked: pa.Table, stored: pa.Table) -> pa.Table:
             query = vector = np.zeros(0, np.int64)
             distance = np.zeros(0)
             if len(asked) and len(stored):
-                query, vector, distance = nearest(*unpack(asked), *unpack(stored), k)
-            asked = asked.select(["vec_id", "probe"]).take(query)
-            columns = [asked["vec_id"], stored["vec_id"].take(vector), pa.array(distance), asked["probe"]]
-            return pa.table(columns, ["query_id", "vec_id", "score", "probe"])
+                query, vector, distance = nearest(*_unpack(asked, dimensions), *_unpack(stored, dimensions), k)
+            return pa.table([asked["vec_id"].take(query), stored["vec_id"].take(vector), distance], _FOUND_NAMES)
 
         routes = F.arrow_udf(route, "array<int>")("embedding")
         routed = checkpoint(queries.select("vec_id", "embedding", routes.alias("route")))
-        asked = routed.select("vec_id", "embedding", F.posexplode("route").alias("probe", "partition"))
+        asked = routed.select("vec_id", "embedding", F.explode("route").alias("partition"))
         query_blocks, vector_blocks = self._blocks(_counts(asked, "partition", len(sizes))), self._blocks(sizes)
         tile = ["partition", "query_block", "vector_block"]
         asked = _tiled(asked, "query_block", query_blocks, "vector_block", vector_blocks).groupBy(*tile)
         stored = _tiled(self.vectors, "vector_block", vector_blocks, "query_block", query_blocks).groupBy(*tile)
-        found = asked.cogroup(stored).applyInArrow(rerank, _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+        return _best(asked.cogroup(stored).applyInArrow(rerank, _FOUND), k)
 
     def _blocks(self, rows_by_partition: np.ndarray) -> Column:
         return _of_partition(math.ceil(rows / self._block_rows) for rows in rows_by_partition)
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest with their ``rank``. Spark cuts every task's rows to these before it shuffles them."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def _counts(rows: DataFrame, number: str, end: int) -> np.ndarray:
     """How many rows have each ``number`` from 0 up to ``end``."""
     counts = dict(rows.groupBy(number).count().collect())
@@ -196,6 +211,10 @@ def _tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, other_bloc
     return rows.select(*(F.col(name).alias(name) for name in rows.columns))
 
 
+def _unpack(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    return _matrix(rows["embedding"], dimensions), rows["vec_id"].to_numpy()
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     if isinstance(embeddings, pa.ChunkedArray):
         embeddings = embeddings.combine_chunks()
