@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -125,16 +125,17 @@ def sorted_by(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 class Lookup:
-    """A table that larger ones are joined to. It is computed once and measured.
+    """A table that larger ones are joined to. It is computed once, and measured in the same pass.
 
     It is broadcast if its measured size is within ``broadcast_bytes``, which spares the larger side a shuffle. Beyond
     that size the join is a :func:`salted_join`. The default is ``spark.sql.autoBroadcastJoinThreshold``.
     """
 
     def __init__(self, rows: DataFrame, broadcast_bytes: int | None = None):
-        self.rows = checkpoint(rows)
         row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
-        self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
+        measured = Observation()
+        self.rows = checkpoint(rows.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+        self.count, size = operator.itemgetter("rows", "bytes")(measured.get)
         limit = _broadcast_limit(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
         self.is_small = (size or 0) <= limit
 

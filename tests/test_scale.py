@@ -41,6 +41,14 @@ def test_salting_changes_no_result(spark, lopsided, how):
     assert Counter(tuples(Lookup(right).join(lopsided, ["key"], how, condition))) == expected
 
 
+def test_a_lookup_knows_its_size_even_when_spark_finds_it_empty(spark, lopsided):
+    nothing = lopsided.where(F.col("id") < 0)
+    assert Lookup(lopsided).count == 60_000
+    for rows in (spark.range(0), lopsided.limit(0), nothing.distinct(), nothing.join(lopsided.drop("key"), "id")):
+        lookup = Lookup(rows)
+        assert (lookup.count, lookup.is_small) == (0, True)
+
+
 def largest_share(rows):
     sizes = [count for _, count in tuples(checkpoint(rows).groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
