@@ -63,3 +63,45 @@ def test_a_road_that_leaves_a_tile_and_returns_is_stored_in_two_pieces(spark, wa
     }
     assert pieces[0] == [[(0.5, 0), (0.75, 0), (1, 0), (0.25, 0)]]
     assert [[x for x, _ in piece] for piece in pieces[1]] == [[0.5, 1], [1, 0.95]]
+
+
+def most_rows_in_a_step(plan):
+    counted, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = (most_rows_in_a_step(children.apply(n)) for n in range(children.size()))
+    return max([counted.get().value() if counted.isDefined() else 0, *below])
+
+
+def test_a_winding_road_is_cut_without_a_row_per_edge(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    tiled = road_tile_pieces(roads(spark, [(0.01 + n * 1e-5, 0.01 + n % 2 * 1e-3) for n in range(2000)]))
+    assert [[len(piece) for piece in row["pieces"]] for row in tiled.collect()] == [[2000]] * 8
+    assert 0 < most_rows_in_a_step(tiled._jdf.queryExecution().executedPlan()) <= 8
+
+
+def test_roads_with_very_many_stretches_stay_whole(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1")
+    there_and_back = [(0, 1), (90, 1), (0, 1)]
+    tiled = road_tile_pieces(roads(spark, *[there_and_back] * 3, [(0, 1), (180, 1), (0, 1)]), [16])
+    expected = [(road, 2**15 + n, 2) for road, tiles in enumerate([2**14] * 3 + [2**15]) for n in range(tiles)]
+    assert sorted(tuples(tiled, "road_id", "tile_x", "line_length")) == expected
+
+
+@pytest.mark.parametrize("road_id", [7, None])
+def test_rows_that_share_an_id_are_one_road(spark, warehouse, setting, road_id):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    lines = [[(0, 0), (45, 0)], [(0, 0), (45, 0)], [(90, 0), (180, 0)]]
+    repeated = frame(spark, "road_segments", [{"road_id": road_id, "geom": line} for line in lines])
+    assert tuples(export_road_tiles(repeated, warehouse, [1])) == [(1, 1, 1, 1, 1.0)]
+
+
+@pytest.mark.parametrize("gap", [None, (None, 0), (60, math.nan), (math.inf, 0)])
+def test_a_vertex_without_a_position_parts_its_line(spark, gap):
+    # The broken vertices are made up for the test.
+    tiled = road_tile_pieces(roads(spark, [(0, 0), (45, 0), gap, (90, 0), (135, 0)], [(5, 5), gap]), [1])
+    [(road, pieces, length)] = tuples(tiled, "road_id", "pieces", "line_length")
+    assert (road, pairs(pieces), length) == (0, [[(0, 0), (0.25, 0)], [(0.5, 0), (0.75, 0)]], 0.5)
+
+
+@pytest.mark.parametrize("line", [[(0, 86), (9, 87)], [(5, 5), (5, 5)]])
+def test_a_layer_with_no_length_on_the_map_has_no_tiles(spark, warehouse, line):
+    assert export_road_tiles(roads(spark, line), warehouse).isEmpty()
