Shuffle roads, not their pieces, in export_road_tiles

Symptom: export_road_tiles wrote 310 MB of shuffle and read 340 MB for 140,000 roads (0.03 GB).
Evidence: The global sort of the clipped pieces, which hold each vertex once per zoom, wrote 279 MB, and sampling its ranges cut every road a second time.
Fix: Divide whole roads into strips of longitude before cutting, sort the pieces in the task that cuts them, and store a file per zoom and strip so that tile reads still skip files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 619 -> 709 s, shuffle 3.10 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 143 -> 38 MB; at 6 GB of input CPU 2329 -> 1882 s, shuffle 18.62 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.39 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 252 -> 218 MB; with hot keys, at 1 GB of input CPU 578 -> 686 s, shuffle 3.10 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 143 -> 38 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadrisk.operators import reports
 from roadrisk.operators.map_packages import package_features, package_index
@@ -15,7 +16,7 @@ from roadrisk.operators.routing import plan_routes, route_features, route_layers
 from roadrisk.operators.tiles import TILE, ZOOMS, road_tile_pieces, tile_index
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv, write_geojson
-from roadrisk.sinks.warehouse import Warehouse
+from roadrisk.sinks.warehouse import Division, Warehouse
 from roadrisk.skew import sorted_by
 
 log = logging.getLogger(__name__)
@@ -92,11 +93,12 @@ def export_route_layers(
 def export_road_tiles(roads: DataFrame, warehouse: Warehouse, zooms: Sequence[int] = ZOOMS) -> DataFrame:
     """Replace the table of road pieces per map tile together with its index, and return the index.
 
-    The pieces are sorted by zoom and tile, so a reader who asks for one tile skips the other files and row groups.
-    The sort cuts the roads twice, once to sample its ranges, which spares a checkpoint many times the layer's size.
+    A file holds one zoom of one strip of roads, sorted by tile, so a reader who asks for one tile skips the files and
+    row groups that do not reach it. The pieces, many times the layer's size, are written by the task that cuts them.
     """
+    in_order = sorted_by(road_tile_pieces(roads, zooms), *TILE, within_partitions=True)
     with warehouse.release() as release:
-        pieces = release.replace(ROAD_TILES, sorted_by(road_tile_pieces(roads, zooms), *TILE))
+        pieces = release.replace(ROAD_TILES, in_order, Division(F.col("zoom"), by_value=True))
         return release.replace(ROAD_TILE_INDEX, tile_index(pieces))
 
 

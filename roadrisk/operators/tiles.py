@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.planar import is_line
 from roadrisk.schemas import LINE
 from roadrisk.session import spread
+from roadrisk.skew import shuffle_partitions
 
 ZOOMS = range(5, 13)
 TILE = ["zoom", "tile_x", "tile_y"]
@@ -37,6 +38,8 @@ def road_tile_pieces(roads: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFram
 
     Coordinates and lengths are in tile widths from the tile's north-west corner. Lines run straight in the projection.
     What lies beyond the map's top or bottom is left out, and so is an edge that lacks a coordinate.
+
+    Each partition of the result holds the roads whose west ends lie in one strip of longitude.
     """
     if not zooms or not all(1 <= zoom <= 30 for zoom in zooms):
         raise ValueError("zooms must be from 1 to 30")
@@ -50,10 +53,14 @@ def road_tile_pieces(roads: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFram
                     yield _chained(_stretches(part, zoom), zoom, batch.select(_ROAD))
 
     lines = spread(roads.select(*_ROAD, "geom").where(is_line()), "road_id")
-    whole = lines.groupBy(*_ROAD).agg(F.collect_list(F.transform("geom", _projected)).alias("lines"))
+    whole = lines.groupBy(*_ROAD).agg(
+        F.collect_list(F.transform("geom", _projected)).alias("lines"), F.min(F.array_min("geom.x")).alias("west")
+    )
+    # The count is given so that strips are not merged by the size of their roads, which cutting multiplies.
+    strips = whole.repartitionByRange(shuffle_partitions(roads.sparkSession), "west", "road_id").drop("west")
     types = dict.fromkeys(TILE, "int") | dict(whole.select(*_ROAD).dtypes)
     types |= {"pieces": f"array<{LINE}>", "line_length": "double"}
-    return whole.mapInArrow(cut, ", ".join(map(" ".join, types.items())))
+    return strips.mapInArrow(cut, ", ".join(map(" ".join, types.items())))
 
 
 def tile_index(pieces: DataFrame) -> DataFrame:

@@ -119,8 +119,13 @@ def gathered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", salt).repartition(partitions, *keys, "_salt").drop("_salt")
 
 
-def sorted_by(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """``rows`` in ascending order with nulls last. Unlike a plain sort, this can split a long run of equal keys."""
+def sorted_by(rows: DataFrame, *columns: ColumnOrName, within_partitions: bool = False) -> DataFrame:
+    """``rows`` in ascending order with nulls last. Unlike a plain sort, this can split a long run of equal keys.
+
+    Rows that are already partitioned into ranges can be sorted ``within_partitions``, which spares them a shuffle.
+    """
+    if within_partitions:
+        return rows.sortWithinPartitions(*map(F.asc_nulls_last, columns))
     return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())
 
 

@@ -1,13 +1,16 @@
 import math
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadrisk.jobs.exports import ROAD_TILES, export_road_tiles
-from roadrisk.operators.tiles import road_tile_pieces
+from roadrisk.operators.tiles import TILE, road_tile_pieces
 from roadrisk.plans import layers
 from tests.frames import assert_same_rows, frame, pairs, stored, tuples
+from tests.shuffles import shuffled_rows
 
 
 def roads(spark, *lines):
@@ -105,3 +108,31 @@ def test_a_vertex_without_a_position_parts_its_line(spark, gap):
 @pytest.mark.parametrize("line", [[(0, 86), (9, 87)], [(5, 5), (5, 5)]])
 def test_a_layer_with_no_length_on_the_map_has_no_tiles(spark, warehouse, line):
     assert export_road_tiles(roads(spark, line), warehouse).isEmpty()
+
+
+def tiles_by_file(warehouse):
+    files = Path(warehouse.root, ROAD_TILES).rglob("*.parquet")
+    return [[tuple(row.values()) for row in pq.ParquetFile(file).read(TILE).to_pylist()] for file in files]
+
+
+def test_roads_are_shuffled_and_their_pieces_are_not(spark, warehouse):
+    with shuffled_rows(spark) as counts:
+        export_road_tiles(roads(spark, *[[(10.01, 10.01), (10.02, 10.02)]] * 400), warehouse)
+    assert max(counts) == 400
+    assert max(tiles.count((5, 16, 15)) for tiles in tiles_by_file(warehouse)) < 100
+
+
+def test_a_file_holds_one_zoom_of_one_strip_in_tile_order(spark, warehouse):
+    lines = [[(x, y), (x + 0.2, y + 0.2)] for y in (-40, 5, 40) for x in range(-160, 160, 4)]
+    export_road_tiles(roads(spark, *lines), warehouse, [9, 10])
+    files = sorted(tiles_by_file(warehouse))
+    assert all(tiles == sorted(tiles) and tiles[0][0] == tiles[-1][0] for tiles in files)
+    assert len(files) == 16 and all(one[-1][:2] <= next_one[0][:2] for one, next_one in pairwise(files))
+
+
+@pytest.mark.parametrize("road_id", [7, None])
+def test_lines_of_one_road_stay_together_however_far_apart_they_start(spark, warehouse, road_id):
+    # The broken vertices are made up for the test.
+    lines = [[(x, 0), (x + 11.25, 0)] for x in range(0, 160, 10)] + [[None, (None, 0)], [], None]
+    layer = frame(spark, "road_segments", [{"road_id": road_id, "geom": line} for line in lines])
+    assert_same_rows(tuples(export_road_tiles(layer, warehouse, [1])), [(1, 1, 1, 1, 1.0)])
