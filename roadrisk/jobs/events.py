Merge and lay out upsert_event_revisions in one shuffle

Symptom: upsert_event_revisions wrote 168 MB of shuffle and read 231 MB for a million event rows (0.03 GB).
Evidence: A first load moved whole rows three times, to drop copies (42 MB), to pick the latest version (53 MB, read twice) and to form id ranges (38 MB).
Fix: Partition rows into id ranges once, then drop copies, merge and write inside each range; hot and null ids are combined beforehand, and the number of ranges follows the row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 692 -> 528 s, shuffle 2.24 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.46 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 252 -> 103 MB; at 6 GB of input CPU 3439 -> 1798 s, shuffle 16.68 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.93 GB, longest task 97 -> 17 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 620 -> 524 s, shuffle 2.24 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.46 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 252 -> 103 MB.

@@ -16,7 +16,7 @@ from roadrisk.schemas import EVENT_FIELDS
 from roadrisk.session import checkpoint
 from roadrisk.sinks.files import write_csv
 from roadrisk.sinks.warehouse import Division, Release, Warehouse, check_table_name
-from roadrisk.skew import Lookup
+from roadrisk.skew import Lookup, merged_in_ranges
 from roadrisk.sources.csv_files import read_csv_files
 from roadrisk.sources.feed import COUNTRY_COLUMNS, read_country_codes, read_feed_responses
 from roadrisk.sources.headers import Layout
@@ -84,19 +84,28 @@ def upsert_event_revisions(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     So batches may come in any order, or more than once. Both tables are divided into ranges of ids, and a batch reads
     and rewrites only the ranges of its own events.
     """
-    sighting = ["event_id", "pulled_at"]
+    sighting, division = ["event_id", "pulled_at"], by_event_id(partitioned=True)
+
+    def merge_without_copies(revisions: DataFrame) -> DataFrame:
+        return merge_revisions(revisions.dropDuplicates(sighting))
+
     with warehouse.release() as release:
-        unseen = batch.dropDuplicates(sighting)
         if release.exists(EVENT_SIGHTINGS):
-            unseen = unseen.join(stored_rows_about(release, EVENT_SIGHTINGS, batch), sighting, "left_anti")
-        unseen = checkpoint(unseen)
-        release.append(EVENT_SIGHTINGS, unseen.select(*sighting), by_event_id())
-        release.upsert(CURRENT_EVENTS, as_revisions(unseen), ["event_id"], merge_revisions, by_event_id())
+            seen = stored_rows_about(release, EVENT_SIGHTINGS, batch)
+            unseen = checkpoint(batch.dropDuplicates(sighting).join(seen, sighting, "left_anti"))
+            merge = partial(merged_in_ranges, keys=["event_id"], merge=merge_revisions)
+        else:
+            # With no join whose shuffle could drop the copies, the merge's shuffle does.
+            unseen = checkpoint(batch)
+            merge = partial(merged_in_ranges, keys=["event_id"], merge=merge_without_copies)
+        sightings = merged_in_ranges(unseen.select(*sighting), sighting, DataFrame.distinct)
+        release.append(EVENT_SIGHTINGS, sightings, division)
+        release.upsert(CURRENT_EVENTS, as_revisions(unseen), ["event_id"], merge, division)
         return release.read(CURRENT_EVENTS)
 
 
-def by_event_id() -> Division:
-    return Division(F.col("event_id"))
+def by_event_id(partitioned: bool = False) -> Division:
+    return Division(F.col("event_id"), partitioned=partitioned)
 
 
 def stored_rows_about(release: Release, table: str, batch: DataFrame) -> DataFrame:

@@ -48,11 +48,13 @@ class Division(NamedTuple):
     """How a table is divided into folders, by a whole-number ``position`` that follows from its key and is never null.
 
     Positions are cut into ranges of similar size. With ``by_value``, each gets its own folder; that suits few values,
-    such as months, and rows that already come sorted by them.
+    such as months, and rows that already come sorted by them. Rows that come ``partitioned`` into ranges keep those
+    ranges, and are not shuffled again.
     """
 
     position: Column
     by_value: bool = False
+    partitioned: bool = False
 
 
 def check_table_name(name: str) -> str:
@@ -227,7 +229,10 @@ class Release:
             values = (int(str(part).rpartition("=")[2]) for part in Location(self._spark, f"{path}/_part=*").matches())
             return {value: [value, value] for value in values}
         part = F.floor(F.spark_partition_id() / math.ceil(shuffle_partitions(self._spark) / _RANGES_PER_WRITE))
-        placed = sorted_by(rows, position).withColumn("_part", part)
+        if division.partitioned:
+            placed = sorted_by(rows.withColumn("_part", part), "_part", position, within_partitions=True)
+        else:
+            placed = sorted_by(rows, position).withColumn("_part", part)
         placed.write.partitionBy("_part").parquet(path)
         written = self._spark.read.schema(placed.schema).parquet(path)
         ranges = written.groupBy("_part").agg(F.min(position), F.max(position))

@@ -10,7 +10,7 @@ import math
 import operator
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,6 +27,11 @@ ROWS_PER_SALT = 2_000
 _SALTED_KEYS = 1_000
 _SALTS_PER_PARTITION = 8
 
+# So many that a bucket of ordinary keys stays far below half a partition's even share of the rows.
+_BUCKETS_PER_PARTITION = 16
+# Rows are not divided more finely than this, so that a small batch makes few tasks and files.
+_SMALL_RANGE_ROWS = 50_000
+
 
 def salted_join(
     left: DataFrame,
@@ -119,6 +124,24 @@ def gathered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", salt).repartition(partitions, *keys, "_salt").drop("_salt")
 
 
+def merged_in_ranges(rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``merge(rows)`` partitioned into ranges of ``keys``, with one shuffle for both the merge and the ranges.
+
+    ``merge`` groups by ``keys``, keeps the columns, and leaves merged rows as they are. A range gets half a partition's
+    even share, since its task may hold the rows both before and after the merge. Spark combines nothing ahead of a
+    range shuffle, so any hash bucket of keys with more rows than a range is merged beforehand. ``rows`` are read
+    several times, so checkpoint them if they are costly.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    total = sum(counts.values())
+    share = max(math.ceil(total / (2 * partitions)), _SMALL_RANGE_ROWS)
+    if hot := [number for number, count in counts.items() if count > share]:
+        rows = rows.where(~bucket.isin(hot)).unionByName(merge(rows.where(bucket.isin(hot))))
+    return merge(rows.repartitionByRange(max(math.ceil(total / share), 1), *map(F.asc_nulls_last, keys)))
+
+
 def sorted_by(rows: DataFrame, *columns: ColumnOrName, within_partitions: bool = False) -> DataFrame:
     """``rows`` in ascending order with nulls last. Unlike a plain sort, this can split a long run of equal keys.
 

@@ -21,6 +21,7 @@ from roadrisk.sinks.warehouse import Warehouse
 from roadrisk.sources.feed import read_country_codes
 from roadrisk.sources.files import landed_files
 from tests.frames import assert_same_rows, frame, records, stored, tuples, utc
+from tests.shuffles import shuffled_rows
 
 RAW = "iso string, country string, event_date string, fatalities string"
 COUNTRIES = [("Norland", "101", "XNO"), ("Île d'Or, Union of", "007", None)]
@@ -185,6 +186,44 @@ def test_revisions_merge_the_same_in_any_order(spark, tmp_path, order):
     assert sorted(tuples(current)) == [(1, None, july, may, 3), (2, "0", may, may, 1), (3, "1", june, june, 1)]
 
 
+def test_revisions_without_an_id_or_a_time_count_once_per_batch(spark, warehouse):
+    may, june = utc("2025-05-01"), utc("2025-06-01")
+    rows = [(None, "1", may), (None, "2", june), (1, "3", None), (2, "4", None), (2, None, may)] * 2
+
+    def merged(rows):
+        batch = frame(spark, "event_id bigint, fatalities string, pulled_at timestamp", rows)
+        return sorted(tuples(jobs.upsert_event_revisions(batch, warehouse)), key=str)
+
+    once = [(1, None, None, None, 1), (2, None, may, may, 2), (None, "2", june, may, 2)]
+    assert merged(rows) == merged([]) == once
+    assert merged(rows) == [(1, None, None, None, 2), (2, None, may, may, 3), (None, "2", june, may, 4)]
+
+
+def pulled(spark, count, event_id, second):
+    columns = f"{event_id} AS event_id", f"string({second}) AS fatalities", f"timestamp_seconds({second}) AS pulled_at"
+    return spark.range(count).selectExpr(*columns)
+
+
+def test_a_first_load_is_shuffled_once_for_each_of_its_tables(spark, warehouse):
+    with shuffled_rows(spark) as counts:
+        current = jobs.upsert_event_revisions(pulled(spark, 120_000, "id", "0"), warehouse)
+    assert [count for count in counts if count > 60_000] == [120_000] * 2
+    assert current.count() == 120_000
+
+    before = set(warehouse.paths_in_use())
+    current = jobs.upsert_event_revisions(pulled(spark, 20, "id DIV 2", "id % 2"), warehouse)
+    assert len(before) > 2 and len(before - set(warehouse.paths_in_use())) == 1
+    assert sorted(tuples(current.groupBy("fatalities", "pulls").count())) == [("0", 1, 119_990), ("1", 2, 10)]
+
+
+def test_an_event_with_a_third_of_the_rows_counts_each_pull_once(spark, warehouse):
+    batch = pulled(spark, 180_000, "IF(id < 60000, 0, id)", "id % 500")
+    for _ in range(2):
+        current = jobs.upsert_event_revisions(batch, warehouse)
+        assert tuples(current.where("event_id = 0"), "fatalities", "pulls") == [("499", 500)]
+        assert (current.count(), warehouse.read(jobs.EVENT_SIGHTINGS).count()) == (120_001, 120_500)
+
+
 def test_distinct_estimates_are_close_for_small_and_large_groups(spark):
     sizes = [1, 2, 30, 400, 3_000, 20_000, 150_000]
     events = spark.range(1).select(F.explode(F.lit(sizes)).alias("size")).select(

@@ -10,8 +10,9 @@ from roadrisk.jobs.layers import PROXIMITY, PROXIMITY_LINES, read_proximity_view
 from roadrisk.operators.numbering import assign_ids, number_rows, number_rows_within
 from roadrisk.plans import events, reports, risk
 from roadrisk.session import CHECKPOINT_SETTING, checkpoint, materialise, shared_folder
-from roadrisk.skew import Lookup, salted_join, sorted_by
+from roadrisk.skew import Lookup, merged_in_ranges, salted_join, sorted_by
 from tests.frames import frame, tuples
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -62,6 +63,14 @@ def test_hot_keys_null_keys_and_copies_are_spread_over_the_tasks(spark, lopsided
     assert largest_share(sorted_by(copies, "key")) < 1 / 4
 
 
+def test_hot_and_null_keys_are_merged_before_they_reach_their_range(spark):
+    rows = spark.range(180_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "1L AS n")
+    with shuffled_rows(spark) as counts:
+        merged = tuples(merged_in_ranges(rows, ["key"], lambda part: part.groupBy("key").agg(F.sum("n").alias("n"))))
+    assert Counter(merged) == Counter([(0, 60_000), (None, 60_000), *((key, 1) for key in range(1, 180_000, 3))])
+    assert max(counts) == 60_002
+
+
 def test_the_line_of_a_busy_road_is_joined_in_many_tasks(spark, lopsided, warehouse, many_partitions, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     lines = frame(spark, "road_id bigint, road_geom string", [(0, "line")])
