Shuffle road and event pairs once in stream_road_event_counts

Symptom: stream_road_event_counts wrote 179 MB of shuffle and read 181 MB for 0.06 GB of events and roads.
Evidence: About three million pairs of road and event were shuffled to drop repeats (36 MB) and again to form the id ranges of the sightings table (25 MB).
Fix: Drop repeats, recognise stored pairs and form the ranges in one shuffle that carries no timestamps, then count the pairs as written; a batch that is mostly repeats is thinned before the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 690 -> 650 s, shuffle 1.90 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.81 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 440 -> 201 MB; at 6 GB of input CPU 2945 -> 2402 s, shuffle 12.47 -> 7.04 GB, spill 3.56 -> 0.00 GB, read 3.83 -> 4.76 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 1393 -> 772 MB; with hot keys, at 1 GB of input CPU 632 -> 715 s, shuffle 1.90 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 440 -> 201 MB.

@@ -150,6 +150,11 @@ class Release:
         """The part of a table that can share keys with ``batch``. Its other folders are not even listed."""
         return self._read(table, self._folders_near(table, batch, division))
 
+    def read_new(self, table: str) -> DataFrame:
+        """The part of a table that was written in this release."""
+        prefix = f"{table}/{self.number + 1:010d}-"
+        return self._read(table, [folder for folder in self._folders(table) if folder.startswith(prefix)])
+
     def replace(self, table: str, rows: DataFrame, division: Division | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored. Empty input leaves an empty, typed table."""
         self.tables.pop(table, None)

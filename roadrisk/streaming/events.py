@@ -21,6 +21,7 @@ from roadrisk.operators.screening import screen
 from roadrisk.schemas import POSITION
 from roadrisk.session import checkpoint
 from roadrisk.sinks.warehouse import Division, Release, Warehouse
+from roadrisk.skew import merged_in_ranges
 from roadrisk.sources.feed import read_feed_responses
 from roadrisk.streaming.runner import maintain
 
@@ -72,19 +73,41 @@ def stream_road_event_counts(
             F.sum("events").alias("events"), F.max("last_pulled_at").alias("last_pulled_at")
         )
 
+    def per_pair(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*pair).agg(F.every("is_new").alias("is_new"))
+
     def apply(release: Release, batch: DataFrame) -> None:
-        near = events_near_roads(batch, index).groupBy(*pair).agg(F.max("pulled_at").alias("last_pulled_at"))
+        near = events_near_roads(_with_few_repeats(batch), index)
+        sightings = near.select(*pair, "pulled_at", F.lit(True).alias("is_new"))
         if release.exists(ROAD_SIGHTINGS):
-            known = stored_rows_about(release, ROAD_SIGHTINGS, batch).withColumn("events", F.lit(0))
-            counted = checkpoint(near.join(known, pair, "left").fillna(1, "events"))
-        else:
-            counted = checkpoint(near.withColumn("events", F.lit(1)))
-        release.append(ROAD_SIGHTINGS, counted.where(F.col("events") == 1).select(*pair), by_event_id())
+            # A pair that lacks an id matches none of another batch.
+            known = stored_rows_about(release, ROAD_SIGHTINGS, batch).dropna().withColumn("is_new", F.lit(False))
+            sightings = sightings.unionByName(known, allowMissingColumns=True)
+        sightings = checkpoint(sightings)
+        # Pairs outnumber events, so one shuffle drops their repeats, finds the known ones and forms the table's ranges.
+        pairs = merged_in_ranges(sightings.drop("pulled_at"), ["event_id", "road_id"], per_pair)
+        release.append(ROAD_SIGHTINGS, pairs.where("is_new").select(*pair), by_event_id(partitioned=True))
+
+        gained = release.read_new(ROAD_SIGHTINGS).select("road_id", F.lit(1).alias("events"))
+        reported = sightings.where("is_new").select("road_id", F.col("pulled_at").alias("last_pulled_at"))
+        counted = gained.unionByName(reported.withColumn("events", F.lit(0)), allowMissingColumns=True)
         release.upsert(ROAD_EVENT_COUNTS, per_road(counted), ["road_id"], per_road, Division(F.col("road_id")))
 
     return maintain(events.select("event_id", "pulled_at", *POSITION), warehouse, ROAD_EVENT_COUNTS, apply, every)
 
 
+def _with_few_repeats(reports: DataFrame) -> DataFrame:
+    """Only each event's last report from a position, if most rows are repeats, as in a backlog of overlapping pulls.
+
+    Otherwise the repeats cost less than the shuffle that would drop them, and ``reports`` stay as they are.
+    """
+    key = ["event_id", *POSITION]
+    rows, distinct = reports.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*key))).first()
+    if rows <= 2 * distinct:
+        return reports
+    return checkpoint(reports.groupBy(*key).agg(F.max("pulled_at").alias("pulled_at")))
+
+
 def stream_fortnight_counts(
     events: DataFrame, warehouse: Warehouse, every: str | None = None, days_back: int = LOOK_BACK_DAYS
 ) -> StreamingQuery:

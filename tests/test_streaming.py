@@ -18,6 +18,7 @@ from roadrisk.sources.tables import read_tables
 from roadrisk.streaming import events, monthly
 from roadrisk.streaming.runner import read_landed
 from tests.frames import arrow_table, assert_same_rows, frame, stored, tuples, utc
+from tests.shuffles import shuffled_rows
 
 # For each named query: its stream, the table it maintains, the table it follows and any standing tables.
 STREAMS = {
@@ -106,3 +107,49 @@ def test_a_stream_beside_a_batch_job_loses_no_event(spark, warehouse, tmp_path):
         events.stream_monthly_events(landed, warehouse).awaitTermination()
     assert tuples(warehouse.read(events.LIVE_MONTHLY_EVENTS), "events", "fatalities") == [(3, 9)]
     assert tuples(warehouse.read(MONTHLY_EVENTS), "events", "fatalities") == [(9, 9)]
+
+
+@pytest.fixture
+def road_counts(spark, warehouse, monkeypatch):
+    """Apply reports of ``(event_id, longitude, day)`` as one micro-batch, to roads of ``(road_id, longitude)``."""
+
+    def apply_at_once(batch, warehouse, name, apply, every):
+        with warehouse.release() as release:
+            apply(release, batch)
+
+    def run(roads, reports):
+        lines = [{"road_id": road, "highway": "primary", "geom": [(x, 0), (x, 0.01)]} for road, x in roads]
+        rows = [(event, x, 0, day and utc(f"2025-01-{day:02d}")) for event, x, day in reports]
+        batch = frame(spark, "event_id bigint, longitude double, latitude double, pulled_at timestamp", rows)
+        events.stream_road_event_counts(batch, frame(spark, "road_segments", lines), warehouse)
+        counts = tuples(warehouse.read(events.ROAD_EVENT_COUNTS))
+        return {road: (count, last and last.day) for road, count, last in counts}
+
+    monkeypatch.setattr(events, "maintain", apply_at_once)
+    return run
+
+
+def test_the_pairs_of_a_batch_are_shuffled_once(spark, road_counts):
+    roads = [(road, 10) for road in range(30)]
+    for ids, shuffled in ((range(200), 200 * 30), (range(100, 300), (200 + 100) * 30)):
+        with shuffled_rows(spark) as counts:
+            found = road_counts(roads, [(event, 10, 1) for event in ids])
+        assert found == dict.fromkeys(range(30), (ids.stop, 1))
+        assert [count for count in counts if count >= 100 * 30] == [shuffled]
+
+
+def test_a_backlog_of_overlapping_pulls_does_not_multiply_the_pairs(spark, road_counts):
+    reports = [(event, 10, day) for event in range(100) for day in range(1, 15)]
+    with shuffled_rows(spark) as counts:
+        assert road_counts([(road, 10) for road in range(30)], reports) == dict.fromkeys(range(30), (100, 14))
+    assert max(counts) < 2 * 100 * 30
+
+
+def test_road_counts_with_moved_events_repeated_roads_and_nulls(road_counts):
+    roads = [(1, 10), (1, 10), (2, 20), (None, 30), (4, 40)]
+    assert road_counts(roads, []) == {}
+    first = [(1, 10, 2), (1, 10.01, 3), (2, None, 9), (None, 20, 1), (None, 20, 2), (3, 30, 1), (4, 40, None)]
+    assert road_counts(roads, first + first[:1]) == {1: (1, 3), 2: (1, 2), None: (1, 1), 4: (1, None)}
+    second = [(1, 10, 5), (1, 20, 6), (None, 20, 1), (3, 30, 1), (4, 50, 7)]
+    assert road_counts(roads, second) == {1: (1, 5), 2: (3, 6), None: (2, 1), 4: (1, None)}
+    assert road_counts(roads, [(1, 10, 8)]) == {1: (1, 8), 2: (3, 6), None: (2, 1), 4: (1, None)}
