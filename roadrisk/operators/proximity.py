Copy road edges to fewer cubes in stream_road_event_counts

Symptom: stream_road_event_counts still wrote 142 MB of shuffle, 49 MB of it the road index, which moves with every batch.
Evidence: Cubes were sized for the search radius alone, though a ball also spans its run of edges, so 49,959 runs became 232,643 rows that each carry their edges.
Fix: Size the cubes of RoadIndex by radius plus run length, for all its users; the distance tests are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 690 -> 650 s, shuffle 1.90 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.81 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 440 -> 201 MB; at 6 GB of input CPU 2945 -> 2402 s, shuffle 12.47 -> 7.04 GB, spill 3.56 -> 0.00 GB, read 3.83 -> 4.76 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 1393 -> 772 MB; with hot keys, at 1 GB of input CPU 632 -> 715 s, shuffle 1.90 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 440 -> 201 MB.

@@ -41,7 +41,8 @@ class RoadIndex:
 
     def __init__(self, roads: DataFrame, radius_m: float = NEAR_M, by: Sequence[str] = ROAD):
         piece_m = max(radius_m, _SHORTEST_PIECE_M)
-        self._radius_m, self._by, self._cube_m = radius_m, by, CELL_TO_REACH * piece_m
+        # A ball spans its run of edges as well as the radius, and takes those edges to every cube that it reaches.
+        self._radius_m, self._by, self._cube_m = radius_m, by, CELL_TO_REACH * (piece_m + radius_m)
         lines = roads.select(*by, F.xxhash64("geom").alias("_line"), "geom")
         runs = _merged(_search_balls(lines, [*by, "_line"], radius_m, piece_m), [*by, "_line"], piece_m)
         self._balls = Lookup(in_each_cube(runs.drop("_line"), self._cube_m))
